@@ -1,0 +1,16 @@
+"""Broadcasting behind a size check."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+MAX_BROADCAST_BYTES = 64 * 2**20
+
+
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """Mark a materialized table for broadcast if its measured size allows; else leave it to shuffle.
+
+    Measuring beforehand spares the large side of the join its shuffle, which adaptive execution
+    would already have written by the time it learnt that this side is small.
+    """
+    size = table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+    return F.broadcast(table) if size <= MAX_BROADCAST_BYTES else table
