@@ -20,9 +20,9 @@ from flightlab.sources.tables import register_flights
 
 _EXTRACT_TABLE_SCHEMA = StructType(
     [
-        *StructType.fromDDL("status string, file_id string, file_name string, line_no bigint"),
+        *StructType().add("status", "string").add("file_id", "string").add("file_name", "string").add("line_no", "long"),
         *FLIGHT_SCHEMA,
-        *StructType.fromDDL("reason string, line_text string"),
+        *StructType().add("reason", "string").add("line_text", "string"),
     ]
 )
 

@@ -12,7 +12,7 @@ from flightlab.sources.scratch import materialize
 # Each row remembers the report it came from, so that an older one cannot replace it later.
 CURRENT_FLIGHT_SCHEMA = StructType(
     [
-        *StructType.fromDDL("flight_id bigint, report_id bigint, reported_at timestamp_ntz"),
+        *StructType().add("flight_id", "long").add("report_id", "long").add("reported_at", "timestamp_ntz"),
         *FLIGHT_SCHEMA,
     ]
 )
