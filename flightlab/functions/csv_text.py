@@ -11,14 +11,13 @@ from pyspark.sql import functions as F
 MISSING_TEXT = "NA"
 
 _QUOTED_CONTENT = r'[^"]*+(?:""[^"]*+)*+'
-_FIELD = rf'(?:"{_QUOTED_CONTENT}"|[^",]*+)'
-_VALID_LINE = rf"^{_FIELD}(?:,{_FIELD})*+\z"
 _FIELD_AND_COMMA = rf'\G"?+((?<="){_QUOTED_CONTENT}|[^,]*+)"?,'
 
-# A valid line none of whose quoted fields holds a comma or a quote.
-_SIMPLE_LINE = r'^[^"]*+(?:(?<![^,])"[^",]*+"(?![^,])[^"]*+)*+\z'
+# In a valid line, quotes enclose whole fields. In a simple one, those hold no comma or quote.
+_LINE = r'^[^"]*+(?:(?<![^,])"{}"(?![^,])[^"]*+)*+\z'
+_VALID_LINE = _LINE.format(_QUOTED_CONTENT)
+_SIMPLE_LINE = _LINE.format('[^",]*+')
 
-_WHOLE_NUMBER = r"^-?[0-9]++\z"
 _PLAIN_DECIMAL = r"^-?[0-9]++(?:\.[0-9]++)?\z"
 _ISO_DATE = r"^(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 _BYTE_ORDER_MARK = "\ufeff"
@@ -50,13 +49,8 @@ def has_value(field: Column) -> Column:
     return ~field.isin("", MISSING_TEXT)
 
 
-def is_whole_number(field: Column) -> Column:
-    """Whether the field is an optional minus and ASCII digits."""
-    return field.rlike(_WHOLE_NUMBER)
-
-
 def is_plain_decimal(field: Column) -> Column:
-    """Whether the field is a whole number with an optional fraction, such as ``-3.00``."""
+    """Whether the field is an optional minus, ASCII digits and an optional fraction: ``-3.00``."""
     return field.rlike(_PLAIN_DECIMAL)
 
 

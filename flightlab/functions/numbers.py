@@ -6,15 +6,16 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, StructField
 
+from flightlab.schema import quoted
+
 _FRACTION_BITS = 53
 
 
 def is_missing(field: StructField) -> Column:
     """Whether the column is null or, for floating-point columns, NaN."""
-    column = F.col(f"`{field.name}`")
-    if isinstance(field.dataType, (FloatType, DoubleType)):
-        return column.isNull() | F.isnan(column)
-    return column.isNull()
+    name = quoted(field.name)
+    is_floating = isinstance(field.dataType, (FloatType, DoubleType))
+    return F.expr(f"isnull({name}) OR isnan({name})" if is_floating else f"isnull({name})")
 
 
 def bin_start(value: Column, width: int) -> Column:

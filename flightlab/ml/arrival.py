@@ -13,7 +13,8 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flightlab.ml.forest import FINAL_SIZE, ForestSize, forest_of, random_forest
+from flightlab.ml.cells import BIN_SUFFIX
+from flightlab.ml.forest import Forest, forest_of
 from flightlab.ml.imputation import fit_median_imputer
 from flightlab.ml.inputs import (
     CANDIDATE_CATEGORIES,
@@ -34,24 +35,26 @@ _LEVEL_EVIDENCE = 2.0
 
 def fit_arrival_forest(
     training: DataFrame,
-    size: ForestSize = FINAL_SIZE,
+    size: Forest = Forest(),
     seed: int = DEFAULT_SEED,
     features: Sequence[str] = FINAL_FEATURES,
 ) -> PipelineModel:
-    """Fit a forest to rows whose features are already derived and whose layout is pinned.
+    """Fit a forest to rows whose features are already derived.
 
     The model takes raw flights and adds ``scored``, true if no feature is missing, and
     ``prediction``, which is null otherwise.
     """
-    assembler, forest = fit_regressor(training, LABEL, features, random_forest(size, seed)).stages
+    *binning, assembler, forest = fit_regressor(training, LABEL, features, size, seed).stages
+    working = ["features", *(name for name in assembler.getInputCols() if name not in features)]
     complete = " AND ".join(f"{name} IS NOT NULL" for name in features)
     verdict = (
-        f"SELECT * EXCEPT (features, prediction), {complete} AS scored,"
+        f"SELECT * EXCEPT (prediction, {', '.join(working)}), {complete} AS scored,"
         " if(scored, prediction, NULL) AS prediction FROM __THIS__"
     )
     return PipelineModel(
         [
             SQLTransformer(statement=preparation_sql(features)),
+            *binning,
             assembler.setHandleInvalid("keep"),
             forest,
             SQLTransformer(statement=verdict),
@@ -68,7 +71,8 @@ def feature_importances(spark: SparkSession, model: PipelineModel) -> DataFrame:
     """Each feature's share of the squared error that the forest's trees remove, greatest first."""
     assembler = next(stage for stage in model.stages if isinstance(stage, VectorAssembler))
     shares = forest_of(model).featureImportances.toArray().tolist()
-    lines = sorted(zip(assembler.getInputCols(), shares, strict=True), key=lambda line: -line[1])
+    names = [name.removesuffix(BIN_SUFFIX) for name in assembler.getInputCols()]
+    lines = sorted(zip(names, shares, strict=True), key=lambda line: -line[1])
     return small_table(spark, lines, "feature string, importance double")
 
 

@@ -1,8 +1,8 @@
 """MLlib random forests, and the errors of the smaller forests that a fitted one contains.
 
-A forest's trees are grown independently and from the root down. Its first 100 trees, cut off at depth
-2, are therefore a random forest of 100 trees and depth 2 in their own right. One fit at the largest
-setting thus yields a whole grid of settings, and one pass over held-out rows scores them all.
+A forest's trees are grown independently and from the root down. Its first 100 trees, cut off at
+depth 2, are therefore a random forest of 100 trees and depth 2 in their own right. One fit at the
+largest setting thus yields a whole grid of settings, and one pass over a fold scores them all.
 """
 
 from collections.abc import Iterator, Sequence
@@ -16,30 +16,29 @@ from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegre
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flightlab.operators.sampling import DEFAULT_SEED
+from flightlab.ml.cells import MAX_BINS, Cells
 from flightlab.sources.folders import Location
 from flightlab.sources.scratch import scratch_path
 
 
-class ForestSize(NamedTuple):
-    """How many trees a forest has and how deep they may grow. Simpler sizes sort first."""
+class Forest(NamedTuple):
+    """A random forest learner, by default of the final model's size. Simpler ones sort first."""
 
-    num_trees: int
-    max_depth: int
+    num_trees: int = 250
+    max_depth: int = 4
 
-
-FINAL_SIZE = ForestSize(num_trees=250, max_depth=4)
-
-
-def random_forest(size: ForestSize = FINAL_SIZE, seed: int = DEFAULT_SEED) -> RandomForestRegressor:
-    """A seeded forest learner in which each split chooses among a third of the features."""
-    return RandomForestRegressor(
-        numTrees=size.num_trees,
-        maxDepth=size.max_depth,
-        featureSubsetStrategy="onethird",
-        cacheNodeIds=True,
-        seed=seed,
-    )
+    def fit(self, cells: Cells, without: int | None = None) -> PipelineModel:
+        """Fit to all folds of ``cells``, or all but one. Each split sees a third of the features."""
+        regressor = RandomForestRegressor(
+            numTrees=self.num_trees,
+            maxDepth=self.max_depth,
+            maxBins=MAX_BINS,
+            featureSubsetStrategy="onethird",
+            weightCol="weight",
+            cacheNodeIds=True,
+            seed=cells.seed,
+        )
+        return PipelineModel([*cells.encoder, regressor.fit(cells.training_points(without))])
 
 
 def forest_of(model: PipelineModel) -> RandomForestRegressionModel:
@@ -47,32 +46,41 @@ def forest_of(model: PipelineModel) -> RandomForestRegressionModel:
     return next(stage for stage in model.stages if isinstance(stage, RandomForestRegressionModel))
 
 
+def forest_error(model: PipelineModel, points: DataFrame) -> float | None:
+    """The RMSE on the rows behind ``Cells.test_points``, if there are any."""
+    squares = F.col("scatter") + F.col("weight") * (F.col("prediction") - F.col("label")) ** 2
+    return forest_of(model).transform(points).agg(F.sqrt(F.sum(squares) / F.sum("weight"))).first()[0]
+
+
 def nested_forest_errors(
-    model: PipelineModel, rows: DataFrame, response: str, sizes: Sequence[ForestSize]
-) -> dict[ForestSize, float]:
-    """The RMSE on ``rows`` of each of ``sizes``, none of which may exceed the model's own."""
-    *encoder, forest = model.stages
+    model: PipelineModel, points: DataFrame, sizes: Sequence[Forest]
+) -> dict[Forest, float]:
+    """The ``forest_error`` of each of ``sizes``, none of which may exceed the model's own."""
+    forest = forest_of(model)
     depths = {size.max_depth for size in sizes}
-    outputs = _leaf_outputs(rows.sparkSession, forest, depths)
+    outputs = _leaf_outputs(points.sparkSession, forest, depths)
     trees = np.arange(forest.getNumTrees)
 
     def squared_errors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             leaves = batch["leaves"].flatten().to_numpy().astype(np.intp).reshape(-1, len(trees))
             votes = {depth: outputs[depth][trees, leaves] for depth in depths}
-            truth = batch["truth"].to_numpy()
-            sums = [np.square(votes[depth][:, :n].mean(axis=1) - truth).sum() for n, depth in sizes]
-            yield pa.record_batch({"size": range(len(sizes)), "sum": sums, "n": [len(truth)] * len(sizes)})
+            predictions = np.array([votes[depth][:, :n].mean(axis=1) for n, depth in sizes])
+            label, weight, scatter = (batch[c].to_numpy() for c in ("label", "weight", "scatter"))
+            yield pa.record_batch(
+                {
+                    "size": range(len(sizes)),
+                    "squares": scatter.sum() + ((predictions - label) ** 2 * weight).sum(axis=1),
+                    "weight": np.full(len(sizes), weight.sum()),
+                }
+            )
 
-    routed = forest.transform(PipelineModel(encoder).transform(rows), {forest.leafCol: "leaves"})
     errors = (
-        routed.select(
-            vector_to_array("leaves", "float32").alias("leaves"),
-            F.col(response).cast("double").alias("truth"),
-        )
-        .mapInArrow(squared_errors, "size bigint, sum double, n bigint")
+        forest.transform(points, {forest.leafCol: "leaves"})
+        .select(vector_to_array("leaves", "float32").alias("leaves"), "label", "weight", "scatter")
+        .mapInArrow(squared_errors, "size bigint, squares double, weight bigint")
         .groupBy("size")
-        .agg(F.sqrt(F.sum("sum") / F.sum("n")))
+        .agg(F.sqrt(F.sum("squares") / F.sum("weight")))
     )
     return {sizes[index]: rmse for index, rmse in errors.collect()}
 
@@ -87,13 +95,13 @@ def _leaf_outputs(
     nodes = spark.read.parquet((saved / "data").path).select("treeID", "nodeData.*")
     nodes = nodes.select("treeID", "id", "prediction", "leftChild", "rightChild").collect()
     saved.remove()
-    by_id = {(node.treeID, node.id): node for node in nodes}
+    by_id = {(tree, node_id): node for tree, node_id, *node in nodes}
 
     def paths(tree: int, node_id: int) -> list[list[float]]:
         """The predictions on the way to each leaf, in the order in which MLlib numbers leaves."""
-        node = by_id[tree, node_id]
-        below = [[]] if node.leftChild < 0 else paths(tree, node.leftChild) + paths(tree, node.rightChild)
-        return [[node.prediction, *path] for path in below]
+        prediction, left, right = by_id[tree, node_id]
+        below = [[]] if left < 0 else paths(tree, left) + paths(tree, right)
+        return [[prediction, *path] for path in below]
 
     all_paths = [paths(tree, 0) for tree in range(forest.getNumTrees)]
     outputs = {depth: np.zeros((len(all_paths), max(map(len, all_paths)))) for depth in depths}

@@ -1,54 +1,49 @@
 """Fitting any regression learner to named columns, and measuring its predictions.
 
-A learner is a configured MLlib regressor, or ``LeastSquares``.
+A learner is ``LeastSquares``, ``Forest`` or any configured MLlib regressor. The first two learn from
+a summary of the rows that one aggregation gives; the others pass over the rows themselves.
 """
 
-import math
 from collections.abc import Sequence
 
 from pyspark.ml import Estimator, PipelineModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from flightlab.ml.cells import Cells
+from flightlab.ml.forest import Forest
 from flightlab.ml.formula import fit_encoding
 from flightlab.ml.linear import LeastSquares, LinearFit
 from flightlab.operators.cleaning import drop_incomplete
 from flightlab.operators.moments import moments
-from flightlab.operators.sampling import ROW_KEY
+from flightlab.operators.sampling import DEFAULT_SEED, with_key
 from flightlab.schema import require_columns
-from flightlab.sources.scratch import materialize
 from flightlab.sources.tables import small_table
 
-Learner = Estimator | LeastSquares
-Regressor = PipelineModel | LinearFit
-
-_ROWS_PER_PARTITION = 250_000
-_PARTITION_STEP = 8
-_MAX_PARTITIONS = 200_000
-
-
-def pin_layout(table: DataFrame, key: Sequence[str] = ROW_KEY) -> DataFrame:
-    """Checkpoint the rows in even partitions and an order that depend only on their keys.
-
-    MLlib draws its bootstrap samples by position. A pinned layout makes a seeded fit repeatable on
-    any cluster and after the loss of an executor, and spares each of its passes the preparation.
-    """
-    steps = math.ceil(table.count() / (_ROWS_PER_PARTITION * _PARTITION_STEP))
-    partitions = min(max(steps, 1) * _PARTITION_STEP, _MAX_PARTITIONS)
-    return materialize(table.repartition(partitions, *key).sortWithinPartitions(*key))
+Learner = LeastSquares | Forest | Estimator
+Regressor = LinearFit | PipelineModel
 
 
 def fit_regressor(
-    table: DataFrame, response: str, features: Sequence[str], learner: Learner
+    table: DataFrame,
+    response: str,
+    features: Sequence[str],
+    learner: Learner,
+    seed: int = DEFAULT_SEED,
+    key: Sequence[str] | None = None,
 ) -> Regressor:
     """Fit to the complete rows. The result's ``transform`` adds ``prediction`` to any such table.
 
-    MLlib learners also take vector features, and text features as unordered categories.
+    All learners but ``LeastSquares`` also take vector features, and text as unordered categories.
+    ``seed`` and the unique ``key`` make a ``Forest`` repeatable.
     """
     require_columns(table, (response, *features))
     if isinstance(learner, LeastSquares):
         return learner.solve(moments(table, (*features, response)), features)
-    complete = drop_incomplete(table.select(response, *features), (response, *features))
+    complete = drop_incomplete(table, (response, *features))
+    if isinstance(learner, Forest):
+        complete, key = with_key(complete, key)
+        return learner.fit(Cells(complete, response, features, seed=seed, key=key))
     if complete.isEmpty():
         raise ValueError("there are no rows to fit")
     encoder = fit_encoding(complete, features).model

@@ -6,21 +6,13 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from flightlab.ml.forest import ForestSize, nested_forest_errors, random_forest
+from flightlab.ml.forest import Forest, nested_forest_errors
 from flightlab.ml.formula import Formula
-from flightlab.ml.learners import Regressor, fit_regressor
+from flightlab.ml.learners import Regressor
 from flightlab.ml.linear import LeastSquares
-from flightlab.ml.validation import (
-    FOLD_PARALLELISM,
-    FoldErrors,
-    Folds,
-    by_error,
-    fit_folds,
-    validate_on,
-)
+from flightlab.ml.validation import FoldErrors, Folds, by_error, validate_on
 from flightlab.operators.moments import moments
-from flightlab.operators.sampling import DEFAULT_SEED, FOLD_COUNT, held_out_set
-from flightlab.session import map_concurrently
+from flightlab.operators.sampling import DEFAULT_SEED, FOLD_COUNT
 from flightlab.sources.tables import small_table
 
 # The settings that are tried unless the caller gives others.
@@ -28,7 +20,7 @@ TREE_COUNTS = (100, 250, 500)
 DEPTHS = (2, 3, 4)
 PENALTIES = (0.001, 0.01, 0.1, 1.0)
 
-FOREST_GRID = tuple(ForestSize(*size) for size in product(TREE_COUNTS, DEPTHS))
+FOREST_GRID = tuple(Forest(*size) for size in product(TREE_COUNTS, DEPTHS))
 
 
 class Search(NamedTuple):
@@ -38,46 +30,41 @@ class Search(NamedTuple):
     best_model: Regressor
 
 
-def validate_forest_grid(
-    folds: Folds, grid: Sequence[ForestSize] = FOREST_GRID, seed: int = DEFAULT_SEED
-) -> DataFrame:
+def validate_forest_grid(folds: Folds, grid: Sequence[Forest] = FOREST_GRID) -> DataFrame:
     """The cross-validated error of every size in the grid, from one forest per fold.
 
     ``is_best`` marks the lowest mean error; ties go to fewer trees, then to less depth.
     """
-    spark = folds.rows.sparkSession
-    sizes = sorted({ForestSize(*size) for size in grid})
-    largest = ForestSize(*map(max, zip(*sizes)))
-    forests = fit_folds(folds, random_forest(largest, seed))
+    sizes = sorted({Forest(*size) for size in grid})
+    largest, cells = Forest(*map(max, zip(*sizes))), folds.cells
 
-    def score(fold: int) -> dict[ForestSize, float]:
-        return nested_forest_errors(forests[fold], held_out_set(folds.pinned, fold), folds.response, sizes)
+    def score(fold: int) -> dict[Forest, float]:
+        return nested_forest_errors(largest.fit(cells, without=fold), cells.test_points(fold), sizes)
 
-    scores = dict(zip(forests, map_concurrently(spark, score, forests, FOLD_PARALLELISM)))
+    scores = {fold: rmse for fold, rmse in folds.each(score, cells.sizes).items() if rmse}
     errors = {
-        size: FoldErrors(folds.pinned_sizes, {fold: rmse[size] for fold, rmse in scores.items() if rmse})
+        size: FoldErrors(cells.sizes, {fold: rmse[size] for fold, rmse in scores.items()})
         for size in sizes
     }
     return _metrics(folds, errors, "num_trees int, max_depth int")
 
 
-def best_forest_size(metrics: DataFrame) -> ForestSize:
+def best_forest(metrics: DataFrame) -> Forest:
     """The size that ``validate_forest_grid`` marked as best."""
-    return ForestSize(*metrics.where("is_best").select(*ForestSize._fields).first())
+    return Forest(*metrics.where("is_best").select(*Forest._fields).first())
 
 
 def search_forest_grid(
     table: DataFrame,
     formula: str,
-    grid: Sequence[ForestSize] = FOREST_GRID,
+    grid: Sequence[Forest] = FOREST_GRID,
     k: int = FOLD_COUNT,
     seed: int = DEFAULT_SEED,
 ) -> Search:
     """Tune a random forest for the formula, then fit the best size to all complete rows."""
     folds = _formula_folds(table, formula, k, seed)
-    metrics = validate_forest_grid(folds, grid, seed)
-    learner = random_forest(best_forest_size(metrics), seed)
-    return Search(metrics, fit_regressor(folds.pinned, folds.response, folds.features, learner))
+    metrics = validate_forest_grid(folds, grid)
+    return Search(metrics, best_forest(metrics).fit(folds.cells))
 
 
 def search_lasso_penalty(

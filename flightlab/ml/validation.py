@@ -1,25 +1,29 @@
 """K-fold cross-validation of any regression learner on any table."""
 
 import statistics
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property, reduce
 from operator import add
+from typing import TypeVar
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flightlab.ml.learners import Learner, Regressor, fit_regressor, pin_layout, root_mean_square
+from flightlab.ml.cells import Cells
+from flightlab.ml.forest import Forest, forest_error
+from flightlab.ml.layout import pin_layout
+from flightlab.ml.learners import Learner, Regressor, fit_regressor, root_mean_square
 from flightlab.ml.linear import LeastSquares, LinearFit
 from flightlab.operators.cleaning import drop_incomplete, select_once
 from flightlab.operators.moments import Moments, moments_by_group
 from flightlab.operators.sampling import (
     DEFAULT_SEED,
     FOLD_COUNT,
-    ROW_KEY,
     assign_folds,
     held_out_set,
     training_set,
+    with_key,
 )
 from flightlab.schema import require_columns
 from flightlab.session import map_concurrently
@@ -28,12 +32,13 @@ from flightlab.sources.tables import small_table
 # How many folds are fitted at the same time.
 FOLD_PARALLELISM = 3
 
+Outcome = TypeVar("Outcome")
+
 
 class Folds:
     """The complete rows of a table, dealt into ``k`` folds that any number of learners can share.
 
-    ``features`` default to every column but the response and the key. A table without a key can
-    pass an empty one: rows are then dealt by their values, and equal rows share a fold.
+    ``features`` default to every column but the response and the key; for that, see ``with_key``.
     """
 
     def __init__(
@@ -43,38 +48,46 @@ class Folds:
         features: Sequence[str] | None = None,
         k: int = FOLD_COUNT,
         seed: int = DEFAULT_SEED,
-        key: Sequence[str] = ROW_KEY,
+        key: Sequence[str] | None = None,
     ):
+        table, self.key = with_key(table, key)
         self.response = response
-        self.features = tuple(table.drop(response, *key).columns if features is None else features)
+        self.features = tuple(features or table.drop(response, *self.key).columns)
         self.numbers = range(1, k + 1)
-        self.key = tuple(key)
+        self.seed = seed
         used = (response, *self.features)
-        require_columns(table, (*key, *used))
-        self._identity = self.key or used
-        complete = drop_incomplete(select_once(table, (*key, *used)), used)
-        self.rows = assign_folds(complete, k, seed, self._identity)
+        require_columns(table, (*self.key, *used))
+        if taken := {"fold", "prediction"} & {name.lower() for name in (*self.key, *used)}:
+            raise ValueError(f"rename {', '.join(sorted(taken))}: validation adds such a column")
+        complete = drop_incomplete(select_once(table, (*self.key, *used)), used)
+        self.rows = assign_folds(complete, k, seed, self.key)
 
     @cached_property
     def moments(self) -> dict[int, Moments]:
-        """Each fold's moments of the features and the response, from one scan."""
+        """For linear learners: each fold's moments of the features and the response."""
         columns = (*self.features, self.response)
         return moments_by_group(self.rows, columns, F.col("fold"), self.numbers)
 
     @cached_property
-    def pinned(self) -> DataFrame:
-        """The rows in a stored, repeatable layout, for learners that pass over them many times."""
-        return pin_layout(self.rows, self._identity)
+    def cells(self) -> Cells:
+        """For forests: each fold's rows counted by cell."""
+        return Cells(self.rows, self.response, self.features, self.numbers, self.seed, self.key)
 
     @cached_property
-    def pinned_sizes(self) -> dict[int, int]:
-        """The number of pinned rows in each fold."""
-        return dict.fromkeys(self.numbers, 0) | dict(self.pinned.groupBy("fold").count().collect())
+    def pinned(self) -> DataFrame:
+        """For other learners: the rows in a stored, repeatable layout."""
+        return pin_layout(self.rows, self.key)
 
     def pooled_moments(self, without: int | None = None) -> Moments:
         """The moments of all folds, or of all but one."""
         return reduce(add, (self.moments[fold] for fold in self.numbers if fold != without))
 
+    def each(self, job: Callable[[int], Outcome], sizes: Mapping[int, int]) -> dict[int, Outcome]:
+        """Run ``job``, a few at a time, for every fold that leaves any rows to learn from."""
+        numbers = [fold for fold in self.numbers if sizes[fold] < sum(sizes.values())]
+        outcomes = map_concurrently(self.rows.sparkSession, job, numbers, FOLD_PARALLELISM)
+        return dict(zip(numbers, outcomes))
+
 
 @dataclass(frozen=True)
 class FoldErrors:
@@ -132,38 +145,27 @@ def cross_validate(
     k: int = FOLD_COUNT,
     features: Sequence[str] | None = None,
     seed: int = DEFAULT_SEED,
-    key: Sequence[str] = ROW_KEY,
+    key: Sequence[str] | None = None,
 ) -> CrossValidation:
-    """Fit ``learner`` ``k`` times, each time holding out one of the ``Folds``, and score that fold."""
+    """Fit ``learner`` ``k`` times, each time holding out one of the ``Folds`` and scoring it."""
     return validate_on(Folds(table, response, features, k, seed, key), learner)
 
 
 def validate_on(folds: Folds, learner: Learner) -> CrossValidation:
     """Cross-validate a learner on existing folds, reusing what other learners computed of them."""
     if isinstance(learner, LeastSquares):
-        sizes = {fold: rows.n for fold, rows in folds.moments.items()}
-        models = {
-            fold: learner.solve(folds.pooled_moments(without=fold), folds.features)
-            for fold in _trainable(sizes)
-        }
-        rmse = {fold: fit.rmse(folds.moments[fold]) for fold, fit in models.items() if sizes[fold]}
+        sizes, attempt = {fold: rows.n for fold, rows in folds.moments.items()}, _try_linear
+    elif isinstance(learner, Forest):
+        sizes, attempt = folds.cells.sizes, _try_forest
     else:
-        sizes, models = folds.pinned_sizes, fit_folds(folds, learner)
-        error = root_mean_square(F.col("prediction") - F.col(folds.response))
-        rmse = dict(_held_out_predictions(folds, models).groupBy("fold").agg(error).dropna().collect())
+        counts = dict(folds.pinned.groupBy("fold").count().collect())
+        sizes, attempt = dict.fromkeys(folds.numbers, 0) | counts, _try_estimator
+    outcomes = folds.each(lambda fold: attempt(folds, learner, fold), sizes)
+    models = {fold: model for fold, (model, _) in outcomes.items()}
+    rmse = {fold: error for fold, (_, error) in outcomes.items() if sizes[fold]}
     return CrossValidation(folds, models, FoldErrors(sizes, rmse))
 
 
-def fit_folds(folds: Folds, learner: Learner) -> dict[int, Regressor]:
-    """For each fold that leaves any rows to learn from, the fit on all other folds."""
-
-    def fit(fold: int) -> Regressor:
-        return fit_regressor(training_set(folds.pinned, fold), folds.response, folds.features, learner)
-
-    numbers = _trainable(folds.pinned_sizes)
-    return dict(zip(numbers, map_concurrently(folds.rows.sparkSession, fit, numbers, FOLD_PARALLELISM)))
-
-
 def compare_learners(folds: Folds, learners: Mapping[str, Learner]) -> dict[str, CrossValidation]:
     """Cross-validate each named learner on the same folds."""
     return {name: validate_on(folds, learner) for name, learner in learners.items()}
@@ -186,20 +188,33 @@ def by_error(errors: Mapping[object, FoldErrors], preference: Iterable) -> list:
     return sorted(preference, key=lambda candidate: errors[candidate].mean_rmse or 0.0)
 
 
-def _trainable(sizes: Mapping[int, int]) -> list[int]:
-    return [fold for fold, size in sizes.items() if size < sum(sizes.values())]
+def _try_linear(folds: Folds, learner: LeastSquares, fold: int) -> tuple[Regressor, float]:
+    fit = learner.solve(folds.pooled_moments(without=fold), folds.features)
+    return fit, fit.rmse(folds.moments[fold])
+
+
+def _try_forest(folds: Folds, learner: Forest, fold: int) -> tuple[Regressor, float | None]:
+    model = learner.fit(folds.cells, without=fold)
+    return model, forest_error(model, folds.cells.test_points(fold))
+
+
+def _try_estimator(folds: Folds, learner: Learner, fold: int) -> tuple[Regressor, float | None]:
+    model = fit_regressor(training_set(folds.pinned, fold), folds.response, folds.features, learner)
+    error = root_mean_square(F.col("prediction") - F.col(folds.response))
+    return model, model.transform(held_out_set(folds.pinned, fold)).agg(error).first()[0]
 
 
 def _held_out_predictions(folds: Folds, models: Mapping[int, Regressor]) -> DataFrame:
     columns = (*folds.key, folds.response, "fold", "prediction")
     unknown = F.lit(None).cast("double")
     if all(isinstance(model, LinearFit) for model in models.values()):
-        cases = [F.when(F.col("fold") == fold, model.prediction()) for fold, model in models.items()]
+        cases = [F.when(F.col("fold") == fold, fit.prediction()) for fold, fit in models.items()]
         return folds.rows.withColumn("prediction", F.coalesce(*cases, unknown)).select(*columns)
 
     def predict(fold: int) -> DataFrame:
-        rows = held_out_set(folds.pinned, fold)
-        scored = models[fold].transform(rows) if fold in models else rows.withColumn("prediction", unknown)
-        return scored.select(*columns)
+        rows = held_out_set(folds.rows, fold)
+        if fold in models:
+            return models[fold].transform(rows).select(*columns)
+        return rows.withColumn("prediction", unknown).select(*columns)
 
     return reduce(DataFrame.unionByName, map(predict, folds.numbers))

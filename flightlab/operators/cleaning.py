@@ -10,6 +10,7 @@ from pyspark.sql.types import FractionalType
 
 from flightlab.functions.numbers import is_missing
 from flightlab.operators.quantiles import lower_quantile, rank_values, value_counts
+from flightlab.schema import quoted
 
 # Arrival delays from this many minutes on are outliers: just over twice the usual IQR of 19.
 ARRIVAL_CUTOFF = 39
@@ -17,13 +18,13 @@ ARRIVAL_CUTOFF = 39
 
 def select_once(table: DataFrame, names: Iterable[str]) -> DataFrame:
     """The named columns in order; a name that is given twice is kept once."""
-    return table.select(*dict.fromkeys(names))
+    return table.select(*map(quoted, dict.fromkeys(names)))
 
 
 def narrow_to_integer(table: DataFrame) -> DataFrame:
     """Truncate every fractional column to ``int``; NaN and what does not fit become null."""
     names = [field.name for field in table.schema if isinstance(field.dataType, FractionalType)]
-    return table.withColumns({name: F.col(f"`{name}`").try_cast("int") for name in names})
+    return table.withColumns({name: F.col(quoted(name)).try_cast("int") for name in names})
 
 
 def drop_incomplete(table: DataFrame, columns: Sequence[str]) -> DataFrame:

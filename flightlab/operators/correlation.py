@@ -7,8 +7,9 @@ import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from flightlab.operators.cleaning import drop_incomplete
 from flightlab.operators.moments import moments
-from flightlab.operators.reshape import ensure_groups, stack
+from flightlab.operators.reshape import ensure_groups
 from flightlab.sources.tables import small_table
 
 # Correlations that agree to this many decimals count as tied when they are put in order.
@@ -60,12 +61,14 @@ def chained_correlation_matrix(table: DataFrame, columns: Sequence[str]) -> Data
 
 def label_correlations(table: DataFrame, label: str, features: Sequence[str]) -> DataFrame:
     """Each feature's correlation with the label, over the rows that have both."""
-    values = {name: {"x": F.col(name).cast("double"), "y": F.col(label)} for name in features}
-    pairs = ensure_groups(stack(table, "feature", values), "feature", features)
-    spread = F.sqrt(F.regr_sxx("y", "x") * F.regr_syy("y", "x"))
-    return pairs.groupBy("feature").agg(
-        F.regr_count("y", "x").alias("n_rows"),
-        F.try_divide(F.regr_sxy("y", "x"), spread).alias("correlation"),
+    values = F.array(*(F.col(name).cast("double") for name in features))
+    pairs = table.select(F.posexplode(values).alias("slot", "x"), F.col(label).alias("y"))
+    complete = ensure_groups(drop_incomplete(pairs, ["x", "y"]), "slot", range(len(features)))
+    correlation = F.try_divide(F.covar_pop("x", "y"), F.stddev_pop("x") * F.stddev_pop("y"))
+    return (
+        complete.groupBy("slot")
+        .agg(F.count("x").alias("n_rows"), correlation.alias("correlation"))
+        .select(F.get(F.lit(list(features)), "slot").alias("feature"), "n_rows", "correlation")
     )
 
 

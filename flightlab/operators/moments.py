@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flightlab.operators.cleaning import drop_incomplete
+from flightlab.schema import quoted
 
 # A spread this small beside the sum of squares it was taken from is floating-point noise.
 _NOISE = 1e-13
@@ -63,29 +64,32 @@ class Moments:
 
 def moments(table: DataFrame, columns: Sequence[str]) -> Moments:
     """The moments of ``columns`` over the rows that have all of them."""
-    return moments_by_group(table, columns, F.lit("all"), ["all"])["all"]
+    return moments_by_group(table, columns, F.lit(0), [0])[0]
 
 
 def moments_by_group(
-    table: DataFrame, columns: Sequence[str], group: Column, levels: Sequence
-) -> dict[object, Moments]:
-    """The moments of ``columns`` over the complete rows of each of the given ``levels`` of a group."""
-    values = {f"v{i}": F.col(name).cast("double") for i, name in enumerate(columns, 1)}
-    rows = drop_incomplete(table, columns).where(group.isin(list(levels)))
+    table: DataFrame, columns: Sequence[str], group: Column, levels: Sequence[int]
+) -> dict[int, Moments]:
+    """The moments of ``columns`` over the complete rows, for all ``levels`` that ``group`` takes."""
+    rows = drop_incomplete(table, columns)
+    values = [f"double({quoted(name)})" for name in columns]
 
     # Any typical value will do as origin: it only keeps large offsets, such as years, from eating
     # up the precision of the sums.
-    first_rows = rows.select(*values.values()).head(9) or [[0.0] * len(columns)]
+    first_rows = rows.selectExpr(*values).head(9) or [[0.0] * len(columns)]
     origin = [median_low(column) for column in zip(*first_rows)]
-    terms = {"v0": F.lit(1.0)} | {v: values[v] - centre for v, centre in zip(values, origin)}
 
+    # No value is null, and saying so spares every product a check.
+    offsets = [f"ifnull({v} - double('{centre!r}'), 0D)" for v, centre in zip(values, origin)]
+    terms = {f"v{i}": F.expr(term) for i, term in enumerate(["1D", *offsets])}
+    sums = ", ".join(f"sum(term * {name})" for name in terms)
     matrix_rows = (
         rows.select(group.alias("level"), *(term.alias(name) for name, term in terms.items()))
         .select("*", F.posexplode(F.array(*terms)).alias("position", "term"))
         .groupBy("level", "position")
-        .agg(F.array(*(F.sum(F.col("term") * F.col(name)) for name in terms)))
+        .agg(F.expr(f"array({sums})"))
     )
     products = {level: np.zeros((len(terms), len(terms))) for level in levels}
-    for level, position, sums in matrix_rows.collect():
-        products[level][position] = sums
+    for level, position, matrix_row in matrix_rows.collect():
+        products[level][position] = matrix_row
     return {level: Moments(np.array(origin), matrix) for level, matrix in products.items()}

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from flightlab.sources.scratch import materialize
 
+_MAX_BROADCAST_KEYS = 100_000
+
 
 def top_rows(
     table: DataFrame, k: int, order: Sequence[Column | str], name: str = "position"
@@ -58,5 +60,7 @@ def key_page(
         raise ValueError(f"positions must satisfy 1 <= first <= last, not {first} and {last}")
     keys = table.groupBy(F.col(key).alias("_key")).agg(F.min(order_by).alias("_seen"))
     page = top_rows(keys, last, ["_seen", "_key"], name).where(F.col(name) >= first)
-    on_page = table.join(F.broadcast(page), F.col(key).eqNullSafe(F.col("_key")))
+    if last - first < _MAX_BROADCAST_KEYS:
+        page = F.broadcast(page)
+    on_page = table.join(page, F.col(key).eqNullSafe(F.col("_key")))
     return on_page.select(name, *table.columns)

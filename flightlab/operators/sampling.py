@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flightlab.functions.numbers import uniform_draw
+from flightlab.sources.scratch import materialize
 
 DEFAULT_SEED = 42
 ROW_KEY = ("flight_id",)
@@ -20,6 +21,16 @@ FOLD_COUNT = 5
 SAMPLE_SIZE = 10_000
 
 
+def with_key(table: DataFrame, key: Sequence[str] | None = None) -> tuple[DataFrame, tuple[str, ...]]:
+    """The table and the columns that identify its rows: ``key`` if given, or else ``flight_id``.
+
+    A table with neither is stored with row numbers, which hold only as long as its partitions do.
+    """
+    if key or set(ROW_KEY) <= set(table.columns):
+        return table, tuple(key or ROW_KEY)
+    return materialize(table.withColumn("row_key", F.monotonically_increasing_id())), ("row_key",)
+
+
 def sample_rows(
     table: DataFrame, size: int = SAMPLE_SIZE, seed: int = DEFAULT_SEED, key: Sequence[str] = ROW_KEY
 ) -> DataFrame:

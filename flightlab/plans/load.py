@@ -1,74 +1,73 @@
 """Loading CSV files into typed Parquet tables.
 
-Every load reads each line once and writes records under ``status=accepted`` and the lines that it
-cannot load, with their source and a reason, under ``status=rejected``.
+Every load reads each line once. It writes the records under ``status=accepted``, the lines that it
+cannot load, with their source and a reason, under ``status=rejected``, and each file's first line
+under ``status=header``, which doubles as the list of files loaded.
 """
 
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from flightlab.schema import FLIGHT_SCHEMA
+from flightlab.operators.joins import broadcast_if_small
+from flightlab.schema import FLIGHT_COLUMNS
 from flightlab.sources.csv_lines import read_lines
-from flightlab.sources.csv_records import accepted_records, records_and_rejects, rejected_lines
+from flightlab.sources.csv_records import lines_by_status, source_columns
 from flightlab.sources.folders import Location
-from flightlab.sources.monthly_table import MONTH_COLUMNS, replace_partitions
-from flightlab.sources.outputs import JobOutput
+from flightlab.sources.monthly_table import MONTH_COLUMNS, by_month
+from flightlab.sources.outputs import Batches, JobOutput
 from flightlab.sources.tables import register_flights
 
-_EXTRACT_TABLE_SCHEMA = StructType(
-    [
-        *StructType().add("status", "string").add("file_id", "string").add("file_name", "string").add("line_no", "long"),
-        *FLIGHT_SCHEMA,
-        *StructType().add("reason", "string").add("line_text", "string"),
-    ]
-)
-
 
 class Load(NamedTuple):
-    """The stored flights, and the stored lines that were set aside."""
+    """The stored flights, the lines that were set aside, and the headers of the files read."""
 
     flights: DataFrame
     rejected: DataFrame
+    headers: DataFrame
+
+    @classmethod
+    def of(cls, stored: DataFrame) -> "Load":
+        """The parts of a stored ``lines_by_status`` table."""
+        source = source_columns(stored)
+        return cls(
+            stored.where("status = 'accepted'").select(*source, *FLIGHT_COLUMNS),
+            stored.where("status = 'rejected'").select(*source, "reason", "line_text"),
+            stored.where("status = 'header'").select(*source, "line_text"),
+        )
 
 
 def load_stage(output: JobOutput, location: str) -> Load:
     """Load the CSV files at ``location`` as the stage ``loaded`` of a job."""
-    spark = output.folder.spark
-    loaded = output.table(
-        "loaded", lambda: records_and_rejects(read_lines(spark, location)), partition_by=["status"]
-    )
-    return Load(accepted_records(loaded), rejected_lines(loaded))
+
+    def parse() -> DataFrame:
+        return lines_by_status(read_lines(output.folder.spark, location))
+
+    return Load.of(output.table("loaded", parse, partition_by=["status"]))
 
 
 def load_bucket(spark: SparkSession, location: str, output_dir: str) -> Load:
-    """Load the CSV objects at ``location`` into ``output_dir`` and expose them to SQL as ``air``."""
+    """Load the CSV objects at ``location`` into ``output_dir`` and name them ``air`` for SQL."""
     output = JobOutput(spark, output_dir, source=Location(spark, location).fingerprint())
     load = load_stage(output, location)
     return load._replace(flights=register_flights(load.flights))
 
 
 def load_extracts(spark: SparkSession, location: str, table_dir: str) -> Load:
-    """Add the extracts at ``location`` to the table in ``table_dir``, and return the whole table."""
-    add_extracts(read_lines(spark, location), table_dir)
-    return read_extract_table(spark, table_dir)
+    """Add the extracts at ``location`` to the table in ``table_dir``, and return the whole table.
 
-
-def add_extracts(lines: DataFrame, table_dir: str) -> None:
-    """Store the lines' records by year and month. Adding a file again adds nothing.
-
-    An extract can hold stragglers of earlier months, so it must not replace whole months. Within a
-    month each file has its own partition instead, and only ever replaces that.
+    An extract can hold stragglers of earlier months, so loads append instead of replacing months.
+    Files are known by their names below ``location``; those loaded before are skipped unparsed.
     """
-    loaded = records_and_rejects(lines).withColumn("file_id", F.md5("file_name"))
-    replace_partitions(
-        loaded.select(*_EXTRACT_TABLE_SCHEMA.names), table_dir, ("status", *MONTH_COLUMNS, "file_id")
-    )
-
-
-def read_extract_table(spark: SparkSession, table_dir: str) -> Load:
-    """Everything that ``add_extracts`` has stored in ``table_dir``."""
-    loaded = spark.read.schema(_EXTRACT_TABLE_SCHEMA).parquet(table_dir)
-    return Load(accepted_records(loaded), rejected_lines(loaded))
+    table = Batches(Location(spark, table_dir))
+    lines, earlier = read_lines(spark, location), table.numbers()
+    if earlier:
+        loaded_files = Load.of(table.read()).headers.select("file_name")
+        lines = lines.join(broadcast_if_small(loaded_files), "file_name", "left_anti")
+    append_extracts(lines, table, max(earlier, default=-1) + 1)
+    return Load.of(table.read())
+
+
+def append_extracts(lines: DataFrame, table: Batches, number: int) -> None:
+    """Store the lines by year and month as one batch of the table, which shows whole or not at all."""
+    table.write(number, by_month(lines_by_status(lines)), partition_by=("status", *MONTH_COLUMNS))

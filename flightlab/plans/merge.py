@@ -5,16 +5,13 @@ from pyspark.sql.types import StructType
 
 from flightlab.operators.joins import broadcast_if_small
 from flightlab.operators.reports import as_unreported, superseding_reports
-from flightlab.schema import FLIGHT_SCHEMA
-from flightlab.sources.monthly_table import MONTH_COLUMNS, MonthlyTable, in_months, months_of
+from flightlab.schema import FLIGHT_SCHEMA, REPORT_SCHEMA
+from flightlab.sources.monthly_table import MONTH_COLUMNS, MonthlyTable, months_of
 from flightlab.sources.scratch import materialize
 
 # Each row remembers the report it came from, so that an older one cannot replace it later.
 CURRENT_FLIGHT_SCHEMA = StructType(
-    [
-        *StructType().add("flight_id", "long").add("report_id", "long").add("reported_at", "timestamp_ntz"),
-        *FLIGHT_SCHEMA,
-    ]
+    [*(REPORT_SCHEMA[name] for name in ("flight_id", "report_id", "reported_at")), *FLIGHT_SCHEMA]
 )
 
 
@@ -26,25 +23,21 @@ def current_flights(spark: SparkSession, folder: str) -> MonthlyTable:
 def start_from_history(history: DataFrame, folder: str) -> MonthlyTable:
     """Fill the table with the loaded history, unless that has been done already."""
     table = current_flights(history.sparkSession, folder)
-    started = table.folder / "_STARTED"
-    if not started.exists():
+    if table.version() == 0:
         table.write_months(as_unreported(history))
-        started.create_text("")
     return table
 
 
 def merge_reports(table: MonthlyTable, reports: DataFrame) -> None:
     """Replace each reported flight by its latest report, or add it. Merging again changes nothing.
 
-    Only months that gain, lose or change a flight are rewritten. The others are scanned for their
-    flight numbers and stamps alone.
+    Only months that gain, lose or change a flight are rewritten, and all in one step. The others
+    are scanned for their flight numbers and stamps alone.
     """
-    table.recover()
-    stored = table.read()
-    winners = materialize(superseding_reports(reports, stored, recall=MONTH_COLUMNS))
+    winners = materialize(superseding_reports(reports, table.read(), recall=MONTH_COLUMNS))
     left = winners.where("previous IS NOT NULL").select("previous.year", "previous.month")
     months = months_of(winners.select(*MONTH_COLUMNS).union(left))
     if months:
         replaced = broadcast_if_small(winners.select("flight_id"))
-        unchanged = stored.where(in_months(months)).join(replaced, "flight_id", "left_anti")
-        table.rewrite_months(unchanged.unionByName(winners.drop("previous")), months)
+        unchanged = table.read_months(months).join(replaced, "flight_id", "left_anti")
+        table.write_months(unchanged.unionByName(winners.drop("previous")), also_replace=months)

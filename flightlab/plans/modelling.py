@@ -14,7 +14,7 @@ from flightlab.ml.arrival import (
     predict_prepared,
     validation_errors,
 )
-from flightlab.ml.forest import FINAL_SIZE, ForestSize
+from flightlab.ml.forest import Forest
 from flightlab.ml.inputs import (
     CANDIDATE_FEATURES,
     FINAL_FEATURES,
@@ -22,8 +22,8 @@ from flightlab.ml.inputs import (
     TUNING_FEATURES,
     usable_rows,
 )
-from flightlab.ml.learners import pin_layout, root_mean_square
-from flightlab.ml.tuning import FOREST_GRID, best_forest_size, validate_forest_grid
+from flightlab.ml.learners import root_mean_square
+from flightlab.ml.tuning import FOREST_GRID, best_forest, validate_forest_grid
 from flightlab.ml.validation import Folds
 from flightlab.operators.cleaning import drop_arrival_outliers, drop_incomplete
 from flightlab.operators.features import model_table
@@ -42,7 +42,7 @@ class Holdout(NamedTuple):
 def build_arrival_model(
     flights: DataFrame,
     output_dir: str,
-    grid: Sequence[ForestSize] = FOREST_GRID,
+    grid: Sequence[Forest] = FOREST_GRID,
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """Clean, split, tune, refit, explain and validate; return one row that sums up the result.
@@ -60,16 +60,9 @@ def build_arrival_model(
     training, validation = split_part(sets, "training"), split_part(sets, "validation")
     tuning = output.table(
         "tuning",
-        lambda: validate_forest_grid(Folds(training, LABEL, TUNING_FEATURES, seed=seed), grid, seed),
-    )
-    model = output.model(
-        "model",
-        lambda: fit_arrival_forest(
-            pin_layout(training.select("flight_id", LABEL, *FINAL_FEATURES)),
-            best_forest_size(tuning),
-            seed,
-        ),
+        lambda: validate_forest_grid(Folds(training, LABEL, TUNING_FEATURES, seed=seed), grid),
     )
+    model = output.model("model", lambda: fit_arrival_forest(training, best_forest(tuning), seed))
     importances = output.table("importances", lambda: feature_importances(spark, model))
     predictions = output.table(
         "validation_predictions",
@@ -80,12 +73,12 @@ def build_arrival_model(
 
 def holdout_forest(
     flights: DataFrame,
-    size: ForestSize = FINAL_SIZE,
+    size: Forest = Forest(),
     seed: int = DEFAULT_SEED,
     keep: Sequence[str] = (),
 ) -> Holdout:
     """Fit a forest of a known size to the training split and predict every usable flight."""
-    rows = pin_layout(assign_split(usable_rows(flights, FINAL_FEATURES, keep), seed=seed))
+    rows = assign_split(usable_rows(flights, FINAL_FEATURES, keep), seed=seed)
     model = fit_arrival_forest(split_part(rows, "training"), size, seed)
     columns = ("flight_id", *keep, LABEL, "split", "prediction")
     return Holdout(model, predict_prepared(model, rows).select(*columns))
@@ -111,10 +104,10 @@ def save_holdout(holdout: Holdout, output_dir: str) -> DataFrame:
     return predictions
 
 
-def scoring_model(history: DataFrame, folder: str, size: ForestSize = FINAL_SIZE) -> PipelineModel:
+def scoring_model(history: DataFrame, folder: str, size: Forest = Forest()) -> PipelineModel:
     """The forest saved under ``folder``, which is first fitted to all usable history if need be."""
     return JobOutput(history.sparkSession, folder, size=size).model(
-        "model", lambda: fit_arrival_forest(pin_layout(usable_rows(history, FINAL_FEATURES)), size)
+        "model", lambda: fit_arrival_forest(usable_rows(history, FINAL_FEATURES), size)
     )
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from flightlab.operators.reports import REPORT_ORDER, as_unreported, superseding_reports
 from flightlab.sources.folders import Location
 from flightlab.sources.monthly_table import MONTH_COLUMNS
-from flightlab.sources.outputs import Snapshots, is_finished, read_table, write_table
+from flightlab.sources.outputs import Batches, Snapshots
 from flightlab.sources.scratch import materialize
 
 _SUMMARISED = (*MONTH_COLUMNS, "dep_delay", "arr_delay")
@@ -25,15 +25,15 @@ _CONTRIBUTIONS = {
 class MonthlyDelaySummary:
     """The summary of a fixed ``history`` and of the reports applied to it, kept in ``folder``.
 
-    ``totals/0`` holds the history's counts and sums. ``accepted/<n>`` holds the reports of the n-th
-    update that superseded something, beside what they superseded, and ``totals/<n>`` the result of
-    adding the one and taking back the other. The history is never copied or aggregated again.
+    The first version of ``totals`` holds the history's counts and sums. An update stores the reports
+    that supersede something in ``accepted``, beside what they supersede, and then publishes totals
+    with the one added and the other taken back. The history is never copied or aggregated again.
     """
 
     def __init__(self, history: DataFrame, folder: str):
         root = Location(history.sparkSession, folder)
         self._history = as_unreported(history).select("flight_id", *REPORT_ORDER, *_SUMMARISED)
-        self._accepted = root / "accepted"
+        self._accepted = Batches(root / "accepted")
         self._totals = Snapshots(root / "totals")
         if self._totals.latest_version() is None:
             self._totals.publish(0, _add_up(_contributions(self._history, sign=1)))
@@ -54,23 +54,21 @@ class MonthlyDelaySummary:
         columns = self._history.columns
         known = self._history
         if version:
-            earlier = [(self._accepted / str(n)).path for n in range(1, version + 1)]
-            known = known.unionByName(reports.sparkSession.read.parquet(*earlier).select(*columns))
+            known = known.unionByName(self._accepted.read().select(*columns))
         accepted = materialize(superseding_reports(reports.select(*columns), known, _SUMMARISED))
         if not accepted.isEmpty():
-            write_table(accepted, self._accepted / str(version + 1))
+            self._accepted.write(version + 1, accepted)
             self._catch_up()
 
     def _catch_up(self) -> int:
         """Count the reports that are accepted but not yet in the totals; return the version."""
         version = self._totals.latest_version()
-        pending = self._accepted / str(version + 1)
-        if not is_finished(pending):
+        if not self._accepted.has(version + 1):
             return version
-        accepted = read_table(pending)
+        accepted = self._accepted.read([version + 1])
         superseded = accepted.where("previous IS NOT NULL").select("previous.*")
         changes = _contributions(accepted, sign=1).union(_contributions(superseded, sign=-1))
-        self._totals.publish(version + 1, _add_up(self._totals.read(version).union(changes)))
+        self._totals.publish(version + 1, _add_up(self._totals.read().union(changes)))
         return version + 1
 
 

@@ -92,7 +92,7 @@ FROM cells GROUP BY column_name
 
 def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bucket's records with every column that any object has, under its inferred type."""
-    return read_inferred(read_lines(spark, table_path(data_dir, "bucket_objects")))
+    return read_inferred(spark, table_path(data_dir, "bucket_objects"))
 
 
 def clean_and_split(spark: SparkSession, data_dir: str) -> DataFrame:

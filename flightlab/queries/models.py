@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from flightlab.ml import tuning
 from flightlab.ml.arrival import feature_importances, validation_errors
-from flightlab.ml.forest import random_forest
+from flightlab.ml.forest import Forest
 from flightlab.ml.inputs import (
     CANDIDATE_FEATURES,
     FINAL_FEATURES,
@@ -68,7 +68,7 @@ def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
         "mean": MEAN_ONLY,
         "linear": LeastSquares(),
         "lasso": LeastSquares(penalty=0.1),
-        "forest": random_forest(),
+        "forest": Forest(),
     }
     return leaderboard(compare_learners(folds, learners))
 

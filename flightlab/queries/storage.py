@@ -14,7 +14,7 @@ from flightlab.sources.tables import read_flights, read_reports
 
 def flight_store_year_slice(spark: SparkSession, data_dir: str, year: int = 2007) -> DataFrame:
     """Store the whole history by year and month, and read one year back."""
-    table = MonthlyTable(spark, scratch_path(spark, "flight-store"), HISTORY_SCHEMA)
+    table = MonthlyTable(spark, scratch_path(spark, "flight-store"))
     table.write_months(read_flights(spark, data_dir))
     return table.read_year(year)
 

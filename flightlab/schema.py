@@ -62,6 +62,11 @@ REPORT_SCHEMA = StructType(
 )
 
 
+def quoted(name: str) -> str:
+    """A column name as SQL, whatever characters it holds."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def require_columns(table: DataFrame, names: Iterable[str]) -> None:
     """Raise a ``ValueError`` that names every one of ``names`` that ``table`` lacks."""
     present = {name.lower() for name in table.columns}

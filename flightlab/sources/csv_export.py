@@ -6,6 +6,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from flightlab.functions.csv_text import MISSING_TEXT, has_value
 from flightlab.schema import HISTORY_SCHEMA
+from flightlab.sources.monthly_table import by_month
 
 # A quoted field may span lines, which makes a file unsplittable; this keeps each one task-sized.
 ROWS_PER_FILE = 1_000_000
@@ -14,6 +15,7 @@ _DIALECT = {
     "header": True,
     "encoding": "UTF-8",
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "nullValue": MISSING_TEXT,
     "ignoreLeadingWhiteSpace": False,
@@ -26,7 +28,7 @@ def write_extracts(flights: DataFrame, folder: str, rows_per_file: int = ROWS_PE
 
     The subfolders are ``fl_year=…/fl_month=…``, so that ``YEAR`` and ``MONTH`` stay in the files.
     """
-    extracts = flights.hint("rebalance", "year", "month").select(
+    extracts = by_month(flights).select(
         *(F.col(name).alias(name.upper()) for name in flights.columns),
         F.col("year").alias("fl_year"),
         F.col("month").alias("fl_month"),

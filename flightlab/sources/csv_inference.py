@@ -1,10 +1,12 @@
 """Column types inferred from every value of the CSV files, for use without a declared schema."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, StructField, StructType
 
-from flightlab.functions.csv_text import field_value, has_value, is_plain_decimal, is_whole_number
-from flightlab.sources.csv_records import classify_lines, source_columns
+from flightlab.functions.csv_text import field_value, has_value, is_plain_decimal
+from flightlab.sources.csv_lines import read_lines
+from flightlab.sources.csv_records import classify_lines, flight_records
 
 # Candidate types from the narrowest to the widest. A set of them is a bit mask in this order.
 CANDIDATE_TYPES = ("int", "bigint", "double", "date", "string")
@@ -12,63 +14,55 @@ CANDIDATE_TYPES = ("int", "bigint", "double", "date", "string")
 MAX_INFERRED_COLUMNS = 2_000
 
 
-def _mask(*types: str) -> int:
-    return sum(1 << CANDIDATE_TYPES.index(name) for name in types)
-
-
-def _fitting_types(field: Column) -> Column:
-    """The mask of the types that can hold this value."""
-    number = (
-        F.when(~is_whole_number(field), _mask("double", "string"))
-        .when(field.try_cast("int").isNotNull(), _mask("int", "bigint", "double", "string"))
-        .when(field.try_cast("bigint").isNotNull(), _mask("bigint", "double", "string"))
-        .otherwise(_mask("double", "string"))
-    )
-    return (
-        F.when(is_plain_decimal(field), number)
-        .when(field_value(field, "date").isNotNull(), _mask("date", "string"))
-        .otherwise(_mask("string"))
-    )
-
-
 def infer_types(lines: DataFrame) -> DataFrame:
     """For each header name: the narrowest type that fits all its values, in all files.
 
     Also counts the files whose header has the name and the values it has in their records. A column
-    without values is a ``string``. Of equal names in one header, the first counts.
+    without values is a ``string``.
     """
+    is_value = ~F.col("is_header") & has_value(F.col("field"))
     cells = (
         classify_lines(lines)
         .where(F.col("kind").isin("header", "record"))
-        .withColumn("column_name", F.explode(F.array_distinct("header_names")))
-        .where(F.col("column_name") != "")
-        .select("column_name", "is_header", _named_field(F.col("column_name")).alias("field"))
+        .select("fields", "is_header", F.posexplode("header_names").alias("index", "column_name"))
+        .where(F.col("column_name").isNotNull())
+        .withColumn("field", F.get("fields", "index"))
+        .withColumn("types", F.when(is_value, _fitting_types(F.col("field"))))
     )
-    is_value = ~F.col("is_header") & has_value(F.col("field"))
     columns = cells.groupBy("column_name").agg(
-        F.bit_and(F.when(is_value, _fitting_types(F.col("field")))).alias("types"),
+        F.bit_and("types").alias("types"),
         F.count_if("is_header").alias("n_objects"),
-        F.count_if(is_value).alias("n_values"),
+        F.count("types").alias("n_values"),
     )
     fits = [F.when(F.col("types").bitwiseAND(_mask(name)) != 0, name) for name in CANDIDATE_TYPES]
     inferred_type = F.coalesce(*fits, F.lit("string")).alias("inferred_type")
     return columns.select("column_name", inferred_type, "n_objects", "n_values")
 
 
-def read_inferred(lines: DataFrame) -> DataFrame:
+def read_inferred(spark: SparkSession, location: str) -> DataFrame:
     """All records with every named column of any file, typed by ``infer_types``, in name order."""
-    columns = infer_types(lines).orderBy("column_name").take(MAX_INFERRED_COLUMNS + 1)
+    types = infer_types(read_lines(spark, location))
+    columns = types.orderBy("column_name").take(MAX_INFERRED_COLUMNS + 1)
     if len(columns) > MAX_INFERRED_COLUMNS:
         raise ValueError(f"the headers have more than {MAX_INFERRED_COLUMNS} distinct names")
-    values = [
-        field_value(_named_field(F.lit(column.column_name)), column.inferred_type).alias(
-            column.column_name
-        )
-        for column in columns
-    ]
-    records = classify_lines(lines).where(F.col("kind") == "record")
-    return records.select(*source_columns(lines), *values)
+    schema = StructType([StructField(name, DataType.fromDDL(kind)) for name, kind, *_ in columns])
+    return flight_records(read_lines(spark, location, schema.names), schema)
+
 
+def _mask(*types: str) -> int:
+    return sum(1 << CANDIDATE_TYPES.index(name) for name in types)
 
-def _named_field(name: Column) -> Column:
-    return F.get("fields", (F.array_position("header_names", name) - 1).cast("int"))
+
+def _fitting_types(field: Column) -> Column:
+    """The mask of the types that can hold this value."""
+    number = (
+        F.when(field.contains("."), _mask("double", "string"))
+        .when(field.try_cast("int").isNotNull(), _mask("int", "bigint", "double", "string"))
+        .when(field.try_cast("bigint").isNotNull(), _mask("bigint", "double", "string"))
+        .otherwise(_mask("double", "string"))
+    )
+    return (
+        F.when(is_plain_decimal(field), number)
+        .when(field_value(field, "date").isNotNull(), _mask("date", "string"))
+        .otherwise(_mask("string"))
+    )

@@ -8,28 +8,33 @@ one layout to all files. These readers return, for every line:
 ``is_header``
     Whether it is the first line of its file.
 ``header_text``, ``header_names``
-    The file's first line, and its fields; null if that line is not valid CSV.
-``flight_positions``
-    For each column of the flight schema, its position in the header from 0, or -1.
+    The file's first line, and its fields if it is valid CSV. Empty and repeated names are null.
+``date_position``, ``positions``
+    Where ``FL_DATE`` and each of the ``wanted`` names stand in the header, from 0, or else -1.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 
 from flightlab.functions.csv_text import split_fields, unescape_quotes, without_byte_order_mark
 from flightlab.operators.joins import broadcast_if_small
 from flightlab.schema import FLIGHT_COLUMNS, require_columns
-from flightlab.sources.folders import Location
+from flightlab.sources.folders import Location, without_wildcards
 from flightlab.sources.scratch import materialize, materialize_columnar
 
 CSV_SUFFIX = ".csv"
+FLIGHT_HEADER = tuple(name.upper() for name in FLIGHT_COLUMNS)
 
 # A file up to this size is handled by one task. A larger one is shared out in blocks of lines.
 WHOLE_FILE_BYTES = 16 * 2**20
 BLOCK_LINES = 10_000
 
 
-def read_lines(spark: SparkSession, location: str) -> DataFrame:
+def read_lines(
+    spark: SparkSession, location: str, wanted: Sequence[str] = FLIGHT_HEADER
+) -> DataFrame:
     """The lines of the CSV files at ``location``, which may be any of:
 
     * a folder or bucket prefix such as ``s3a://…``, searched for ``.csv`` files at any depth;
@@ -39,11 +44,16 @@ def read_lines(spark: SparkSession, location: str) -> DataFrame:
     """
     if location.rstrip("/").endswith(".parquet"):
         archive = spark.read.parquet(location)
-        return object_lines(archive) if "body" in archive.columns else attach_headers(archive)
-    return file_lines(spark, location)
+        unpack = object_lines if "body" in archive.columns else attach_headers
+        return unpack(archive, wanted)
+    return file_lines(spark, location, wanted=wanted)
 
 
-def object_lines(objects: DataFrame, whole_file_bytes: int = WHOLE_FILE_BYTES) -> DataFrame:
+def object_lines(
+    objects: DataFrame,
+    wanted: Sequence[str] = FLIGHT_HEADER,
+    whole_file_bytes: int = WHOLE_FILE_BYTES,
+) -> DataFrame:
     """The lines of the ``.csv`` objects in a table of ``object_id``, ``object_key`` and ``body``.
 
     The key serves as file name and ``object_id`` is kept. Only large objects are shuffled.
@@ -54,13 +64,14 @@ def object_lines(objects: DataFrame, whole_file_bytes: int = WHOLE_FILE_BYTES) -
     )
     is_large = F.octet_length("body") > whole_file_bytes
     large = _cut_blocks(_whole_blocks(files.where(is_large))).hint("rebalance")
-    return _block_lines(_whole_blocks(files.where(~is_large)).unionByName(large))
+    return _block_lines(_whole_blocks(files.where(~is_large)).unionByName(large), wanted)
 
 
 def file_lines(
     spark: SparkSession,
     location: str,
-    paths: list[str] | None = None,
+    paths: Sequence[str] | None = None,
+    wanted: Sequence[str] = FLIGHT_HEADER,
     whole_file_bytes: int = WHOLE_FILE_BYTES,
 ) -> DataFrame:
     """The lines of the ``.csv`` files under ``location``, or of just the given ``paths`` in it.
@@ -74,19 +85,19 @@ def file_lines(
             return spark.read
         return spark.read.options(recursiveFileLookup=True, pathGlobFilter=f"*{CSV_SUFFIX}")
 
-    source = location if paths is None else paths
+    source = [without_wildcards(path) for path in ([location] if paths is None else paths)]
     name = _name_below(Location(spark, location)).alias("file_name")
     is_large = F.col("_metadata.file_size") > whole_file_bytes
     files = reader().format("binaryFile").load(source)
     small = files.where(~is_large).select(name, F.col("content").alias("body"))
-    lines = _block_lines(_whole_blocks(small))
+    lines = _block_lines(_whole_blocks(small), wanted)
     if files.where(is_large).isEmpty():
         return lines
     large = reader().text(source, lineSep="\n").where(is_large)
-    return lines.unionByName(attach_headers(_number_split_lines(large, name)))
+    return lines.unionByName(attach_headers(_number_split_lines(large, name), wanted))
 
 
-def attach_headers(lines: DataFrame) -> DataFrame:
+def attach_headers(lines: DataFrame, wanted: Sequence[str] = FLIGHT_HEADER) -> DataFrame:
     """Put each file's header beside its lines, given ``file_name``, ``line_no`` and ``line_text``.
 
     The header is the line with the lowest number. Headers are broadcast if they are few. If not,
@@ -105,10 +116,10 @@ def attach_headers(lines: DataFrame) -> DataFrame:
         .groupBy("file_name")
         .agg(
             F.min("line_no").alias("header_no"),
-            F.min_by("line_text", "line_no").alias("header_text"),
+            without_byte_order_mark(F.min_by("line_text", "line_no")).alias("header_text"),
         )
     )
-    block_headers = blocks.drop("line_no").join(_describe_header(headers), "file_name")
+    block_headers = blocks.drop("line_no").join(_describe_header(headers, wanted), "file_name")
     return (
         lines.join(broadcast_if_small(materialize(block_headers)), ["file_name", "block"])
         .withColumn("is_header", F.col("line_no") == F.col("header_no"))
@@ -116,26 +127,30 @@ def attach_headers(lines: DataFrame) -> DataFrame:
     )
 
 
-def _describe_header(table: DataFrame) -> DataFrame:
-    names = F.transform(split_fields(F.col("header_text")), unescape_quotes)
-    positions = F.transform(
-        F.lit([name.upper() for name in FLIGHT_COLUMNS]),
-        lambda name: (F.array_position("header_names", name) - 1).cast("int"),
-    )
-    return (
-        table.withColumn("header_text", without_byte_order_mark(F.col("header_text")))
-        .withColumn("header_names", names)
-        .withColumn("flight_positions", positions)
-    )
+def _describe_header(table: DataFrame, wanted: Sequence[str]) -> DataFrame:
+    def position(name: Column | str) -> Column:
+        return (F.array_position("all_names", name) - 1).cast("int")
+
+    def first_use(name: Column, index: Column) -> Column:
+        return F.when((name != "") & (position(name) == index), name)
+
+    layout = {
+        "header_names": F.transform("all_names", first_use),
+        "date_position": position("FL_DATE"),
+        "positions": F.transform(F.lit(list(wanted)).cast("array<string>"), position),
+    }
+    all_names = F.transform(split_fields(F.col("header_text")), unescape_quotes)
+    return table.withColumn("all_names", all_names).withColumns(layout).drop("all_names")
 
 
 def _whole_blocks(files: DataFrame) -> DataFrame:
     """Replace each non-empty ``body`` by one block of ``lines`` with its header."""
+    text = without_byte_order_mark(F.make_valid_utf8(F.col("body").cast("string")))
     pieces = F.col("pieces")
     ends_with_line_end = (F.element_at(pieces, -1) == "").cast("int")
     return (
         files.where(F.octet_length("body") > 0)
-        .withColumn("pieces", F.split(F.make_valid_utf8(F.col("body").cast("string")), r"\r?\n"))
+        .withColumn("pieces", F.split(text, r"\r?\n"))
         .withColumns(
             {
                 "header_text": pieces[0],
@@ -159,10 +174,10 @@ def _cut_blocks(blocks: DataFrame) -> DataFrame:
     return blocks.select(*blocks.drop("lines_before", "lines").columns, F.inline(shorter))
 
 
-def _block_lines(blocks: DataFrame) -> DataFrame:
+def _block_lines(blocks: DataFrame, wanted: Sequence[str]) -> DataFrame:
     # No block is empty. The outer form keeps Spark from checking that by splitting the text again.
     return (
-        _describe_header(blocks)
+        _describe_header(blocks, wanted)
         .select("*", F.posexplode_outer("lines").alias("offset", "line_text"))
         .withColumn("line_no", F.col("lines_before") + F.col("offset") + 1)
         .withColumn("is_header", F.col("line_no") == 1)

@@ -4,9 +4,10 @@ from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from flightlab.functions.csv_text import field_value, split_fields
-from flightlab.schema import FLIGHT_COLUMNS, FLIGHT_SCHEMA
+from flightlab.schema import FLIGHT_SCHEMA
 
 # What a line after the header can be, in the order in which the cases are tried.
 LINE_KINDS = ("blank", "repeated_header", "malformed", "bad_date", "record")
@@ -14,6 +15,15 @@ LINE_KINDS = ("blank", "repeated_header", "malformed", "bad_date", "record")
 # The kinds of line that may hide a flight and are therefore set aside rather than skipped.
 REJECTED_KINDS = ("malformed", "bad_date")
 
+LINES_BY_STATUS_SCHEMA = StructType(
+    [
+        StructField("file_name", StringType()),
+        StructField("line_no", LongType()),
+        *(StructField(name, StringType()) for name in ("status", "reason", "line_text")),
+        *FLIGHT_SCHEMA,
+    ]
+)
+
 
 def source_columns(lines: DataFrame) -> list[str]:
     """The columns that say where a line came from."""
@@ -28,7 +38,7 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     """
     line = F.col("line_text")
     fits_header = (F.array_size("fields") == F.array_size("header_names")).eqNullSafe(True)
-    fl_date = field_value(_flight_field(FLIGHT_COLUMNS.index("fl_date")), "date")
+    fl_date = field_value(F.get("fields", "date_position"), "date")
     kind = (
         F.when(F.col("fl_date").isNotNull(), "record")
         .when(F.col("is_header"), "header")
@@ -44,10 +54,10 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def flight_records(lines: DataFrame) -> DataFrame:
-    """The records among the lines: their source and the columns of the flight schema."""
+def flight_records(lines: DataFrame, schema: StructType = FLIGHT_SCHEMA) -> DataFrame:
+    """The records among the lines: their source, and the columns that they were read for."""
     records = classify_lines(lines).where(F.col("kind") == "record")
-    return _with_flight_columns(records).select(*source_columns(lines), *FLIGHT_COLUMNS)
+    return _select_typed(records, source_columns(lines), schema)
 
 
 def flight_records_on(lines: DataFrame, day: date) -> DataFrame:
@@ -56,32 +66,25 @@ def flight_records_on(lines: DataFrame, day: date) -> DataFrame:
     return flight_records(mentions).where(F.col("fl_date") == day)
 
 
-def records_and_rejects(lines: DataFrame) -> DataFrame:
-    """Records and rejected lines in one table, so that a single pass can store both.
+def lines_by_status(lines: DataFrame) -> DataFrame:
+    """Records, rejected lines and headers in one table, so that a single pass can store them all.
 
-    ``status`` is ``accepted`` or ``rejected``. Rejected lines have a ``reason`` and their
-    ``line_text`` in place of flight values.
+    ``status`` is ``accepted``, ``rejected`` or ``header``. Only accepted lines have flight values;
+    the others keep their ``line_text``, and their kind as the ``reason``.
     """
-    accepted = F.col("kind") == "record"
-    kept = classify_lines(lines).where(F.col("kind").isin("record", *REJECTED_KINDS))
-    return _with_flight_columns(kept).select(
-        F.when(accepted, "accepted").otherwise("rejected").alias("status"),
-        *source_columns(lines),
-        *FLIGHT_COLUMNS,
-        F.when(~accepted, F.col("kind")).alias("reason"),
-        F.when(~accepted, F.col("line_text")).alias("line_text"),
+    kind = F.col("kind")
+    accepted = kind == "record"
+    verdict = {
+        "status": F.when(accepted, "accepted").when(kind == "header", kind).otherwise("rejected"),
+        "reason": F.when(~accepted, kind),
+        "line_text": F.when(~accepted, F.col("line_text")),
+    }
+    kept = (
+        classify_lines(lines)
+        .where(kind.isin("record", "header", *REJECTED_KINDS))
+        .withColumns({**verdict, "fields": F.when(accepted, F.col("fields"))})
     )
-
-
-def accepted_records(loaded: DataFrame) -> DataFrame:
-    """The flights in a stored ``records_and_rejects`` table."""
-    return loaded.where("status = 'accepted'").select(*source_columns(loaded), *FLIGHT_COLUMNS)
-
-
-def rejected_lines(loaded: DataFrame) -> DataFrame:
-    """The lines that were set aside in a stored ``records_and_rejects`` table."""
-    rejected = loaded.where("status = 'rejected'")
-    return rejected.select(*source_columns(loaded), "reason", "line_text")
+    return _select_typed(kept, [*source_columns(lines), *verdict], FLIGHT_SCHEMA)
 
 
 def _once(value: Column) -> Column:
@@ -89,19 +92,14 @@ def _once(value: Column) -> Column:
     return F.explode(F.array(value))
 
 
-def _flight_field(index: Column | int) -> Column:
-    return F.get("fields", F.get("flight_positions", index))
-
-
-def _with_flight_columns(classified: DataFrame) -> DataFrame:
-    # One loop per type. Spelled out per column, the generated method is too large for the JIT.
-    for data_type in ("int", "string"):
-        names = [f.name for f in FLIGHT_SCHEMA if f.dataType.simpleString() == data_type]
-        fields = F.transform(F.lit([FLIGHT_COLUMNS.index(name) for name in names]), _flight_field)
-        values = F.transform(fields, lambda field: field_value(field, data_type))
-        classified = (
-            classified.withColumn("values", F.when(F.col("fl_date").isNotNull(), values))
-            .withColumns({name: F.get("values", slot) for slot, name in enumerate(names)})
-            .drop("values")
-        )
-    return classified
+def _select_typed(classified: DataFrame, keep: list[str], schema: StructType) -> DataFrame:
+    """The ``keep`` columns, and the fields at ``positions`` named and typed as in ``schema``."""
+    # Fused into their stage, these conversions would make one method too large for the JIT. Spark
+    # does not fuse a projection that has a higher-order function: it evaluates that once per row
+    # and compiles the rest as small methods, which run nearly twice as fast.
+    wanted = F.transform("positions", lambda position: F.get("fields", position))
+    values = [
+        field_value(F.get(wanted, index), column.dataType.simpleString()).alias(column.name)
+        for index, column in enumerate(schema)
+    ]
+    return classified.select(*keep, *values)

@@ -1,5 +1,6 @@
 """Paths on any file system that the session can reach, such as HDFS, S3 or a local disk."""
 
+import re
 import uuid
 from dataclasses import dataclass
 
@@ -34,12 +35,12 @@ class Location:
         folder = status.getPath() if status.isDirectory() else status.getPath().getParent()
         return folder.toUri().toString()
 
-    def child_names(self) -> list[str]:
-        """The sorted names directly under this folder; none if it does not exist."""
-        if not self.exists():
-            return []
-        children = self._file_system.listStatus(self._hadoop_path)
-        return sorted(child.getPath().getName() for child in children)
+    def find(self, pattern: str = "*") -> list[str]:
+        """The sorted paths that match a glob below this folder, relative to it."""
+        below = Location(self.spark, without_wildcards(self.path)) / pattern
+        matches = self._file_system.globStatus(below._hadoop_path) or []
+        depth = pattern.count("/") + 1
+        return sorted("/".join(match.getPath().toString().split("/")[-depth:]) for match in matches)
 
     def fingerprint(self) -> dict:
         """The path with its number of files and bytes, to notice that an input has changed."""
@@ -55,7 +56,7 @@ class Location:
             stream.close()
 
     def create_text(self, text: str) -> None:
-        """Create this file. It appears with its whole content or not at all."""
+        """Create this new file. It appears with its whole content or not at all."""
         draft = Location(self.spark, f"{self.path}.{uuid.uuid4().hex}")
         stream = self._file_system.create(draft._hadoop_path, False)
         try:
@@ -65,7 +66,9 @@ class Location:
         draft.move_to(self)
 
     def move_to(self, target: "Location") -> None:
-        """Rename this file or folder to ``target``, whose parent must exist."""
+        """Rename this file or folder to the unused ``target``, whose parent must exist."""
+        if target.exists():
+            raise FileExistsError(target.path)
         if not self._file_system.rename(self._hadoop_path, target._hadoop_path):
             raise OSError(f"could not rename {self.path} to {target.path}")
 
@@ -82,3 +85,8 @@ class OwnFolder(Location):
     def remove(self) -> None:
         """Remove the folder and what this run wrote in it."""
         self._file_system.delete(self._hadoop_path, True)
+
+
+def without_wildcards(path: str) -> str:
+    """The path escaped so that readers, which take every path for a glob, match only itself."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)

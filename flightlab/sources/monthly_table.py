@@ -1,84 +1,87 @@
-"""A plain Parquet table divided into ``year=…/month=…`` folders and updated a month at a time."""
+"""A Parquet table divided into ``year=…/month=…`` folders and replaced a month at a time.
 
-import json
-from collections.abc import Collection, Sequence
+Overwriting months in place would lose rows if a job stopped halfway, and would pull files from under
+running readers. A write therefore adds a subfolder ``write=…`` to each of its months, and then
+records in one small file which subfolders are current.
+"""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import uuid
+from collections.abc import Collection
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from flightlab.schema import HISTORY_SCHEMA
 from flightlab.sources.folders import Location
-from flightlab.sources.outputs import read_table, write_table
+from flightlab.sources.outputs import read_parts
 
 Month = tuple[int, int]
 MONTH_COLUMNS = ("year", "month")
 
 
-def replace_partitions(rows: DataFrame, path: str, partition_by: Sequence[str]) -> None:
-    """Write ``rows`` in place of the partitions they fall in, leaving all other partitions."""
-    writer = rows.write.option("partitionOverwriteMode", "dynamic").mode("overwrite")
-    writer.partitionBy(*partition_by).parquet(path)
-
-
 def months_of(rows: DataFrame) -> set[Month]:
     """The distinct (year, month) pairs of ``rows``: one per folder that they would fill."""
     return {tuple(month) for month in rows.select(*MONTH_COLUMNS).distinct().collect()}
 
 
-def in_months(months: Collection[Month]) -> Column:
-    """A condition on the folder columns alone, so that other months are never opened."""
-    return F.concat_ws("/", *MONTH_COLUMNS).isin([f"{year}/{month}" for year, month in months])
+def by_month(rows: DataFrame) -> DataFrame:
+    """The rows arranged for writing: few files to a month, but a large month over many tasks."""
+    return rows.hint("rebalance", *MONTH_COLUMNS)
 
 
 class MonthlyTable:
-    """The table in ``folder``. Any Parquet reader can read it; one job at a time may write it."""
+    """The table in ``folder``. Any number of jobs may read it while one writes."""
 
-    def __init__(self, spark: SparkSession, folder: str, schema: StructType):
+    def __init__(self, spark: SparkSession, folder: str, schema: StructType = HISTORY_SCHEMA):
         self.folder = Location(spark, folder)
         self.schema = schema
-        self._journal = self.folder / "_journal"
+        self._versions = self.folder / "_versions"
+
+    def version(self) -> int:
+        """How many writes have been completed."""
+        names = self._versions.find("*.txt")
+        return max((int(name.removesuffix(".txt")) for name in names), default=0)
 
     def read(self) -> DataFrame:
-        """All stored rows, with the declared columns in their declared order."""
-        stored = self.folder.spark.read.schema(self.schema).parquet(self.folder.path)
-        return stored.select(*self.schema.names)
+        """All current rows, with the declared columns in their declared order."""
+        return self._read_under("")
 
     def read_year(self, year: int) -> DataFrame:
-        """The rows of one year. Only that year's files are read."""
-        return self.read().where(F.col("year") == year)
-
-    def write_months(self, rows: DataFrame) -> None:
-        """Store ``rows`` in place of the months they belong to.
+        """The rows of one year. The files of other years are not even listed."""
+        return self._read_under(f"year={year}/")
 
-        Rebalancing gives each month few, well-sized files and splits a large month over many tasks.
-        """
-        by_month = rows.select(*self.schema.names).hint("rebalance", *MONTH_COLUMNS)
-        replace_partitions(by_month, self.folder.path, MONTH_COLUMNS)
+    def read_months(self, months: Collection[Month]) -> DataFrame:
+        """The rows of the given months."""
+        return self._read_under(*map(_month_folder, months))
 
-    def rewrite_months(self, rows: DataFrame, months: Collection[Month]) -> None:
-        """Make ``rows``, which may be derived from this table, the whole content of ``months``.
+    def write_months(self, rows: DataFrame, also_replace: Collection[Month] = ()) -> None:
+        """Store ``rows`` in place of the months they belong to, all at once or not at all.
 
-        A stop halfway through replacing months would lose rows that exist nowhere else. The new
-        content is therefore written to a journal first, from which ``recover`` can finish.
+        Months in ``also_replace`` that get no rows become empty. The rows may come from this table.
         """
-        entry = self._journal / f"{len(self._journal.child_names()):09d}"
-        staged = write_table(rows, entry / "rows")
-        emptied = set(months) - months_of(read_table(staged))
-        (entry / "emptied.json").create_text(json.dumps(sorted(emptied)))
-        self._apply(entry)
-        staged.remove()
-
-    def recover(self) -> None:
-        """Finish the last rewrite if it was stopped after its journal entry was complete."""
-        for name in self._journal.child_names()[-1:]:
-            entry = self._journal / name
-            if (entry / "emptied.json").exists() and not (entry / "applied").exists():
-                self._apply(entry)
-
-    def _apply(self, entry: Location) -> None:
-        rows = read_table(entry / "rows")
-        self.write_months(rows)
-        no_rows = rows.drop(*MONTH_COLUMNS).where(F.lit(False))
-        for year, month in json.loads((entry / "emptied.json").read_text()):
-            no_rows.write.mode("overwrite").parquet(f"{self.folder.path}/year={year}/month={month}")
-        (entry / "applied").create_text("")
+        version, write = self.version(), uuid.uuid4().hex
+        stamped = by_month(rows.select(*self.schema.names)).withColumn("write", F.lit(f"w{write}"))
+        stamped.write.mode("append").partitionBy(*MONTH_COLUMNS, "write").parquet(self.folder.path)
+        written = self.folder.find(f"year=*/month=*/write=w{write}")
+        months = [part.partition("write=")[0] for part in written]
+        replaced = (*months, *map(_month_folder, also_replace))
+        kept = [part for part in self._parts(version) if not part.startswith(replaced)]
+        (self._versions / f"{version + 1}.txt").create_text("\n".join(sorted(kept + written)))
+
+    def unused_folders(self) -> list[str]:
+        """The folders of replaced months and stopped writes, for a retention job to clear away."""
+        unused = set(self.folder.find("year=*/month=*/write=*")) - set(self._parts(self.version()))
+        return sorted((self.folder / part).path for part in unused)
+
+    def _parts(self, version: int) -> list[str]:
+        return (self._versions / f"{version}.txt").read_text().splitlines() if version else []
+
+    def _read_under(self, *prefixes: str) -> DataFrame:
+        parts = [part for part in self._parts(self.version()) if part.startswith(prefixes)]
+        return read_parts(self.folder, parts, self.schema)
+
+
+def _month_folder(month: Month) -> str:
+    names = ["__HIVE_DEFAULT_PARTITION__" if number is None else number for number in month]
+    return "year={}/month={}/".format(*names)

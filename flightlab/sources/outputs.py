@@ -15,40 +15,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from flightlab.sources.folders import Location, OwnFolder
+from flightlab.sources.tables import small_table
 
 _MARKER = "_FINISHED"
 
 
-def is_finished(folder: Location) -> bool:
-    """Whether the folder holds a completely written table or model."""
-    return (folder / _MARKER).exists()
-
-
-def _begin(folder: Location) -> OwnFolder:
-    if is_finished(folder):
-        raise FileExistsError(folder.path)
-    if folder.exists():
-        folder.move_to(Location(folder.spark, f"{folder.path}.unfinished-{uuid.uuid4().hex}"))
-    return folder.claim()
-
-
-def write_table(table: DataFrame, folder: Location, partition_by: Sequence[str] = ()) -> OwnFolder:
-    """Write a Parquet table and mark it finished. The marker records the schema."""
-    own = _begin(folder)
-    table.write.partitionBy(*partition_by).parquet(own.path)
-    (own / _MARKER).create_text(table.schema.json())
-    return own
-
+def store(table: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Write ``table`` as Parquet to a new folder and return it as read from there."""
+    table.write.partitionBy(*partition_by).parquet(path)
+    return read_parts(Location(table.sparkSession, path), [""], table.schema)
 
-def read_table(folder: Location) -> DataFrame:
-    """A finished table with the columns and types that were written, even if it has no rows."""
-    schema = StructType.fromJson(json.loads((folder / _MARKER).read_text()))
-    return folder.spark.read.schema(schema).parquet(folder.path).select(*schema.names)
 
-
-def store(table: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Write ``table`` to a new folder and return it as read from there."""
-    return read_table(write_table(table, Location(table.sparkSession, path), partition_by))
+def read_parts(root: Location, parts: Sequence[str], schema: StructType) -> DataFrame:
+    """The given subfolders of a Parquet table, with the declared columns even without rows."""
+    if not parts:
+        return small_table(root.spark, [], schema)
+    reader = root.spark.read.schema(schema).option("basePath", root.path)
+    return reader.parquet(*((root / part).path for part in parts)).select(*schema.names)
 
 
 def files_digest(table: DataFrame) -> str:
@@ -68,28 +51,68 @@ class JobOutput:
         record = self.folder / "_settings.json"
         text = json.dumps(settings, sort_keys=True, indent=2, default=repr)
         if not record.exists():
+            if self.folder.find("[^_]*"):
+                raise FileExistsError(f"{folder} holds files that are not this job's")
             record.create_text(text)
         elif record.read_text() != text:
-            raise ValueError(f"{folder} was written from other inputs or settings; use a new folder")
+            raise ValueError(f"{folder} was written from other inputs or settings")
 
     def table(
         self, name: str, build: Callable[[], DataFrame], partition_by: Sequence[str] = ()
     ) -> DataFrame:
         """The stored table ``name``, built and written first unless an earlier run finished it."""
         stage = self.folder / name
-        if not is_finished(stage):
-            write_table(build(), stage, partition_by)
-        return read_table(stage)
+        if not _is_finished(stage):
+            _write_table(build(), stage, partition_by)
+        return read_parts(stage, [""], _recorded_schema(stage))
 
     def model(self, name: str, fit: Callable[[], PipelineModel]) -> PipelineModel:
         """The saved model ``name``, fitted and saved first unless an earlier run finished it."""
         stage = self.folder / name
-        if not is_finished(stage):
+        if not _is_finished(stage):
             fit().save(_begin(stage).path)
             (stage / _MARKER).create_text("")
         return PipelineModel.load(stage.path)
 
 
+class Batches:
+    """Like tables in folders ``batch=0``, ``batch=1``, …, written in order and each once.
+
+    With a declared ``schema``, they read as an empty table until the first is written.
+    """
+
+    def __init__(self, folder: Location, schema: StructType | str | None = None):
+        self.folder = folder
+        self._schema = schema
+
+    def numbers(self) -> list[int]:
+        """The finished batches in order. Only the last one begun can be unfinished."""
+        names = [name.removeprefix("batch=") for name in self.folder.find("batch=*")]
+        numbers = sorted(int(name) for name in names if name.isdigit())
+        return numbers if not numbers or self.has(numbers[-1]) else numbers[:-1]
+
+    def has(self, number: int) -> bool:
+        """Whether this batch is finished."""
+        return _is_finished(self._batch(number))
+
+    def write(self, number: int, table: DataFrame, partition_by: Sequence[str] = ()) -> OwnFolder:
+        """Store the next batch."""
+        return _write_table(table, self._batch(number), partition_by)
+
+    def read(self, numbers: Sequence[int] | None = None) -> DataFrame:
+        """The rows of the given batches, by default of all that are finished."""
+        numbers = self.numbers() if numbers is None else numbers
+        if not numbers:
+            if self._schema is None:
+                raise FileNotFoundError(f"nothing has been stored in {self.folder.path}")
+            return small_table(self.folder.spark, [], self._schema)
+        schema = _recorded_schema(self._batch(numbers[-1]))
+        return read_parts(self.folder, [f"batch={number}" for number in numbers], schema)
+
+    def _batch(self, number: int) -> Location:
+        return self.folder / f"batch={number}"
+
+
 class Snapshots:
     """A small table that is kept current by publishing numbered, whole versions of it.
 
@@ -97,25 +120,43 @@ class Snapshots:
     ``keep`` stay.
     """
 
-    def __init__(self, folder: Location, keep: int = 10):
-        self.folder = folder
+    def __init__(self, folder: Location, schema: str | None = None, keep: int = 10):
+        self._versions = Batches(folder, schema)
         self._keep = keep
         self._published: deque[OwnFolder] = deque()
 
     def latest_version(self) -> int | None:
         """The number of the newest complete version, if there is one."""
-        numbers = sorted(int(name) for name in self.folder.child_names() if name.isdigit())
-        return next((n for n in reversed(numbers) if is_finished(self.folder / str(n))), None)
+        return max(self._versions.numbers(), default=None)
 
-    def read(self, version: int | None = None) -> DataFrame:
-        """The given version, by default the newest."""
-        version = self.latest_version() if version is None else version
-        if version is None:
-            raise FileNotFoundError(f"nothing has been published in {self.folder.path}")
-        return read_table(self.folder / str(version))
+    def read(self) -> DataFrame:
+        """The newest complete version."""
+        return self._versions.read(self._versions.numbers()[-1:])
 
     def publish(self, version: int, table: DataFrame) -> None:
-        """Store ``table`` as a version that has not been published before."""
-        self._published.append(write_table(table, self.folder / str(version)))
+        """Store ``table`` as the next version."""
+        self._published.append(self._versions.write(version, table))
         while len(self._published) > self._keep:
             self._published.popleft().remove()
+
+
+def _is_finished(folder: Location) -> bool:
+    return (folder / _MARKER).exists()
+
+
+def _begin(folder: Location) -> OwnFolder:
+    if folder.exists() and not _is_finished(folder):
+        parent, _, name = folder.path.rpartition("/")
+        folder.move_to(Location(folder.spark, f"{parent}/.unfinished-{name}-{uuid.uuid4().hex}"))
+    return folder.claim()
+
+
+def _write_table(table: DataFrame, folder: Location, partition_by: Sequence[str]) -> OwnFolder:
+    own = _begin(folder)
+    table.write.partitionBy(*partition_by).parquet(own.path)
+    (own / _MARKER).create_text(table.schema.json())
+    return own
+
+
+def _recorded_schema(folder: Location) -> StructType:
+    return StructType.fromJson(json.loads((folder / _MARKER).read_text()))

@@ -37,8 +37,10 @@ def run_sql(flights: DataFrame, text: str, name: str = FLIGHTS_VIEW) -> DataFram
     return register_flights(flights, name).sparkSession.sql(text)
 
 
-def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
+def small_table(
+    spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str
+) -> DataFrame:
     """A table of a few computed rows, such as coefficients, that needs no task to be read."""
-    struct = StructType.fromDDL(schema)
+    struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     records = [dict(zip(struct.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)

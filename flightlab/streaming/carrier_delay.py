@@ -84,7 +84,7 @@ def read_carrier_delay(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _totals(spark: SparkSession, folder: str) -> Snapshots:
-    return Snapshots(Location(spark, folder) / "totals")
+    return Snapshots(Location(spark, folder) / "totals", _CHANGE_SCHEMA)
 
 
 def _standings(reports: DataFrame) -> DataFrame:

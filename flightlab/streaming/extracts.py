@@ -4,8 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from flightlab.plans.load import Load, add_extracts, read_extract_table
+from flightlab.plans.load import Load, append_extracts
 from flightlab.sources.csv_lines import file_lines
+from flightlab.sources.csv_records import LINES_BY_STATUS_SCHEMA
+from flightlab.sources.folders import Location
+from flightlab.sources.outputs import Batches
 from flightlab.streaming.common import Pace, start, watch
 
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
@@ -16,23 +19,24 @@ def start_extract_ingest(
 ) -> StreamingQuery:
     """Load each file that matches ``pattern`` and appears whole in ``inbox`` into a table.
 
-    The stream only tracks which files are new. Their content goes through the batch loader, which
-    shares a large file among many tasks and stores a replayed file in place of its first copy.
+    The stream only tracks which files are new, at most ``pace.files_per_batch`` names at a time.
+    Their content goes through the batch loader, which shares a large file among many tasks. A batch
+    that is replayed after a stop is stored only if it was not finished before.
     """
     reader = watch(spark, _BINARY_FILE_SCHEMA, pace).option("pathGlobFilter", pattern)
-    arrivals = reader.load(inbox, "binaryFile")
+    arrivals = reader.load(inbox, "binaryFile").select("path")
+    table = _table(spark, folder)
 
-    def load(batch: DataFrame, _: int) -> None:
-        paths = [file.path for file in batch.collect()]
-        if paths:
-            add_extracts(file_lines(spark, inbox, paths), f"{folder}/flights")
+    def load(batch: DataFrame, batch_id: int) -> None:
+        if not table.has(batch_id) and (paths := [file.path for file in batch.collect()]):
+            append_extracts(file_lines(spark, inbox, paths), table, batch_id)
 
-    return start(arrivals.select("path").writeStream.foreachBatch(load), folder, pace)
+    return start(arrivals.writeStream.foreachBatch(load), folder, pace)
 
 
 def read_ingested(spark: SparkSession, folder: str) -> Load:
     """The flights ingested so far, and the lines that were set aside."""
-    return read_extract_table(spark, f"{folder}/flights")
+    return Load.of(_table(spark, folder).read())
 
 
 def daily_file_totals(flights: DataFrame) -> DataFrame:
@@ -42,3 +46,7 @@ def daily_file_totals(flights: DataFrame) -> DataFrame:
         F.count("arr_delay").alias("n_arr_delays"),
         F.coalesce(F.sum("arr_delay"), F.lit(0)).alias("sum_arr_delay"),
     )
+
+
+def _table(spark: SparkSession, folder: str) -> Batches:
+    return Batches(Location(spark, folder) / "flights", LINES_BY_STATUS_SCHEMA)

@@ -9,6 +9,10 @@ from flightlab.sources.folders import Location
 from flightlab.sources.outputs import Snapshots
 from flightlab.streaming.common import Pace, publish_batches, start, watch
 
+_SERIES_SCHEMA = (
+    "fl_date date, arr_hour int, n_flights bigint, n_values bigint, mean_arr_delay double"
+)
+
 
 def start_hourly_arrivals(
     spark: SparkSession, inbox: str, folder: str, pace: Pace = Pace()
@@ -30,4 +34,4 @@ def read_hourly_arrivals(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _series(spark: SparkSession, folder: str) -> Snapshots:
-    return Snapshots(Location(spark, folder) / "series")
+    return Snapshots(Location(spark, folder) / "series", _SERIES_SCHEMA)

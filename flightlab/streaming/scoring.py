@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from flightlab.ml.forest import FINAL_SIZE, ForestSize
+from flightlab.ml.forest import Forest
 from flightlab.operators.cleaning import narrow_to_integer
 from flightlab.plans.modelling import scoring_model
 from flightlab.schema import REPORT_SCHEMA
@@ -13,7 +13,7 @@ _PREDICTION_SCHEMA = "report_id bigint, flight_id bigint, scored boolean, predic
 
 
 def start_arrival_scoring(
-    history: DataFrame, inbox: str, folder: str, pace: Pace = Pace(), size: ForestSize = FINAL_SIZE
+    history: DataFrame, inbox: str, folder: str, pace: Pace = Pace(), size: Forest = Forest()
 ) -> StreamingQuery:
     """Score the Parquet files of reports in ``inbox``, storing one prediction per ``report_id``.
 
@@ -21,7 +21,7 @@ def start_arrival_scoring(
     load that same model. The state holds only the numbers of the reports seen, to drop copies.
     """
     spark = history.sparkSession
-    model = scoring_model(history, folder, size)
+    model = scoring_model(history, f"{folder}/fitted", size)
     reports = narrow_to_integer(watch(spark, REPORT_SCHEMA, pace).parquet(inbox))
     unseen = thin_out(reports, "report_id", ["report_id"]).dropDuplicates(["report_id"])
     predictions = model.transform(unseen).select("report_id", "flight_id", "scored", "prediction")

@@ -1,17 +1,20 @@
 """Helpers that the tests share: small flight tables, and comparing results with DuckDB."""
 
 import math
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from datetime import date, datetime
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from flightlab.schema import HISTORY_SCHEMA, REPORT_SCHEMA
+from flightlab.sources.folders import Location
 
 TABLES = ("flights", "flight_reports", "extract_lines", "bucket_objects")
 
@@ -64,8 +67,8 @@ def flight_rows(changes: Iterable[Mapping]) -> list[dict]:
 
 def report(report_id: int, flight_id: int, hour: int, **changes) -> dict:
     """A report of a sound flight, issued at the given hour of one day."""
-    stamp = {"report_id": report_id, "flight_id": flight_id, "reported_at": datetime(2009, 1, 9, hour)}
-    return {**stamp, **SOUND_FLIGHT, **changes}
+    stamp = {"report_id": report_id, "reported_at": datetime(2009, 1, 9, hour)}
+    return {"flight_id": flight_id, **stamp, **SOUND_FLIGHT, **changes}
 
 
 def arrow_table(rows: Iterable[Mapping], schema: StructType) -> pa.Table:
@@ -83,6 +86,32 @@ def reports_of(spark: SparkSession, reports: Iterable[Mapping]) -> DataFrame:
     return spark.createDataFrame(arrow_table(reports, REPORT_SCHEMA), REPORT_SCHEMA)
 
 
+def write_extract(path: Path, *lines: str) -> None:
+    """Write a CSV file whose lines give year, month, date and arrival delay."""
+    path.parent.mkdir(parents=True, exist_ok=True)
+    path.write_text("\n".join(["YEAR,MONTH,FL_DATE,ARR_DELAY", *lines]))
+
+
+def files_in(folder: Path) -> set[Path]:
+    """All files at any depth."""
+    return {path for path in folder.rglob("*") if path.is_file()}
+
+
+@contextmanager
+def stopping_before(marker: str) -> Iterator[None]:
+    """Fail the block when it has written its data and is about to create the file ``…marker``."""
+    create_text = Location.create_text
+
+    def create_or_stop(location: Location, text: str) -> None:
+        if location.path.endswith(marker):
+            raise OSError("stopped on purpose")
+        create_text(location, text)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped on purpose"):
+        patch.setattr(Location, "create_text", create_or_stop)
+        yield
+
+
 def in_order(rows: Iterable[tuple]) -> list[tuple]:
     """The rows sorted with nulls last, by their exact columns before their floating-point ones."""
 
