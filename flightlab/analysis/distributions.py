@@ -13,7 +13,7 @@ from flightlab.analysis.delays import with_time_of_day
 from flightlab.analysis.traffic import count_flights
 from flightlab.functions.clock import clock_number
 from flightlab.functions.flights import has_status
-from flightlab.functions.numbers import bin_start
+from flightlab.functions.numbers import bin_start, varies
 from flightlab.operators.density import kernel_density
 from flightlab.operators.quantiles import describe, value_counts
 from flightlab.operators.ranking import key_page
@@ -161,7 +161,10 @@ def column_centres(flights: DataFrame, measures: Sequence[str] = CENTRE_MEASURES
 
 def skewness_profile(flights: DataFrame, measures: Sequence[str] = SHAPE_MEASURES) -> DataFrame:
     """The population skewness of each measure; well above 0 suggests a log transformation."""
-    shapes = {name: {"n_values": F.count(name), "skewness": F.skewness(name)} for name in measures}
+    shapes = {
+        name: {"n_values": F.count(name), "skewness": F.when(varies(name), F.skewness(name))}
+        for name in measures
+    }
     return summary_rows(_select_measures(flights, measures), "measure", shapes)
 
 

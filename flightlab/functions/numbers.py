@@ -1,4 +1,4 @@
-"""Missing values, bins and repeatable random numbers."""
+"""Missing and constant values, bins and repeatable random numbers."""
 
 from collections.abc import Sequence
 
@@ -15,7 +15,15 @@ def is_missing(field: StructField) -> Column:
     """Whether the column is null or, for floating-point columns, NaN."""
     name = quoted(field.name)
     is_floating = isinstance(field.dataType, (FloatType, DoubleType))
-    return F.expr(f"isnull({name}) OR isnan({name})" if is_floating else f"isnull({name})")
+    return F.expr(f"isnull(nanvl({name}, NULL))" if is_floating else f"isnull({name})")
+
+
+def varies(column: str) -> Column:
+    """Aggregate: whether the column has two distinct values.
+
+    Its variance cannot tell: merged from several tasks, that of a constant is often just above 0.
+    """
+    return F.min(column) < F.max(column)
 
 
 def bin_start(value: Column, width: int) -> Column:

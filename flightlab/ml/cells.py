@@ -14,10 +14,12 @@ from pyspark.ml import PipelineModel, Transformer
 from pyspark.ml.feature import Bucketizer, SQLTransformer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from flightlab.ml.formula import fit_encoding
 from flightlab.ml.layout import pin_layout
 from flightlab.operators.sampling import DEFAULT_SEED, ROW_KEY, sample_rows
+from flightlab.schema import quoted
 from flightlab.sources.scratch import materialize
 
 MAX_BINS = 32
@@ -103,22 +105,24 @@ def _sum_of(prefix: str, folds: Sequence[int]) -> Column:
 def _bin_edges(
     rows: DataFrame, features: Sequence[str], seed: int, key: Sequence[str]
 ) -> dict[str, list[float]]:
-    """The inner edges of about equally full bins, for each number with more values than bins."""
-    kinds = dict(rows.select(*features).dtypes)
-    numbers = [name for name, kind in kinds.items() if kind not in ("string", "vector")]
+    """For each numeric feature, the inner edges of up to ``MAX_BINS`` about equally full bins."""
+    fields = zip(features, rows.select(*features).schema)
+    numbers = [name for name, field in fields if isinstance(field.dataType, NumericType)]
     sample = sample_rows(rows, _ROWS_FOR_EDGES, seed, key)
     values = sample.select(*(F.col(name).cast("double") for name in numbers)).toArrow()
-    edges = {}
-    for name in numbers:
-        column = values[name].to_numpy()
-        distinct, counts = np.unique(column[np.isfinite(column)], return_counts=True)
-        if len(distinct) > MAX_BINS:
-            # However common a value is, it needs only one bin.
-            filled = np.cumsum(np.minimum(counts, len(column) / MAX_BINS))
-            cuts = np.unique(np.searchsorted(filled, filled[-1] * np.arange(1, MAX_BINS) / MAX_BINS))
-            cuts = cuts[cuts < len(distinct) - 1]
-            edges[name] = ((distinct[cuts] + distinct[cuts + 1]) / 2).tolist()
-    return edges
+    return {name: _cut(column.to_numpy()) for name, column in zip(numbers, values.columns)}
+
+
+def _cut(values: np.ndarray) -> list[float]:
+    distinct, counts = np.unique(values[np.isfinite(values)], return_counts=True)
+    gaps = (distinct[:-1] + distinct[1:]) / 2
+    if len(distinct) > MAX_BINS:
+        # However common a value is, it needs only one bin.
+        filled = np.cumsum(np.minimum(counts, len(values) / MAX_BINS))
+        cuts = np.searchsorted(filled / filled[-1], np.arange(1, MAX_BINS) / MAX_BINS)
+        gaps = gaps[cuts[cuts < len(gaps)]]
+    # A bucketizer wants an edge even for a constant.
+    return np.unique(gaps).tolist() or [0.0]
 
 
 def _binning_stages(edges: dict[str, list[float]]) -> list[Transformer]:
@@ -131,8 +135,8 @@ def _binning_stages(edges: dict[str, list[float]]) -> list[Transformer]:
         splitsArray=[[-math.inf, *inner, math.inf] for inner in edges.values()],
         handleInvalid="keep",
     )
-    # Buckets come marked as categories, whose order trees would ignore. The cast removes the mark.
-    ordered = ", ".join(f"tinyint(`{name}`) AS `{name}`" for name in bins)
-    marked = ", ".join(f"`{name}`" for name in bins)
-    statement = f"SELECT * EXCEPT ({marked}), {ordered} FROM __THIS__"
+    # Buckets come marked as categories, whose order trees would ignore; renumbering drops the mark.
+    # Counting from 1 also keeps the vectors dense, which trees read twice as fast as sparse ones.
+    renumbered = ", ".join(f"tinyint({name} + 1) AS {name}" for name in map(quoted, bins))
+    statement = f"SELECT * EXCEPT ({', '.join(map(quoted, bins))}), {renumbered} FROM __THIS__"
     return [bucketizer, SQLTransformer(statement=statement)]

@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 
 from flightlab.operators.moments import Moments
 
-_RANK_TOLERANCE = 1e-13
-_OPTIMALITY_TOLERANCE = 1e-10
+# Relative differences below the tolerance are floating-point noise.
+_TOLERANCE = 1e-13
+_RIDGE = 1e-11
 _MAX_SWEEPS = 10_000
 
 
@@ -70,7 +71,7 @@ class LeastSquares:
         correlations = rows.correlation[np.ix_(used, used)]
         with_response = rows.covariance[used, -1] / deviations[used]
         if self.penalty == 0:
-            standardised = _least_norm_solution(correlations, with_response)
+            standardised = np.linalg.lstsq(correlations, with_response, rcond=_TOLERANCE)[0]
         else:
             standardised = _lasso_solution(correlations, with_response, self.penalty)
         coefficients = np.zeros(len(features))
@@ -87,28 +88,39 @@ class LeastSquares:
 MEAN_ONLY = LeastSquares(penalty=math.inf)
 
 
-def _least_norm_solution(matrix: np.ndarray, target: np.ndarray) -> np.ndarray:
-    return np.linalg.lstsq(matrix, target, rcond=_RANK_TOLERANCE)[0]
-
-
 def _lasso_solution(correlations: np.ndarray, target: np.ndarray, penalty: float) -> np.ndarray:
-    """Coordinate descent (Friedman, Hastie and Tibshirani, 2010) until no coefficient moves.
-
-    Powers and products of one delay are nearly collinear, where that alone would crawl. Each sweep
-    is therefore followed by an exact step for the current signs, as far as those signs hold.
-    """
+    """Coordinate descent (Friedman, Hastie and Tibshirani, 2010) until a sweep gains nothing."""
     weights = np.zeros(len(target))
-    tolerance = _OPTIMALITY_TOLERANCE * np.abs(target).max(initial=0.0)
+    if penalty >= np.abs(target).max(initial=0.0):
+        return weights
+    lowest = 0.0
     for _ in range(_MAX_SWEEPS):
-        before = weights.copy()
         for j in range(len(weights)):
             alone = weights[j] + target[j] - correlations[j] @ weights
             weights[j] = alone - np.clip(alone, -penalty, penalty)
-        if np.abs(weights - before).max(initial=0.0) <= tolerance:
+        _settle(weights, correlations, target, penalty)
+        objective = weights @ (correlations @ weights / 2 - target + penalty * np.sign(weights))
+        if objective >= lowest - _TOLERANCE * abs(lowest):
             return weights
-        active = np.flatnonzero(weights)
-        slope = (target - correlations @ weights)[active] - penalty * np.sign(weights[active])
-        step = _least_norm_solution(correlations[np.ix_(active, active)], slope)
-        shrinking = step * weights[active] < 0
-        weights[active] += step * (-weights[active][shrinking] / step[shrinking]).min(initial=1.0)
+        lowest = objective
     raise ArithmeticError(f"the lasso did not converge at penalty {penalty}")
+
+
+def _settle(
+    weights: np.ndarray, correlations: np.ndarray, target: np.ndarray, penalty: float
+) -> None:
+    """Move the weights to the optimum for their signs, dropping those that reach 0 on the way.
+
+    Powers and products of one delay are nearly collinear, where sweeps alone would crawl. The tiny
+    ridge turns a direction in which the fit is flat into a long step that ends at the next 0.
+    """
+    while (active := np.flatnonzero(weights)).size:
+        sizes = weights[active]
+        slope = (target - correlations @ weights)[active] - penalty * np.sign(sizes)
+        curvature = correlations[np.ix_(active, active)] + _RIDGE * np.eye(active.size)
+        step = np.linalg.solve(curvature, slope)
+        room = np.divide(-sizes, step, out=np.full(active.size, np.inf), where=step * sizes < 0)
+        weights[active] += step * min(room.min(), 1)
+        if room.min() >= 1:
+            return
+        weights[active[room.argmin()]] = 0

@@ -7,6 +7,7 @@ import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from flightlab.functions.numbers import varies
 from flightlab.operators.cleaning import drop_incomplete
 from flightlab.operators.moments import moments
 from flightlab.operators.reshape import ensure_groups
@@ -64,7 +65,8 @@ def label_correlations(table: DataFrame, label: str, features: Sequence[str]) ->
     values = F.array(*(F.col(name).cast("double") for name in features))
     pairs = table.select(F.posexplode(values).alias("slot", "x"), F.col(label).alias("y"))
     complete = ensure_groups(drop_incomplete(pairs, ["x", "y"]), "slot", range(len(features)))
-    correlation = F.try_divide(F.covar_pop("x", "y"), F.stddev_pop("x") * F.stddev_pop("y"))
+    ratio = F.try_divide(F.covar_pop("x", "y"), F.stddev_pop("x") * F.stddev_pop("y"))
+    correlation = F.when(varies("x") & varies("y"), ratio)
     return (
         complete.groupBy("slot")
         .agg(F.count("x").alias("n_rows"), correlation.alias("correlation"))

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flightlab.operators.cleaning import narrow_to_integer
-from flightlab.operators.joins import broadcast_if_small
+from flightlab.operators.placement import rows_with_keys
 from flightlab.sources.scratch import materialize
 
 REPORT_ORDER = ("reported_at", "report_id")
@@ -40,17 +40,17 @@ def superseding_reports(reports: DataFrame, known: DataFrame, recall: Sequence[s
     """
     latest = materialize(latest_reports(reports))
     previous = (
-        known.join(broadcast_if_small(latest.select("flight_id")), "flight_id", "left_semi")
+        rows_with_keys(known, latest, "flight_id")
         .groupBy("flight_id")
         .agg(F.max(F.struct(*REPORT_ORDER, *recall)).alias("previous"))
     )
     previous_stamp = F.struct(*(F.col("previous")[name].alias(name) for name in REPORT_ORDER))
-    return latest.join(previous, "flight_id", "left").where(F.struct(*REPORT_ORDER) > previous_stamp)
+    is_newer = F.struct(*REPORT_ORDER) > previous_stamp
+    return latest.join(previous, "flight_id", "left").where(is_newer)
 
 
 def new_flight_reports(reports: DataFrame, history: DataFrame) -> DataFrame:
     """The latest report of each flight that is not in ``history``."""
     latest = materialize(latest_reports(reports))
-    reported = broadcast_if_small(latest.select("flight_id"))
-    known = history.select("flight_id").join(reported, "flight_id", "left_semi")
+    known = rows_with_keys(history.select("flight_id"), latest, "flight_id")
     return latest.join(known, "flight_id", "left_anti")

@@ -9,7 +9,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from flightlab.operators.joins import broadcast_if_small
+from flightlab.operators.placement import broadcast_if_small
 from flightlab.schema import FLIGHT_COLUMNS
 from flightlab.sources.csv_lines import read_lines
 from flightlab.sources.csv_records import lines_by_status, source_columns

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from flightlab.operators.joins import broadcast_if_small
+from flightlab.operators.placement import broadcast_if_small
 from flightlab.operators.reports import as_unreported, superseding_reports
 from flightlab.schema import FLIGHT_SCHEMA, REPORT_SCHEMA
 from flightlab.sources.monthly_table import MONTH_COLUMNS, MonthlyTable, months_of
@@ -39,5 +39,4 @@ def merge_reports(table: MonthlyTable, reports: DataFrame) -> None:
     months = months_of(winners.select(*MONTH_COLUMNS).union(left))
     if months:
         replaced = broadcast_if_small(winners.select("flight_id"))
-        unchanged = table.read_months(months).join(replaced, "flight_id", "left_anti")
-        table.write_months(unchanged.unionByName(winners.drop("previous")), also_replace=months)
+        table.update_months(months, lambda old: old.join(replaced, "flight_id", "anti"), winners)

@@ -27,6 +27,7 @@ from flightlab.ml.tuning import FOREST_GRID, best_forest, validate_forest_grid
 from flightlab.ml.validation import Folds
 from flightlab.operators.cleaning import drop_arrival_outliers, drop_incomplete
 from flightlab.operators.features import model_table
+from flightlab.operators.placement import spread
 from flightlab.operators.reports import new_flight_reports
 from flightlab.operators.sampling import DEFAULT_SEED, assign_split, split_part
 from flightlab.sources.outputs import JobOutput, files_digest, store
@@ -66,7 +67,7 @@ def build_arrival_model(
     importances = output.table("importances", lambda: feature_importances(spark, model))
     predictions = output.table(
         "validation_predictions",
-        lambda: predict_prepared(model, validation).select("flight_id", LABEL, "prediction"),
+        lambda: predict_prepared(model, spread(validation)).select("flight_id", LABEL, "prediction"),
     )
     return output.table("summary", lambda: _summary(training, tuning, importances, predictions))
 
@@ -81,7 +82,7 @@ def holdout_forest(
     rows = assign_split(usable_rows(flights, FINAL_FEATURES, keep), seed=seed)
     model = fit_arrival_forest(split_part(rows, "training"), size, seed)
     columns = ("flight_id", *keep, LABEL, "split", "prediction")
-    return Holdout(model, predict_prepared(model, rows).select(*columns))
+    return Holdout(model, predict_prepared(model, spread(rows)).select(*columns))
 
 
 def holdout_candidate_model(flights: DataFrame, seed: int = DEFAULT_SEED) -> Holdout:

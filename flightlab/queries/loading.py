@@ -101,6 +101,19 @@ def clean_and_split(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean.clean_and_split(spark, location, scratch_path(spark, "cleaned"))
 
 
+# The columns of the account that do not depend on the random split.
+CLEANING_ACCOUNT_SQL = f"""
+WITH {BUCKET_LINES}, {RECORDS}
+SELECT year(fl_date)::INT AS year, count(*) AS n_read, count(*) - count(arr_delay) AS n_unlabelled,
+       count(*) FILTER (arr_delay >= 39) AS n_outliers, count(*) FILTER (arr_delay < 39) AS n_kept,
+       count(*) FILTER (arr_delay < 39 AND dep_delay > 0) AS n_left_late,
+       avg(if(arr_delay < 39 AND dep_delay_new >= 0, ln(dep_delay_new::DOUBLE + 1), NULL))
+           AS mean_delay_log,
+       avg(dep_delay::DOUBLE * distance) FILTER (arr_delay < 39) AS mean_delay_distance
+FROM records GROUP BY 1
+"""
+
+
 def exploration_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the exploration job on the bucket, and return its headline findings."""
     return explore(spark, table_path(data_dir, "bucket_objects"), scratch_path(spark, "exploration"))

@@ -23,6 +23,7 @@ from flightlab.ml.validation import (
     leaderboard,
 )
 from flightlab.plans import modelling
+from flightlab.queries.sql_parts import DEPARTURE, LATEST_REPORTS
 from flightlab.sources.scratch import scratch_path
 from flightlab.sources.tables import read_flights, read_reports
 
@@ -110,6 +111,16 @@ def score_new_flights(spark: SparkSession, data_dir: str) -> DataFrame:
     return modelling.score_new_flights(model, history, reports, f"{folder}/predictions")
 
 
+# The flights that are to be scored, with the delays that their predictions are judged by.
+NEW_FLIGHTS_SQL = f"""
+WITH {LATEST_REPORTS}
+SELECT flight_id, report_id, dep_delay, arr_delay,
+       dep_delay::DOUBLE + distance + crs_elapsed_time + diverted + dep_del15 + {DEPARTURE}
+           IS NOT NULL AS scored
+FROM latest ANTI JOIN flights USING (flight_id)
+"""
+
+
 def _linear_cross_validation(spark: SparkSession, data_dir: str) -> CrossValidation:
     rows = usable_rows(read_flights(spark, data_dir), CANDIDATE_FEATURES)
     return cross_validate(rows, LABEL, LeastSquares())

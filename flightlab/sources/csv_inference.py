@@ -21,10 +21,12 @@ def infer_types(lines: DataFrame) -> DataFrame:
     without values is a ``string``.
     """
     is_value = ~F.col("is_header") & has_value(F.col("field"))
+    # The outer form keeps Spark from adding a filter that would split each file over again.
+    names = F.posexplode_outer("header_names").alias("index", "column_name")
     cells = (
         classify_lines(lines)
         .where(F.col("kind").isin("header", "record"))
-        .select("fields", "is_header", F.posexplode("header_names").alias("index", "column_name"))
+        .select("fields", "is_header", names)
         .where(F.col("column_name").isNotNull())
         .withColumn("field", F.get("fields", "index"))
         .withColumn("types", F.when(is_value, _fitting_types(F.col("field"))))

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 
 from flightlab.functions.csv_text import split_fields, unescape_quotes, without_byte_order_mark
-from flightlab.operators.joins import broadcast_if_small
+from flightlab.operators.placement import broadcast_if_small, spread
 from flightlab.schema import FLIGHT_COLUMNS, require_columns
 from flightlab.sources.folders import Location, without_wildcards
 from flightlab.sources.scratch import materialize, materialize_columnar
@@ -56,7 +56,7 @@ def object_lines(
 ) -> DataFrame:
     """The lines of the ``.csv`` objects in a table of ``object_id``, ``object_key`` and ``body``.
 
-    The key serves as file name and ``object_id`` is kept. Only large objects are shuffled.
+    The key serves as file name and ``object_id`` is kept. Large objects are shared out in blocks.
     """
     require_columns(objects, ("object_id", "object_key", "body"))
     files = objects.where(F.col("object_key").endswith(CSV_SUFFIX)).select(
@@ -64,7 +64,8 @@ def object_lines(
     )
     is_large = F.octet_length("body") > whole_file_bytes
     large = _cut_blocks(_whole_blocks(files.where(is_large))).hint("rebalance")
-    return _block_lines(_whole_blocks(files.where(~is_large)).unionByName(large), wanted)
+    small = _whole_blocks(spread(files.where(~is_large)))
+    return _block_lines(small.unionByName(large), wanted)
 
 
 def file_lines(
@@ -121,7 +122,8 @@ def attach_headers(lines: DataFrame, wanted: Sequence[str] = FLIGHT_HEADER) -> D
     )
     block_headers = blocks.drop("line_no").join(_describe_header(headers, wanted), "file_name")
     return (
-        lines.join(broadcast_if_small(materialize(block_headers)), ["file_name", "block"])
+        spread(lines)
+        .join(broadcast_if_small(materialize(block_headers)), ["file_name", "block"])
         .withColumn("is_header", F.col("line_no") == F.col("header_no"))
         .drop("block", "header_no")
     )

@@ -6,7 +6,7 @@ records in one small file which subfolders are current.
 """
 
 import uuid
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +19,8 @@ from flightlab.sources.outputs import read_parts
 Month = tuple[int, int]
 MONTH_COLUMNS = ("year", "month")
 
+SMALL_FILE_BYTES = 8 * 2**20
+
 
 def months_of(rows: DataFrame) -> set[Month]:
     """The distinct (year, month) pairs of ``rows``: one per folder that they would fill."""
@@ -51,29 +53,38 @@ class MonthlyTable:
         """The rows of one year. The files of other years are not even listed."""
         return self._read_under(f"year={year}/")
 
-    def read_months(self, months: Collection[Month]) -> DataFrame:
-        """The rows of the given months."""
-        return self._read_under(*map(_month_folder, months))
+    def write_months(self, rows: DataFrame) -> None:
+        """Store ``rows`` in place of the months they belong to, all at once or not at all."""
+        self._replace(by_month(rows.select(*self.schema.names)))
 
-    def write_months(self, rows: DataFrame, also_replace: Collection[Month] = ()) -> None:
-        """Store ``rows`` in place of the months they belong to, all at once or not at all.
+    def update_months(
+        self, months: Collection[Month], keep: Callable[[DataFrame], DataFrame], added: DataFrame
+    ) -> None:
+        """Rewrite ``months`` with the rows that ``keep`` lets through and those ``added`` to them.
 
-        Months in ``also_replace`` that get no rows become empty. The rows may come from this table.
+        Rows of well-sized files are copied without a shuffle. Small files are merged on the way.
         """
-        version, write = self.version(), uuid.uuid4().hex
-        stamped = by_month(rows.select(*self.schema.names)).withColumn("write", F.lit(f"w{write}"))
-        stamped.write.mode("append").partitionBy(*MONTH_COLUMNS, "write").parquet(self.folder.path)
-        written = self.folder.find(f"year=*/month=*/write=w{write}")
-        months = [part.partition("write=")[0] for part in written]
-        replaced = (*months, *map(_month_folder, also_replace))
-        kept = [part for part in self._parts(version) if not part.startswith(replaced)]
-        (self._versions / f"{version + 1}.txt").create_text("\n".join(sorted(kept + written)))
+        stored = self._read_under(*map(_month_folder, months))
+        file_size = F.col("_metadata.file_size") if stored.inputFiles() else F.lit(0)
+        is_small = file_size < SMALL_FILE_BYTES
+        gathered = keep(stored.where(is_small)).unionByName(added.select(*self.schema.names))
+        self._replace(keep(stored.where(~is_small)).unionByName(by_month(gathered)), months)
 
     def unused_folders(self) -> list[str]:
         """The folders of replaced months and stopped writes, for a retention job to clear away."""
         unused = set(self.folder.find("year=*/month=*/write=*")) - set(self._parts(self.version()))
         return sorted((self.folder / part).path for part in unused)
 
+    def _replace(self, rows: DataFrame, months: Collection[Month] = ()) -> None:
+        """Make ``rows`` the content of their months, and empty any other of ``months``."""
+        version, write = self.version(), f"w{uuid.uuid4().hex}"
+        writer = rows.withColumn("write", F.lit(write)).write.mode("append")
+        writer.partitionBy(*MONTH_COLUMNS, "write").parquet(self.folder.path)
+        written = self.folder.find(f"year=*/month=*/write={write}")
+        replaced = (*(part.partition("write=")[0] for part in written), *map(_month_folder, months))
+        kept = [part for part in self._parts(version) if not part.startswith(replaced)]
+        (self._versions / f"{version + 1}.txt").create_text("\n".join(sorted(kept + written)))
+
     def _parts(self, version: int) -> list[str]:
         return (self._versions / f"{version}.txt").read_text().splitlines() if version else []
 

@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from flightlab.functions.csv_text import field_value, split_fields, unescape_quotes
-from flightlab.operators import joins
+from flightlab.operators import placement
 from flightlab.plans.audit import audit_extracts
 from flightlab.queries import loading
 from flightlab.sources import csv_lines
@@ -108,7 +108,7 @@ def test_objects_give_the_same_lines_whole_or_in_blocks(spark, monkeypatch, whol
 
 
 def test_headers_too_many_to_broadcast_are_joined_by_block(spark, monkeypatch):
-    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
+    monkeypatch.setattr(placement, "MAX_BROADCAST_BYTES", 0)
     monkeypatch.setattr(csv_lines, "BLOCK_LINES", 7)
     rows = [line[:3] for line in expected_lines()]
     lines = spark.createDataFrame(rows, "file_name string, line_no bigint, line_text string")

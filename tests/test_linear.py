@@ -2,6 +2,9 @@
 
 import numpy as np
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
+from hypothesis.extra.numpy import arrays
 from pyspark.ml.regression import LinearRegression
 
 from flightlab.ml.inputs import (
@@ -16,6 +19,7 @@ from flightlab.ml.learners import linear_coefficients
 from flightlab.ml.linear import LeastSquares
 from flightlab.ml.tuning import PENALTIES, search_lasso_penalty
 from flightlab.ml.validation import Folds, cross_validate, validate_on
+from flightlab.operators.moments import Moments
 from flightlab.queries import models
 from flightlab.sources.tables import read_flights, small_table
 from tests.support import rows_of
@@ -80,6 +84,27 @@ def test_lasso_path_meets_the_conditions_of_the_optimum(spark, folder):
         assert list(fit.objective.unique()) == pytest.approx([objective])
 
 
+@settings(max_examples=300, deadline=None, derandomize=True)
+@given(
+    rows=arrays(float, st.tuples(st.integers(1, 25), st.just(5)), elements=st.integers(-20, 1_900)),
+    penalty=st.sampled_from(PENALTIES),
+)
+def test_lasso_closes_its_duality_gap_with_few_rows_and_collinear_terms(rows, penalty):
+    y, delay, *others = rows.T
+    x = np.column_stack([delay, delay, delay**2, delay**3, *others, *(delay * o for o in others)])
+    origin = np.append(x[0], y[0])
+    terms = np.column_stack([np.ones(len(y)), np.column_stack([x, y]) - origin])
+    fit = LeastSquares(penalty).solve(Moments(origin, terms.T @ terms), range(x.shape[1]))
+    sizes = np.array(list(fit.coefficients.values()))
+    residuals = y - x @ sizes - fit.intercept
+    objective = rmse(residuals) ** 2 / 2 + penalty * np.abs(sizes) @ x.std(axis=0)
+
+    standardised = (x - x.mean(axis=0)) / np.where(x.std(axis=0), x.std(axis=0), 1)
+    dual = residuals * penalty / max(np.abs(standardised.T @ residuals).max() / len(y), penalty)
+    lower_bound = np.mean(dual * (y - y.mean() - dual / 2))
+    assert objective <= lower_bound * (1 + 1e-6) + 1e-12
+
+
 def test_penalty_search_reports_the_errors_of_real_predictions(spark, folder):
     rows = tuning_rows(read_flights(spark, folder))
     found = models.lasso_penalty_search(spark, folder).toPandas().set_index("penalty")

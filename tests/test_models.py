@@ -17,18 +17,9 @@ from flightlab.ml.tuning import FOREST_GRID
 from flightlab.operators.sampling import assign_split
 from flightlab.plans import modelling
 from flightlab.queries import models
-from flightlab.queries.sql_parts import DEPARTURE, LATEST_REPORTS
 from flightlab.sources.tables import read_flights
 from tests.support import files_in, flights_of, rows_of, run_duckdb, stopping_before
 
-NEW_FLIGHTS_SQL = f"""
-WITH {LATEST_REPORTS}
-SELECT flight_id, report_id, dep_delay, arr_delay,
-       dep_delay::DOUBLE + distance + crs_elapsed_time + diverted + dep_del15 + {DEPARTURE}
-           IS NOT NULL AS scored
-FROM latest ANTI JOIN flights USING (flight_id)
-"""
-
 
 def rmse(rows) -> float:
     return float(np.sqrt(np.mean((rows.prediction - rows.arr_delay) ** 2)))
@@ -155,7 +146,7 @@ def test_saved_candidate_model_knows_its_fills_and_airports(spark, tmp_path):
 
 
 def test_new_flights_are_scored_from_their_latest_report(spark, small_dir, usable):
-    expected = run_duckdb(NEW_FLIGHTS_SQL, small_dir).to_pandas()
+    expected = run_duckdb(models.NEW_FLIGHTS_SQL, small_dir).to_pandas()
     found = models.score_new_flights(spark, small_dir).toPandas()
     rows = expected.merge(found)
     assert len(rows) == len(expected) == len(found)

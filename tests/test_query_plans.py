@@ -4,12 +4,15 @@ import re
 
 import pytest
 
-from flightlab.operators import joins
+from flightlab.operators import placement
 from flightlab.operators.reports import superseding_reports
 from flightlab.plans.merge import start_from_history
 from flightlab.queries import delays, distributions, traffic, trends
 from flightlab.queries.catalog import QUERIES
-from flightlab.sources.tables import read_reports
+from flightlab.sources.csv_inference import infer_types
+from flightlab.sources.csv_lines import read_lines
+from flightlab.sources.csv_records import flight_records, lines_by_status
+from flightlab.sources.tables import read_reports, table_path
 
 REPORT_MODULES = {module.__name__ for module in (delays, distributions, traffic, trends)}
 REPORTS = [name for name, query in QUERIES.items() if query.__module__ in REPORT_MODULES]
@@ -47,6 +50,12 @@ def test_results_with_a_row_per_flight_need_no_shuffle(spark, small_dir, plan_of
     assert "Exchange" not in plan_of(QUERIES[name](spark, small_dir))
 
 
+@pytest.mark.parametrize("step", [flight_records, lines_by_status, infer_types])
+def test_no_filter_splits_whole_files_over_again(spark, small_dir, plan_of, step):
+    plan = plan_of(step(read_lines(spark, table_path(small_dir, "bucket_objects"))))
+    assert not re.search(r"Filter .*split\(.*body", plan)
+
+
 def test_filters_and_columns_reach_the_scan(spark, small_dir, plan_of):
     plan = plan_of(delays.hub_delay_stats(spark, small_dir), "formatted")
     assert "PushedFilters: [In(origin" in plan
@@ -60,6 +69,6 @@ def test_small_batch_of_reports_does_not_shuffle_the_history(spark, small_dir, f
 
 
 def test_only_tables_of_a_measured_size_are_marked_for_broadcast(spark, plan_of, monkeypatch):
-    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 1_000)
-    assert "broadcast" in plan_of(joins.broadcast_if_small(spark.range(10)), "extended")
-    assert "broadcast" not in plan_of(joins.broadcast_if_small(spark.range(1_000)), "extended")
+    monkeypatch.setattr(placement, "MAX_BROADCAST_BYTES", 1_000)
+    assert "broadcast" in plan_of(placement.broadcast_if_small(spark.range(10)), "extended")
+    assert "broadcast" not in plan_of(placement.broadcast_if_small(spark.range(1_000)), "extended")

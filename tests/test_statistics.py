@@ -10,8 +10,13 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from flightlab.analysis.delays import hub_delay_stats
+from flightlab.analysis.distributions import skewness_profile
 from flightlab.analysis.trends import hourly_profile
-from flightlab.operators.correlation import chained_correlation_matrix, correlation_matrix
+from flightlab.operators.correlation import (
+    chained_correlation_matrix,
+    correlation_matrix,
+    label_correlations,
+)
 from flightlab.operators.density import kernel_density
 from flightlab.operators.quantiles import describe, value_counts
 from flightlab.operators.ranking import key_page, number_rows, top_with_ties
@@ -90,6 +95,13 @@ def test_correlations_survive_large_offsets_and_constant_columns(spark):
     assert all(value is None for pair, value in matrix.items() if "c" in pair)
 
 
+@pytest.mark.parametrize("n_rows", [343, 777])
+def test_constants_spread_over_tasks_have_no_skewness_or_correlation(spark, n_rows):
+    table = spark.range(0, n_rows, 1, 7).selectExpr("2007 AS a", "1 AS b", "905 AS c", "id")
+    assert rows_of(skewness_profile(table, ["a", "b", "c"]), "skewness") == [(None,)] * 3
+    assert rows_of(label_correlations(table, "id", ["a", "b", "c"]), "correlation") == [(None,)] * 3
+
+
 def test_heat_map_puts_columns_that_move_together_side_by_side(spark):
     waves = {"a1": "sin(id)", "b1": "cos(3 * id)", "a2": "sin(7 * id) - 9 * sin(id)", "flat": "1"}
     waves |= {"b2": "cos(3 * id) + cos(5 * id)", "a3": "sin(id) + sin(11 * id)"}

@@ -4,15 +4,16 @@ from pathlib import Path
 
 import pytest
 
-from flightlab.operators import joins
+from flightlab.operators import placement
 from flightlab.operators.reports import new_flight_reports
 from flightlab.plans.clean import RECORD_KEY, clean_and_split
 from flightlab.plans.explore import REPORTS, explore
 from flightlab.plans.load import load_bucket, load_extracts
 from flightlab.plans.merge import merge_reports, start_from_history
 from flightlab.plans.monthly_summary import MonthlyDelaySummary
-from flightlab.queries.sql_parts import BUCKET_LINES, RECORDS
+from flightlab.queries.loading import CLEANING_ACCOUNT_SQL
 from flightlab.queries.storage import MERGE_FLIGHT_REPORTS_SQL, REFRESH_MONTHLY_DELAYS_SQL
+from flightlab.sources import monthly_table
 from flightlab.sources.folders import Location
 from flightlab.sources.monthly_table import MonthlyTable
 from flightlab.sources.outputs import JobOutput, Snapshots
@@ -88,6 +89,13 @@ def test_corrected_flight_leaves_its_month_even_if_the_merge_stops(spark, tmp_pa
     assert files_in(tmp_path / "year=2007/month=2") == untouched
 
 
+def test_new_flights_of_a_new_month_leave_the_history_alone(spark, tmp_path):
+    table = start_from_history(flights_of(spark, [{}]), str(tmp_path))
+    merge_reports(table, reports_of(spark, [report(5, 2, hour=9, **on_day(2009, 1))]))
+    assert rows_of(table.read(), "flight_id", "year") == [(1, 2007), (2, 2009)]
+    assert table.unused_folders() == []
+
+
 def test_copies_and_older_reports_write_nothing(spark, tmp_path):
     table = start_from_history(flights_of(spark, [{}]), str(tmp_path))
     merge_reports(table, reports_of(spark, [report(5, 1, hour=9, dep_delay=None)]))
@@ -98,11 +106,11 @@ def test_copies_and_older_reports_write_nothing(spark, tmp_path):
     assert rows_of(table.read(), "report_id", "dep_delay") == [(5, None)]
 
 
-@pytest.mark.parametrize("broadcast_bytes", [0, joins.MAX_BROADCAST_BYTES])
-def test_batching_of_reports_does_not_matter(
-    spark, awkward_dir, tmp_path, monkeypatch, broadcast_bytes
-):
-    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", broadcast_bytes)
+@pytest.mark.parametrize("as_if_large", [False, True])
+def test_batching_of_reports_does_not_matter(spark, awkward_dir, tmp_path, monkeypatch, as_if_large):
+    if as_if_large:
+        monkeypatch.setattr(placement, "MAX_BROADCAST_BYTES", 0)
+        monkeypatch.setattr(monthly_table, "SMALL_FILE_BYTES", 0)
     history, reports = read_flights(spark, awkward_dir), read_reports(spark, awkward_dir)
     table = start_from_history(history, str(tmp_path / "table"))
     for batch in ("report_id >= 200", "report_id < 120", "report_id BETWEEN 100 AND 220"):
@@ -157,23 +165,11 @@ def test_exploration_writes_every_report(spark, small_dir, tmp_path):
     assert all(spark.read.parquet(str(tmp_path / name)).count() for name in REPORTS)
 
 
-ACCOUNT_SQL = f"""
-WITH {BUCKET_LINES}, {RECORDS}
-SELECT year(fl_date)::INT AS year, count(*) AS n_read, count(*) - count(arr_delay) AS n_unlabelled,
-       count(*) FILTER (arr_delay >= 39) AS n_outliers, count(*) FILTER (arr_delay < 39) AS n_kept,
-       count(*) FILTER (arr_delay < 39 AND dep_delay > 0) AS n_left_late,
-       avg(if(arr_delay < 39 AND dep_delay_new >= 0, ln(dep_delay_new::DOUBLE + 1), NULL))
-           AS mean_delay_log,
-       avg(dep_delay::DOUBLE * distance) FILTER (arr_delay < 39) AS mean_delay_distance
-FROM records GROUP BY 1
-"""
-
-
 @pytest.mark.parametrize("folder", ["data_dir", "awkward_dir"])
 def test_cleaning_accounts_for_every_record(spark, request, tmp_path, folder):
     data_dir = request.getfixturevalue(folder)
     account = clean_and_split(spark, table_path(data_dir, "bucket_objects"), str(tmp_path))
-    assert_matches_sql(account.drop("n_training", "n_validation"), ACCOUNT_SQL, data_dir)
+    assert_matches_sql(account.drop("n_training", "n_validation"), CLEANING_ACCOUNT_SQL, data_dir)
     assert account.where("n_training + n_validation <> n_kept").isEmpty()
     training, kept = account.groupBy().sum("n_training", "n_kept").first()
     assert abs(training - 0.75 * kept) <= 5 * (0.75 * 0.25 * kept) ** 0.5
