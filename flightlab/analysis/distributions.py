@@ -17,7 +17,7 @@ from flightlab.functions.numbers import bin_start, varies
 from flightlab.operators.density import kernel_density
 from flightlab.operators.quantiles import describe, value_counts
 from flightlab.operators.ranking import key_page
-from flightlab.operators.reshape import ensure_groups, stack, summary_rows
+from flightlab.operators.reshape import stack, summary_rows, with_null_row
 from flightlab.schema import CLOCK_COLUMNS
 from flightlab.sources.scratch import materialize
 
@@ -149,7 +149,7 @@ def delay_spread_for_page(
 
 def column_centres(flights: DataFrame, measures: Sequence[str] = CENTRE_MEASURES) -> DataFrame:
     """The mean, exact median and maximum of each measure."""
-    values = ensure_groups(_stack_measures(flights, measures), "measure", measures)
+    values = _stack_measures(with_null_row(flights.select(*measures)), measures)
     return describe(values, "value", ["measure"]).select(
         "measure",
         "n_values",

@@ -31,11 +31,14 @@ _ROWS_FOR_EDGES = 10_000
 # A bootstrap draws whole training points, so none may stand for more than this share of the rows.
 _HEAVIEST_POINT = 1e-4
 
+_FEW_CELLS_PER_CORE = 50_000
+
 
 class Cells:
     """The complete ``rows`` by cell, with a count and a sum of the response for each of ``folds``.
 
     Without ``folds``, all rows form one. ``encoder`` gives any row the ``features`` of its cell.
+    MLlib holds kilobytes per cell, so fits trade memory for speed only if the cells ``are_few``.
     """
 
     def __init__(
@@ -63,10 +66,13 @@ class Cells:
                 F.sum(value * value).alias(f"_squares_{fold}"),
             ]
         counted = materialize(PipelineModel(binning).transform(rows).groupBy(*grid).agg(*totals))
-        sizes = counted.agg(*(F.zeroifnull(F.sum(f"_n_{fold}")) for fold in self._folds)).first()
+        fold_sizes = [F.zeroifnull(F.sum(f"_n_{fold}")) for fold in self._folds]
+        n_cells, *sizes = counted.agg(F.count("*"), *fold_sizes).first()
+        cores = rows.sparkSession.sparkContext.defaultParallelism
         encoding = fit_encoding(counted, grid).model
 
         self.sizes = dict(zip(self._folds, sizes))
+        self.are_few = n_cells <= _FEW_CELLS_PER_CORE * cores
         self.encoder = [*binning, *encoding.stages]
         self._table = pin_layout(encoding.transform(counted), grid)
 

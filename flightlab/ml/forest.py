@@ -35,7 +35,7 @@ class Forest(NamedTuple):
             maxBins=MAX_BINS,
             featureSubsetStrategy="onethird",
             weightCol="weight",
-            cacheNodeIds=True,
+            cacheNodeIds=cells.are_few,
             seed=cells.seed,
         )
         return PipelineModel([*cells.encoder, regressor.fit(cells.training_points(without))])

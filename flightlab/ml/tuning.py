@@ -39,11 +39,12 @@ def validate_forest_grid(folds: Folds, grid: Sequence[Forest] = FOREST_GRID) ->
     largest, cells = Forest(*map(max, zip(*sizes))), folds.cells
 
     def score(fold: int) -> dict[Forest, float]:
-        return nested_forest_errors(largest.fit(cells, without=fold), cells.test_points(fold), sizes)
+        model = largest.fit(cells, without=fold)
+        return nested_forest_errors(model, cells.test_points(fold), sizes)
 
-    scores = {fold: rmse for fold, rmse in folds.each(score, cells.sizes).items() if rmse}
+    scores = folds.each(score, cells.sizes, side_by_side=cells.are_few)
     errors = {
-        size: FoldErrors(cells.sizes, {fold: rmse[size] for fold, rmse in scores.items()})
+        size: FoldErrors(cells.sizes, {fold: rmse[size] for fold, rmse in scores.items() if rmse})
         for size in sizes
     }
     return _metrics(folds, errors, "num_trees int, max_depth int")

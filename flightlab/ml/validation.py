@@ -82,10 +82,13 @@ class Folds:
         """The moments of all folds, or of all but one."""
         return reduce(add, (self.moments[fold] for fold in self.numbers if fold != without))
 
-    def each(self, job: Callable[[int], Outcome], sizes: Mapping[int, int]) -> dict[int, Outcome]:
-        """Run ``job``, a few at a time, for every fold that leaves any rows to learn from."""
+    def each(
+        self, job: Callable[[int], Outcome], sizes: Mapping[int, int], side_by_side: bool = True
+    ) -> dict[int, Outcome]:
+        """Run ``job`` for every fold that leaves any rows to learn from."""
         numbers = [fold for fold in self.numbers if sizes[fold] < sum(sizes.values())]
-        outcomes = map_concurrently(self.rows.sparkSession, job, numbers, FOLD_PARALLELISM)
+        parallelism = FOLD_PARALLELISM if side_by_side else 1
+        outcomes = map_concurrently(self.rows.sparkSession, job, numbers, parallelism)
         return dict(zip(numbers, outcomes))
 
 
@@ -160,7 +163,8 @@ def validate_on(folds: Folds, learner: Learner) -> CrossValidation:
     else:
         counts = dict(folds.pinned.groupBy("fold").count().collect())
         sizes, attempt = dict.fromkeys(folds.numbers, 0) | counts, _try_estimator
-    outcomes = folds.each(lambda fold: attempt(folds, learner, fold), sizes)
+    side_by_side = not isinstance(learner, Forest) or folds.cells.are_few
+    outcomes = folds.each(lambda fold: attempt(folds, learner, fold), sizes, side_by_side)
     models = {fold: model for fold, (model, _) in outcomes.items()}
     rmse = {fold: error for fold, (_, error) in outcomes.items() if sizes[fold]}
     return CrossValidation(folds, models, FoldErrors(sizes, rmse))

@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from flightlab.functions.numbers import varies
-from flightlab.operators.cleaning import drop_incomplete
+from flightlab.operators.cleaning import drop_incomplete, select_once
 from flightlab.operators.moments import moments
-from flightlab.operators.reshape import ensure_groups
+from flightlab.operators.reshape import with_null_row
 from flightlab.sources.tables import small_table
 
 # Correlations that agree to this many decimals count as tied when they are put in order.
@@ -63,12 +63,16 @@ def chained_correlation_matrix(table: DataFrame, columns: Sequence[str]) -> Data
 def label_correlations(table: DataFrame, label: str, features: Sequence[str]) -> DataFrame:
     """Each feature's correlation with the label, over the rows that have both."""
     values = F.array(*(F.col(name).cast("double") for name in features))
-    pairs = table.select(F.posexplode(values).alias("slot", "x"), F.col(label).alias("y"))
-    complete = ensure_groups(drop_incomplete(pairs, ["x", "y"]), "slot", range(len(features)))
+    labelled = with_null_row(drop_incomplete(select_once(table, (label, *features)), [label]))
+    pairs = (
+        labelled.select(F.posexplode(values).alias("slot", "x"), F.col(label).alias("y"))
+        .withColumn("x", F.nanvl("x", F.lit(None)))
+        .withColumn("y", F.when(F.col("x").isNotNull(), F.col("y")))
+    )
     ratio = F.try_divide(F.covar_pop("x", "y"), F.stddev_pop("x") * F.stddev_pop("y"))
     correlation = F.when(varies("x") & varies("y"), ratio)
     return (
-        complete.groupBy("slot")
+        pairs.groupBy("slot")
         .agg(F.count("x").alias("n_rows"), correlation.alias("correlation"))
         .select(F.get(F.lit(list(features)), "slot").alias("feature"), "n_rows", "correlation")
     )

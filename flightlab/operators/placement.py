@@ -1,19 +1,27 @@
 """Deciding from measured sizes whether rows are broadcast, shuffled or left where they are."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 MAX_BROADCAST_BYTES = 64 * 2**20
 
 
+def are_small(*tables: DataFrame) -> bool:
+    """Whether the stored tables, measured as JSON text, are together small enough to broadcast."""
+    row_bytes = F.octet_length(F.to_json(F.struct("*"))).alias("bytes")
+    sizes = reduce(DataFrame.union, (table.select(row_bytes) for table in tables))
+    return (sizes.agg(F.sum("bytes")).first()[0] or 0) <= MAX_BROADCAST_BYTES
+
+
 def broadcast_if_small(table: DataFrame) -> DataFrame:
     """Mark a stored table for broadcast if its measured size allows; else leave it to shuffle.
 
     Measuring beforehand spares the large side of the join its shuffle, which adaptive execution
     would already have written by the time it learnt that this side is small.
     """
-    size = table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
-    return F.broadcast(table) if size <= MAX_BROADCAST_BYTES else table
+    return F.broadcast(table) if are_small(table) else table
 
 
 def rows_with_keys(table: DataFrame, stored: DataFrame, key: str) -> DataFrame:
@@ -27,6 +35,10 @@ def rows_with_keys(table: DataFrame, stored: DataFrame, key: str) -> DataFrame:
 
 
 def spread(scan: DataFrame) -> DataFrame:
-    """Ahead of costly work per row, share out a table that is read in fewer tasks than cores."""
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
+    """Ahead of costly work per row, share out a table that is read in fewer tasks than cores.
+
+    A larger table stays where it is. Its coalesce merges nothing, but keeps Spark from fusing scan
+    and work into one generated method that would be too large for the JIT.
+    """
+    cores, tasks = scan.sparkSession.sparkContext.defaultParallelism, scan.rdd.getNumPartitions()
+    return scan.repartition(cores) if tasks < cores else scan.coalesce(tasks)

@@ -24,11 +24,19 @@ def summary_rows(table: DataFrame, label: str, summaries: Variants) -> DataFrame
 
 def ensure_groups(table: DataFrame, key: str, levels: Iterable) -> DataFrame:
     """Add an otherwise null row for each level, so that its group appears in a later aggregate."""
-    one_row = table.sparkSession.range(0, 1, numPartitions=1)
-    placeholders = one_row.select(F.explode(F.lit(list(levels))).alias(key))
+    placeholders = _one_row(table).select(F.explode(F.lit(list(levels))).alias(key))
     return table.unionByName(placeholders, allowMissingColumns=True)
 
 
+def with_null_row(table: DataFrame) -> DataFrame:
+    """Add a row of nulls, so that every column has a group once the table is stacked."""
+    return table.unionByName(_one_row(table).select(), allowMissingColumns=True)
+
+
+def _one_row(beside: DataFrame) -> DataFrame:
+    return beside.sparkSession.range(0, 1, numPartitions=1)
+
+
 def _labelled_rows(label: str, variants: Variants) -> Column:
     rows = [
         F.struct(F.lit(key).alias(label), *(value.alias(name) for name, value in values.items()))

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 
 from flightlab.functions.csv_text import split_fields, unescape_quotes, without_byte_order_mark
-from flightlab.operators.placement import broadcast_if_small, spread
+from flightlab.operators.placement import are_small, broadcast_if_small, spread
 from flightlab.schema import FLIGHT_COLUMNS, require_columns
 from flightlab.sources.folders import Location, without_wildcards
 from flightlab.sources.scratch import materialize, materialize_columnar
@@ -101,18 +101,32 @@ def file_lines(
 def attach_headers(lines: DataFrame, wanted: Sequence[str] = FLIGHT_HEADER) -> DataFrame:
     """Put each file's header beside its lines, given ``file_name``, ``line_no`` and ``line_text``.
 
-    The header is the line with the lowest number. Headers are broadcast if they are few. If not,
-    they are joined to blocks of consecutive lines, so that a huge file is still no hot key.
+    The header is the line with the lowest number. Files share a few distinct headers, so normally
+    those and a short row per file are broadcast and the text stays where it is. If they are too
+    many, they are joined to blocks of consecutive lines, so that a huge file is still no hot key.
     """
     require_columns(lines, ("file_name", "line_no", "line_text"))
-    block = F.floor(F.col("line_no") / BLOCK_LINES).alias("block")
-    lines = lines.select("file_name", "line_no", "line_text", block)
-    blocks = materialize(lines.groupBy("file_name", "block").agg(F.min("line_no").alias("line_no")))
-
+    lines = lines.select("file_name", "line_no", "line_text")
+    headers = materialize(_first_lines(lines).withColumn("layout", F.sha2("header_text", 256)))
+    files = headers.drop("header_text")
+    layouts = _describe_header(headers.select("layout", "header_text").distinct(), wanted)
+    if are_small(files, layouts):
+        of_files = spread(lines).join(F.broadcast(files), "file_name")
+        beside = of_files.join(F.broadcast(layouts), "layout")
+    else:
+        block = ["file_name", "block"]
+        blocked = lines.withColumn("block", F.floor(F.col("line_no") / BLOCK_LINES))
+        block_headers = blocked.select(*block).distinct().join(headers, "file_name")
+        beside = blocked.join(_describe_header(block_headers, wanted), block)
+    is_header = F.col("line_no") == F.col("header_no")
+    return beside.withColumn("is_header", is_header).drop("block", "layout", "header_no")
+
+
+def _first_lines(lines: DataFrame) -> DataFrame:
     # Normally every header is line 1, and this bound lets the scan skip nearly all of the text.
-    starts = blocks.groupBy("file_name").agg(F.min("line_no").alias("line_no"))
+    starts = lines.groupBy("file_name").agg(F.min("line_no").alias("line_no"))
     last_start = starts.agg(F.max("line_no")).first()[0]
-    headers = (
+    return (
         lines.where(F.col("line_no") <= F.lit(last_start))
         .groupBy("file_name")
         .agg(
@@ -120,13 +134,6 @@ def attach_headers(lines: DataFrame, wanted: Sequence[str] = FLIGHT_HEADER) -> D
             without_byte_order_mark(F.min_by("line_text", "line_no")).alias("header_text"),
         )
     )
-    block_headers = blocks.drop("line_no").join(_describe_header(headers, wanted), "file_name")
-    return (
-        spread(lines)
-        .join(broadcast_if_small(materialize(block_headers)), ["file_name", "block"])
-        .withColumn("is_header", F.col("line_no") == F.col("header_no"))
-        .drop("block", "header_no")
-    )
 
 
 def _describe_header(table: DataFrame, wanted: Sequence[str]) -> DataFrame:
