@@ -38,7 +38,7 @@ def status_subsets(flights: DataFrame) -> DataFrame:
 
 
 def conditional_rates(flights: DataFrame) -> DataFrame:
-    """The chance of arriving late after leaving late, and of having left late when arriving late."""
+    """The chance of arriving late after leaving late, and the reverse."""
     statuses = ("left_late", "arrived_late", "late_both")
     counts = flights.agg(*(F.count_if(has_status(name)).alias(f"n_{name}") for name in statuses))
     return counts.withColumns(
@@ -104,7 +104,10 @@ def hub_delay_stats(flights: DataFrame, hubs: Sequence[str] = HUBS) -> DataFrame
 
 
 def sampled_hub_delay_stats(
-    flights: DataFrame, size: int = SAMPLE_SIZE, seed: int = DEFAULT_SEED, hubs: Sequence[str] = HUBS
+    flights: DataFrame,
+    size: int = SAMPLE_SIZE,
+    seed: int = DEFAULT_SEED,
+    hubs: Sequence[str] = HUBS,
 ) -> DataFrame:
     """Every hub's delay statistics as estimated from a sample of all flights."""
     sample = sample_rows(flights.select("flight_id", "origin", "dep_delay_new"), size, seed)
@@ -127,7 +130,7 @@ def hub_delay_beside_mean(
 
 
 def late_aircraft_means(flights: DataFrame) -> DataFrame:
-    """Among late departures blamed on a late inbound aircraft: the delay, and the part so blamed."""
+    """Of late departures blamed on a late inbound aircraft: the delay, and the part so blamed."""
     return flights.where(has_status("left_late") & (F.col("late_aircraft_delay") > 1)).agg(
         F.count("*").alias("n_flights"),
         F.avg("dep_delay_new").alias("mean_delay_time"),

@@ -26,7 +26,7 @@ DISTANCE_BIN_MILES = 100
 
 DENSITY_MEASURES = ("dep_delay", "distance", "crs_elapsed_time", "crs_dep_time")
 CENTRE_MEASURES = ("dep_delay", "air_time", "crs_dep_time")
-SHAPE_MEASURES = ("dep_delay", "arr_delay", "air_time", "distance", "crs_elapsed_time", "crs_dep_time")
+SHAPE_MEASURES = (*DENSITY_MEASURES, "arr_delay", "air_time")
 CORRELATED_COLUMNS = (
     "year",
     "month",
@@ -69,7 +69,8 @@ def densities_in_range(
     limits = [F.when(F.col("measure") == name, as_rows(close_ups[name])) for name in close_ups]
     counts = value_counts(_stack_measures(flights, list(close_ups)), "value", ["measure"])
     per_range = counts.withColumn("limits", F.explode(F.coalesce(*limits)))
-    curves = kernel_density(per_range, ["measure", "limits"], F.col("limits.lo"), F.col("limits.hi"))
+    lo, hi = F.col("limits.lo"), F.col("limits.hi")
+    curves = kernel_density(per_range, ["measure", "limits"], lo, hi)
     return curves.drop("limits").withColumns({end: F.col(end).cast("int") for end in ("lo", "hi")})
 
 

@@ -48,7 +48,7 @@ def flight_rules() -> dict[str, Column]:
 
 
 def check_rules(flights: DataFrame) -> Findings:
-    """Per rule, how many flights were checked and broke it; and each ``flight_id`` with its rule."""
+    """Per rule, how many flights were checked and broke it; and each offender with its rule."""
     rules = flight_rules()
     verdicts = flights.select("flight_id", *(holds.alias(name) for name, holds in rules.items()))
     offender = F.when(~F.least(*rules), F.col("flight_id")).alias("flight_id")
@@ -75,12 +75,16 @@ def audit_lines(lines: DataFrame) -> Findings:
     tally = materialize(
         classify_lines(lines)
         .groupBy("file_name", "kind", *offender)
-        .agg(F.count("*").alias("n"), F.min("fl_date").alias("first"), F.max("fl_date").alias("last"))
+        .agg(
+            F.count("*").alias("n"),
+            F.min("fl_date").alias("first"),
+            F.max("fl_date").alias("last"),
+        )
     )
+    names = {kind: f"n_{kind}" for kind in LINE_KINDS} | {"record": "n_records"}
     n_of_kind = [
         F.sum(F.when(F.col("kind") == kind, F.col("n")).otherwise(0)).alias(name)
-        for kind in LINE_KINDS
-        for name in ["n_records" if kind == "record" else f"n_{kind}"]
+        for kind, name in names.items()
     ]
     counts = tally.groupBy("file_name").agg(
         F.sum("n").alias("n_lines"),
@@ -88,12 +92,12 @@ def audit_lines(lines: DataFrame) -> Findings:
         F.min("first").alias("first_date"),
         F.max("last").alias("last_date"),
     )
-    offenders = tally.where(rejected).selectExpr("file_name", "line_no", "kind AS reason", "line_text")
-    return Findings(counts, offenders)
+    offenders = tally.where(rejected).withColumnRenamed("kind", "reason")
+    return Findings(counts, offenders.select("file_name", "line_no", "reason", "line_text"))
 
 
 def clock_parts(flights: DataFrame) -> DataFrame:
-    """Each clock column as ``HH:MM``, seconds since midnight and hour; all null for invalid text."""
+    """Each clock column as ``HH:MM``, seconds since midnight and hour; null for invalid text."""
     times = flights.select("flight_id", *(clock_time(name).alias(name) for name in CLOCK_COLUMNS))
     forms = {"clock": clock_text, "seconds": clock_seconds, "hour": clock_hour}
     parts = [

@@ -25,7 +25,7 @@ def count_flights(flights: DataFrame, *keys: str) -> DataFrame:
 
 
 def count_by_each(flights: DataFrame, columns: Sequence[str], level: str = "level") -> DataFrame:
-    """``n_flights`` for each value of each of ``columns``, named in ``dimension``, from one scan."""
+    """``n_flights`` for each value of each of ``columns``, named in ``dimension``, in one scan."""
     return count_flights(flights.unpivot([], list(columns), "dimension", level), "dimension", level)
 
 
@@ -68,7 +68,7 @@ def airport_volume_stats(flights: DataFrame) -> DataFrame:
 
 
 def airport_scorecard(flights: DataFrame) -> DataFrame:
-    """Each airport's traffic, mean delay and late rate as origin and as destination, in one scan."""
+    """Each airport's traffic, mean delay and late rate as origin and as destination."""
     visits = {
         side: {"airport": F.col(side), "delay": F.col(delay), "late": has_status(status)}
         for side, delay, status in (

@@ -67,13 +67,13 @@ def loess_carrier_trend(flights: DataFrame) -> DataFrame:
 
 
 def spline_carrier_trend(flights: DataFrame) -> DataFrame:
-    """Each carrier's arrival delay over the arrival hour as a spline, beside the raw hourly means."""
+    """Each carrier's arrival delay over the arrival hour as a spline, beside the hourly means."""
     curves = smoothing_spline(_carrier_hours(flights), _CARRIER)
     return _as_trend(curves, "mean AS mean_arr_delay", "standard_error", "effective_df")
 
 
 def carrier_trend(flights: DataFrame, spline_from: int = SPLINE_FROM_FLIGHTS) -> DataFrame:
-    """Each carrier's curve by the ``method`` that suits the amount of data: ``loess`` or ``spline``."""
+    """Each carrier's curve by the ``method`` that suits the amount of data: loess or spline."""
     points = materialize(_carrier_hours(flights))
     largest = points.groupBy(*_CARRIER).agg(F.sum("n").alias("n")).agg(F.max("n")).first()[0]
     if largest is not None and largest >= spline_from:

@@ -1,7 +1,7 @@
 """The arrival-delay models, ready to score raw flights.
 
-Each is a ``PipelineModel`` of built-in stages that carries its own feature preparation, so any Spark
-job can load and apply it, to a table or a stream, without this package.
+Each is a ``PipelineModel`` of built-in stages that carries its own feature preparation, so any
+Spark job can load and apply it, to a table or a stream, without this package.
 """
 
 import math
@@ -77,7 +77,7 @@ def feature_importances(spark: SparkSession, model: PipelineModel) -> DataFrame:
 
 
 def validation_errors(predictions: DataFrame, *keys: str) -> DataFrame:
-    """Per group of split and scored rows: how many there are, how many validate, and their errors."""
+    """Per group of split and scored rows: their number, how many validate, and those errors."""
     held_out = F.col("split") == "validation"
     error = F.when(held_out, F.col("prediction") - F.col(LABEL)).alias("error")
     return (

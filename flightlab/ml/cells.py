@@ -1,9 +1,9 @@
 """Rows counted into the cells of a grid, which is as much as a tree can tell apart.
 
-MLlib splits a feature only at the edges of 32 quantile bins. Rows that share all their bins take the
-same path through every tree, and the squared error of a split depends only on their count and mean.
-One aggregation therefore turns any number of flights into a training table whose size levels off at
-the number of occupied cells, with every flight still counted.
+MLlib splits a feature only at the edges of 32 quantile bins. Rows that share all their bins take
+the same path through every tree, and the squared error of a split depends only on their count and
+mean. One aggregation therefore turns any number of flights into a training table whose size levels
+off at the number of occupied cells, with every flight still counted.
 """
 
 import math
@@ -91,7 +91,7 @@ class Cells:
         return self._table.where(n > 0).select("features", (total / n).alias("label"), weight)
 
     def test_points(self, fold: int) -> DataFrame:
-        """One fold's cells: ``features``, and their rows' ``weight``, mean ``label`` and ``scatter``.
+        """One fold's cells, with ``features``, ``weight``, mean ``label`` and ``scatter``.
 
         The squared errors of a cell's rows add up to ``scatter + weight * (prediction - label)²``.
         """

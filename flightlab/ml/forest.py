@@ -28,7 +28,7 @@ class Forest(NamedTuple):
     max_depth: int = 4
 
     def fit(self, cells: Cells, without: int | None = None) -> PipelineModel:
-        """Fit to all folds of ``cells``, or all but one. Each split sees a third of the features."""
+        """Fit to all folds of ``cells``, or to all but one."""
         regressor = RandomForestRegressor(
             numTrees=self.num_trees,
             maxDepth=self.max_depth,
@@ -49,7 +49,8 @@ def forest_of(model: PipelineModel) -> RandomForestRegressionModel:
 def forest_error(model: PipelineModel, points: DataFrame) -> float | None:
     """The RMSE on the rows behind ``Cells.test_points``, if there are any."""
     squares = F.col("scatter") + F.col("weight") * (F.col("prediction") - F.col("label")) ** 2
-    return forest_of(model).transform(points).agg(F.sqrt(F.sum(squares) / F.sum("weight"))).first()[0]
+    scored = forest_of(model).transform(points)
+    return scored.agg(F.sqrt(F.sum(squares) / F.sum("weight"))).first()[0]
 
 
 def nested_forest_errors(

@@ -1,7 +1,7 @@
 """Additive model formulas, such as ``arr_delay ~ dep_delay + origin``, as label and feature vector.
 
-Slots are laid out as by MLlib's ``RFormula``. Unlike it, this counts the levels of all text terms in
-one scan, checks their number before holding them, and accepts empty text and single-level terms.
+Slots are laid out as by MLlib's ``RFormula``. Unlike it, this counts the levels of all text terms
+in one scan, checks their number before holding them, and accepts empty text and single-level terms.
 """
 
 from collections.abc import Mapping, Sequence
@@ -78,8 +78,10 @@ def fit_encoding(table: DataFrame, terms: Sequence[str]) -> FeatureEncoding:
     texts = [name for name, kind in table.select(*terms).dtypes if kind == "string"]
     levels = _levels_by_frequency(table, texts)
     slotted = {term: values[:-1] for term, values in levels.items() if len(values) > 1}
-    inputs = [_slots_column(t) if t in slotted else t for t in terms if t in slotted or t not in texts]
-    stages = [*_indicator_stages(table, slotted), VectorAssembler(inputCols=inputs, outputCol="features")]
+    with_slots = [term for term in terms if term in slotted or term not in texts]
+    inputs = [_slots_column(term) if term in slotted else term for term in with_slots]
+    assembler = VectorAssembler(inputCols=inputs, outputCol="features")
+    stages = [*_indicator_stages(table, slotted), assembler]
     return FeatureEncoding(tuple(terms), levels, PipelineModel(stages))
 
 
@@ -96,10 +98,11 @@ def apply_formula(table: DataFrame, text: str) -> tuple[DataFrame, FeatureEncodi
 def _levels_by_frequency(table: DataFrame, terms: Sequence[str]) -> dict[str, list[str]]:
     if not terms:
         return {}
-    counts = table.unpivot([], list(terms), "term", "level").dropna().groupBy("term", "level").count()
+    values = table.unpivot([], list(terms), "term", "level").dropna()
+    counts = values.groupBy("term", "level").count()
     found = counts.orderBy(F.desc("count"), "level").take(MAX_LEVELS + 1)
     if len(found) > MAX_LEVELS:
-        raise ValueError(f"{', '.join(terms)} have over {MAX_LEVELS} levels, too many for indicators")
+        raise ValueError(f"{', '.join(terms)} have more than {MAX_LEVELS} levels to encode")
     return {term: [row.level for row in found if row.term == term] for term in terms}
 
 

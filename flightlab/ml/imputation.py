@@ -6,6 +6,7 @@ from pyspark.ml.feature import SQLTransformer
 from pyspark.sql import DataFrame
 
 from flightlab.operators.quantiles import medians
+from flightlab.schema import quoted
 
 
 def fit_median_imputer(
@@ -13,14 +14,16 @@ def fit_median_imputer(
 ) -> SQLTransformer:
     """A stage that replaces nulls by the exact medians of ``table`` and adds ``<column>_missing``.
 
-    The medians are part of the stage, which can be saved and applied to other rows. A column without
-    any value is filled with ``fallback``. Delays and durations are skewed, hence the median; MLlib's
-    own imputer only approximates it.
+    The medians are part of the stage, which can be saved and applied to other rows. A column
+    without any value is filled with ``fallback``. Delays and durations are skewed, hence the
+    median; MLlib's own imputer only approximates it.
     """
     filled = []
     for name, median in medians(table, columns).items():
         fill = fallback if median is None else median
         literal = "double(NULL)" if fill is None else f"double('{fill!r}')"
-        filled += [f"coalesce(`{name}`, {literal}) AS `{name}`", f"`{name}` IS NULL AS `{name}_missing`"]
-    replaced = ", ".join(f"`{name}`" for name in columns)
-    return SQLTransformer(statement=f"SELECT * EXCEPT ({replaced}), {', '.join(filled)} FROM __THIS__")
+        column, flag = quoted(name), quoted(f"{name}_missing")
+        filled += [f"coalesce({column}, {literal}) AS {column}", f"{column} IS NULL AS {flag}"]
+    replaced = ", ".join(map(quoted, columns))
+    statement = f"SELECT * EXCEPT ({replaced}), {', '.join(filled)} FROM __THIS__"
+    return SQLTransformer(statement=statement)

@@ -54,7 +54,7 @@ FINAL_FEATURES = (
 
 # The numeric terms that are screened against the label.
 SCREENED_FEATURES = (
-    *(name for name in dict.fromkeys(TUNING_FEATURES + FINAL_FEATURES) if name not in WEEKDAY_INDICATORS),
+    *sorted({*TUNING_FEATURES, *FINAL_FEATURES} - set(WEEKDAY_INDICATORS)),
     "dep_delay_quar",
     "dep_delay_new_log",
 )
@@ -67,7 +67,7 @@ def labelled_flights(flights: DataFrame, features: Sequence[str]) -> DataFrame:
 
 
 def usable_rows(flights: DataFrame, features: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
-    """The key, label, features and ``keep`` columns of the labelled flights that lack no feature."""
+    """The key, label, features and ``keep`` columns of labelled flights that lack no feature."""
     complete = drop_incomplete(labelled_flights(flights, features), features)
     return select_once(complete, (*ROW_KEY, LABEL, *features, *keep))
 
@@ -77,11 +77,12 @@ def tuning_rows(flights: DataFrame, features: Sequence[str] = TUNING_FEATURES) -
     return usable_rows(flights, (*features, "dep_del15"))
 
 
-def preparation_sql(features: Sequence[str], source: str = "__THIS__") -> str:
+def preparation_sql(features: Sequence[str]) -> str:
     """A query that derives ``features`` from raw flights, to be saved as a model's first stage."""
+    source = "__THIS__"
     parsed = [name for name in NUMERIC_SCHEDULE if name in features]
     if parsed:
         numbers = ", ".join(f"{NUMERIC_SCHEDULE[name]} AS {name}" for name in parsed)
         source = f"(SELECT * EXCEPT ({', '.join(parsed)}), {numbers} FROM {source})"
-    derived = [f"{DERIVED_FEATURES[name]} AS {name}" for name in features if name in DERIVED_FEATURES]
+    derived = [f"{sql} AS {name}" for name, sql in DERIVED_FEATURES.items() if name in features]
     return f"SELECT {', '.join(['*', *derived])} FROM {source}"

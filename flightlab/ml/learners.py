@@ -1,7 +1,7 @@
 """Fitting any regression learner to named columns, and measuring its predictions.
 
-A learner is ``LeastSquares``, ``Forest`` or any configured MLlib regressor. The first two learn from
-a summary of the rows that one aggregation gives; the others pass over the rows themselves.
+A learner is ``LeastSquares``, ``Forest`` or any configured MLlib regressor. The first two learn
+from a summary of the rows that one aggregation gives; the others pass over the rows themselves.
 """
 
 from collections.abc import Sequence
@@ -66,7 +66,8 @@ def linear_coefficients(
             fit = learner.solve(rows, features)
         else:
             model = fit_regressor(table, response, features, learner).stages[-1]
-            fit = LinearFit(dict(zip(features, model.coefficients.toArray().tolist())), model.intercept)
+            sizes = model.coefficients.toArray().tolist()
+            fit = LinearFit(dict(zip(features, sizes, strict=True)), model.intercept)
         terms, rmse = fit.terms, fit.rmse(rows)
     lines = [(term, coefficient, rows.n, rmse) for term, coefficient in terms.items()]
     schema = "term string, coefficient double, n_rows bigint, rmse double"

@@ -24,7 +24,7 @@ FOREST_GRID = tuple(Forest(*size) for size in product(TREE_COUNTS, DEPTHS))
 
 
 class Search(NamedTuple):
-    """Each setting's cross-validated error, with ``is_best`` on one; and that one fitted to all rows."""
+    """Each setting's cross-validated error, and the one marked ``is_best`` fitted to all rows."""
 
     metrics: DataFrame
     best_model: Regressor
@@ -75,7 +75,7 @@ def search_lasso_penalty(
     k: int = FOLD_COUNT,
     seed: int = DEFAULT_SEED,
 ) -> Search:
-    """Tune a lasso and fit the best penalty to all rows, in one scan. Ties go to the larger penalty."""
+    """Tune a lasso and fit the best penalty to all rows, in one scan. Ties go to the larger."""
     folds = _formula_folds(table, formula, k, seed)
     errors = {
         (float(penalty),): validate_on(folds, LeastSquares(penalty)).errors

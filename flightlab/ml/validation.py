@@ -124,7 +124,7 @@ class CrossValidation:
     errors: FoldErrors
 
     def predictions(self, fold: int | None = None) -> DataFrame:
-        """Held-out predictions of one fold or of all: key, response, fold, prediction, fold_rmse."""
+        """Held-out predictions of one fold or of all, each beside its ``fold_rmse``."""
         scored = _held_out_predictions(self.folds, self.models)
         by_fold = F.lit([self.errors.rmse.get(number) for number in self.folds.numbers])
         scored = scored.withColumn("fold_rmse", F.element_at(by_fold, F.col("fold")).cast("double"))

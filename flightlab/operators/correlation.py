@@ -1,4 +1,4 @@
-"""Pearson correlations. A constant column, or fewer than two rows, gives null instead of an error."""
+"""Pearson correlations. A constant column, or fewer than two rows, gives null."""
 
 import math
 from collections.abc import Sequence

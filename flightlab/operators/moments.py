@@ -21,7 +21,7 @@ _NOISE = 1e-13
 
 @dataclass(frozen=True, eq=False)
 class Moments:
-    """``products`` is the sum over rows of ``v vᵀ``, where ``v`` is 1 followed by ``row - origin``."""
+    """``products`` sums ``v vᵀ`` over the rows, where ``v`` is 1 followed by ``row - origin``."""
 
     origin: np.ndarray
     products: np.ndarray
@@ -70,7 +70,7 @@ def moments(table: DataFrame, columns: Sequence[str]) -> Moments:
 def moments_by_group(
     table: DataFrame, columns: Sequence[str], group: Column, levels: Sequence[int]
 ) -> dict[int, Moments]:
-    """The moments of ``columns`` over the complete rows, for all ``levels`` that ``group`` takes."""
+    """The moments of ``columns`` over complete rows, for all the ``levels`` that ``group`` has."""
     rows = drop_incomplete(table, columns)
     values = [f"double({quoted(name)})" for name in columns]
 

@@ -65,7 +65,7 @@ def sample_deviation(over: WindowSpec | None = None) -> Column:
 
 
 def describe(table: DataFrame, measure: str, keys: Sequence[str] = ()) -> DataFrame:
-    """Per group: ``n_rows``, ``n_values``, ``mean``, ``sd``, ``q1``, ``median``, ``q3``, ``max``."""
+    """Per group: its rows and values, and their mean, sample deviation, quartiles and maximum."""
     q1, median, q3 = map(interpolated_quantile, QUARTILES)
     return (
         rank_values(value_counts(table, measure, keys), keys)
@@ -104,7 +104,7 @@ def medians(table: DataFrame, measures: Sequence[str]) -> dict[str, float | None
 
 
 def sketched_quartiles(measure: str, rank_error: float) -> Column:
-    """Aggregate of raw rows: three values that occur, within ``rank_error`` of the quartiles' ranks.
+    """Aggregate of raw rows: three values that occur, within ``rank_error`` of the quartiles.
 
     The sketch has a fixed size, so it also suits measures whose values are nearly all distinct.
     """

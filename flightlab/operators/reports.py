@@ -1,7 +1,7 @@
 """Deciding which report is a flight's current record.
 
-The latest report wins: greatest ``reported_at``, then greatest ``report_id``. Reports may be copied,
-late and out of order; nothing here depends on how they arrive.
+The latest report wins: greatest ``reported_at``, then greatest ``report_id``. Reports may be
+copied, late and out of order; nothing here depends on how they arrive.
 """
 
 from collections.abc import Sequence

@@ -21,7 +21,9 @@ FOLD_COUNT = 5
 SAMPLE_SIZE = 10_000
 
 
-def with_key(table: DataFrame, key: Sequence[str] | None = None) -> tuple[DataFrame, tuple[str, ...]]:
+def with_key(
+    table: DataFrame, key: Sequence[str] | None = None
+) -> tuple[DataFrame, tuple[str, ...]]:
     """The table and the columns that identify its rows: ``key`` if given, or else ``flight_id``.
 
     A table with neither is stored with row numbers, which hold only as long as its partitions do.
@@ -32,12 +34,16 @@ def with_key(table: DataFrame, key: Sequence[str] | None = None) -> tuple[DataFr
 
 
 def sample_rows(
-    table: DataFrame, size: int = SAMPLE_SIZE, seed: int = DEFAULT_SEED, key: Sequence[str] = ROW_KEY
+    table: DataFrame,
+    size: int = SAMPLE_SIZE,
+    seed: int = DEFAULT_SEED,
+    key: Sequence[str] = ROW_KEY,
 ) -> DataFrame:
     """Exactly ``size`` rows without replacement, or all if there are fewer. ``key`` is unique.
 
-    The sample is the rows with the lowest draws. Draws too high to be among those are dropped during
-    the scan (Meng, 2013), so little more than ``size`` rows are sorted whatever the table's size.
+    The sample is the rows with the lowest draws. Draws too high to be among those are dropped
+    during the scan (Meng, 2013), so little more than ``size`` rows are sorted whatever the table's
+    size.
     """
     if size < 0:
         raise ValueError(f"the sample size must not be negative, but is {size}")

@@ -1,7 +1,7 @@
 """Smooth curves of a measure over the hour of the day.
 
-Rows are first reduced to one point per group and hour. A least-squares fit to those points, weighted
-by their counts, equals the fit to the rows, and no group has more than 25 of them.
+Rows are first reduced to one point per group and hour. A least-squares fit to those points,
+weighted by their counts, equals the fit to the rows, and no group has more than 25 of them.
 """
 
 from collections.abc import Callable, Sequence
@@ -17,6 +17,7 @@ from flightlab.functions.clock import clock_hour, clock_time
 LOESS_SPAN = 0.75
 ZERO_BELOW = 1e-9
 
+_POINT_COLUMNS = ("hour", "n", "mean", "variance")
 _SPLINE_COLUMNS = ("smoothed", "standard_error", "effective_df")
 _PENALTY_CANDIDATES = 400
 
@@ -29,7 +30,11 @@ def hourly_points(table: DataFrame, keys: Sequence[str], clock: str, measure: st
     return (
         table.where(F.col(measure).isNotNull())
         .groupBy(*keys, clock_hour(clock_time(clock)).alias("hour"))
-        .agg(F.count("*").alias("n"), F.avg(measure).alias("mean"), F.var_pop(measure).alias("variance"))
+        .agg(
+            F.count("*").alias("n"),
+            F.avg(measure).alias("mean"),
+            F.var_pop(measure).alias("variance"),
+        )
         .where(F.col("hour").isNotNull())
     )
 
@@ -37,8 +42,8 @@ def hourly_points(table: DataFrame, keys: Sequence[str], clock: str, measure: st
 def loess(points: DataFrame, keys: Sequence[str], span: float = LOESS_SPAN) -> DataFrame:
     """Add ``smoothed`` to ``hourly_points``: a local quadratic fit (Cleveland, 1979).
 
-    Each hour's neighbourhood is the narrowest that covers a share ``span`` of the group's rows, with
-    tricube weights. The fit is null where fewer than three hours carry weight.
+    Each hour's neighbourhood is the narrowest that covers a share ``span`` of the group's rows,
+    with tricube weights. The fit is null where fewer than three hours carry weight.
     """
     group = Window.partitionBy(*keys)
     curve = F.sort_array(F.collect_list(F.struct("hour", "n", "mean")).over(group))
@@ -75,7 +80,7 @@ def smoothing_spline(points: DataFrame, keys: Sequence[str]) -> DataFrame:
 
     def fit(curve: pa.Table) -> pa.Table:
         curve = curve.sort_by("hour")
-        inputs = (curve[name].to_numpy().astype(float) for name in ("hour", "n", "mean", "variance"))
+        inputs = (curve[name].to_numpy().astype(float) for name in _POINT_COLUMNS)
         for name, values in zip(_SPLINE_COLUMNS, _fit_spline(*inputs)):
             curve = curve.append_column(name, pa.array(values, pa.float64(), from_pandas=True))
         return curve
@@ -110,11 +115,12 @@ def _quadratic_at_zero(neighbourhoods: DataFrame) -> DataFrame:
 
     weight = weighted(lambda p: F.lit(1))
     squares = weighted(lambda p: line(p.x) ** 2)
+    cubes = weighted(lambda p: line(p.x) ** 3)
     return (
         neighbourhoods.withColumns(
             {"centre": weighted(lambda p: p.x) / weight, "level": weighted(lambda p: p.y) / weight}
         )
-        .withColumns({"spread": squares / weight, "lean": weighted(lambda p: line(p.x) ** 3) / squares})
+        .withColumns({"spread": squares / weight, "lean": cubes / squares})
         .withColumn("fit", F.col("level") + projection(line) + projection(parabola))
     )
 
@@ -134,12 +140,12 @@ def _roughness(knots: np.ndarray) -> np.ndarray:
 def _fit_spline(
     hours: np.ndarray, counts: np.ndarray, means: np.ndarray, variances: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The ``_SPLINE_COLUMNS`` of one curve. Under three hours, the curve is the means themselves."""
+    """The ``_SPLINE_COLUMNS`` of one curve. Under three hours, the curve is just the means."""
     n_rows, within = counts.sum(), counts @ variances
     root = np.sqrt(counts)
     basis, kept = np.eye(len(hours)), np.ones(len(hours))
     if len(hours) >= 3:
-        # In this basis the smoother just shrinks each coordinate. The first two span straight lines.
+        # In this basis the smoother shrinks each coordinate. The first two span straight lines.
         stiffness, basis = np.linalg.eigh(_roughness(hours) / np.outer(root, root))
         bends, bend_sizes = stiffness[2:], (basis.T @ (root * means))[2:]
         penalties = np.geomspace(1e6 / bends[0], 1e-6 / bends[-1], _PENALTY_CANDIDATES)

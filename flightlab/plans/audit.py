@@ -17,7 +17,7 @@ def audit_extracts(spark: SparkSession, location: str, quarantine_dir: str) -> D
 
 
 def audit_flights(flights: DataFrame, violations_dir: str) -> DataFrame:
-    """Count violations per rule, writing each one's flight and rule to the new ``violations_dir``."""
+    """Count violations per rule, writing each with its flight to the new ``violations_dir``."""
     findings = check_rules(flights)
     findings.offenders.write.parquet(violations_dir)
     return findings.counts

@@ -46,7 +46,7 @@ def clean_and_split(
 
 
 def _account(flights: DataFrame, sets: DataFrame, cutoff: int) -> DataFrame:
-    """What was read beside what was stored. They are counted separately so that a loss would show."""
+    """What was read beside what was stored, counted separately so that a loss would show."""
     year = F.year("fl_date").alias("year")
     read = flights.groupBy(year).agg(
         F.count("*").alias("n_read"),
@@ -61,4 +61,5 @@ def _account(flights: DataFrame, sets: DataFrame, cutoff: int) -> DataFrame:
         F.avg("dep_delay_new_log").alias("mean_delay_log"),
         F.avg("dep_delay_distance").alias("mean_delay_distance"),
     )
-    return read.join(stored, "year", "left").fillna(0, ["n_training", "n_validation", "n_left_late"])
+    years = read.join(stored, "year", "left")
+    return years.fillna(0, ["n_training", "n_validation", "n_left_late"])

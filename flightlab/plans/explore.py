@@ -1,6 +1,7 @@
 """The exploration job: from raw CSV objects to a folder of report tables and headline findings."""
 
 from collections.abc import Callable, Mapping
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -70,30 +71,26 @@ def _headlines(reports: Mapping[str, DataFrame]) -> DataFrame:
     n_flights = F.coalesce(F.sum("n_flights"), F.lit(0))
     all_flights = F.lit(carriers.agg(n_flights).first()[0])
     top_five = carriers.dropna().orderBy(F.desc("n_flights")).limit(5)
-    return (
-        metrics(carriers, flights=all_flights, carriers=F.count("unique_carrier"))
-        .union(metrics(top_five, top_five_carrier_share=F.try_divide(n_flights, all_flights)))
-        .union(
-            metrics(reports["flights_by_place"], origins=n_codes("origin"), destinations=n_codes("dest"))
-        )
-        .union(
-            metrics(
-                reports["delay_status_shares"],
-                share_left_late=cell("share", status="left_late"),
-                share_left_on_time=cell("share", status="left_on_time"),
-                share_left_early=cell("share", status="left_early"),
-                share_late_both=cell("share", status="late_both"),
-                left_late_given_arrived_late=F.try_divide(
-                    cell("n_flights", status="late_both"), cell("n_flights", status="arrived_late")
-                ),
-            )
-        )
-        .union(
-            metrics(
-                reports["centres"],
-                mean_dep_delay=cell("mean_value", measure="dep_delay"),
-                median_dep_delay=cell("median_value", measure="dep_delay"),
-                mean_arr_delay=cell("mean_value", measure="arr_delay"),
-            )
-        )
-    )
+    origins, destinations = n_codes("origin"), n_codes("dest")
+    parts = [
+        metrics(carriers, flights=all_flights, carriers=F.count("unique_carrier")),
+        metrics(top_five, top_five_carrier_share=F.try_divide(n_flights, all_flights)),
+        metrics(reports["flights_by_place"], origins=origins, destinations=destinations),
+        metrics(
+            reports["delay_status_shares"],
+            share_left_late=cell("share", status="left_late"),
+            share_left_on_time=cell("share", status="left_on_time"),
+            share_left_early=cell("share", status="left_early"),
+            share_late_both=cell("share", status="late_both"),
+            left_late_given_arrived_late=F.try_divide(
+                cell("n_flights", status="late_both"), cell("n_flights", status="arrived_late")
+            ),
+        ),
+        metrics(
+            reports["centres"],
+            mean_dep_delay=cell("mean_value", measure="dep_delay"),
+            median_dep_delay=cell("median_value", measure="dep_delay"),
+            mean_arr_delay=cell("mean_value", measure="arr_delay"),
+        ),
+    ]
+    return reduce(DataFrame.union, parts)

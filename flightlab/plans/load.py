@@ -69,5 +69,5 @@ def load_extracts(spark: SparkSession, location: str, table_dir: str) -> Load:
 
 
 def append_extracts(lines: DataFrame, table: Batches, number: int) -> None:
-    """Store the lines by year and month as one batch of the table, which shows whole or not at all."""
+    """Store the lines by year and month as one batch, which shows whole or not at all."""
     table.write(number, by_month(lines_by_status(lines)), partition_by=("status", *MONTH_COLUMNS))

@@ -86,7 +86,7 @@ def holdout_forest(
 
 
 def holdout_candidate_model(flights: DataFrame, seed: int = DEFAULT_SEED) -> Holdout:
-    """Fit the model with airports and carrier to the training split; predict all labelled flights."""
+    """Fit the model with airports and carrier to the training split, and predict both splits."""
     rows = assign_split(drop_arrival_outliers(flights), seed=seed)
     model = fit_candidate_model(split_part(rows, "training"))
     imputed = F.greatest(*(f"{name}_missing" for name in CANDIDATE_FEATURES)).alias("imputed")
@@ -115,7 +115,7 @@ def scoring_model(history: DataFrame, folder: str, size: Forest = Forest()) -> P
 def score_new_flights(
     model: PipelineModel, history: DataFrame, reports: DataFrame, predictions_dir: str
 ) -> DataFrame:
-    """Predict each reported flight that is not in ``history`` from its latest report, and store it."""
+    """Store a prediction from the latest report of each flight that is not in ``history``."""
     scored = model.transform(new_flight_reports(reports, history))
     return store(scored.select("flight_id", "report_id", "scored", "prediction"), predictions_dir)
 

@@ -25,9 +25,10 @@ _CONTRIBUTIONS = {
 class MonthlyDelaySummary:
     """The summary of a fixed ``history`` and of the reports applied to it, kept in ``folder``.
 
-    The first version of ``totals`` holds the history's counts and sums. An update stores the reports
-    that supersede something in ``accepted``, beside what they supersede, and then publishes totals
-    with the one added and the other taken back. The history is never copied or aggregated again.
+    The first version of ``totals`` holds the history's counts and sums. An update stores the
+    reports that supersede something in ``accepted``, beside what they supersede, and then publishes
+    totals with the one added and the other taken back. The history is never copied or aggregated
+    again.
     """
 
     def __init__(self, history: DataFrame, folder: str):
@@ -49,7 +50,7 @@ class MonthlyDelaySummary:
         )
 
     def apply(self, reports: DataFrame) -> None:
-        """Update the months that the reports touch. Reports that were seen before change nothing."""
+        """Update the months that the reports touch. Reports seen before change nothing."""
         version = self._catch_up()
         columns = self._history.columns
         known = self._history
@@ -78,5 +79,5 @@ def _contributions(records: DataFrame, sign: int) -> DataFrame:
 
 
 def _add_up(amounts: DataFrame) -> DataFrame:
-    totals = amounts.groupBy(*MONTH_COLUMNS).agg(*(F.sum(name).alias(name) for name in _CONTRIBUTIONS))
-    return totals.where(F.col("n_flights") > 0)
+    sums = [F.sum(name).alias(name) for name in _CONTRIBUTIONS]
+    return amounts.groupBy(*MONTH_COLUMNS).agg(*sums).where(F.col("n_flights") > 0)

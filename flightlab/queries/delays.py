@@ -30,7 +30,7 @@ DELAY_STATUS_SHARES_SQL = " UNION ALL ".join(
            n_flights / nullif(count(*), 0) AS share
     FROM flights
     """
-    for status, condition in {**_STATUS_CONDITIONS, "departure_unknown": "dep_delay IS NULL"}.items()
+    for status, condition in dict(_STATUS_CONDITIONS, departure_unknown="dep_delay IS NULL").items()
 )
 
 
@@ -52,9 +52,9 @@ FROM flights
 def delay_status_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the flights of each status whole in a folder ``subset=<status>``, and list them."""
     subsets = delays.status_subsets(read_flights(spark, data_dir))
-    return store(subsets, scratch_path(spark, "delay-subsets"), partition_by=["subset"]).select(
-        "subset", "flight_id", "fl_date", "unique_carrier", "origin", "dest", "dep_delay", "arr_delay"
-    )
+    stored = store(subsets, scratch_path(spark, "delay-subsets"), partition_by=["subset"])
+    listed = ("flight_id", "fl_date", "unique_carrier", "origin", "dest", "dep_delay", "arr_delay")
+    return stored.select("subset", *listed)
 
 
 DELAY_STATUS_EXTRACTS_SQL = " UNION ALL ".join(
@@ -171,7 +171,8 @@ def hub_delay_beside_mean(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 HUB_DELAY_BESIDE_MEAN_SQL = f"""
-SELECT flight_id, origin, dep_delay_new, avg(dep_delay_new) OVER (PARTITION BY origin) AS origin_mean
+SELECT flight_id, origin, dep_delay_new,
+       avg(dep_delay_new) OVER (PARTITION BY origin) AS origin_mean
 FROM flights WHERE origin IN {HUB_LIST} QUALIFY dep_delay_new BETWEEN 0 AND 50
 """
 
@@ -206,7 +207,8 @@ def delay_by_time_of_day(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 DELAY_BY_TIME_OF_DAY_SQL = f"""
-SELECT {TIME_OF_DAY} AS time_of_day, count(*) AS n_flights, count(*) FILTER (dep_delay > 0) AS n_late,
+SELECT {TIME_OF_DAY} AS time_of_day, count(*) AS n_flights,
+       count(*) FILTER (dep_delay > 0) AS n_late,
        count(*) FILTER (dep_delay > 20) AS n_long, n_late / n_flights AS late_rate
 FROM flights GROUP BY 1
 """
@@ -218,7 +220,8 @@ def delay_by_departure_hour(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 DELAY_BY_DEPARTURE_HOUR_SQL = f"""
-SELECT {HOUR_BUCKET} AS hour_bucket, count(*) AS n_flights, count(*) FILTER (dep_delay > 0) AS n_late,
+SELECT {HOUR_BUCKET} AS hour_bucket, count(*) AS n_flights,
+       count(*) FILTER (dep_delay > 0) AS n_late,
        n_late / n_flights AS late_rate, avg(dep_delay_new) AS mean_delay
 FROM flights GROUP BY 1
 """

@@ -11,7 +11,7 @@ from flightlab.sources.tables import read_flights
 
 
 def _density_sql(values: str, keys: str) -> str:
-    """The curves of a query that returns the ``keys``, a value ``v`` and the limits ``lo``, ``hi``."""
+    """The curves of a query that returns ``keys``, a value ``v`` and limits ``lo``, ``hi``."""
     return f"""
     WITH inside AS (
         SELECT struct_pack({keys}) AS curve, v, lo, hi FROM ({values}) WHERE v BETWEEN lo AND hi
@@ -119,7 +119,8 @@ WITH binned AS (
 ), points(chart, distance_group, x_from, y_from) AS (
     SELECT 'dep_arr', NULL::INT, dep, arr FROM binned
     UNION ALL SELECT 'dep_distance', NULL, dep, miles FROM binned
-    UNION ALL SELECT 'arr_distance', NULL, arr, miles FROM binned WHERE arr_delay BETWEEN -10 AND 100
+    UNION ALL SELECT 'arr_distance', NULL, arr, miles FROM binned
+              WHERE arr_delay BETWEEN -10 AND 100
     UNION ALL SELECT 'distance_arr_by_group', distance_group, miles, arr FROM binned
 )
 SELECT *, count(*) AS n_flights FROM points WHERE x_from + y_from IS NOT NULL GROUP BY ALL
@@ -188,7 +189,7 @@ SKEWNESS_PROFILE_SQL = " UNION ALL ".join(
            avg(d * d * d) / pow(nullif(avg(d * d), 0), 1.5) AS skewness
     FROM (SELECT v - avg(v) OVER () AS d FROM ({measure_values(name)}))
     """
-    for name in ("dep_delay", "arr_delay", "air_time", "distance", "crs_elapsed_time", "crs_dep_time")
+    for name in "dep_delay arr_delay air_time distance crs_elapsed_time crs_dep_time".split()
 )
 
 

@@ -116,7 +116,8 @@ FROM records GROUP BY 1
 
 def exploration_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the exploration job on the bucket, and return its headline findings."""
-    return explore(spark, table_path(data_dir, "bucket_objects"), scratch_path(spark, "exploration"))
+    location = table_path(data_dir, "bucket_objects")
+    return explore(spark, location, scratch_path(spark, "exploration"))
 
 
 EXPLORATION_REPORT_SQL = f"""
@@ -126,16 +127,19 @@ WITH {BUCKET_LINES}, {RECORDS}, top_five AS (
 ), headlines AS (
     SELECT count(*) AS flights, count(DISTINCT unique_carrier) AS carriers,
            count(DISTINCT origin) AS origins, count(DISTINCT dest) AS destinations,
-           (SELECT coalesce(sum(n), 0) FROM top_five) / nullif(count(*), 0) AS top_five_carrier_share,
+           (SELECT coalesce(sum(n), 0) FROM top_five)
+               / nullif(count(*), 0) AS top_five_carrier_share,
            count(*) FILTER (dep_delay >= 1) / nullif(count(*), 0) AS share_left_late,
            count(*) FILTER (dep_delay = 0) / nullif(count(*), 0) AS share_left_on_time,
            count(*) FILTER (dep_delay < 0) / nullif(count(*), 0) AS share_left_early,
-           count(*) FILTER (dep_delay > 0 AND arr_delay > 0) / nullif(count(*), 0) AS share_late_both,
+           count(*) FILTER (dep_delay > 0 AND arr_delay > 0)
+               / nullif(count(*), 0) AS share_late_both,
            count(*) FILTER (dep_delay > 0 AND arr_delay > 0)
                / nullif(count(*) FILTER (arr_delay > 0), 0) AS left_late_given_arrived_late,
            avg(dep_delay) AS mean_dep_delay, median(dep_delay) AS median_dep_delay,
            avg(arr_delay) AS mean_arr_delay
     FROM records
 )
-FROM (SELECT COLUMNS(*)::DOUBLE FROM headlines) UNPIVOT INCLUDE NULLS (value FOR metric IN (COLUMNS(*)))
+FROM (SELECT COLUMNS(*)::DOUBLE FROM headlines)
+UNPIVOT INCLUDE NULLS (value FOR metric IN (COLUMNS(*)))
 """

@@ -9,7 +9,13 @@ from flightlab.ml.formula import apply_formula
 from flightlab.ml.imputation import fit_median_imputer
 from flightlab.operators import cleaning, features, sampling
 from flightlab.operators.correlation import label_correlations
-from flightlab.queries.sql_parts import DEPARTURE, HOUR_BUCKET, NARROWED_REPORTS, TIME_OF_DAY, number
+from flightlab.queries.sql_parts import (
+    DEPARTURE,
+    HOUR_BUCKET,
+    NARROWED_REPORTS,
+    TIME_OF_DAY,
+    number,
+)
 from flightlab.sources.outputs import store
 from flightlab.sources.scratch import scratch_path
 from flightlab.sources.tables import read_flights, read_reports
@@ -33,7 +39,8 @@ def cast_schedule_times(spark: SparkSession, data_dir: str) -> DataFrame:
 
 CAST_SCHEDULE_TIMES_SQL = f"""
 SELECT flight_id, {DEPARTURE}::DOUBLE AS crs_dep_time,
-       {number("crs_arr_time")}::DOUBLE AS crs_arr_time, crs_elapsed_time::DOUBLE AS crs_elapsed_time
+       {number("crs_arr_time")}::DOUBLE AS crs_arr_time,
+       crs_elapsed_time::DOUBLE AS crs_elapsed_time
 FROM flights
 """
 
@@ -46,7 +53,8 @@ def iqr_outlier_filter(spark: SparkSession, data_dir: str) -> DataFrame:
 
 IQR_OUTLIER_FILTER_SQL = """
 SELECT flight_id, arr_delay, (
-    SELECT 2 * (quantile_disc(arr_delay, 0.75)::BIGINT - quantile_disc(arr_delay, 0.25)) FROM flights
+    SELECT 2 * (quantile_disc(arr_delay, 0.75)::BIGINT - quantile_disc(arr_delay, 0.25))
+    FROM flights
 ) AS cutoff
 FROM flights WHERE arr_delay <= cutoff
 """
@@ -66,7 +74,8 @@ SELECT flight_id,
        coalesce(f.dep_delay, (SELECT median(dep_delay) FROM flights)) AS dep_delay,
        coalesce(f.crs_elapsed_time, (SELECT median(crs_elapsed_time) FROM flights))
            AS crs_elapsed_time,
-       f.dep_delay IS NULL AS dep_delay_missing, f.crs_elapsed_time IS NULL AS crs_elapsed_time_missing
+       f.dep_delay IS NULL AS dep_delay_missing,
+       f.crs_elapsed_time IS NULL AS crs_elapsed_time_missing
 FROM flights f
 """
 

@@ -124,8 +124,8 @@ _CLOCK_PARTS = ", ".join(
 CLOCK_TIME_PARTS_SQL = f"""
 SELECT flight_id, {_CLOCK_PARTS}
 FROM (
-    SELECT flight_id, {valid_time("crs_dep_time")} AS crs_dep, {valid_time("crs_arr_time")} AS crs_arr,
-           {valid_time("arr_time")} AS arr
+    SELECT flight_id, {valid_time("crs_dep_time")} AS crs_dep,
+           {valid_time("crs_arr_time")} AS crs_arr, {valid_time("arr_time")} AS arr
     FROM flights
 )
 """

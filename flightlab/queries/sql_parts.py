@@ -8,7 +8,8 @@ FLIGHT_LIST = ", ".join(FLIGHT_COLUMNS)
 
 def number(clock: str) -> str:
     """Clock text as a number."""
-    return f"(CASE WHEN regexp_full_match({clock}, ' *[0-9]{{1,4}} *') THEN try_cast({clock} AS INT) END)"
+    is_digits = f"regexp_full_match({clock}, ' *[0-9]{{1,4}} *')"
+    return f"(CASE WHEN {is_digits} THEN try_cast({clock} AS INT) END)"
 
 
 def valid_time(clock: str) -> str:
@@ -19,7 +20,8 @@ def valid_time(clock: str) -> str:
 
 DEPARTURE = number("crs_dep_time")
 ARRIVAL_HOUR = f"({valid_time('crs_arr_time')} // 100)"
-TIME_OF_DAY = f"""(CASE WHEN {DEPARTURE} < 1200 THEN 'morning' WHEN {DEPARTURE} < 1700 THEN 'afternoon'
+TIME_OF_DAY = f"""(CASE WHEN {DEPARTURE} < 1200 THEN 'morning'
+                        WHEN {DEPARTURE} < 1700 THEN 'afternoon'
                         WHEN {DEPARTURE} >= 1700 THEN 'night' END)"""
 HOUR_BUCKET = f"(CASE WHEN {DEPARTURE} <= 2400 THEN ({DEPARTURE} + 41) // 100 END)"
 
@@ -27,7 +29,8 @@ HOUR_BUCKET = f"(CASE WHEN {DEPARTURE} <= 2400 THEN ({DEPARTURE} + 41) // 100 EN
 def measure_values(*measures: str) -> str:
     """A query with one row of ``measure`` and value ``v`` per flight and measure."""
     return " UNION ALL ".join(
-        f"SELECT '{name}' AS measure, {DEPARTURE if name == 'crs_dep_time' else name} AS v FROM flights"
+        f"SELECT '{name}' AS measure, {DEPARTURE if name == 'crs_dep_time' else name} AS v"
+        " FROM flights"
         for name in measures
     )
 
@@ -39,7 +42,8 @@ texts AS (
     SELECT object_id, regexp_split_to_array(decode(body), '\r?\n') AS pieces
     FROM bucket_objects WHERE ends_with(object_key, '.csv')
 ), lines AS (
-    SELECT object_id AS source, generate_subscripts(pieces, 1) AS line_no, unnest(pieces) AS line_text
+    SELECT object_id AS source, generate_subscripts(pieces, 1) AS line_no,
+           unnest(pieces) AS line_text
     FROM texts
 )"""
 
@@ -64,7 +68,8 @@ def _typed_field(name: str) -> str:
 RECORDS = f"""
 marked AS (
     SELECT source, line_no = min(line_no) OVER (PARTITION BY source) AS is_header,
-           if(is_header, regexp_replace(lines.line_text, '^' || chr(65279), ''), lines.line_text) AS text
+           if(is_header, regexp_replace(lines.line_text, '^' || chr(65279), ''), lines.line_text)
+               AS text
     FROM lines
 ), cut AS MATERIALIZED (
     SELECT *, CASE WHEN regexp_full_match(text, '{_CSV_FIELD}(,{_CSV_FIELD})*') THEN list_transform(
@@ -75,10 +80,12 @@ marked AS (
     SELECT line.*, header.text AS header_text, header.fields AS names,
            coalesce(len(line.fields) = len(header.fields), false) AS fits,
            CASE WHEN fits AND NOT line.is_header
-                THEN {real_date("line.fields[list_position(header.fields, 'FL_DATE')]")} END AS fl_date
+                THEN {real_date("line.fields[list_position(header.fields, 'FL_DATE')]")} END
+               AS fl_date
     FROM cut line JOIN cut header ON line.source = header.source AND header.is_header
 ), records AS (
-    SELECT source, {", ".join(map(_typed_field, FLIGHT_COLUMNS))} FROM judged WHERE fl_date IS NOT NULL
+    SELECT source, {", ".join(map(_typed_field, FLIGHT_COLUMNS))}
+    FROM judged WHERE fl_date IS NOT NULL
 )"""
 
 _NARROWED = ", ".join(f"try_cast(trunc({name}) AS INT) AS {name}" for name in MEASURE_COLUMNS)

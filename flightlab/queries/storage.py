@@ -36,7 +36,7 @@ CSV_EXPORT_ROUND_TRIP_SQL = f"SELECT * REPLACE ({_TEXTS}) FROM flights"
 
 def merge_flight_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the history, merge all reports into it, and return each flight's current record."""
-    table = start_from_history(read_flights(spark, data_dir), scratch_path(spark, "current-flights"))
+    table = start_from_history(read_flights(spark, data_dir), scratch_path(spark, "current"))
     merge_reports(table, read_reports(spark, data_dir))
     return table.read().drop("reported_at")
 

@@ -29,7 +29,7 @@ def calendar_flight_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 CALENDAR_FLIGHT_COUNTS_SQL = " UNION ALL ".join(
-    f"SELECT '{name}' AS dimension, {name} AS level, count(*) AS n_flights FROM flights GROUP BY ALL"
+    f"SELECT '{name}' AS dimension, {name} AS level, count(*) AS n_flights FROM flights GROUP BY 2"
     for name in ("year", "month", "day_of_month", "day_of_week")
 )
 

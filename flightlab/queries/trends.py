@@ -32,7 +32,8 @@ def monthly_delay_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 MONTHLY_DELAY_TREND_SQL = """
-SELECT month, count(*) AS n_flights, avg(dep_delay) AS mean_dep_delay, avg(arr_delay) AS mean_arr_delay
+SELECT month, count(*) AS n_flights, avg(dep_delay) AS mean_dep_delay,
+       avg(arr_delay) AS mean_arr_delay
 FROM flights GROUP BY month
 """
 
@@ -42,7 +43,9 @@ def hourly_arrival_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.hourly_profile(read_flights(spark, data_dir)).drop("position")
 
 
-_HOURS = f"fl_date, {ARRIVAL_HOUR} AS arr_hour, count(*) AS n_flights, avg(arr_delay) AS mean_arr_delay"
+_HOURS = (
+    f"fl_date, {ARRIVAL_HOUR} AS arr_hour, count(*) AS n_flights, avg(arr_delay) AS mean_arr_delay"
+)
 _NEXT_MEAN = "lead(mean_arr_delay) OVER (PARTITION BY fl_date, arr_hour IS NULL ORDER BY arr_hour)"
 
 HOURLY_ARRIVAL_DELAY_SQL = f"""
@@ -50,7 +53,9 @@ SELECT *, {_NEXT_MEAN} AS next_mean FROM (SELECT {_HOURS} FROM flights GROUP BY
 """
 
 
-def first_day_arrival_profile(spark: SparkSession, data_dir: str, day: date = FIRST_DAY) -> DataFrame:
+def first_day_arrival_profile(
+    spark: SparkSession, data_dir: str, day: date = FIRST_DAY
+) -> DataFrame:
     """Mean arrival delay hour by hour through one day, straight from the raw extracts."""
     return trends.hourly_profile(_extract_day(spark, data_dir, day)).drop("fl_date")
 
@@ -74,7 +79,7 @@ def smoothed_carrier_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def spline_carrier_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each carrier's arrival delay over the arrival hour, as smooth a spline as the data suggest."""
+    """Each carrier's arrival delay by arrival hour, as smooth a spline as the data suggest."""
     return trends.spline_carrier_trend(read_flights(spark, data_dir))
 
 

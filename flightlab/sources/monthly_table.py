@@ -1,8 +1,8 @@
 """A Parquet table divided into ``year=…/month=…`` folders and replaced a month at a time.
 
-Overwriting months in place would lose rows if a job stopped halfway, and would pull files from under
-running readers. A write therefore adds a subfolder ``write=…`` to each of its months, and then
-records in one small file which subfolders are current.
+Overwriting months in place would lose rows if a job stopped halfway, and would pull files from
+under running readers. A write therefore adds a subfolder ``write=…`` to each of its months, and
+then records in one small file which subfolders are current.
 """
 
 import uuid

@@ -3,6 +3,7 @@
 Every value here, the damaged CSV text included, is made up for the tests.
 """
 
+import math
 import random
 from collections.abc import Mapping
 from datetime import datetime
@@ -21,9 +22,9 @@ from flightlab.schema import (
 from tests.support import SOUND_FLIGHT, arrow_table, on_day, report
 
 ODD_CODES = ("atl", "ATL ", " ", "", "NA", "A-B", "B-ATL", "é", "ｚ", "\U0001f6eb", 'a"b', "a,b")
-ODD_CLOCKS = ("905", " 905 ", "", "NA", "2400", "2401", "1275", "9:05", "٠٩٠٥", "00905", "905\n", "+5")
+ODD_CLOCKS = ("905", " 905 ", "", "NA", "2400", "2401", "1275", "9:05", "٩٠٥", "00905", "9\n", "+5")
 ODD_NUMBERS = (0, -1, 38, 39, 216, 1900, -(2**31), 2**31 - 1)
-ODD_MEASURES = (2.75, -2.75, -0.5, float("nan"), float("inf"), 2.0**31, 2.0**31 - 0.5, -(2.0**31) - 0.5)
+ODD_MEASURES = (2.75, -2.75, -0.5, math.nan, math.inf, 2.0**31, 2.0**31 - 0.5, -(2.0**31) - 0.5)
 ODD_FIELDS = (
     *("", "NA", '"NA"', '""', " 7", "+7", "7.", ".5", "1e3", "-0.9", "12.00", '"0905"', "x", "٣"),
     *("2147483647.9", "2147483648", "9" * 30, '"a,b"', '"say ""hi"""', 'a"b', '"open', '"a"b'),

@@ -107,9 +107,10 @@ def stopping_before(marker: str) -> Iterator[None]:
             raise OSError("stopped on purpose")
         create_text(location, text)
 
-    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped on purpose"):
+    with pytest.MonkeyPatch.context() as patch:
         patch.setattr(Location, "create_text", create_or_stop)
-        yield
+        with pytest.raises(Exception, match="stopped on purpose"):
+            yield
 
 
 def in_order(rows: Iterable[tuple]) -> list[tuple]:

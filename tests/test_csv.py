@@ -65,7 +65,8 @@ def test_every_short_line_is_split_like_the_standard_reader_or_refused(spark):
 
 def test_very_long_lines_are_split_whole(spark):
     texts = ['"' + 'a""b,' * 50_000 + '",x', '"a",' * 50_000, '"' + "a," * 50_000]
-    sizes = spark.createDataFrame(texts, "string").select(F.array_size(split_fields(F.col("value"))))
+    lines = spark.createDataFrame(texts, "string")
+    sizes = lines.select(F.array_size(split_fields(F.col("value"))))
     assert [size for (size,) in sizes.collect()] == [2, 50_001, None]
 
 
@@ -117,7 +118,8 @@ def test_headers_too_many_to_broadcast_are_joined_by_block(spark, monkeypatch):
 
 def test_fields_go_by_the_first_use_of_their_header_name(spark, tmp_path):
     (tmp_path / "a.csv").write_text(
-        'EXTRA,CRS_DEP_TIME,DEP_DELAY,ARR_DELAY,FL_DATE,DEP_DELAY,\n\n"x,y","0905",12.00,NA,2000-01-01,9,\n'
+        'EXTRA,CRS_DEP_TIME,DEP_DELAY,ARR_DELAY,FL_DATE,DEP_DELAY,\n\n'
+        '"x,y","0905",12.00,NA,2000-01-01,9,\n'
     )
     records = flight_records(read_lines(spark, str(tmp_path)))
     columns = ("line_no", "crs_dep_time", "dep_delay", "arr_delay", "late_aircraft_delay")

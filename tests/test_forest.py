@@ -19,7 +19,8 @@ FEATURES = ["x", "z", "flag", "code"]
 @pytest.fixture(scope="module")
 def table(spark):
     """A made-up signal. A third of the rows are copies of one, and some lack a value."""
-    return spark.range(3_000).selectExpr("id AS flight_id", "if(id % 3 = 0, 0, id) AS n").selectExpr(
+    numbers = spark.range(3_000).selectExpr("id AS flight_id", "if(id % 3 = 0, 0, id) AS n")
+    return numbers.selectExpr(
         "flight_id",
         "50 * sin(n) AS x",
         "nullif(n % 101, 100) AS z",
@@ -35,13 +36,16 @@ def test_tree_on_cells_is_the_tree_on_the_binned_rows(table):
     binned = PipelineModel(cells.encoder).transform(rows)
     on_cells = DecisionTreeRegressor(maxDepth=3, weightCol="weight").fit(cells.training_points())
     on_rows = DecisionTreeRegressor(maxDepth=3, labelCol="y").fit(binned)
-    assert_same_rows(*(rows_of(tree.transform(binned), "flight_id", "prediction") for tree in (on_cells, on_rows)))
-    assert on_cells.featureImportances.toArray() == pytest.approx(on_rows.featureImportances.toArray())
+    assert_same_rows(
+        rows_of(on_cells.transform(binned), "flight_id", "prediction"),
+        rows_of(on_rows.transform(binned), "flight_id", "prediction"),
+    )
+    assert list(on_cells.featureImportances) == pytest.approx(list(on_rows.featureImportances))
 
 
 def test_many_rows_give_few_points_that_still_count_them_all(spark):
     rows = spark.range(600_000).selectExpr(
-        "id AS flight_id", "if(id % 3 = 0, 0, sin(id)) AS x", "if(id % 3 = 0, 0, id) AS z", "id AS y"
+        "id AS flight_id", "if(id % 3 = 0, 0, id) AS z", "sin(z) AS x", "id AS y"
     )
     points = Cells(rows, "y", ["x", "z"]).training_points().toPandas()
     assert len(points) <= MAX_BINS**2 + 10_000
@@ -62,7 +66,8 @@ def test_forest_is_the_same_however_the_rows_are_arranged(table):
 def test_fold_errors_from_cells_are_those_of_the_rows(table):
     result = validate_on(Folds(table, "y", k=2), Forest(5, 3))
     error = root_mean_square(F.col("prediction") - F.col("y"))
-    assert dict(result.predictions().groupBy("fold").agg(error).collect()) == pytest.approx(result.errors.rmse)
+    from_rows = dict(result.predictions().groupBy("fold").agg(error).collect())
+    assert from_rows == pytest.approx(result.errors.rmse)
     assert result.errors.n_rows == table.dropna().count()
 
 
@@ -81,7 +86,8 @@ def test_first_trees_of_a_forest_are_scored_as_a_forest(table):
     model, points = Forest(4, 3).fit(cells, without=1), cells.test_points(1)
     found = nested_forest_errors(model, points, [Forest(2, 3), Forest(4, 3)])
     assert found[Forest(4, 3)] == pytest.approx(forest_error(model, points))
-    votes = [tree.transform(points).drop("features").toPandas() for tree in forest_of(model).trees[:2]]
+    first_two = forest_of(model).trees[:2]
+    votes = [tree.transform(points).drop("features").toPandas() for tree in first_two]
     misses = (votes[0].prediction + votes[1].prediction) / 2 - votes[0].label
     squares = votes[0].scatter.sum() + votes[0].weight @ misses**2
     assert found[Forest(2, 3)] == pytest.approx(np.sqrt(squares / votes[0].weight.sum()))
@@ -97,7 +103,8 @@ def test_trees_cut_short_are_scored_like_trees_grown_short(table):
 
 def test_search_takes_any_formula_and_grid_and_refits_the_best(table):
     search = search_forest_grid(table, "y ~ x + code", [Forest(8, 1), Forest(5, 4)], k=2)
-    assert rows_of(search.metrics, "num_trees", "max_depth", "is_best") == [(5, 4, True), (8, 1, False)]
+    verdicts = rows_of(search.metrics, "num_trees", "max_depth", "is_best")
+    assert verdicts == [(5, 4, True), (8, 1, False)]
     assert forest_of(search.best_model).getNumTrees == 5
 
 

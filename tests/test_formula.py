@@ -28,7 +28,8 @@ def test_slots_are_laid_out_as_by_mllib(flights):
     text = "arr_delay ~ dep_delay + origin + distance + unique_carrier"
     rows = flights.dropna(subset=["arr_delay", *Formula.from_text(text).terms])
     expected = RFormula(formula=text).fit(rows).transform(rows)
-    assert vectors_of(apply_formula(flights, text)[0], "flight_id") == vectors_of(expected, "flight_id")
+    encoded, _ = apply_formula(flights, text)
+    assert vectors_of(encoded, "flight_id") == vectors_of(expected, "flight_id")
 
 
 def test_saved_levels_encode_other_rows(spark, tmp_path):
@@ -39,7 +40,8 @@ def test_saved_levels_encode_other_rows(spark, tmp_path):
 
     encoding.model.save(str(tmp_path / "encoding"))
     others = [(1, 7, code, "other") for code in ("", "b", "a", "unseen", None)]
-    encoded = PipelineModel.load(str(tmp_path / "encoding")).transform(small_table(spark, others, schema))
+    loaded = PipelineModel.load(str(tmp_path / "encoding"))
+    encoded = loaded.transform(small_table(spark, others, schema))
     without_slot = dict.fromkeys(("a", "unseen", None), [0, 0, 7])
     assert vectors_of(encoded, "code") == {"": [1, 0, 7], "b": [0, 1, 7], **without_slot}
 

@@ -114,7 +114,7 @@ def test_penalty_search_reports_the_errors_of_real_predictions(spark, folder):
         scored = validate_on(folds, LeastSquares(penalty)).predictions().toPandas()
         errors = (scored.prediction - scored[LABEL]).groupby(scored.fold).agg(rmse)
         expected = [len(scored), errors.mean(), errors.std(ddof=0)]
-        assert list(found.loc[penalty, ["n_rows", "mean_rmse", "sd_rmse"]]) == pytest.approx(expected)
+        assert list(found.loc[penalty].drop("is_best")) == pytest.approx(expected)
 
 
 def test_equally_good_penalties_go_to_the_larger(spark):
@@ -128,7 +128,8 @@ def test_best_lasso_is_at_least_as_good_as_that_of_mllib(flights):
     rows = tuning_rows(flights)
     ours = search_lasso_penalty(rows, TUNING_FORMULA, penalties=[0.1]).best_model.terms
     lasso = LinearRegression(regParam=0.1, elasticNetParam=1.0, maxIter=500)
-    theirs = dict(rows_of(linear_coefficients(rows, LABEL, TUNING_FEATURES, lasso), "term", "coefficient"))
+    fit = linear_coefficients(rows, LABEL, TUNING_FEATURES, lasso)
+    theirs = dict(rows_of(fit, "term", "coefficient"))
     table = rows.toPandas()
     x = design(table, TUNING_FEATURES)
 
@@ -140,12 +141,13 @@ def test_best_lasso_is_at_least_as_good_as_that_of_mllib(flights):
 
 
 def test_mllib_learners_validate_alike_on_a_table_without_a_key(spark):
-    table = spark.range(300).selectExpr("id % 17 AS a", "nullif(id % 5, 0) AS b", "a + sin(id) AS y")
-    ours, theirs = (cross_validate(table, "y", way, k=3) for way in (LeastSquares(), LinearRegression()))
+    table = spark.range(300).selectExpr("id % 17 a", "nullif(id % 5, 0) b", "a + sin(id) y")
+    ours = cross_validate(table, "y", LeastSquares(), k=3)
+    theirs = cross_validate(table, "y", LinearRegression(), k=3)
     assert ours.folds.features == ("a", "b") and ours.errors.n_rows == 240
     assert list(theirs.models) == [1, 2, 3]
     assert theirs.errors.rmse == pytest.approx(ours.errors.rmse)
-    assert np.array(rows_of(theirs.predictions(2))) == pytest.approx(np.array(rows_of(ours.predictions(2))))
+    np.testing.assert_allclose(rows_of(theirs.predictions(2)), rows_of(ours.predictions(2)))
 
 
 @pytest.mark.parametrize("penalty", [0, 1e-6])

@@ -55,8 +55,9 @@ def test_errors_by_carrier_are_those_of_the_same_forest(spark, small_dir, predic
         rows = predicted[predicted.unique_carrier.fillna("?") == (carrier or "?")]
         held_out = rows[rows.split == "validation"]
         errors = held_out.prediction - held_out.arr_delay
-        metrics = [rmse(held_out), errors.abs().mean(), errors.mean()] if len(errors) else [None] * 3
-        assert scores == pytest.approx([len(rows), len(errors), *metrics])
+        metrics = [rmse(held_out), errors.abs().mean(), errors.mean()]
+        assert scores[:2] == [len(rows), len(errors)]
+        assert scores[2:] == (pytest.approx(metrics) if len(errors) else [None] * 3)
 
 
 def test_departure_delay_carries_most_of_the_importance(spark, small_dir):
@@ -78,12 +79,13 @@ def test_grid_search_scores_nine_sizes(spark, small_dir, flights):
 
 def test_every_compared_model_beats_the_mean(spark, small_dir, usable):
     found = models.compare_models(spark, small_dir).toPandas().set_index("model")
-    assert set(found.n_rows) == {len(usable)} and list(found.position) == list(found.mean_rmse.rank())
+    assert set(found.n_rows) == {len(usable)}
+    assert list(found.position) == list(found.mean_rmse.rank())
     assert found.mean_rmse["mean"] == pytest.approx(usable.arr_delay.std(), rel=0.02)
     assert found.mean_rmse[["linear", "lasso", "forest"]].max() <= 1.2 * line_rmse(usable, usable)
 
 
-def test_build_resumes_after_a_stop_and_saves_a_model_of_raw_flights(spark, flights, usable, tmp_path):
+def test_build_resumes_and_saves_a_model_of_raw_flights(spark, flights, usable, tmp_path):
     with stopping_before("model/_FINISHED"):
         modelling.build_arrival_model(flights, str(tmp_path))
     finished = files_in(tmp_path / "sets") | files_in(tmp_path / "tuning")
@@ -112,7 +114,7 @@ def test_validation_rows_have_no_influence(spark, awkward_dir, fit):
     flights = read_flights(spark, awkward_dir)
     spoil = {"arr_delay": "-500", "dep_delay": "77", "origin": "'NEW'"}
     spoiled = assign_split(flights).withColumns(
-        {name: F.expr(f"if(split = 'validation', {value}, {name})") for name, value in spoil.items()}
+        {name: F.expr(f"if(split = 'validation', {sql}, {name})") for name, sql in spoil.items()}
     )
     first, second = (fit(rows).predictions.toPandas() for rows in (flights, spoiled.drop("split")))
     assert np.isfinite(first.prediction).all() and np.isfinite(second.prediction).all()

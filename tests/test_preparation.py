@@ -38,7 +38,8 @@ def test_clock_texts(spark):
 
 def test_exactly_the_times_on_the_clock_are_valid(spark):
     texts = sorted({str(n).zfill(width) for n in range(10_000) for width in range(1, 5)})
-    digits = spark.createDataFrame(texts, "string").select("value", clock_digits(clock_time("value")))
+    clocks = spark.createDataFrame(texts, "string")
+    digits = clocks.select("value", clock_digits(clock_time("value")))
     assert dict(digits.dropna().collect()) == {
         text: text.zfill(4) for text in texts if int(text) <= 2400 and int(text) % 100 < 60
     }
@@ -46,8 +47,9 @@ def test_exactly_the_times_on_the_clock_are_valid(spark):
 
 def test_hour_buckets_are_those_of_a_bucketizer(spark):
     times = spark.range(2401).select(F.col("id").cast("double").alias("time"))
-    buckets = Bucketizer(splits=[0, *range(59, 2400, 100), 2400], inputCol="time", outputCol="bucket")
-    assert buckets.transform(times).where(~hour_bucket("time").eqNullSafe(F.col("bucket"))).isEmpty()
+    splits = [0, *range(59, 2400, 100), 2400]
+    buckets = Bucketizer(splits=splits, inputCol="time", outputCol="bucket").transform(times)
+    assert buckets.where(~hour_bucket("time").eqNullSafe(F.col("bucket"))).isEmpty()
 
 
 def test_weekday_indicators_are_those_of_a_one_hot_encoder(spark):
@@ -60,10 +62,9 @@ def test_weekday_indicators_are_those_of_a_one_hot_encoder(spark):
 def test_delay_features_at_their_boundaries(spark):
     delays = (-5, 0, 1, 38, 39, None)
     table = model_table(flights_of(spark, [{"dep_delay": d, "arr_delay": d} for d in delays]))
-    assert_same_rows(
-        rows_of(table, "arr_delay", "dep_late_flag", "dep_early_flag", "dep_early", "log_arr_early"),
-        [(-5, 0, 1, 5, math.log(6)), (0, 0, 1, None, None), (1, 1, 0, None, None), (38, 1, 0, None, None)],
-    )
+    flags = rows_of(table, "arr_delay", "dep_late_flag", "dep_early_flag", "dep_early")
+    assert flags == [(-5, 0, 1, 5), (0, 0, 1, None), (1, 1, 0, None), (38, 1, 0, None)]
+    assert_same_rows(rows_of(table, "log_arr_early"), [(math.log(6),), *[(None,)] * 3])
 
 
 def test_powers_do_not_overflow_and_nulls_stay_null(spark):
@@ -77,9 +78,12 @@ def test_model_table_names_the_columns_that_its_input_lacks(spark):
 
 
 def test_narrowing_finds_fractional_columns_of_any_kind(spark):
-    rows = [(2.75, -2.75, Decimal("-0.5"), 2**40, "1.5"), (math.nan, math.inf, Decimal(2**31), 1, "")]
-    table = spark.createDataFrame(rows, "`a.b` double, f float, d decimal(20, 1), l bigint, s string")
-    narrow = cleaning.narrow_to_integer(table)
+    rows = [
+        (2.75, -2.75, Decimal("-0.5"), 2**40, "1.5"),
+        (math.nan, math.inf, Decimal(2**31), 1, ""),
+    ]
+    schema = "`a.b` double, f float, d decimal(20, 1), l bigint, s string"
+    narrow = cleaning.narrow_to_integer(spark.createDataFrame(rows, schema))
     assert [kind for _, kind in narrow.dtypes] == ["int", "int", "int", "bigint", "string"]
     assert rows_of(narrow) == [(2, -2, 0, 2**40, "1.5"), (None, None, None, 1, "")]
     assert rows_of(cleaning.narrow_to_integer(narrow)) == rows_of(narrow)
@@ -88,13 +92,18 @@ def test_narrowing_finds_fractional_columns_of_any_kind(spark):
 def test_not_a_number_counts_as_missing(spark):
     table = spark.createDataFrame([(1.0, "NA"), (math.nan, ""), (None, None)], "x double, s string")
     assert rows_of(cleaning.drop_incomplete(table, ["x", "s", "x"])) == [(1.0, "NA")]
-    assert rows_of(profiling.null_profile(table), "column_name", "n_missing") == [("s", 1), ("x", 2)]
+    profile = profiling.null_profile(table)
+    assert rows_of(profile, "column_name", "n_missing") == [("s", 1), ("x", 2)]
 
 
 def test_null_patterns_of_a_wide_table(spark):
     columns = [F.nullif(F.col("id"), F.lit(n % 63)).alias(f"c{n}") for n in range(130)]
     patterns = profiling.null_patterns(spark.range(0, 200, 62).select(*columns))
-    assert rows_of(patterns) == [("", 0, 2, 0.5), ("c0,c63,c126", 3, 1, 0.25), ("c62,c125", 2, 1, 0.25)]
+    assert rows_of(patterns) == [
+        ("", 0, 2, 0.5),
+        ("c0,c63,c126", 3, 1, 0.25),
+        ("c62,c125", 2, 1, 0.25),
+    ]
 
 
 def test_each_broken_rule_is_stored_with_its_flight(spark, tmp_path):

@@ -44,7 +44,8 @@ def test_reports_with_many_parts_scan_once(spark, small_dir, plan_of, name):
 
 
 @pytest.mark.parametrize(
-    "name", ["train_validation_split", "kfold_predictions", "iqr_outlier_filter", "impute_predictors"]
+    "name",
+    ["train_validation_split", "kfold_predictions", "iqr_outlier_filter", "impute_predictors"],
 )
 def test_results_with_a_row_per_flight_need_no_shuffle(spark, small_dir, plan_of, name):
     assert "Exchange" not in plan_of(QUERIES[name](spark, small_dir))
@@ -62,7 +63,7 @@ def test_filters_and_columns_reach_the_scan(spark, small_dir, plan_of):
     assert "ReadSchema: struct<origin:string,dep_delay_new:int>" in plan
 
 
-def test_small_batch_of_reports_does_not_shuffle_the_history(spark, small_dir, flights, plan_of, tmp_path):
+def test_few_reports_do_not_shuffle_the_history(spark, small_dir, flights, plan_of, tmp_path):
     stored = start_from_history(flights.where("year = 2007"), str(tmp_path)).read()
     plan = plan_of(superseding_reports(read_reports(spark, small_dir), stored, ["year"]))
     assert re.search("BroadcastHashJoin .*LeftSemi", plan)

@@ -58,7 +58,8 @@ def test_split_follows_any_weights(spark):
 def test_split_is_three_to_one_in_every_year(spark, data_dir):
     flights = read_flights(spark, data_dir)
     split = preparation.train_validation_split(spark, data_dir).join(flights, "flight_id")
-    years = split.groupBy("year").agg(F.count_if(F.col("split") == "training"), F.count("*")).collect()
+    is_training = F.col("split") == "training"
+    years = split.groupBy("year").agg(F.count_if(is_training), F.count("*")).collect()
     assert all(is_likely(n_training, n, 0.75) for _, n_training, n in years)
     assert sum(n for *_, n in years) == flights.count()
 

@@ -11,7 +11,7 @@ from flightlab.queries.sql_parts import ARRIVAL_HOUR, EXTRACT_LINES, RECORDS
 from tests.support import flights_of, in_order, rows_of, run_duckdb
 
 ARRIVALS = f"SELECT unique_carrier, {ARRIVAL_HOUR} AS hour, arr_delay"
-FIRST_DAY_SQL = f"WITH {EXTRACT_LINES}, {RECORDS} {ARRIVALS} FROM records WHERE fl_date = '2000-01-01'"
+FIRST_DAY = f"WITH {EXTRACT_LINES}, {RECORDS} {ARRIVALS} FROM records WHERE fl_date = '2000-01-01'"
 
 
 def local_fit(hours: np.ndarray, delays: np.ndarray, hour: int) -> float | None:
@@ -26,12 +26,14 @@ def local_fit(hours: np.ndarray, delays: np.ndarray, hour: int) -> float | None:
 
 def assert_is_loess(found: list[tuple], arrivals_sql: str, data_dir: str) -> None:
     carriers = defaultdict(list)
-    for carrier, *point in zip(*run_duckdb(arrivals_sql, data_dir).drop_null().to_pydict().values()):
+    arrivals = run_duckdb(arrivals_sql, data_dir).drop_null()
+    for carrier, *point in zip(*arrivals.to_pydict().values()):
         carriers[carrier].append(point)
     expected = []
     for carrier, points in carriers.items():
         hours, delays = np.array(points).T
-        expected += [(carrier, h, (hours == h).sum(), local_fit(hours, delays, h)) for h in set(hours)]
+        for hour in set(hours):
+            expected.append((carrier, hour, (hours == hour).sum(), local_fit(hours, delays, hour)))
     assert expected
     for row, wanted in zip(found, in_order(expected), strict=True):
         assert row[:3] == wanted[:3]
@@ -56,11 +58,11 @@ def test_loess_equals_a_weighted_fit_to_the_single_flights(spark, request, folde
 
 def test_one_day_of_extracts_is_smoothed_locally(spark, awkward_dir):
     curves = trends.first_day_carrier_trend(spark, awkward_dir).where("method = 'loess'")
-    assert_is_loess(rows_of(curves.drop("method")), FIRST_DAY_SQL, awkward_dir)
+    assert_is_loess(rows_of(curves.drop("method")), FIRST_DAY, awkward_dir)
 
 
 def test_large_carriers_get_a_spline(flights):
-    assert rows_of(carrier_trend(flights, spline_from=10).select("method").distinct()) == [("spline",)]
+    assert set(rows_of(carrier_trend(flights, spline_from=10), "method")) == {("spline",)}
 
 
 def test_spline_is_as_smooth_as_the_curve_behind_the_data(spark):

@@ -56,7 +56,8 @@ def test_hub_statistics_of_several_one_and_no_values(spark):
 def test_sketched_route_quartiles_occur_and_keep_their_rank_error(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
     routes = defaultdict(list)
-    for origin, dest, delay in rows_of(read_flights(spark, data_dir), "origin", "dest", "dep_delay_new"):
+    flights = read_flights(spark, data_dir)
+    for origin, dest, delay in rows_of(flights, "origin", "dest", "dep_delay_new"):
         routes[f"{origin}-{dest}"] += [] if delay is None else [delay]
     found = rows_of(delays.approx_route_quartiles(spark, data_dir))
     assert [route for route, *_ in found] == sorted(routes)
@@ -64,7 +65,8 @@ def test_sketched_route_quartiles_occur_and_keep_their_rank_error(spark, request
         values = sorted(routes[route])
         assert n == len(values) and (n or quartiles == [None] * 3)
         for p, value in zip((0.25, 0.5, 0.75), quartiles if n else ()):
-            first, last, slack = bisect_left(values, value) + 1, bisect_right(values, value), 0.01 * n + 1
+            first, last = bisect_left(values, value) + 1, bisect_right(values, value)
+            slack = 0.01 * n + 1
             assert first <= last and first - slack <= p * n <= last + slack
 
 
@@ -99,7 +101,8 @@ def test_correlations_survive_large_offsets_and_constant_columns(spark):
 def test_constants_spread_over_tasks_have_no_skewness_or_correlation(spark, n_rows):
     table = spark.range(0, n_rows, 1, 7).selectExpr("2007 AS a", "1 AS b", "905 AS c", "id")
     assert rows_of(skewness_profile(table, ["a", "b", "c"]), "skewness") == [(None,)] * 3
-    assert rows_of(label_correlations(table, "id", ["a", "b", "c"]), "correlation") == [(None,)] * 3
+    correlations = label_correlations(table, "id", ["a", "b", "c"])
+    assert rows_of(correlations, "correlation") == [(None,)] * 3
 
 
 def test_heat_map_puts_columns_that_move_together_side_by_side(spark):

@@ -72,7 +72,8 @@ def test_writing_a_month_again_replaces_it_and_leaves_the_others(spark, tmp_path
     assert all("/year=2007/" in path for path in table.read_year(2007).inputFiles())
     assert table.read_year(200).count() == 0
     assert before < files_in(tmp_path)
-    assert [Path(path).parent for path in table.unused_folders()] == [tmp_path / "year=2007/month=1"]
+    (replaced,) = table.unused_folders()
+    assert Path(replaced).parent == tmp_path / "year=2007/month=1"
 
 
 def test_corrected_flight_leaves_its_month_even_if_the_merge_stops(spark, tmp_path):
@@ -107,7 +108,7 @@ def test_copies_and_older_reports_write_nothing(spark, tmp_path):
 
 
 @pytest.mark.parametrize("as_if_large", [False, True])
-def test_batching_of_reports_does_not_matter(spark, awkward_dir, tmp_path, monkeypatch, as_if_large):
+def test_report_batching_does_not_matter(spark, awkward_dir, tmp_path, monkeypatch, as_if_large):
     if as_if_large:
         monkeypatch.setattr(placement, "MAX_BROADCAST_BYTES", 0)
         monkeypatch.setattr(monthly_table, "SMALL_FILE_BYTES", 0)
