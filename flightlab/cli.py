@@ -12,6 +12,7 @@ from flightlab.analysis.trends import hourly_profile
 from flightlab.plans import audit, clean, explore, load, merge, modelling
 from flightlab.plans.monthly_summary import MonthlyDelaySummary
 from flightlab.queries.catalog import QUERIES
+from flightlab.schema import HISTORY_SCHEMA, require_columns
 from flightlab.session import session_builder
 from flightlab.sources.csv_export import write_extracts
 from flightlab.sources.csv_lines import read_lines
@@ -34,6 +35,10 @@ class Commands:
         """Load CSV objects into a typed table, setting malformed lines aside."""
         return load.load_bucket(self._spark, location, output_dir).flights
 
+    def load_history(self, location: str, data_dir: str) -> DataFrame:
+        """Load CSV files as the numbered flights of a new data folder, for queries and models."""
+        return load.load_history(self._spark, location, data_dir)
+
     def load_extracts(self, location: str, table_dir: str) -> DataFrame:
         """Add the monthly extracts that are new to a table stored by year and month."""
         return load.load_extracts(self._spark, location, table_dir).flights
@@ -120,7 +125,9 @@ class Commands:
     def _flights(self, path: str) -> DataFrame:
         """The flights in a Parquet table, or in one that ``store`` or ``merge`` keeps."""
         table = MonthlyTable(self._spark, path)
-        return table.read() if table.version() else self._spark.read.parquet(path)
+        flights = table.read() if table.version() else self._spark.read.parquet(path)
+        require_columns(flights, HISTORY_SCHEMA.names)
+        return flights
 
 
 def main(argv: Sequence[str] | None = None) -> None:

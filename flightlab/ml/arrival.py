@@ -26,6 +26,7 @@ from flightlab.ml.inputs import (
 from flightlab.ml.learners import error_metrics, fit_regressor
 from flightlab.ml.linear import LeastSquares
 from flightlab.operators.moments import moments
+from flightlab.operators.placement import spread
 from flightlab.operators.sampling import DEFAULT_SEED
 from flightlab.sources.tables import small_table
 
@@ -64,7 +65,7 @@ def fit_arrival_forest(
 
 def predict_prepared(model: PipelineModel, rows: DataFrame) -> DataFrame:
     """Apply an arrival model to rows whose features are already derived."""
-    return PipelineModel(model.stages[1:]).transform(rows)
+    return PipelineModel(model.stages[1:]).transform(spread(rows))
 
 
 def feature_importances(spark: SparkSession, model: PipelineModel) -> DataFrame:

@@ -8,16 +8,22 @@ under ``status=header``, which doubles as the list of files loaded.
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from flightlab.operators.placement import broadcast_if_small
+from flightlab.operators.ranking import number_rows
 from flightlab.schema import FLIGHT_COLUMNS
 from flightlab.sources.csv_lines import read_lines
 from flightlab.sources.csv_records import lines_by_status, source_columns
 from flightlab.sources.folders import Location
 from flightlab.sources.monthly_table import MONTH_COLUMNS, by_month
 from flightlab.sources.outputs import Batches, JobOutput
+from flightlab.sources.scratch import materialize
 from flightlab.sources.tables import register_flights
 
+# Flight numbers have room for 90 million files of this many lines each.
+NUMBERS_PER_FILE = 10**11
+
 
 class Load(NamedTuple):
     """The stored flights, the lines that were set aside, and the headers of the files read."""
@@ -53,6 +59,24 @@ def load_bucket(spark: SparkSession, location: str, output_dir: str) -> Load:
     return load._replace(flights=register_flights(load.flights))
 
 
+def load_history(spark: SparkSession, location: str, data_dir: str) -> DataFrame:
+    """Load the CSV files at ``location`` as ``flights.parquet`` in the new folder ``data_dir``.
+
+    Reports and models can then read them. ``flight_id`` rises with the file's name and the line's
+    number, so the same files always give the same numbers, and so the same samples and splits.
+    """
+    output = JobOutput(spark, data_dir, source=Location(spark, location).fingerprint())
+    load = load_stage(output, location)
+
+    def numbered() -> DataFrame:
+        files = number_rows(load.headers.select("file_name"), ["file_name"], name="file_no")
+        flight_id = F.col("file_no") * NUMBERS_PER_FILE + F.col("line_no")
+        in_files = load.flights.join(broadcast_if_small(materialize(files)), "file_name")
+        return in_files.select(flight_id.alias("flight_id"), *FLIGHT_COLUMNS)
+
+    return output.table("flights.parquet", numbered)
+
+
 def load_extracts(spark: SparkSession, location: str, table_dir: str) -> Load:
     """Add the extracts at ``location`` to the table in ``table_dir``, and return the whole table.
 

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from flightlab.plans import clean
 from flightlab.plans.audit import audit_extracts
 from flightlab.plans.explore import explore
-from flightlab.plans.load import load_bucket, load_extracts
+from flightlab.plans.load import load_bucket, load_extracts, load_history
 from flightlab.queries.sql_parts import BUCKET_LINES, EXTRACT_LINES, FLIGHT_LIST, RECORDS, real_date
 from flightlab.schema import FLIGHT_COLUMNS
 from flightlab.sources.csv_inference import infer_types, read_inferred
@@ -25,6 +25,22 @@ WITH {BUCKET_LINES}, {RECORDS} SELECT source AS object_id, {FLIGHT_LIST} FROM re
 """
 
 
+def bucket_flight_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the bucket's CSV objects as a numbered history, ready for the reports and models."""
+    location = table_path(data_dir, "bucket_objects")
+    return load_history(spark, location, scratch_path(spark, "history"))
+
+
+BUCKET_FLIGHT_HISTORY_SQL = f"""
+WITH {BUCKET_LINES}, {RECORDS}, files AS (
+    SELECT object_id AS source, row_number() OVER (ORDER BY object_key) AS file_no
+    FROM bucket_objects WHERE ends_with(object_key, '.csv') AND octet_length(body) > 0
+)
+SELECT file_no * 100_000_000_000 + line_no AS flight_id, {FLIGHT_LIST}
+FROM records JOIN files USING (source)
+"""
+
+
 def monthly_extract_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the monthly extracts into one table stored by year and month, and return its flights."""
     location = table_path(data_dir, "extract_lines")

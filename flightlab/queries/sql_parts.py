@@ -67,7 +67,7 @@ def _typed_field(name: str) -> str:
 # Common table expressions after `lines`: every line beside its header, and the typed `records`.
 RECORDS = f"""
 marked AS (
-    SELECT source, line_no = min(line_no) OVER (PARTITION BY source) AS is_header,
+    SELECT source, line_no, line_no = min(line_no) OVER (PARTITION BY source) AS is_header,
            if(is_header, regexp_replace(lines.line_text, '^' || chr(65279), ''), lines.line_text)
                AS text
     FROM lines
@@ -84,7 +84,7 @@ marked AS (
                AS fl_date
     FROM cut line JOIN cut header ON line.source = header.source AND header.is_header
 ), records AS (
-    SELECT source, {", ".join(map(_typed_field, FLIGHT_COLUMNS))}
+    SELECT source, line_no, {", ".join(map(_typed_field, FLIGHT_COLUMNS))}
     FROM judged WHERE fl_date IS NOT NULL
 )"""
 

@@ -20,7 +20,7 @@ from flightlab.operators.reports import REPORT_ORDER
 from flightlab.schema import REPORT_SCHEMA
 from flightlab.sources.folders import Location
 from flightlab.sources.outputs import Snapshots
-from flightlab.streaming.common import Pace, publish_batches, start, state_on_disk, thin_out, watch
+from flightlab.streaming.common import Pace, large_state, publish_batches, start, thin_out, watch
 
 # Consecutive flight numbers share one state entry, and so one call into Python per batch.
 FLIGHTS_PER_ENTRY = 1_024
@@ -73,7 +73,7 @@ def start_carrier_delay(
         return sums.where(F.col("n_flights") > 0)
 
     publish = publish_batches(totals, add_to_totals)
-    with state_on_disk(spark):
+    with large_state(spark):
         return start(changes.writeStream.outputMode("update").foreachBatch(publish), folder, pace)
 
 

@@ -1,7 +1,7 @@
 """What the streaming jobs share: their pace, their sources, and their live result tables."""
 
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass
 
 import numpy as np
@@ -12,8 +12,11 @@ from pyspark.sql.types import StructType
 
 from flightlab.sources.outputs import Snapshots
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
+_SMALL_STATE_PARTITIONS = 8
+
 _STATE_STORE = "spark.sql.streaming.stateStore"
-_STATE_ON_DISK = {
+_ON_DISK = {
     f"{_STATE_STORE}.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -45,20 +48,21 @@ def start(writer: DataStreamWriter, folder: str, pace: Pace) -> StreamingQuery:
     return writer.option("checkpointLocation", f"{folder}/checkpoint").trigger(**trigger).start()
 
 
-@contextmanager
-def state_on_disk(spark: SparkSession) -> Iterator[None]:
+def large_state(spark: SparkSession) -> AbstractContextManager:
     """Streams started in this block keep their state in RocksDB, unless the session says otherwise.
 
     State with an entry per flight or report would outgrow the executors' heap.
     """
-    unset = [name for name in _STATE_ON_DISK if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, _STATE_ON_DISK[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
+    return _settings(spark, {name: spark.conf.get(name, on) for name, on in _ON_DISK.items()})
+
+
+def small_state(spark: SparkSession) -> AbstractContextManager:
+    """Streams started in this block keep their state in few partitions.
+
+    Each partition costs a commit and an output file per batch, however little it holds.
+    """
+    partitions = min(int(spark.conf.get(_PARTITIONS)), _SMALL_STATE_PARTITIONS)
+    return _settings(spark, {_PARTITIONS: str(partitions)})
 
 
 def thin_out(stream: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
@@ -89,3 +93,18 @@ def publish_batches(
             snapshots.publish(batch_id, next_table(batch))
 
     return publish
+
+
+@contextmanager
+def _settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)

@@ -7,7 +7,7 @@ from flightlab.analysis.trends import hourly_arrivals
 from flightlab.schema import HISTORY_SCHEMA
 from flightlab.sources.folders import Location
 from flightlab.sources.outputs import Snapshots
-from flightlab.streaming.common import Pace, publish_batches, start, watch
+from flightlab.streaming.common import Pace, publish_batches, small_state, start, watch
 
 _SERIES_SCHEMA = (
     "fl_date date, arr_hour int, n_flights bigint, n_values bigint, mean_arr_delay double"
@@ -25,7 +25,8 @@ def start_hourly_arrivals(
     flights = watch(spark, HISTORY_SCHEMA, pace).parquet(inbox)
     series = hourly_arrivals(flights).where("arr_hour IS NOT NULL")
     publish = publish_batches(_series(spark, folder))
-    return start(series.writeStream.outputMode("complete").foreachBatch(publish), folder, pace)
+    with small_state(spark):
+        return start(series.writeStream.outputMode("complete").foreachBatch(publish), folder, pace)
 
 
 def read_hourly_arrivals(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """Stored tables stay right when they are written again, updated, or a job stops halfway."""
 
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 
@@ -36,6 +37,12 @@ def test_scratch_space_is_in_the_folder_that_the_session_names(spark):
     assert scratch_path(spark, "x").startswith(spark.conf.get("spark.checkpoint.dir"))
 
 
+def test_cluster_without_a_shared_folder_is_refused():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
+        scratch_path(SimpleNamespace(sparkContext=context, conf={}), "x")
+
+
 def test_finished_stage_is_reused_and_unfinished_one_redone(spark, tmp_path):
     output = JobOutput(spark, str(tmp_path), seed=1)
     output.table("first", lambda: spark.range(1))
