@@ -75,10 +75,11 @@ def densities_in_range(
 
 
 def density_by_group(
-    flights: DataFrame, measure: str, keys: Sequence[str], limits: Limits
+    flights: DataFrame, measure: str, keys: Sequence[str], limits: tuple[int, int]
 ) -> DataFrame:
     """One density of the measure per group, all on the same grid between ``limits``."""
-    return kernel_density(value_counts(flights, measure, keys), keys, *limits).drop("lo", "hi")
+    inside = flights.where(F.col(measure).between(*limits))
+    return kernel_density(value_counts(inside, measure, keys), keys, *limits).drop("lo", "hi")
 
 
 def delay_density_by_time_of_day(flights: DataFrame) -> DataFrame:

@@ -2,10 +2,10 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flightlab.operators.quantiles import interpolated_quantile, rank_values, sample_deviation
+from flightlab.operators.quantiles import band_of, describe_counts, join_bands
 
 GRID_POINTS = 512
 ZERO_BELOW = 1e-12
@@ -38,7 +38,7 @@ def kernel_density(
 
     # A value adds to the grid points within its reach. The least value visits the whole grid, so
     # that points far from all values are still listed.
-    reach = F.when(F.col("is_least"), float("inf")).otherwise(_KERNEL_REACH * bandwidth)
+    reach = F.when(value == F.col("min"), float("inf")).otherwise(_KERNEL_REACH * bandwidth)
     visited = F.sequence(nearest_index(value - reach), nearest_index(value + reach))
     x = (F.col("lo") * (last - index) + F.col("hi") * index) / last
     z = (x - value) / bandwidth
@@ -64,18 +64,20 @@ def kernel_density(
 def _with_bandwidth(counts: DataFrame, keys: Sequence[str], lo: Column, hi: Column) -> DataFrame:
     """Keep the values within the limits and add the bandwidth by Silverman's rule of thumb."""
     value = F.col("value")
-    curve = Window.partitionBy(*keys)
     inside = counts.where(value.between(F.coalesce(lo, value), F.coalesce(hi, value)))
-    iqr = interpolated_quantile(0.75, curve) - interpolated_quantile(0.25, curve)
-    spread = F.least(sample_deviation(curve), F.when(iqr > 0, iqr / 1.34))
-    points = rank_values(inside, keys).select(
-        *keys,
-        "value",
-        "frequency",
-        F.coalesce(lo, F.min(value).over(curve)).alias("lo"),
-        F.coalesce(hi, F.max(value).over(curve)).alias("hi"),
-        (F.col("n_up_to") == F.col("frequency")).alias("is_least"),
-        (0.9 * spread * F.col("n_values") ** -0.2).alias("bandwidth"),
-        F.col("n_values").alias("n"),
+    iqr = F.col("q3") - F.col("q1")
+    spread = F.least("sd", F.when(iqr > 0, iqr / 1.34))
+    curves = (
+        describe_counts(inside, keys)
+        .where(F.col("min") < F.col("max"))
+        .select(
+            *keys,
+            F.explode(F.sequence(band_of("min"), band_of("max"))).alias("band"),
+            "min",
+            F.coalesce(lo, "min").alias("lo"),
+            F.coalesce(hi, "max").alias("hi"),
+            (0.9 * spread * F.col("n_values") ** -0.2).alias("bandwidth"),
+            F.col("n_values").alias("n"),
+        )
     )
-    return points.where(F.col("frequency") < F.col("n"))
+    return join_bands(inside, curves, keys)

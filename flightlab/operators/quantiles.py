@@ -1,41 +1,63 @@
 """Exact order statistics of whole-number measures, from counts of their distinct values.
 
-Minutes and miles take a few thousand distinct values however many flights there are. Counting those
-values shrinks each task's output before the shuffle, so a hub with a third of all flights costs no
-more than a small airport, and the windows that follow see distinct values, never rows.
+Minutes and miles mostly take a few thousand distinct values however many flights there are.
+Counting those shrinks each task's output before the shuffle, so a hub with a third of all flights
+costs no more than a small airport, and the windows that follow see distinct values, never rows.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flightlab.operators.reshape import summary_rows
+from flightlab.sources.scratch import materialize
 
 QUARTILES = (0.25, 0.5, 0.75)
 
+# This many bands of this many values cover all 32-bit integers.
+_BAND_WIDTH = 2**16
+
 
 def value_counts(table: DataFrame, measure: str, keys: Sequence[str] = ()) -> DataFrame:
-    """Per group, each distinct ``value`` of the measure, null included, with its ``frequency``."""
-    return table.groupBy(*keys, F.col(measure).alias("value")).agg(F.count("*").alias("frequency"))
+    """Per group, each distinct ``value`` of the measure, null included, with its ``frequency``.
+
+    The counts are stored, so that the table is scanned once however often they are read.
+    """
+    values = table.groupBy(*keys, F.col(measure).alias("value"))
+    return materialize(values.agg(F.count("*").alias("frequency")))
+
+
+def band_of(value: str) -> Column:
+    """The band of neighbouring values that the column's value lies in."""
+    return F.floor(F.col(value) / _BAND_WIDTH)
+
+
+def join_bands(counts: DataFrame, bands: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``value_counts`` beside the row of their group and ``band``, which ``piece`` identifies."""
+    piece = F.struct(*keys, "band")
+    values = counts.withColumn("band", band_of("value")).withColumn("piece", piece).drop("band")
+    beside = bands.withColumn("piece", piece).drop(*keys, "band")
+    return values.join(beside.hint("shuffle_merge"), "piece")
 
 
 def rank_values(counts: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Add what the aggregates below need to ``value_counts``.
 
     ``n_values`` and ``mean`` describe the group's non-null values, and ``n_up_to`` counts those at
-    or below this one.
+    or below this one. Counts that fill more than one partition are summed within bands of values
+    and then over the bands, so that even a column of garbage puts at most 65,536 in a window.
     """
-    group = Window.partitionBy(*keys)
-    n_values = F.sum(F.when(F.col("value").isNotNull(), F.col("frequency")).otherwise(0))
-    total = F.sum(F.col("value").cast("double") * F.col("frequency"))
-    return counts.withColumns(
-        {
-            "n_up_to": n_values.over(group.orderBy("value")),
-            "n_values": n_values.over(group),
-            "mean": F.try_divide(total.over(group), n_values.over(group)),
-        }
-    )
+    n = F.when(F.col("value").isNotNull(), F.col("frequency")).otherwise(0)
+    total = F.col("value").cast("double") * F.col("frequency")
+    if counts.rdd.getNumPartitions() <= 1:
+        return _running_totals(counts.coalesce(1), keys, "value", n, total)
+    banded = counts.groupBy(*keys, band_of("value").alias("band"))
+    sums = banded.agg(F.sum(n).alias("n"), F.sum(total).alias("total"))
+    bands = _running_totals(sums, keys, "band", F.col("n"), F.col("total"))
+    within_band = F.sum(n).over(Window.partitionBy("piece").orderBy("value"))
+    n_up_to = F.col("n_up_to") - F.col("n") + within_band
+    return join_bands(counts, bands, keys).withColumn("n_up_to", n_up_to)
 
 
 def lower_quantile(p: float) -> Column:
@@ -43,38 +65,35 @@ def lower_quantile(p: float) -> Column:
     return F.min(F.when(F.col("n_up_to") >= F.col("n_values") * p, F.col("value")))
 
 
-def interpolated_quantile(p: float, over: WindowSpec | None = None) -> Column:
+def interpolated_quantile(p: float) -> Column:
     """Aggregate of ``rank_values``: the value at position ``(n - 1) p``, interpolated linearly."""
 
-    def least(value: Column) -> Column:
-        return F.min(value) if over is None else F.min(value).over(over)
-
     def value_at(index: Column) -> Column:
-        return least(F.when(F.col("n_up_to") > index, F.col("value").cast("double")))
+        return F.min(F.when(F.col("n_up_to") > index, F.col("value").cast("double")))
 
     position = (F.col("n_values") - 1) * p
     below, above = value_at(F.floor(position)), value_at(F.ceil(position))
-    return below + (above - below) * least(position - F.floor(position))
+    return below + (above - below) * F.min(position - F.floor(position))
 
 
-def sample_deviation(over: WindowSpec | None = None) -> Column:
-    """Aggregate of ``rank_values``: the sample standard deviation, null below two values."""
-    squares = F.col("frequency") * (F.col("value") - F.col("mean")) ** 2
-    variance = F.sum(F.try_divide(squares, F.col("n_values") - 1))
-    return F.sqrt(variance if over is None else variance.over(over))
+def describe(table: DataFrame, measure: str, keys: Sequence[str] = ()) -> DataFrame:
+    """Per group: its rows and values, and their mean, sample deviation, extremes and quartiles."""
+    return describe_counts(value_counts(table, measure, keys), keys)
 
 
-def describe(table: DataFrame, measure: str, keys: Sequence[str] = ()) -> DataFrame:
-    """Per group: its rows and values, and their mean, sample deviation, quartiles and maximum."""
+def describe_counts(counts: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """``describe`` for a measure of which there are ``value_counts`` already."""
     q1, median, q3 = map(interpolated_quantile, QUARTILES)
+    squares = F.col("frequency") * (F.col("value") - F.col("mean")) ** 2
     return (
-        rank_values(value_counts(table, measure, keys), keys)
+        rank_values(counts, keys)
         .groupBy(*keys)
         .agg(
-            F.coalesce(F.sum("frequency"), F.lit(0)).alias("n_rows"),
-            F.coalesce(F.max("n_values"), F.lit(0)).alias("n_values"),
+            F.zeroifnull(F.sum("frequency")).alias("n_rows"),
+            F.zeroifnull(F.max("n_values")).alias("n_values"),
             F.max("mean").alias("mean"),
-            sample_deviation().alias("sd"),
+            F.sqrt(F.sum(F.try_divide(squares, F.col("n_values") - 1))).alias("sd"),
+            F.min("value").alias("min"),
             q1.alias("q1"),
             median.alias("median"),
             q3.alias("q3"),
@@ -112,3 +131,17 @@ def sketched_quartiles(measure: str, rank_error: float) -> Column:
         raise ValueError(f"the rank error must lie between 0 and 1, not {rank_error}")
     # Half of the allowance is held back for merging the sketches of many tasks.
     return F.percentile_approx(measure, list(QUARTILES), int(2 / rank_error) + 1)
+
+
+def _running_totals(
+    table: DataFrame, keys: Sequence[str], order: str, n: Column, total: Column
+) -> DataFrame:
+    up_to = Window.partitionBy(*keys).orderBy(order)
+    group = up_to.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return table.withColumns(
+        {
+            "n_up_to": F.sum(n).over(up_to),
+            "n_values": F.sum(n).over(group),
+            "mean": F.try_divide(F.sum(total).over(group), F.sum(n).over(group)),
+        }
+    )

@@ -47,7 +47,7 @@ def awkward_tables() -> dict[str, pa.Table]:
 def write_tables(folder: Path, tables: Mapping[str, pa.Table]) -> str:
     """Write a data folder and return its path."""
     for name, table in tables.items():
-        pq.write_table(table, folder / f"{name}.parquet")
+        pq.write_table(table, folder / f"{name}.parquet", row_group_size=100)
     return str(folder)
 
 

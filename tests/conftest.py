@@ -26,6 +26,16 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
     session.stop()
 
 
+@pytest.fixture(scope="session")
+def spread_out(spark) -> SparkSession:
+    """A session that keeps even tiny tables in many partitions, as large ones would be."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.files.maxPartitionBytes", "16k")
+    return session
+
+
 @pytest.fixture(scope="session")
 def data_dir() -> str:
     """Realistic tables with 30,000 flights."""

@@ -14,8 +14,11 @@ STATEMENTS = {
 }
 
 
-@pytest.mark.parametrize("folder", ["data_dir", "awkward_dir", "empty_dir"])
+@pytest.mark.parametrize(
+    ("session", "folder"),
+    [("spark", "data_dir"), ("spread_out", "awkward_dir"), ("spark", "empty_dir")],
+)
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_query_agrees_with_its_statement(spark, request, name, folder):
-    data_dir = request.getfixturevalue(folder)
+def test_query_agrees_with_its_statement(request, name, session, folder):
+    spark, data_dir = request.getfixturevalue(session), request.getfixturevalue(folder)
     assert_matches_sql(QUERIES[name](spark, data_dir), STATEMENTS[name], data_dir)

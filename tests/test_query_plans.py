@@ -27,9 +27,29 @@ def plan_of(capsys):
     return explain
 
 
+@pytest.fixture
+def whole_plan_of(spark, small_dir, plan_of, monkeypatch):
+    """A query's plan with those of all that it checkpoints, for input that occupies every core."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.openCostInBytes", "0")
+    frame = type(session.range(0))
+    checkpoint, plans = frame.checkpoint, []
+
+    def explain_and_checkpoint(table):
+        plans.append(plan_of(table))
+        return checkpoint(table)
+
+    def explain(name: str) -> str:
+        plans.append(plan_of(QUERIES[name](session, small_dir)))
+        return "\n".join(plans)
+
+    monkeypatch.setattr(frame, "checkpoint", explain_and_checkpoint)
+    return explain
+
+
 @pytest.mark.parametrize("name", REPORTS)
-def test_reports_aggregate_flights_before_any_shuffle(spark, small_dir, plan_of, name):
-    plan = plan_of(QUERIES[name](spark, small_dir))
+def test_reports_aggregate_flights_before_any_shuffle(whole_plan_of, name):
+    plan = whole_plan_of(name)
     assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan)
     steps = re.findall("Exchange|Aggregate|FileScan|Scan ExistingRDD|Range", plan)
     assert ("Exchange", "FileScan") not in zip(steps, steps[1:])
@@ -37,10 +57,18 @@ def test_reports_aggregate_flights_before_any_shuffle(spark, small_dir, plan_of,
 
 @pytest.mark.parametrize(
     "name",
-    ["calendar_flight_counts", "airport_scorecard", "densities_in_range", "joint_histograms"],
+    [
+        "calendar_flight_counts",
+        "airport_scorecard",
+        "densities_in_range",
+        "late_delay_density_by_calendar",
+        "joint_histograms",
+        "category_levels",
+        "flight_rule_violations",
+    ],
 )
-def test_reports_with_many_parts_scan_once(spark, small_dir, plan_of, name):
-    assert plan_of(QUERIES[name](spark, small_dir)).count("FileScan") == 1
+def test_reports_with_many_parts_scan_once(whole_plan_of, name):
+    assert whole_plan_of(name).count("FileScan") == 1
 
 
 @pytest.mark.parametrize(
@@ -57,8 +85,8 @@ def test_no_filter_splits_whole_files_over_again(spark, small_dir, plan_of, step
     assert not re.search(r"Filter .*split\(.*body", plan)
 
 
-def test_filters_and_columns_reach_the_scan(spark, small_dir, plan_of):
-    plan = plan_of(delays.hub_delay_stats(spark, small_dir), "formatted")
+def test_filters_and_columns_reach_the_scan(whole_plan_of):
+    plan = whole_plan_of("hub_delay_stats")
     assert "PushedFilters: [In(origin" in plan
     assert "ReadSchema: struct<origin:string,dep_delay_new:int>" in plan
 

@@ -27,14 +27,16 @@ from tests.support import assert_same_rows, flights_of, rows_of
 WHOLE_NUMBERS = st.integers(-5, 5) | st.integers(-(2**31), 2**31 - 1)
 
 
+@pytest.mark.parametrize("in_bands", [False, True])
 @settings(max_examples=10, deadline=None, derandomize=True)
 @given(groups=st.lists(st.lists(WHOLE_NUMBERS, min_size=2), min_size=5))
-def test_describe_agrees_with_numpy(spark, groups):
+def test_describe_agrees_with_numpy(spark, spread_out, in_bands, groups):
+    session = spread_out if in_bands else spark
     rows = [(number, value) for number, values in enumerate(groups) for value in (*values, None)]
-    found = describe(small_table(spark, rows, "g int, x int"), "x", ["g"])
+    found = describe(small_table(session, rows, "g int, x int"), "x", ["g"])
     for (_, *statistics), x in zip(rows_of(found), groups, strict=True):
         quartiles = np.percentile(np.array(x, float), [25, 50, 75])
-        expected = [len(x) + 1, len(x), np.mean(x), np.std(x, ddof=1), *quartiles, max(x)]
+        expected = [len(x) + 1, len(x), np.mean(x), np.std(x, ddof=1), min(x), *quartiles, max(x)]
         assert statistics == pytest.approx(expected)
 
 
@@ -127,10 +129,8 @@ def test_top_keeps_ties_and_leaves_out_nulls(spark):
     assert rows_of(top_with_ties(table, 2, "x")) == [(7, 2), (7, 2), (9, 1)]
 
 
-def test_rows_are_numbered_across_many_ranges(spark):
-    session = spark.newSession()
-    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    table = session.range(900).selectExpr("id", "id < 600 AS low")
+def test_rows_are_numbered_across_many_ranges(spread_out):
+    table = spread_out.range(900).selectExpr("id", "id < 600 AS low")
     numbered = number_rows(table, [F.desc("id")], ["low"])
     assert rows_of(numbered) == [(n, n < 600, (600 if n < 600 else 900) - n) for n in range(900)]
 
