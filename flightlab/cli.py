@@ -55,6 +55,11 @@ class Commands:
         """Turn CSV objects into a folder of report tables, and show the headline findings."""
         return explore.explore(self._spark, location, report_dir)
 
+    def subsets(self, flights: str, output_dir: str) -> DataFrame:
+        """Store the late, on-time and early flights as five subsets for further study."""
+        stored = explore.store_status_subsets(self._flights(flights), output_dir)
+        return stored.groupBy("subset").count()
+
     def day_profile(self, location: str, day: str) -> DataFrame:
         """Show mean arrival delay hour by hour through one day (yyyy-MM-dd) of CSV extracts."""
         lines = read_lines(self._spark, location)

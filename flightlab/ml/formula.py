@@ -80,8 +80,7 @@ def fit_encoding(table: DataFrame, terms: Sequence[str]) -> FeatureEncoding:
     slotted = {term: values[:-1] for term, values in levels.items() if len(values) > 1}
     with_slots = [term for term in terms if term in slotted or term not in texts]
     inputs = [_slots_column(term) if term in slotted else term for term in with_slots]
-    assembler = VectorAssembler(inputCols=inputs, outputCol="features")
-    stages = [*_indicator_stages(table, slotted), assembler]
+    stages = [*_indicator_stages(table, slotted), *_assembling_stages(inputs)]
     return FeatureEncoding(tuple(terms), levels, PipelineModel(stages))
 
 
@@ -128,6 +127,15 @@ def _indicator_stages(table: DataFrame, levels: Mapping[str, Sequence[str]]) ->
     return [namer, *indexers, encoder.fit(PipelineModel([namer, *indexers]).transform(table))]
 
 
+def _assembling_stages(inputs: Sequence[str]) -> list[Transformer]:
+    renamed = ["given_features" if name == "features" else name for name in inputs]
+    assembler = VectorAssembler(inputCols=renamed, outputCol="features")
+    if "features" not in inputs:
+        return [assembler]
+    make_room = "SELECT * EXCEPT (features), features AS given_features FROM __THIS__"
+    return [SQLTransformer(statement=make_room), assembler]
+
+
 def _index_column(term: str) -> str:
     return f"{term}_index"
 

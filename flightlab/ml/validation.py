@@ -57,8 +57,9 @@ class Folds:
         self.seed = seed
         used = (response, *self.features)
         require_columns(table, (*self.key, *used))
-        if taken := {"fold", "prediction"} & {name.lower() for name in (*self.key, *used)}:
-            raise ValueError(f"rename {', '.join(sorted(taken))}: validation adds such a column")
+        for name in (*self.key, *used):
+            if name.lower() in ("fold", "prediction") or "." in name:
+                raise ValueError(f"rename {name}: no column may be fold, prediction or hold a dot")
         complete = drop_incomplete(select_once(table, (*self.key, *used)), used)
         self.rows = assign_folds(complete, k, seed, self.key)
 

@@ -11,8 +11,9 @@ from statistics import median_low
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, NumericType
 
-from flightlab.operators.cleaning import drop_incomplete
+from flightlab.operators.cleaning import drop_incomplete, select_once
 from flightlab.schema import quoted
 
 # A spread this small beside the sum of squares it was taken from is floating-point noise.
@@ -71,6 +72,9 @@ def moments_by_group(
     table: DataFrame, columns: Sequence[str], group: Column, levels: Sequence[int]
 ) -> dict[int, Moments]:
     """The moments of ``columns`` over complete rows, for all the ``levels`` that ``group`` has."""
+    for field in select_once(table, columns).schema:
+        if not isinstance(field.dataType, (NumericType, BooleanType)):
+            raise ValueError(f"{field.name} is not numeric")
     rows = drop_incomplete(table, columns)
     values = [f"double({quoted(name)})" for name in columns]
 

@@ -9,13 +9,14 @@ from pyspark.sql import functions as F
 from flightlab.analysis import delays, distributions, traffic, trends
 from flightlab.functions.flights import route
 from flightlab.operators.correlation import correlation_matrix
+from flightlab.operators.placement import spread
 from flightlab.operators.profiling import null_profile
 from flightlab.operators.reshape import summary_rows
 from flightlab.plans.load import load_stage
 from flightlab.schema import FLIGHT_COLUMNS
 from flightlab.session import map_concurrently
 from flightlab.sources.folders import Location
-from flightlab.sources.outputs import JobOutput
+from flightlab.sources.outputs import JobOutput, store
 from flightlab.sources.tables import register_flights
 
 REPORTS: Mapping[str, Callable[[DataFrame], DataFrame]] = {
@@ -55,6 +56,11 @@ def explore(spark: SparkSession, location: str, report_dir: str, parallelism: in
     return output.table("headlines", lambda: _headlines(reports))
 
 
+def store_status_subsets(flights: DataFrame, output_dir: str) -> DataFrame:
+    """Store the flights of each delay status whole, in a folder ``subset=<status>`` of its own."""
+    return store(delays.status_subsets(spread(flights)), output_dir, partition_by=["subset"])
+
+
 def _headlines(reports: Mapping[str, DataFrame]) -> DataFrame:
     def cell(column: str, **row: str) -> Column:
         ((key, name),) = row.items()

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from flightlab.operators.placement import broadcast_if_small
 from flightlab.operators.ranking import number_rows
 from flightlab.schema import FLIGHT_COLUMNS
-from flightlab.sources.csv_lines import read_lines
+from flightlab.sources.csv_lines import read_lines, read_new_lines
 from flightlab.sources.csv_records import lines_by_status, source_columns
 from flightlab.sources.folders import Location
 from flightlab.sources.monthly_table import MONTH_COLUMNS, by_month
@@ -81,14 +81,14 @@ def load_extracts(spark: SparkSession, location: str, table_dir: str) -> Load:
     """Add the extracts at ``location`` to the table in ``table_dir``, and return the whole table.
 
     An extract can hold stragglers of earlier months, so loads append instead of replacing months.
-    Files are known by their names below ``location``; those loaded before are skipped unparsed.
+    Files are known by their names below ``location``; those loaded before are skipped.
     """
     table = Batches(Location(spark, table_dir))
-    lines, earlier = read_lines(spark, location), table.numbers()
-    if earlier:
+    if earlier := table.numbers():
         loaded_files = Load.of(table.read()).headers.select("file_name")
-        lines = lines.join(broadcast_if_small(loaded_files), "file_name", "left_anti")
-    append_extracts(lines, table, max(earlier, default=-1) + 1)
+        append_extracts(read_new_lines(spark, location, loaded_files), table, earlier[-1] + 1)
+    else:
+        append_extracts(read_lines(spark, location), table, 0)
     return Load.of(table.read())
 
 

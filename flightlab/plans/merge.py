@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from flightlab.operators.placement import broadcast_if_small
 from flightlab.operators.reports import as_unreported, superseding_reports
 from flightlab.schema import FLIGHT_SCHEMA, REPORT_SCHEMA
 from flightlab.sources.monthly_table import MONTH_COLUMNS, MonthlyTable, months_of
@@ -38,5 +37,4 @@ def merge_reports(table: MonthlyTable, reports: DataFrame) -> None:
     left = winners.where("previous IS NOT NULL").select("previous.year", "previous.month")
     months = months_of(winners.select(*MONTH_COLUMNS).union(left))
     if months:
-        replaced = broadcast_if_small(winners.select("flight_id"))
-        table.update_months(months, lambda old: old.join(replaced, "flight_id", "anti"), winners)
+        table.upsert(winners, "flight_id", months)

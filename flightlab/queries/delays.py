@@ -3,9 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from flightlab.analysis import delays
-from flightlab.operators.placement import spread
+from flightlab.plans.explore import store_status_subsets
 from flightlab.queries.sql_parts import HOUR_BUCKET, HUB_LIST, TIME_OF_DAY
-from flightlab.sources.outputs import store
 from flightlab.sources.scratch import scratch_path
 from flightlab.sources.tables import read_flights
 
@@ -51,9 +50,8 @@ FROM flights
 
 
 def delay_status_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the flights of each status whole in a folder ``subset=<status>``, and list them."""
-    subsets = delays.status_subsets(spread(read_flights(spark, data_dir)))
-    stored = store(subsets, scratch_path(spark, "delay-subsets"), partition_by=["subset"])
+    """Store the late, on-time and early flights as five subsets, and list their members."""
+    stored = store_status_subsets(read_flights(spark, data_dir), scratch_path(spark, "subsets"))
     listed = ("flight_id", "fl_date", "unique_carrier", "origin", "dest", "dep_delay", "arr_delay")
     return stored.select("subset", *listed)
 

@@ -15,7 +15,7 @@ one layout to all files. These readers return, for every line:
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from flightlab.functions.csv_text import split_fields, unescape_quotes, without_byte_order_mark
@@ -31,6 +31,8 @@ FLIGHT_HEADER = tuple(name.upper() for name in FLIGHT_COLUMNS)
 WHOLE_FILE_BYTES = 16 * 2**20
 BLOCK_LINES = 10_000
 
+_SEARCH = {"recursiveFileLookup": True, "pathGlobFilter": f"*{CSV_SUFFIX}"}
+
 
 def read_lines(
     spark: SparkSession, location: str, wanted: Sequence[str] = FLIGHT_HEADER
@@ -42,13 +44,27 @@ def read_lines(
     * a ``.parquet`` archive of whole objects (see ``object_lines``) or of numbered lines (see
       ``attach_headers``).
     """
-    if location.rstrip("/").endswith(".parquet"):
+    if _is_archive(location):
         archive = spark.read.parquet(location)
         unpack = object_lines if "body" in archive.columns else attach_headers
         return unpack(archive, wanted)
     return file_lines(spark, location, wanted=wanted)
 
 
+def read_new_lines(spark: SparkSession, location: str, known: DataFrame) -> DataFrame:
+    """``read_lines`` without the files whose ``file_name`` is in the stored table ``known``.
+
+    In a folder, those files are not even opened. The paths of the others are handed to the reader,
+    which would hold the folder's whole listing anyway.
+    """
+    if _is_archive(location):
+        return read_lines(spark, location).join(broadcast_if_small(known), "file_name", "left_anti")
+    listing = spark.read.options(**_SEARCH).load(without_wildcards(location), "binaryFile")
+    files = listing.select("path", _name_below(Location(spark, location)))
+    new_files = files.join(known, "file_name", "left_anti")
+    return file_lines(spark, location, [file.path for file in new_files.collect()])
+
+
 def object_lines(
     objects: DataFrame,
     wanted: Sequence[str] = FLIGHT_HEADER,
@@ -80,21 +96,16 @@ def file_lines(
     Files are named by their path below ``location``. Small files are read whole, with no shuffle;
     large ones are read in splits by many tasks.
     """
-
-    def reader() -> DataFrameReader:
-        if paths is not None:
-            return spark.read
-        return spark.read.options(recursiveFileLookup=True, pathGlobFilter=f"*{CSV_SUFFIX}")
-
+    search = _SEARCH if paths is None else {}
     source = [without_wildcards(path) for path in ([location] if paths is None else paths)]
-    name = _name_below(Location(spark, location)).alias("file_name")
+    name = _name_below(Location(spark, location))
     is_large = F.col("_metadata.file_size") > whole_file_bytes
-    files = reader().format("binaryFile").load(source)
+    files = spark.read.options(**search).load(source, "binaryFile")
     small = files.where(~is_large).select(name, F.col("content").alias("body"))
     lines = _block_lines(_whole_blocks(small), wanted)
     if files.where(is_large).isEmpty():
         return lines
-    large = reader().text(source, lineSep="\n").where(is_large)
+    large = spark.read.options(**search).text(source, lineSep="\n").where(is_large)
     return lines.unionByName(attach_headers(_number_split_lines(large, name), wanted))
 
 
@@ -122,6 +133,10 @@ def attach_headers(lines: DataFrame, wanted: Sequence[str] = FLIGHT_HEADER) -> D
     return beside.withColumn("is_header", is_header).drop("block", "layout", "header_no")
 
 
+def _is_archive(location: str) -> bool:
+    return location.rstrip("/").endswith(".parquet")
+
+
 def _first_lines(lines: DataFrame) -> DataFrame:
     # Normally every header is line 1, and this bound lets the scan skip nearly all of the text.
     starts = lines.groupBy("file_name").agg(F.min("line_no").alias("line_no"))
@@ -198,7 +213,7 @@ def _name_below(location: Location) -> Column:
     """The scanned file's path relative to ``location``, with URI escapes decoded."""
     depth = len([part for part in location.folder_uri().split("/") if part])
     relative = F.regexp_replace("_metadata.file_path", f"^(?:[^/]+/+){{{depth}}}", "")
-    return F.url_decode(F.replace(relative, F.lit("+"), F.lit("%2B")))
+    return F.url_decode(F.replace(relative, F.lit("+"), F.lit("%2B"))).alias("file_name")
 
 
 def _number_split_lines(text: DataFrame, name: Column) -> DataFrame:

@@ -6,12 +6,13 @@ then records in one small file which subfolders are current.
 """
 
 import uuid
-from collections.abc import Callable, Collection
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from flightlab.operators.placement import are_small
 from flightlab.schema import HISTORY_SCHEMA
 from flightlab.sources.folders import Location
 from flightlab.sources.outputs import read_parts
@@ -57,18 +58,20 @@ class MonthlyTable:
         """Store ``rows`` in place of the months they belong to, all at once or not at all."""
         self._replace(by_month(rows.select(*self.schema.names)))
 
-    def update_months(
-        self, months: Collection[Month], keep: Callable[[DataFrame], DataFrame], added: DataFrame
-    ) -> None:
-        """Rewrite ``months`` with the rows that ``keep`` lets through and those ``added`` to them.
+    def upsert(self, rows: DataFrame, key: str, months: Collection[Month]) -> None:
+        """Put the stored ``rows`` in place of those with their ``key``, rewriting only ``months``.
 
-        Rows of well-sized files are copied without a shuffle. Small files are merged on the way.
+        Those must include every month that a row enters or leaves. If the keys can be broadcast,
+        well-sized files are copied without a shuffle, and only small ones are merged on the way.
         """
-        stored = self._read_under(*map(_month_folder, months))
-        file_size = F.col("_metadata.file_size") if stored.inputFiles() else F.lit(0)
-        is_small = file_size < SMALL_FILE_BYTES
-        gathered = keep(stored.where(is_small)).unionByName(added.select(*self.schema.names))
-        self._replace(keep(stored.where(~is_small)).unionByName(by_month(gathered)), months)
+        old, keys = self._read_under(*map(_month_folder, months)), rows.select(key)
+        stays_put = F.lit(False)
+        if old.inputFiles() and are_small(keys):
+            stays_put, keys = F.col("_metadata.file_size") >= SMALL_FILE_BYTES, F.broadcast(keys)
+        copied = old.where(stays_put).join(keys, key, "left_anti")
+        moved = old.where(~stays_put).join(keys, key, "left_anti")
+        gathered = by_month(moved.unionByName(rows.select(*self.schema.names)))
+        self._replace(copied.unionByName(gathered), months)
 
     def unused_folders(self) -> list[str]:
         """The folders of replaced months and stopped writes, for a retention job to clear away."""

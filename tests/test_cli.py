@@ -36,3 +36,36 @@ def test_merged_table_feeds_other_commands_with_its_current_rows(spark, tmp_path
     main(["merge", history, reports, table])
     main(["export", table, out])
     assert rows_of(read_extracts(spark, out), "flight_id", "dep_delay") == [(1, 3), (2, 60)]
+
+
+def test_each_subset_is_readable_on_its_own(spark, tmp_path):
+    flights = flights_of(spark, [{"dep_delay": -1}, {"dep_delay": 0}, {"dep_delay": None}])
+    flights.write.parquet(str(tmp_path / "flights"))
+    main(["subsets", str(tmp_path / "flights"), str(tmp_path / "out")])
+    early = spark.read.parquet(str(tmp_path / "out/subset=left_early"))
+    assert rows_of(early) == rows_of(flights)[:1]
+
+
+@pytest.mark.parametrize(
+    "command",
+    [
+        "load-bucket extracts",
+        "load-history extracts",
+        "audit-extracts extracts",
+        "explore extracts",
+        "clean extracts",
+        "audit-flights flights",
+        "store flights",
+        "refresh-summary flights reports",
+        "stream-extracts extracts",
+        "stream-carriers reports",
+        "stream-hours flights",
+    ],
+)
+def test_command_writes_to_its_last_argument(spark, tmp_path, command):
+    write_extract(tmp_path / "extracts/a.csv", "2000,1,2000-01-05,3", "cut")
+    flights_of(spark, [{}]).write.parquet(str(tmp_path / "flights"))
+    reports_of(spark, [report(1, 2, hour=1)]).write.parquet(str(tmp_path / "reports"))
+    name, *inputs = command.split()
+    main([name, *(str(tmp_path / folder) for folder in (*inputs, "out"))])
+    assert list((tmp_path / "out").rglob("part-*.parquet"))

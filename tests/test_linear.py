@@ -5,6 +5,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from hypothesis.extra.numpy import arrays
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
 
 from flightlab.ml.inputs import (
@@ -150,6 +151,23 @@ def test_mllib_learners_validate_alike_on_a_table_without_a_key(spark):
     np.testing.assert_allclose(rows_of(theirs.predictions(2)), rows_of(ours.predictions(2)))
 
 
+def test_features_may_come_as_a_ready_vector(spark):
+    table = spark.range(99).selectExpr("id flight_id", "id % 17 a", "id % 5 b", "a + sin(id) y")
+    vectors = VectorAssembler(inputCols=["a", "b"], outputCol="features").transform(table)
+    found = cross_validate(vectors.drop("a", "b"), "y", LinearRegression(), k=2).errors.rmse
+    assert found == pytest.approx(cross_validate(table, "y", LeastSquares(), k=2).errors.rmse)
+
+
+@pytest.mark.parametrize(
+    ("column", "message"),
+    [("id fold", "rename fold"), ("id `a.b`", "rename a.b"), ("'7' code", "code is not numeric")],
+)
+def test_columns_that_cannot_be_used_are_named(spark, column, message):
+    table = spark.range(9).selectExpr("id flight_id", "id y", column)
+    with pytest.raises(ValueError, match=message):
+        cross_validate(table, "y", LeastSquares())
+
+
 @pytest.mark.parametrize("penalty", [0, 1e-6])
 def test_collinear_and_constant_features_still_give_a_solution(spark, penalty):
     table = spark.range(20).selectExpr("id AS a", "2 * id AS b", "7 AS c", "3 * id + 1 AS y")

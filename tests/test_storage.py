@@ -15,6 +15,7 @@ from flightlab.plans.monthly_summary import MonthlyDelaySummary
 from flightlab.queries.loading import CLEANING_ACCOUNT_SQL
 from flightlab.queries.storage import MERGE_FLIGHT_REPORTS_SQL, REFRESH_MONTHLY_DELAYS_SQL
 from flightlab.sources import monthly_table
+from flightlab.sources.csv_lines import read_new_lines
 from flightlab.sources.folders import Location
 from flightlab.sources.monthly_table import MonthlyTable
 from flightlab.sources.outputs import JobOutput, Snapshots
@@ -114,11 +115,18 @@ def test_copies_and_older_reports_write_nothing(spark, tmp_path):
     assert rows_of(table.read(), "report_id", "dep_delay") == [(5, None)]
 
 
-@pytest.mark.parametrize("as_if_large", [False, True])
-def test_report_batching_does_not_matter(spark, awkward_dir, tmp_path, monkeypatch, as_if_large):
-    if as_if_large:
-        monkeypatch.setattr(placement, "MAX_BROADCAST_BYTES", 0)
-        monkeypatch.setattr(monthly_table, "SMALL_FILE_BYTES", 0)
+def test_merge_too_large_to_broadcast_still_writes_few_files(spread_out, tmp_path, monkeypatch):
+    monkeypatch.setattr(placement, "MAX_BROADCAST_BYTES", 0)
+    table = start_from_history(flights_of(spread_out, [{}] * 50), str(tmp_path))
+    merge_reports(table, reports_of(spread_out, [report(5, 1, hour=9)]))
+    assert table.read().count() == 50 and len(table.read().inputFiles()) == 1
+
+
+@pytest.mark.parametrize(
+    "limit", [(placement, "MAX_BROADCAST_BYTES"), (monthly_table, "SMALL_FILE_BYTES")]
+)
+def test_report_batching_does_not_matter(spark, awkward_dir, tmp_path, monkeypatch, limit):
+    monkeypatch.setattr(*limit, 0)
     history, reports = read_flights(spark, awkward_dir), read_reports(spark, awkward_dir)
     table = start_from_history(history, str(tmp_path / "table"))
     for batch in ("report_id >= 200", "report_id < 120", "report_id BETWEEN 100 AND 220"):
@@ -161,6 +169,20 @@ def test_extracts_load_once_and_stragglers_join_their_month(spark, tmp_path):
     assert len(list(table.glob("batch=*/status=accepted/year=2000/month=1"))) == 2
 
 
+def test_files_loaded_before_are_not_opened_again(spark, tmp_path):
+    for name in ("old.csv", "new [2].csv"):
+        write_extract(tmp_path / name, "2000,1,2000-01-05,3")
+    lines = read_new_lines(spark, str(tmp_path), spark.sql("SELECT 'old.csv' AS file_name"))
+    assert len(lines.inputFiles()) == 1
+    assert rows_of(lines, "file_name") == [("new [2].csv",)] * 2
+
+
+def test_archived_extracts_load_once(spark, awkward_dir, tmp_path):
+    location = table_path(awkward_dir, "extract_lines")
+    first, second = (rows_of(load_extracts(spark, location, str(tmp_path)).flights) for _ in "12")
+    assert first == second != []
+
+
 def test_bucket_load_names_its_table_and_keeps_rejected_lines(spark, tmp_path):
     write_extract(tmp_path / "bucket/a.csv", ",,2000-01-05,3", "2000,1,never,3")
     load = load_bucket(spark, str(tmp_path / "bucket"), str(tmp_path / "out"))
