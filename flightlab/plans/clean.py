@@ -27,7 +27,7 @@ def clean_and_split(
     ``loaded``
         The typed records and the rejected lines.
     ``arrival_quartiles``
-        The extremes and quartiles of arrival delay with the outliers still in, to judge ``cutoff``.
+        The extremes and quartiles of arrival delay with the outliers still in, to check ``cutoff``.
     ``sets/split=training``, ``sets/split=validation``
         The model table, divided three to one.
     ``account``
