@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightlab.analysis import delays, distributions, traffic, trends
-from flightlab.functions.flights import route
+from flightlab.functions.flights import DELAY_STATUSES, route
 from flightlab.operators.correlation import correlation_matrix
 from flightlab.operators.placement import spread
 from flightlab.operators.profiling import null_profile
@@ -58,7 +58,12 @@ def explore(spark: SparkSession, location: str, report_dir: str, parallelism: in
 
 def store_status_subsets(flights: DataFrame, output_dir: str) -> DataFrame:
     """Store the flights of each delay status whole, in a folder ``subset=<status>`` of its own."""
-    return store(delays.status_subsets(spread(flights)), output_dir, partition_by=["subset"])
+    stored = store(delays.status_subsets(spread(flights)), output_dir, partition_by=["subset"])
+    for status in DELAY_STATUSES:
+        folder = Location(flights.sparkSession, output_dir) / f"subset={status}"
+        if not folder.exists():
+            flights.limit(0).write.parquet(folder.path)
+    return stored
 
 
 def _headlines(reports: Mapping[str, DataFrame]) -> DataFrame:

@@ -44,6 +44,7 @@ def test_each_subset_is_readable_on_its_own(spark, tmp_path):
     main(["subsets", str(tmp_path / "flights"), str(tmp_path / "out")])
     early = spark.read.parquet(str(tmp_path / "out/subset=left_early"))
     assert rows_of(early) == rows_of(flights)[:1]
+    assert spark.read.parquet(str(tmp_path / "out/subset=left_late")).isEmpty()
 
 
 @pytest.mark.parametrize(
