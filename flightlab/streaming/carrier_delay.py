@@ -6,9 +6,10 @@ costs in proportion to its own size, not to the number of flights seen so far.
 """
 
 from collections.abc import Iterator
-from typing import NamedTuple
 
+import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -20,36 +21,31 @@ from flightlab.operators.reports import REPORT_ORDER
 from flightlab.schema import REPORT_SCHEMA
 from flightlab.sources.folders import Location
 from flightlab.sources.outputs import Snapshots
-from flightlab.streaming.common import Pace, large_state, publish_batches, start, thin_out, watch
+from flightlab.streaming.common import (
+    Pace,
+    large_state,
+    last_of_each,
+    publish_batches,
+    start,
+    thin_out,
+    watch,
+)
 
 # Consecutive flight numbers share one state entry, and so one call into Python per batch.
 FLIGHTS_PER_ENTRY = 1_024
 
 _TOTALS = ("n_flights", "n_late", "n_delays", "sum_delay")
 _CHANGE_SCHEMA = "unique_carrier string, " + ", ".join(f"{name} bigint" for name in _TOTALS)
-_STATE_SCHEMA = (
-    "flights array<struct<flight_id: bigint, reported_at: bigint, report_id: bigint,"
-    " unique_carrier: string, n_late: int, n_delays: int, sum_delay: int>>"
-)
-
-
-class _Standing(NamedTuple):
-    """A report, reduced to its rank and to what it counts for."""
 
-    flight_id: int
-    reported_at: int
-    report_id: int
-    unique_carrier: str | None
-    n_late: int
-    n_delays: int
-    sum_delay: int
-
-    def supersedes(self, other: "_Standing") -> bool:
-        return (self.reported_at, self.report_id) > (other.reported_at, other.report_id)
-
-    def change(self, sign: int) -> tuple:
-        amounts = (1, self.n_late, self.n_delays, self.sum_delay)
-        return (self.unique_carrier, *(sign * amount for amount in amounts))
+# A report, reduced to its rank and to what it counts for. An entry holds an Arrow table of these.
+_STANDING = pa.schema(
+    {
+        **dict.fromkeys(("flight_id", *REPORT_ORDER), pa.int64()),
+        "unique_carrier": pa.string(),
+        **dict.fromkeys(_TOTALS, pa.int32()),
+    }
+)
+_STATE_SCHEMA = "standings binary"
 
 
 def start_carrier_delay(
@@ -92,28 +88,42 @@ def _standings(reports: DataFrame) -> DataFrame:
     standings = narrow_to_integer(reports).withColumns(
         {
             "reported_at": (seconds * 1_000_000).cast("bigint"),
+            "n_flights": F.lit(1),
             "n_late": has_status("left_late").eqNullSafe(True).cast("int"),
             "n_delays": F.col("dep_delay_new").isNotNull().cast("int"),
             "sum_delay": F.coalesce("dep_delay_new", F.lit(0)),
         }
     )
-    return standings.select(*_Standing._fields)
+    return standings.select(*_STANDING.names)
 
 
 def _replace_standings(
     _: tuple, batches: Iterator[pd.DataFrame], state: GroupState
 ) -> Iterator[pd.DataFrame]:
-    """Update one state entry, emitting what its flights stop and start counting for."""
-    current = {row[0]: _Standing(*row) for row in state.get[0]} if state.exists else {}
-    changes = []
+    """Update one state entry, emitting by how much each carrier's totals change."""
+    held = pa.ipc.open_stream(state.get[0]).read_all() if state.exists else _STANDING.empty_table()
+    current = held
     for batch in batches:
-        for report in map(_Standing, *(batch[name].tolist() for name in _Standing._fields)):
-            standing = current.get(report.flight_id)
-            if standing is None or report.supersedes(standing):
-                current[report.flight_id] = report
-                changes.append(report.change(+1))
-                if standing is not None:
-                    changes.append(standing.change(-1))
-    if changes:
-        state.update(([tuple(standing) for standing in current.values()],))
-        yield pd.DataFrame(changes, columns=["unique_carrier", *_TOTALS])
+        reports = pa.table([batch[name] for name in _STANDING.names], schema=_STANDING)
+        known = pa.concat_tables([current, reports])
+        current = last_of_each(known, "flight_id", REPORT_ORDER)
+    if not current.equals(held):
+        state.update((_as_bytes(current),))
+        yield _change_by_carrier(held, current)
+
+
+def _change_by_carrier(before: pa.Table, after: pa.Table) -> pd.DataFrame:
+    both = pa.concat_tables([before, after])
+    sign = np.repeat([-1, 1], [len(before), len(after)])
+    amounts = {name: sign * both[name].to_numpy() for name in _TOTALS}
+    signed = pa.table({"unique_carrier": both["unique_carrier"], **amounts})
+    carriers = signed.group_by("unique_carrier", use_threads=False)
+    sums = carriers.aggregate([(name, "sum") for name in _TOTALS])
+    return sums.rename_columns(signed.column_names).to_pandas(use_threads=False)
+
+
+def _as_bytes(table: pa.Table) -> bytes:
+    sink = pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, table.schema) as writer:
+        writer.write_table(table)
+    return sink.getvalue().to_pybytes()

@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
@@ -12,6 +13,8 @@ from pyspark.sql.types import StructType
 
 from flightlab.sources.outputs import Snapshots
 
+Rows = TypeVar("Rows", pa.Table, pa.RecordBatch)
+
 _PARTITIONS = "spark.sql.shuffle.partitions"
 _SMALL_STATE_PARTITIONS = 8
 
@@ -65,6 +68,12 @@ def small_state(spark: SparkSession) -> AbstractContextManager:
     return _settings(spark, {_PARTITIONS: str(partitions)})
 
 
+def last_of_each(rows: Rows, key: str, order: Sequence[str]) -> Rows:
+    """The row of each ``key`` that comes last in ``order``, sorted by key."""
+    newest_first = rows.sort_by([(name, "descending") for name in order])
+    return newest_first.take(np.unique(newest_first[key].to_numpy(), return_index=True)[1])
+
+
 def thin_out(stream: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
     """Within each Arrow batch, keep only the row of each ``key`` that comes last in ``order``.
 
@@ -73,9 +82,7 @@ def thin_out(stream: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
     """
 
     def keep_last(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            newest_first = batch.sort_by([(name, "descending") for name in order])
-            yield newest_first.take(np.unique(newest_first[key].to_numpy(), return_index=True)[1])
+        return (last_of_each(batch, key, order) for batch in batches)
 
     return stream.mapInArrow(keep_last, stream.schema)
 
