@@ -89,8 +89,7 @@ class Commands:
 
     def merge(self, flights: str, reports: str, table_dir: str) -> None:
         """Merge reports into the table of current flights, which the history fills at first."""
-        table = merge.start_from_history(self._flights(flights), table_dir)
-        merge.merge_reports(table, self._spark.read.parquet(reports))
+        merge.keep_current(self._flights(flights), self._spark.read.parquet(reports), table_dir)
 
     def refresh_summary(self, flights: str, reports: str, summary_dir: str) -> DataFrame:
         """Bring the monthly delay summary of the history up to date with reports."""

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from flightlab.operators.reports import as_unreported, superseding_reports
+from flightlab.operators.placement import broadcast_if_small
+from flightlab.operators.reports import as_unreported, latest_reports, superseding_reports
 from flightlab.schema import FLIGHT_SCHEMA, REPORT_SCHEMA
 from flightlab.sources.monthly_table import MONTH_COLUMNS, MonthlyTable, months_of
 from flightlab.sources.scratch import materialize
@@ -27,6 +28,23 @@ def start_from_history(history: DataFrame, folder: str) -> MonthlyTable:
     return table
 
 
+def keep_current(history: DataFrame, reports: DataFrame, folder: str) -> MonthlyTable:
+    """Merge reports into the table in ``folder``, which the first run starts from ``history``.
+
+    That run applies its reports on the way in, so that the history is written only once.
+    """
+    table = current_flights(history.sparkSession, folder)
+    if table.version():
+        merge_reports(table, reports)
+    else:
+        latest = materialize(latest_reports(reports))
+        reported = broadcast_if_small(latest.select("flight_id"))
+        unreported = as_unreported(history.join(reported, "flight_id", "left_anti"))
+        columns = table.schema.names
+        table.write_months(unreported.select(*columns).union(latest.select(*columns)))
+    return table
+
+
 def merge_reports(table: MonthlyTable, reports: DataFrame) -> None:
     """Replace each reported flight by its latest report, or add it. Merging again changes nothing.
 

@@ -29,7 +29,7 @@ from flightlab.operators.cleaning import drop_arrival_outliers, drop_incomplete
 from flightlab.operators.features import model_table
 from flightlab.operators.reports import new_flight_reports
 from flightlab.operators.sampling import DEFAULT_SEED, assign_split, split_part
-from flightlab.sources.outputs import JobOutput, files_digest, store
+from flightlab.sources.outputs import JobOutput, store, table_fingerprint
 
 
 class Holdout(NamedTuple):
@@ -51,7 +51,7 @@ def build_arrival_model(
     ``validation_predictions`` and ``summary``. Validation rows take no part in tuning or fitting.
     """
     spark = flights.sparkSession
-    output = JobOutput(spark, output_dir, source=files_digest(flights), grid=grid, seed=seed)
+    output = JobOutput(spark, output_dir, source=table_fingerprint(flights), grid=grid, seed=seed)
     sets = output.table(
         "sets",
         lambda: assign_split(drop_incomplete(model_table(flights), FINAL_FEATURES), seed=seed),

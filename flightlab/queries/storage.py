@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from flightlab.plans.merge import merge_reports, start_from_history
+from flightlab.plans.merge import keep_current
 from flightlab.plans.monthly_summary import MonthlyDelaySummary
 from flightlab.queries.sql_parts import CURRENT_RECORDS
 from flightlab.schema import CLOCK_COLUMNS, CODE_COLUMNS, HISTORY_SCHEMA
@@ -35,9 +35,9 @@ CSV_EXPORT_ROUND_TRIP_SQL = f"SELECT * REPLACE ({_TEXTS}) FROM flights"
 
 
 def merge_flight_reports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the history, merge all reports into it, and return each flight's current record."""
-    table = start_from_history(read_flights(spark, data_dir), scratch_path(spark, "current"))
-    merge_reports(table, read_reports(spark, data_dir))
+    """Store the history with all reports merged in, and return each flight's current record."""
+    history, reports = read_flights(spark, data_dir), read_reports(spark, data_dir)
+    table = keep_current(history, reports, scratch_path(spark, "current"))
     return table.read().drop("reported_at")
 
 

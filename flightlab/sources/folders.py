@@ -2,9 +2,11 @@
 
 import re
 import uuid
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 
 @dataclass(frozen=True)
@@ -43,9 +45,8 @@ class Location:
         return sorted("/".join(match.getPath().toString().split("/")[-depth:]) for match in matches)
 
     def fingerprint(self) -> dict:
-        """The path with its number of files and bytes, to notice that an input has changed."""
-        content = self._file_system.getContentSummary(self._hadoop_path)
-        return {"path": self.path, "files": content.getFileCount(), "bytes": content.getLength()}
+        """The path with the ``files_fingerprint`` of everything below it."""
+        return {"path": self.path, **files_fingerprint(self.spark, [self.path])}
 
     def read_text(self) -> str:
         """The content of this file."""
@@ -87,6 +88,21 @@ class OwnFolder(Location):
         self._file_system.delete(self._hadoop_path, True)
 
 
+def files_fingerprint(spark: SparkSession, paths: Iterable[str]) -> dict:
+    """Figures that change when a file at or below ``paths`` is added, removed or written again.
+
+    They come from the listing alone: no file is opened.
+    """
+    reader = spark.read.option("recursiveFileLookup", True)
+    files = reader.load([without_wildcards(path) for path in paths], "binaryFile")
+    figures = files.agg(
+        F.count("*").alias("files"),
+        F.sum("length").alias("bytes"),
+        F.bit_xor(F.xxhash64("path", "length", "modificationTime")).alias("digest"),
+    )
+    return figures.first().asDict()
+
+
 def without_wildcards(path: str) -> str:
     """The path escaped so that readers, which take every path for a glob, match only itself."""
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)

@@ -4,17 +4,17 @@ A table or model counts as finished once a marker file stands in its folder. Fin
 reused and never overwritten. What a stopped attempt left behind is kept under another name.
 """
 
-import hashlib
 import json
 import uuid
 from collections import deque
 from collections.abc import Callable, Sequence
+from urllib.parse import unquote
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from flightlab.sources.folders import Location, OwnFolder
+from flightlab.sources.folders import Location, OwnFolder, files_fingerprint
 from flightlab.sources.tables import small_table
 
 _MARKER = "_FINISHED"
@@ -34,9 +34,9 @@ def read_parts(root: Location, parts: Sequence[str], schema: StructType) -> Data
     return reader.parquet(*((root / part).path for part in parts)).select(*schema.names)
 
 
-def files_digest(table: DataFrame) -> str:
-    """A digest of the names of the files behind ``table``, to notice that an input has changed."""
-    return hashlib.sha256("\n".join(sorted(table.inputFiles())).encode()).hexdigest()
+def table_fingerprint(table: DataFrame) -> dict:
+    """The ``files_fingerprint`` of the files behind ``table``, whatever is selected from them."""
+    return files_fingerprint(table.sparkSession, map(unquote, table.inputFiles()))
 
 
 class JobOutput:

@@ -3,6 +3,8 @@
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from flightlab.operators import placement
@@ -10,7 +12,7 @@ from flightlab.operators.reports import new_flight_reports
 from flightlab.plans.clean import RECORD_KEY, clean_and_split
 from flightlab.plans.explore import REPORTS, explore
 from flightlab.plans.load import load_bucket, load_extracts
-from flightlab.plans.merge import merge_reports, start_from_history
+from flightlab.plans.merge import keep_current, merge_reports, start_from_history
 from flightlab.plans.monthly_summary import MonthlyDelaySummary
 from flightlab.queries.loading import CLEANING_ACCOUNT_SQL
 from flightlab.queries.storage import MERGE_FLIGHT_REPORTS_SQL, REFRESH_MONTHLY_DELAYS_SQL
@@ -18,7 +20,7 @@ from flightlab.sources import monthly_table
 from flightlab.sources.csv_lines import read_new_lines
 from flightlab.sources.folders import Location
 from flightlab.sources.monthly_table import MonthlyTable
-from flightlab.sources.outputs import JobOutput, Snapshots
+from flightlab.sources.outputs import JobOutput, Snapshots, table_fingerprint
 from flightlab.sources.scratch import scratch_path
 from flightlab.sources.tables import read_flights, read_reports, table_path
 from tests.support import (
@@ -62,6 +64,26 @@ def test_job_refuses_a_folder_that_is_not_its_own(spark, tmp_path):
         JobOutput(spark, str(tmp_path))
 
 
+def test_job_does_not_resume_once_a_digit_of_its_input_is_corrected(spark, tmp_path):
+    bucket, out = tmp_path / "bucket", str(tmp_path / "out")
+    write_extract(bucket / "2000/a.csv", "2000,1,2000-01-05,3")
+    for _ in range(2):
+        assert rows_of(load_bucket(spark, str(bucket), out).flights, "arr_delay") == [(3,)]
+    write_extract(bucket / "2000/a.csv", "2000,1,2000-01-05,8")
+    with pytest.raises(ValueError, match="other inputs or settings"):
+        load_bucket(spark, str(bucket), out)
+
+
+def test_table_written_again_under_the_same_name_has_another_fingerprint(spark, tmp_path):
+    path = str(tmp_path / "late 5%.parquet")
+    pq.write_table(pa.table({"arr_delay": [3]}), path)
+    before = table_fingerprint(spark.read.parquet(path))
+    assert before == table_fingerprint(spark.read.parquet(path))
+    pq.write_table(pa.table({"arr_delay": [8]}), path)
+    assert before != table_fingerprint(spark.read.parquet(path))
+    assert table_fingerprint(spark.range(1))["files"] == 0
+
+
 def test_snapshots_retire_only_versions_that_they_wrote_themselves(spark, tmp_path):
     Snapshots(Location(spark, str(tmp_path))).publish(0, spark.range(1))
     later = Snapshots(Location(spark, str(tmp_path)), keep=1)
@@ -98,6 +120,22 @@ def test_corrected_flight_leaves_its_month_even_if_the_merge_stops(spark, tmp_pa
     assert files_in(tmp_path / "year=2007/month=2") == untouched
 
 
+def test_first_merge_writes_the_history_once_and_later_ones_update_it(spark, tmp_path):
+    history = flights_of(spark, [on_day(2007, 1), on_day(2007, 2)])
+    first = reports_of(spark, [report(5, 1, hour=9, **on_day(2007, 3)), report(6, 3, hour=9)] * 2)
+    with stopping_before(".txt"):
+        keep_current(history, first, str(tmp_path))
+    for _ in range(2):
+        table = keep_current(history, first, str(tmp_path))
+        assert table.version() == 1
+    columns = ("flight_id", "month", "report_id")
+    assert rows_of(table.read(), *columns) == [(1, 3, 5), (2, 2, None), (3, 3, 6)]
+
+    later = reports_of(spark, [report(7, 1, hour=8), report(8, 2, hour=1, **on_day(2007, 4))])
+    keep_current(history, later, str(tmp_path))
+    assert rows_of(table.read(), *columns) == [(1, 3, 5), (2, 4, 8), (3, 3, 6)]
+
+
 def test_new_flights_of_a_new_month_leave_the_history_alone(spark, tmp_path):
     table = start_from_history(flights_of(spark, [{}]), str(tmp_path))
     merge_reports(table, reports_of(spark, [report(5, 2, hour=9, **on_day(2009, 1))]))
