@@ -1,14 +1,15 @@
-"""Choosing a forest's size or a lasso's penalty by cross-validation."""
+"""Choosing a forest's size, a lasso's penalty or any regressor's settings by cross-validation."""
 
 from collections.abc import Mapping, Sequence
 from itertools import product
 from typing import NamedTuple
 
+from pyspark.ml import Estimator
 from pyspark.sql import DataFrame
 
 from flightlab.ml.forest import Forest, nested_forest_errors
 from flightlab.ml.formula import Formula
-from flightlab.ml.learners import Regressor
+from flightlab.ml.learners import Regressor, fit_regressor
 from flightlab.ml.linear import LeastSquares
 from flightlab.ml.validation import FoldErrors, Folds, by_error, validate_on
 from flightlab.operators.moments import moments
@@ -22,6 +23,8 @@ PENALTIES = (0.001, 0.01, 0.1, 1.0)
 
 FOREST_GRID = tuple(Forest(*size) for size in product(TREE_COUNTS, DEPTHS))
 
+_SETTING_TYPES = {bool: "boolean", int: "bigint", float: "double", str: "string"}
+
 
 class Search(NamedTuple):
     """Each setting's cross-validated error, and the one marked ``is_best`` fitted to all rows."""
@@ -86,6 +89,33 @@ def search_lasso_penalty(
     return Search(metrics, best.solve(folds.pooled_moments(), folds.features))
 
 
+def search_settings(
+    table: DataFrame,
+    formula: str,
+    regressor: Estimator,
+    grid: Mapping[str, Sequence[bool | int | float | str]],
+    k: int = FOLD_COUNT,
+    seed: int = DEFAULT_SEED,
+) -> Search:
+    """Tune any MLlib regressor over all combinations in a grid such as ``{"maxDepth": [2, 4]}``.
+
+    The metrics have a column for each parameter. Ties go to the combination that is listed first.
+    """
+    folds = _formula_folds(table, formula, k, seed)
+    parameters = [regressor.getParam(name) for name in grid]
+    choices = [map(parameter.typeConverter, grid[parameter.name]) for parameter in parameters]
+    learners = {
+        setting: regressor.copy(dict(zip(parameters, setting))) for setting in product(*choices)
+    }
+    if not (grid and learners):
+        raise ValueError("the grid must name a parameter, and give each at least one value")
+    errors = {setting: validate_on(folds, learner).errors for setting, learner in learners.items()}
+    best = by_error(errors, errors)[0]
+    columns = ", ".join(f"{name} {_SETTING_TYPES[type(value)]}" for name, value in zip(grid, best))
+    model = fit_regressor(folds.pinned, folds.response, folds.features, learners[best])
+    return Search(_metrics(folds, errors, columns), model)
+
+
 def lasso_path(table: DataFrame, formula: str, penalties: Sequence[float] = PENALTIES) -> DataFrame:
     """Every term's coefficient at each penalty, with the objective reached, from one scan."""
     model = Formula.from_text(formula)

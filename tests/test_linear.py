@@ -5,8 +5,10 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from hypothesis.extra.numpy import arrays
+from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
+from pyspark.ml.tuning import CrossValidator
 
 from flightlab.ml.inputs import (
     CANDIDATE_FEATURES,
@@ -18,7 +20,7 @@ from flightlab.ml.inputs import (
 )
 from flightlab.ml.learners import linear_coefficients
 from flightlab.ml.linear import LeastSquares
-from flightlab.ml.tuning import PENALTIES, search_lasso_penalty
+from flightlab.ml.tuning import PENALTIES, search_lasso_penalty, search_settings
 from flightlab.ml.validation import Folds, cross_validate, validate_on
 from flightlab.operators.moments import Moments
 from flightlab.queries import models
@@ -191,3 +193,32 @@ def test_without_rows_there_are_terms_and_folds_but_no_values(spark, empty_dir):
     folds = rows_of(models.kfold_cross_validate(spark, empty_dir))
     assert folds == [(fold, 0, 0, 0, None) for fold in range(1, 6)]
     assert models.kfold_predictions(spark, empty_dir).isEmpty()
+
+
+def test_search_of_any_regressor_agrees_with_mllib_on_the_same_folds(spark):
+    table = spark.range(300).selectExpr(
+        "id AS flight_id", "nullif(if(id % 3 = 0, 1, id % 17), 16) AS x", "9 + x + sin(id) AS y"
+    )
+    line = LinearRegression(labelCol="y")
+    grid = {"fitIntercept": [False, True], "regParam": [0]}
+    search = search_settings(table, "y ~ x", line, grid, k=2)
+
+    rows = Folds(table, "y", k=2).rows.selectExpr("x", "y", "fold - 1 AS fold")
+    expected = CrossValidator(
+        estimator=line,
+        estimatorParamMaps=[{line.fitIntercept: value} for value in grid["fitIntercept"]],
+        evaluator=RegressionEvaluator(labelCol="y"),
+        numFolds=2,
+        foldCol="fold",
+    ).fit(VectorAssembler(inputCols=["x"], outputCol="features").transform(rows))
+    found = search.metrics.toPandas()
+    assert list(found.mean_rmse) == pytest.approx(expected.avgMetrics)
+    assert list(found.sd_rmse) == pytest.approx(expected.stdMetrics)
+    assert rows_of(search.metrics.where("is_best"), *grid) == [(True, 0.0)]
+    assert search.best_model.stages[-1].intercept == pytest.approx(expected.bestModel.intercept)
+
+
+@pytest.mark.parametrize("grid", [{}, {"regParam": []}])
+def test_search_needs_something_to_try(flights, grid):
+    with pytest.raises(ValueError, match="the grid must name a parameter"):
+        search_settings(flights, "arr_delay ~ dep_delay", LinearRegression(), grid)
