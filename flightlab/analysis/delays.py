@@ -6,7 +6,7 @@ Rates count flights with an unknown delay in their denominator.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flightlab.functions.clock import clock_number, hour_bucket, time_of_day
@@ -56,6 +56,17 @@ def mean_delay(flights: DataFrame, *keys: Column | str) -> DataFrame:
     )
 
 
+def largest_carrier_delays(flights: DataFrame, k: int = 5) -> DataFrame:
+    """The ``k`` largest carriers by ``position``, with ``delay_rank`` 1 for the least delayed."""
+    carriers = flights.where(F.col("unique_carrier").isNotNull()).groupBy("unique_carrier")
+    totals = carriers.agg(
+        F.count("*").alias("n_flights"), F.avg("dep_delay_new").alias("mean_delay")
+    )
+    largest = top_rows(totals, k, [F.desc("n_flights"), "unique_carrier"])
+    by_delay = Window.orderBy(F.asc_nulls_last("mean_delay"))
+    return largest.withColumn("delay_rank", F.rank().over(by_delay))
+
+
 def worst_origins(flights: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` origins with the highest mean delay, and any that tie with them."""
     return top_with_ties(mean_delay(flights, "origin"), k, "mean_delay", "delay_rank")

@@ -39,7 +39,7 @@ def place_counts(flights: DataFrame) -> DataFrame:
     return count_by_each(flights, PLACE_COLUMNS, "code")
 
 
-def busiest(flights: DataFrame, key: str, k: int) -> DataFrame:
+def busiest(flights: DataFrame, key: str, k: int = 50) -> DataFrame:
     """The ``k`` non-null values of ``key`` with the most flights; ties go by code."""
     counts = count_flights(flights.where(F.col(key).isNotNull()), key)
     return top_rows(counts, k, [F.desc("n_flights"), key])

@@ -9,6 +9,8 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
 from flightlab.analysis.trends import hourly_profile
+from flightlab.operators.cleaning import ARRIVAL_CUTOFF
+from flightlab.operators.sampling import DEFAULT_SEED
 from flightlab.plans import audit, clean, explore, load, merge, modelling
 from flightlab.plans.monthly_summary import MonthlyDelaySummary
 from flightlab.queries.catalog import QUERIES
@@ -51,9 +53,10 @@ class Commands:
         """Check loaded flights against the meaning of their columns, and store the violations."""
         return audit.audit_flights(self._flights(flights), violations_dir)
 
-    def explore(self, location: str, report_dir: str) -> DataFrame:
+    def explore(self, location: str, report_dir: str, details: bool = False) -> DataFrame:
         """Turn CSV objects into a folder of report tables, and show the headline findings."""
-        return explore.explore(self._spark, location, report_dir)
+        more = explore.DETAIL_REPORTS if details else None
+        return explore.explore(self._spark, location, report_dir, more)
 
     def subsets(self, flights: str, output_dir: str) -> DataFrame:
         """Store the late, on-time and early flights as five subsets for further study."""
@@ -65,13 +68,15 @@ class Commands:
         lines = read_lines(self._spark, location)
         return hourly_profile(flight_records_on(lines, date.fromisoformat(day)))
 
-    def clean(self, location: str, output_dir: str) -> DataFrame:
+    def clean(
+        self, location: str, output_dir: str, cutoff: int = ARRIVAL_CUTOFF, seed: int = DEFAULT_SEED
+    ) -> DataFrame:
         """Turn CSV objects into training and validation sets, accounting for every record."""
-        return clean.clean_and_split(self._spark, location, output_dir)
+        return clean.clean_and_split(self._spark, location, output_dir, cutoff, seed)
 
-    def build_model(self, flights: str, output_dir: str) -> DataFrame:
+    def build_model(self, flights: str, output_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
         """Tune, fit, explain and validate the random forest of arrival delay."""
-        return modelling.build_arrival_model(self._flights(flights), output_dir)
+        return modelling.build_arrival_model(self._flights(flights), output_dir, seed=seed)
 
     def score(self, model: str, flights: str, reports: str, predictions_dir: str) -> DataFrame:
         """Predict, with a saved model, the reported flights that are not in the history."""
@@ -156,11 +161,22 @@ def _parser() -> argparse.ArgumentParser:
         summary = _summary(method)
         command = commands.add_parser(name.replace("_", "-"), help=summary, description=summary)
         for parameter in list(inspect.signature(method).parameters.values())[1:]:
-            required = parameter.default is parameter.empty
-            command.add_argument(parameter.name if required else f"--{parameter.name}")
+            _add_argument(command, parameter)
     commands.add_parser("queries", help="List the ready-made queries.")
     return parser
 
 
+def _add_argument(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
+    option, default = f"--{parameter.name}", parameter.default
+    if default is parameter.empty:
+        command.add_argument(parameter.name)
+    elif default is None:
+        command.add_argument(option)
+    elif default is False:
+        command.add_argument(option, action="store_true")
+    else:
+        command.add_argument(option, type=type(default), default=default, help=f"default {default}")
+
+
 def _summary(function: Callable) -> str:
     return inspect.getdoc(function).splitlines()[0]

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 
 from flightlab.analysis import delays, distributions, traffic, trends
 from flightlab.functions.flights import DELAY_STATUSES, route
-from flightlab.operators.correlation import correlation_matrix
+from flightlab.operators.correlation import chained_correlation_matrix, correlation_matrix
 from flightlab.operators.placement import spread
-from flightlab.operators.profiling import null_profile
+from flightlab.operators.profiling import null_patterns, null_profile
 from flightlab.operators.reshape import summary_rows
 from flightlab.plans.load import load_stage
 from flightlab.schema import FLIGHT_COLUMNS
@@ -19,7 +19,9 @@ from flightlab.sources.folders import Location
 from flightlab.sources.outputs import JobOutput, store
 from flightlab.sources.tables import register_flights
 
-REPORTS: Mapping[str, Callable[[DataFrame], DataFrame]] = {
+Reports = Mapping[str, Callable[[DataFrame], DataFrame]]
+
+REPORTS: Reports = {
     "flights_by_carrier": lambda air: traffic.count_flights(air, "unique_carrier"),
     "flights_by_calendar": traffic.calendar_counts,
     "flights_by_place": traffic.place_counts,
@@ -39,20 +41,52 @@ REPORTS: Mapping[str, Callable[[DataFrame], DataFrame]] = {
     "missing_values": null_profile,
 }
 
+# The closer looks that follow up on the reports above.
+DETAIL_REPORTS: Reports = {
+    "top_carrier_share": traffic.top_carrier_share,
+    "busiest_origins": lambda air: traffic.busiest(air, "origin"),
+    "airport_volumes": traffic.airport_volume_stats,
+    "conditional_rates": delays.conditional_rates,
+    "largest_carrier_delays": delays.largest_carrier_delays,
+    "worst_origins": delays.worst_origins,
+    "route_delay_summary": delays.route_delay_summary,
+    "route_quartiles": delays.route_quartiles,
+    "late_aircraft_means": delays.late_aircraft_means,
+    "long_haul_arrival_delay": delays.distance_group_arrival_delay,
+    "hourly_profile": trends.hourly_profile,
+    "carrier_trend": trends.carrier_trend,
+    "close_up_densities": distributions.densities_in_range,
+    "density_by_time_of_day": distributions.delay_density_by_time_of_day,
+    "density_by_calendar": distributions.late_delay_density_by_calendar,
+    "density_by_distance_group": distributions.arrival_density_by_distance_group,
+    "histograms_by_group": distributions.delay_histograms_by_group,
+    "skewness": distributions.skewness_profile,
+    "heat_map": lambda air: chained_correlation_matrix(air, distributions.CORRELATED_COLUMNS),
+    "missing_patterns": null_patterns,
+}
+
 
-def explore(spark: SparkSession, location: str, report_dir: str, parallelism: int = 6) -> DataFrame:
-    """Write each of the ``REPORTS`` and ``headlines`` under ``report_dir``; return the headlines.
+def explore(
+    spark: SparkSession,
+    location: str,
+    report_dir: str,
+    more: Reports | None = None,
+    parallelism: int = 6,
+) -> DataFrame:
+    """Write the ``REPORTS``, any ``more`` and ``headlines`` under ``report_dir``; return the last.
 
     The text is parsed once into Parquet and exposed as ``air``. Each report then reads only the few
-    columns it needs, ``parallelism`` reports at a time, and the headlines come from the reports.
+    columns it needs, ``parallelism`` reports at a time, and the headlines come from the reports. A
+    later run with ``more``, such as the ``DETAIL_REPORTS``, computes only those that are new.
     """
+    wanted = {**REPORTS, **(more or {})}
     output = JobOutput(spark, report_dir, source=Location(spark, location).fingerprint())
     air = register_flights(load_stage(output, location).flights.select(*FLIGHT_COLUMNS))
 
     def write(name: str) -> DataFrame:
-        return output.table(name, lambda: REPORTS[name](air))
+        return output.table(name, lambda: wanted[name](air))
 
-    reports = dict(zip(REPORTS, map_concurrently(spark, write, REPORTS, parallelism)))
+    reports = dict(zip(wanted, map_concurrently(spark, write, wanted, parallelism)))
     return output.table("headlines", lambda: _headlines(reports))
 
 

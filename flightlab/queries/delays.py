@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from flightlab.analysis import delays
+from flightlab.functions.flights import route
 from flightlab.plans.explore import store_status_subsets
 from flightlab.queries.sql_parts import HOUR_BUCKET, HUB_LIST, TIME_OF_DAY
 from flightlab.sources.scratch import scratch_path
@@ -74,6 +75,21 @@ def mean_delay_by_carrier(spark: SparkSession, data_dir: str) -> DataFrame:
 MEAN_DELAY_BY_CARRIER_SQL = f"SELECT unique_carrier, {_MEAN_DELAY} FROM flights GROUP BY ALL"
 
 
+def largest_carrier_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five largest carriers, ranked among themselves by mean departure delay."""
+    return delays.largest_carrier_delays(read_flights(spark, data_dir))
+
+
+LARGEST_CARRIER_DELAYS_SQL = """
+SELECT *, (rank() OVER (ORDER BY mean_delay NULLS LAST))::INT AS delay_rank
+FROM (
+    SELECT (row_number() OVER (ORDER BY count(*) DESC, unique_carrier))::INT AS position,
+           unique_carrier, count(*) AS n_flights, avg(dep_delay_new) AS mean_delay
+    FROM flights WHERE unique_carrier IS NOT NULL GROUP BY unique_carrier QUALIFY position <= 5
+)
+"""
+
+
 def mean_delay_by_carrier_weekday(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each carrier's mean departure delay on each weekday."""
     return delays.mean_delay(read_flights(spark, data_dir), "unique_carrier", "day_of_week")
@@ -92,6 +108,14 @@ def mean_delay_by_origin(spark: SparkSession, data_dir: str) -> DataFrame:
 MEAN_DELAY_BY_ORIGIN_SQL = f"SELECT origin, {_MEAN_DELAY} FROM flights GROUP BY ALL"
 
 
+def mean_delay_by_route(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each directed route's mean departure delay."""
+    return delays.mean_delay(read_flights(spark, data_dir), route())
+
+
+MEAN_DELAY_BY_ROUTE_SQL = f"SELECT {_ROUTE}, {_MEAN_DELAY} FROM flights GROUP BY ALL"
+
+
 def worst_origins(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten origins with the highest mean departure delay, and any that tie with them."""
     return delays.worst_origins(read_flights(spark, data_dir))

@@ -63,7 +63,7 @@ QUALIFY position <= 5
 
 def busiest_origins(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fifty origin airports with the most flights."""
-    return traffic.busiest(read_flights(spark, data_dir), "origin", 50)
+    return traffic.busiest(read_flights(spark, data_dir), "origin")
 
 
 BUSIEST_ORIGINS_SQL = """

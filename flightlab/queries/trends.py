@@ -68,6 +68,27 @@ FROM (SELECT {_HOURS} FROM records WHERE fl_date = DATE '2000-01-01' GROUP BY 1,
 """
 
 
+def first_day_carrier_profile(
+    spark: SparkSession, data_dir: str, day: date = FIRST_DAY
+) -> DataFrame:
+    """Each carrier's mean arrival delay hour by hour through one day of the raw extracts."""
+    return trends.hourly_profile(_extract_day(spark, data_dir, day), ["unique_carrier"])
+
+
+FIRST_DAY_CARRIER_PROFILE_SQL = f"""
+WITH {EXTRACT_LINES}, {RECORDS}, hours AS (
+    SELECT unique_carrier, {_HOURS} FROM records WHERE fl_date = DATE '2000-01-01' GROUP BY 1, 2, 3
+)
+SELECT unique_carrier,
+       (row_number() OVER (PARTITION BY unique_carrier ORDER BY arr_hour NULLS LAST))::INT
+           AS position,
+       arr_hour, n_flights, mean_arr_delay,
+       lead(mean_arr_delay) OVER (PARTITION BY unique_carrier, arr_hour IS NULL ORDER BY arr_hour)
+           AS next_mean
+FROM hours
+"""
+
+
 def first_day_carrier_trend(spark: SparkSession, data_dir: str, day: date = FIRST_DAY) -> DataFrame:
     """Each carrier's smoothed arrival delay through one day of the raw extracts."""
     return trends.carrier_trend(_extract_day(spark, data_dir, day))

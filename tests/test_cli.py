@@ -29,6 +29,13 @@ def test_extracts_are_loaded_and_shown(spark, tmp_path, capsys):
     assert "417.0" in capsys.readouterr().out
 
 
+def test_cleaning_takes_its_cutoff_as_an_option(spark, tmp_path):
+    write_extract(tmp_path / "inbox/a.csv", "2000,1,2000-01-05,38", "2000,1,2000-01-06,39")
+    for name, options, n_kept in (("usual", [], 1), ("lenient", ["--cutoff", "100"], 2)):
+        main(["clean", str(tmp_path / "inbox"), str(tmp_path / name), *options])
+        assert spark.read.parquet(str(tmp_path / name / "sets")).count() == n_kept
+
+
 def test_merged_table_feeds_other_commands_with_its_current_rows(spark, tmp_path):
     history, reports, table, out = (str(tmp_path / name) for name in "abcd")
     flights_of(spark, [{}, {}]).write.parquet(history)

@@ -10,7 +10,7 @@ import pytest
 from flightlab.operators import placement
 from flightlab.operators.reports import new_flight_reports
 from flightlab.plans.clean import RECORD_KEY, clean_and_split
-from flightlab.plans.explore import REPORTS, explore
+from flightlab.plans.explore import DETAIL_REPORTS, REPORTS, explore
 from flightlab.plans.load import load_bucket, load_extracts
 from flightlab.plans.merge import keep_current, merge_reports, start_from_history
 from flightlab.plans.monthly_summary import MonthlyDelaySummary
@@ -228,10 +228,17 @@ def test_bucket_load_names_its_table_and_keeps_rejected_lines(spark, tmp_path):
     assert rows_of(load.rejected, "file_name", "line_no", "reason") == [("a.csv", 3, "bad_date")]
 
 
-def test_exploration_writes_every_report(spark, small_dir, tmp_path):
-    explore(spark, table_path(small_dir, "bucket_objects"), str(tmp_path))
+def test_exploration_writes_every_report_and_adds_details_later(spark, data_dir, tmp_path):
+    location = table_path(data_dir, "bucket_objects")
+    explore(spark, location, str(tmp_path))
     assert all(spark.read.parquet(str(tmp_path / name)).count() for name in REPORTS)
 
+    before = files_in(tmp_path)
+    explore(spark, location, str(tmp_path), DETAIL_REPORTS)
+    assert all(spark.read.parquet(str(tmp_path / name)).count() for name in DETAIL_REPORTS)
+    added = {path.relative_to(tmp_path).parts[0] for path in files_in(tmp_path) - before}
+    assert added == DETAIL_REPORTS.keys()
+
 
 @pytest.mark.parametrize("folder", ["data_dir", "awkward_dir"])
 def test_cleaning_accounts_for_every_record(spark, request, tmp_path, folder):
