@@ -20,6 +20,9 @@ SPLIT_WEIGHTS = {"training": 0.75, "validation": 0.25}
 FOLD_COUNT = 5
 SAMPLE_SIZE = 10_000
 
+# A sample up to this size is picked by one task.
+SMALL_SAMPLE = 100_000
+
 
 def with_key(
     table: DataFrame, key: Sequence[str] | None = None
@@ -42,15 +45,23 @@ def sample_rows(
     """Exactly ``size`` rows without replacement, or all if there are fewer. ``key`` is unique.
 
     The sample is the rows with the lowest draws. Draws too high to be among those are dropped
-    during the scan (Meng, 2013), so little more than ``size`` rows are sorted whatever the table's
-    size.
+    during the scan. In a large sample, draws too low to be left out stay where they are, so only
+    about ``20 * sqrt(size)`` doubtful rows meet in one task (Meng, 2013).
     """
     if size < 0:
         raise ValueError(f"the sample size must not be negative, but is {size}")
+    n_rows = table.count()
+    if size >= n_rows:
+        return table
     draw = uniform_draw(key, seed, "sample")
-    # By the Chernoff bound, the chance of fewer than `size` candidates is below exp(-50).
-    candidates = size + 10 * math.sqrt(size) + 100
-    return table.where(draw < candidates / max(table.count(), 1)).orderBy(draw, *key).limit(size)
+    # By the Chernoff bound, the chance that a count is off by this much is below exp(-50).
+    margin = 10 * math.sqrt(size) + 100
+    candidates = table.where(draw < (size + margin) / n_rows)
+    if size <= SMALL_SAMPLE:
+        return candidates.orderBy(draw, *key).limit(size)
+    candidates, is_certain = materialize(candidates), draw < (size - margin) / n_rows
+    certain, doubtful = candidates.where(is_certain), candidates.where(~is_certain)
+    return certain.union(doubtful.orderBy(draw, *key).limit(size - certain.count()))
 
 
 def assign_split(

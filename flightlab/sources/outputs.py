@@ -14,7 +14,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from flightlab.sources.folders import Location, OwnFolder, files_fingerprint
+from flightlab.sources.folders import Location, OwnFolder, files_fingerprint, without_wildcards
 from flightlab.sources.tables import small_table
 
 _MARKER = "_FINISHED"
@@ -31,7 +31,8 @@ def read_parts(root: Location, parts: Sequence[str], schema: StructType) -> Data
     if not parts:
         return small_table(root.spark, [], schema)
     reader = root.spark.read.schema(schema).option("basePath", root.path)
-    return reader.parquet(*((root / part).path for part in parts)).select(*schema.names)
+    paths = [without_wildcards((root / part).path) for part in parts]
+    return reader.parquet(*paths).select(*schema.names)
 
 
 def table_fingerprint(table: DataFrame) -> dict:

@@ -20,7 +20,8 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
     }
-    session = session_builder("tests").master("local[*]").config(map=settings).getOrCreate()
+    # Each task has two attempts, as it would have several on a cluster.
+    session = session_builder("tests").master("local[*,2]").config(map=settings).getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from flightlab.analysis.delays import hub_delay_stats, sampled_hub_delay_stats
 from flightlab.analysis.traffic import fold_traffic
 from flightlab.functions.flights import HUBS
+from flightlab.functions.numbers import uniform_draw
 from flightlab.operators.sampling import (
     assign_folds,
     assign_split,
@@ -102,3 +103,11 @@ def test_senseless_settings_are_refused(flights):
         assign_split(flights, {"a": 2, "b": -1})
     with pytest.raises(ValueError, match="2 folds"):
         assign_folds(flights, 1)
+
+
+@pytest.mark.parametrize("size", [0, 1, 1_500, 2_999])
+def test_large_sample_has_the_rows_that_sorting_would_give(flights, monkeypatch, size):
+    by_sorting = rows_of(flights.orderBy(uniform_draw(["flight_id"], 7, "sample")).limit(size))
+    assert rows_of(sample_rows(flights, size, seed=7)) == by_sorting
+    monkeypatch.setattr("flightlab.operators.sampling.SMALL_SAMPLE", 0)
+    assert rows_of(sample_rows(flights.repartition(5), size, seed=7)) == by_sorting

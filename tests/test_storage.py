@@ -56,6 +56,12 @@ def test_finished_stage_is_reused_and_unfinished_one_redone(spark, tmp_path):
     assert again.table("second", lambda: spark.range(2)).count() == 2
 
 
+def test_output_folder_is_never_taken_for_a_pattern(spark, tmp_path):
+    JobOutput(spark, str(tmp_path / "run1")).table("rows", lambda: spark.range(1))
+    stored = JobOutput(spark, str(tmp_path / "run[1]")).table("rows", lambda: spark.range(2))
+    assert stored.count() == 2
+
+
 def test_job_refuses_a_folder_that_is_not_its_own(spark, tmp_path):
     JobOutput(spark, str(tmp_path / "job"), seed=1)
     with pytest.raises(ValueError, match="other inputs or settings"):
