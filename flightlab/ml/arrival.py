@@ -7,7 +7,7 @@ Spark job can load and apply it, to a table or a stream, without this package.
 import math
 from collections.abc import Sequence
 
-from pyspark.ml import PipelineModel
+from pyspark.ml import PipelineModel, Transformer
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from flightlab.ml.cells import BIN_SUFFIX
 from flightlab.ml.forest import Forest, forest_of
+from flightlab.ml.formula import fit_encoding
 from flightlab.ml.imputation import fit_median_imputer
 from flightlab.ml.inputs import (
     CANDIDATE_CATEGORIES,
@@ -28,6 +29,7 @@ from flightlab.ml.linear import LeastSquares
 from flightlab.operators.moments import moments
 from flightlab.operators.placement import spread
 from flightlab.operators.sampling import DEFAULT_SEED
+from flightlab.sources.scratch import materialize
 from flightlab.sources.tables import small_table
 
 # The lasso keeps a level whose effect is about this many standard errors from none.
@@ -99,9 +101,10 @@ def fit_candidate_model(
 ) -> PipelineModel:
     """Fit a linear model with airports and carrier to raw, labelled flights, dropping none.
 
-    Missing numbers take the training median and are flagged in ``<column>_missing``. Hundreds of
-    small airports would fit noise, so a lasso keeps only the levels with evidence behind them. Its
-    penalty follows the standard error of a coefficient and so fades as the data grows.
+    Missing numbers take the training median and are flagged in ``<column>_missing``. Least squares
+    on the numbers gives a ``baseline``, and the categories explain what that leaves over. Hundreds
+    of small airports would fit noise, so a lasso keeps only the levels with evidence behind them.
+    Its penalty follows the standard error of a coefficient and so fades as the data grows.
     """
     prepare = SQLTransformer(statement=preparation_sql(numeric))
     prepared = prepare.transform(training)
@@ -109,8 +112,32 @@ def fit_candidate_model(
     filled = fill.transform(prepared)
 
     numbers = moments(filled, (*numeric, LABEL))
-    noise = LeastSquares().solve(numbers, numeric).rmse(numbers)
-    penalty = _LEVEL_EVIDENCE * noise / math.sqrt(numbers.n)
-    lasso = LinearRegression(regParam=penalty, elasticNetParam=1.0)
-    model = fit_regressor(filled, LABEL, (*numeric, *categories), lasso)
-    return PipelineModel([prepare, fill, *model.stages])
+    line = LeastSquares().solve(numbers, numeric)
+    baseline = _adding("baseline", line.prediction_sql())
+    penalty = _LEVEL_EVIDENCE * line.rmse(numbers) / math.sqrt(numbers.n)
+    effects = _fit_level_effects(baseline.transform(filled), categories, penalty)
+    total = _adding("prediction", "baseline + level_effect")
+    return PipelineModel([prepare, fill, baseline, *effects, total])
+
+
+def _fit_level_effects(
+    rows: DataFrame, categories: Sequence[str], penalty: float
+) -> list[Transformer]:
+    """Stages that add ``level_effect``: a lasso's estimate of what the ``baseline`` misses.
+
+    Flights that share all their levels share their indicators. A fit to their mean residual,
+    weighted by their number, therefore equals the fit to the flights, which MLlib never sees.
+    """
+    residual = F.avg(F.col(LABEL) - F.col("baseline")).alias("label")
+    groups = materialize(rows.groupBy(*categories).agg(residual, F.count("*").alias("weight")))
+    encoding = fit_encoding(groups, categories)
+    if not encoding.slot_names:
+        return [_adding("level_effect", "0D")]
+    lasso = LinearRegression(
+        regParam=penalty, elasticNetParam=1.0, weightCol="weight", predictionCol="level_effect"
+    )
+    return [*encoding.model.stages, lasso.fit(encoding.model.transform(groups))]
+
+
+def _adding(name: str, expression: str) -> SQLTransformer:
+    return SQLTransformer(statement=f"SELECT *, {expression} AS {name} FROM __THIS__")

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flightlab.operators.moments import Moments
+from flightlab.schema import quoted
 
 # Relative differences below the tolerance are floating-point noise.
 _TOLERANCE = 1e-13
@@ -32,10 +33,14 @@ class LinearFit:
         """The coefficients followed by ``intercept``."""
         return {**self.coefficients, "intercept": self.intercept}
 
+    def prediction_sql(self) -> str:
+        """The model as SQL text over the feature columns, for saving inside a pipeline."""
+        terms = [f"double({quoted(name)}) * {size!r}D" for name, size in self.coefficients.items()]
+        return " + ".join([f"{self.intercept!r}D", *terms])
+
     def prediction(self) -> Column:
         """The model as an expression over the feature columns."""
-        products = (F.col(name).cast("double") * size for name, size in self.coefficients.items())
-        return sum(products, F.lit(self.intercept))
+        return F.expr(self.prediction_sql())
 
     def transform(self, table: DataFrame) -> DataFrame:
         """Add ``prediction``, as an MLlib model would."""

@@ -171,7 +171,7 @@ def _whole_blocks(files: DataFrame) -> DataFrame:
     """Replace each non-empty ``body`` by one block of ``lines`` with its header."""
     text = without_byte_order_mark(F.make_valid_utf8(F.col("body").cast("string")))
     pieces = F.col("pieces")
-    ends_with_line_end = (F.element_at(pieces, -1) == "").cast("int")
+    ends_with_line_end = ((F.element_at(pieces, -1) == "") & (F.size(pieces) > 1)).cast("int")
     return (
         files.where(F.octet_length("body") > 0)
         .withColumn("pieces", F.split(text, r"\r?\n"))

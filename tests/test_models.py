@@ -5,6 +5,7 @@ import pytest
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
+from flightlab.ml.arrival import fit_candidate_model
 from flightlab.ml.forest import Forest, forest_of
 from flightlab.ml.inputs import (
     CANDIDATE_FEATURES,
@@ -147,6 +148,19 @@ def test_saved_candidate_model_knows_its_fills_and_airports(spark, tmp_path):
     assert dict(rows_of(scored, "origin", "prediction")) == pytest.approx(expected, abs=1.5)
 
 
+@pytest.mark.parametrize("origins", [("ATL",), ("ATL", "DEN")])
+def test_candidate_model_also_learns_from_flights_without_a_carrier(spark, origins):
+    changes = [
+        {"unique_carrier": None, "origin": origin, "arr_delay": 20 * index + n % 3}
+        for index, origin in enumerate(origins)
+        for n in range(300)
+    ]
+    flights = flights_of(spark, changes)
+    scored = fit_candidate_model(flights).transform(flights)
+    expected = {origin: 20 * index + 1 for index, origin in enumerate(origins)}
+    assert dict(rows_of(scored, "origin", "prediction")) == pytest.approx(expected, abs=1)
+
+
 def test_new_flights_are_scored_from_their_latest_report(spark, small_dir, usable):
     expected = run_duckdb(models.NEW_FLIGHTS_SQL, small_dir).to_pandas()
     found = models.score_new_flights(spark, small_dir).toPandas()

@@ -234,6 +234,12 @@ def test_bucket_load_names_its_table_and_keeps_rejected_lines(spark, tmp_path):
     assert rows_of(load.rejected, "file_name", "line_no", "reason") == [("a.csv", 3, "bad_date")]
 
 
+def test_object_with_only_a_byte_order_mark_has_no_line_to_reject(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("\ufeff")
+    load = load_bucket(spark, str(tmp_path / "a.csv"), str(tmp_path / "out"))
+    assert load.flights.isEmpty() and load.rejected.isEmpty()
+
+
 def test_exploration_writes_every_report_and_adds_details_later(spark, data_dir, tmp_path):
     location = table_path(data_dir, "bucket_objects")
     explore(spark, location, str(tmp_path))
