@@ -2,7 +2,7 @@
 
 The stream's state remembers what each flight currently counts for. A newer report emits the
 difference to that, and each batch's differences are added to the stored totals. A batch therefore
-costs in proportion to its own size, not to the number of flights seen so far.
+costs in proportion to the state that it touches, not to the number of flights seen so far.
 """
 
 from collections.abc import Iterator
@@ -31,8 +31,9 @@ from flightlab.streaming.common import (
     watch,
 )
 
-# Consecutive flight numbers share one state entry, and so one call into Python per batch.
-FLIGHTS_PER_ENTRY = 1_024
+# Consecutive flight numbers share one state entry, and so one call into Python per batch. A call
+# takes milliseconds however few its rows, while even a full entry stays under a megabyte.
+FLIGHTS_PER_ENTRY = 16_384
 
 _TOTALS = ("n_flights", "n_late", "n_delays", "sum_delay")
 _CHANGE_SCHEMA = "unique_carrier string, " + ", ".join(f"{name} bigint" for name in _TOTALS)
