@@ -56,6 +56,10 @@ class Location:
         finally:
             stream.close()
 
+    def create_folder(self) -> None:
+        """Make this folder and those above it, unless they exist."""
+        self._file_system.mkdirs(self._hadoop_path)
+
     def create_text(self, text: str) -> None:
         """Create this new file. It appears with its whole content or not at all."""
         draft = Location(self.spark, f"{self.path}.{uuid.uuid4().hex}")
