@@ -1,11 +1,6 @@
 """Results are the same when tasks die halfway through their rows and are run again."""
 
-from collections.abc import Iterator
-from pathlib import Path
-
-import pyarrow as pa
 import pytest
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
 from flightlab.analysis import delays
@@ -15,22 +10,7 @@ from flightlab.plans.explore import store_status_subsets
 from flightlab.plans.merge import keep_current
 from flightlab.plans.modelling import holdout_forest
 from flightlab.sources.scratch import scratch_path
-from tests.support import assert_same_rows, report, reports_of
-
-
-def unreliable(table: DataFrame, log: Path) -> DataFrame:
-    """The table, read by tasks whose first attempt passes on rows and then fails."""
-
-    def fail_once(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        task = TaskContext.get()
-        for batch in batches:
-            yield batch[: len(batch) // 2]
-            if task.attemptNumber() == 0:
-                (log / str(task.taskAttemptId())).touch()
-                raise OSError("failed on purpose")
-            yield batch[len(batch) // 2 :]
-
-    return table.mapInArrow(fail_once, table.schema)
+from tests.support import assert_same_rows, report, reports_of, unreliable
 
 
 def sample(flights: DataFrame) -> DataFrame:
