@@ -3,12 +3,13 @@
 from typing import NamedTuple
 
 # A sentence is examined only if it has one of these, in any case.
-KEYWORDS = ("licen", "right", "permi", "warrant", "distribut", "domain", "gpl", "under", "advertis")
+KEYWORDS = "licen right permi warrant distribut domain gpl under advertis endorse".split()
 
 # Rewritings, in order, that give every wording of a lower-case sentence one normal form.
 NORMAL_FORMS = (
     (r"(?<=\d)\+", " or later"),
     ("©", " copyright "),
+    ("licen[cs]e:", " licensed under "),
     (r"[^\p{L}\p{N}]+", " "),
     ("licenc", "licens"),
     (r"(?<=gpl)v(?=\d)", " "),
@@ -28,7 +29,7 @@ NORMAL_FORMS = (
     ("share ?alike", "sa"),
     ("no ?deriv(ative)?s", "nd"),
     ("(released|distributed|published|available|provided|modify it) under", "licensed under"),
-    (r"subject to|governed by|spdx license identifier|^ ?license\b", "licensed under"),
+    ("subject to|governed by|spdx license identifier", "licensed under"),
     ("licensed under (the )?(terms (and conditions )?of )?(the |an? )?", "licensed under "),
     (r"\b(not|never|no longer)( be)? licensed under", "license denied"),
 )
