@@ -50,8 +50,9 @@ class BKTree(NamedTuple):
                 distance = hamming(queries[query], self.fingerprints[node])
                 near = distance <= radius
                 yield query[near], node[near]
-                low = first_child[node * _DISTANCES + np.maximum(distance - radius, 0)]
-                high = first_child[node * _DISTANCES + np.minimum(distance + radius + 1, _DISTANCES)]
+                first_edge = node * _DISTANCES
+                low = first_child[first_edge + np.maximum(distance - radius, 0)]
+                high = first_child[first_edge + np.minimum(distance + radius + 1, _DISTANCES)]
                 query, node = np.repeat(query, high - low), ranges(low, high - low)
 
 

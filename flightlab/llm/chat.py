@@ -29,7 +29,7 @@ class ChatTemplate(NamedTuple):
 def format_conversations(
     turns: DataFrame, template: ChatTemplate = ChatTemplate(), turns_per_part: int = 1024
 ) -> DataFrame:
-    """Render the maximal conversations among turns with ``conv_id``, ``turn``, ``role`` and ``text``.
+    """Render the maximal conversations in a table of ``conv_id, turn, role, text``.
 
     A conversation is dropped if its roles and texts begin a longer one, or equal those of one with
     a smaller id. The others give ``conv_id``, ``part``, ``n_turns``, ``text``, and ``loss_spans``:

@@ -108,7 +108,7 @@ def _grow(features: Features, wanted: np.ndarray, rows: np.ndarray) -> list[Cond
 def _best_threshold(
     name: str, above: bool, values: np.ndarray, wanted: np.ndarray
 ) -> tuple[float, float, Condition]:
-    """The best cut's FOIL gain, the relative width of the gap that it lies in, and its condition."""
+    """The best cut's FOIL gain, the relative width of its gap, and its condition."""
     distinct, which = np.unique(values, return_inverse=True)
     covered, hits = np.cumsum(np.bincount(which))[:-1], np.cumsum(np.bincount(which, wanted))[:-1]
     if above:

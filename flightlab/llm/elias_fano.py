@@ -1,8 +1,8 @@
 """The Elias-Fano code of a non-decreasing sequence of unsigned integers, with random access.
 
 Of ``n`` values up to ``u``, the low ``log2(u / n)`` bits are packed as they are. The high bits of
-value ``i`` set bit ``high + i`` of a vector under ``3n`` bits long. The place of every 128th set bit
-is kept as well, so selecting the ``i``-th scans a few words.
+value ``i`` set bit ``high + i`` of a vector under ``3n`` bits long. The place of every 128th set
+bit is kept as well, so selecting the ``i``-th scans a few words.
 """
 
 import struct

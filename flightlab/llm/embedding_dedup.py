@@ -35,9 +35,9 @@ def embedding_groups(
 ) -> DataFrame:
     """Each ``vec_id`` with ``n_links``, ``component_id`` and the least ``audited_recall`` it met.
 
-    Two ``embedding``s link if they have equal ``within`` values and lengths, and a search finds them
-    at a cosine of ``threshold`` or more. Each search doubles its ``beam`` until an audit against
-    brute force reaches ``target_recall``. Exact copies are indexed once and always link.
+    Two ``embedding``s link if they have equal ``within`` values and lengths, and a search finds
+    them at a cosine of ``threshold`` or more. Each search doubles its ``beam`` until an audit
+    against brute force reaches ``target_recall``. Exact copies are indexed once and always link.
 
     A vector links with nothing if it or its ``within`` value is null, or if it is empty, zero or
     has a null or non-finite component. Ids are settled by ``one_row_per_id``.
@@ -48,7 +48,8 @@ def embedding_groups(
     rows = embeddings.select(F.col("vec_id").cast("long"), "embedding", label)
     content = F.unhex(F.sha2(F.to_json(F.struct("label", "embedding")), 256))
     usable = F.col("label").isNotNull() & _has_direction(F.col("embedding"))
-    rows = stored(one_row_per_id(rows, "vec_id").withColumn("content", F.when(usable, content)), "vectors")
+    rows = one_row_per_id(rows, "vec_id").withColumn("content", F.when(usable, content))
+    rows = stored(rows, "vectors")
     distinct = stored(_distinct_vectors(rows), "distinct-vectors")
 
     size = F.least(F.lit(shard_size), F.ceil(_MAX_SHARD_VALUES / F.col("group.dimensions")))
@@ -134,7 +135,8 @@ def _search_graph(
     threshold: float, beam: int, target: float, index: Arrays, block: Arrays, is_own_shard: bool
 ) -> Arrays:
     """For each vector of either side, the vectors it was linked with here and its local root."""
-    vectors, queries = (_unit(side["vectors"].reshape(len(side["ids"]), -1)) for side in (index, block))
+    width = len(index["vectors"]) // len(index["ids"])
+    vectors, queries = (_unit(side["vectors"].reshape(-1, width)) for side in (index, block))
     graph = Graph(vectors, index["leaders"], index["links"], threshold)
     beam, recall = audited_beam(graph, queries, beam, target)
     sides = [index] if is_own_shard else [index, block]

@@ -112,12 +112,14 @@ class Graph(NamedTuple):
             near = links[beams[each, slot]]
             fresh = ~visited[rows[:, None], near]
             visited[rows[:, None], near] = True
-            scores = np.hstack([scores, np.where(fresh, self._cosines(queries[rows], near), -np.inf)])
+            offered = np.where(fresh, self._cosines(queries[rows], near), -np.inf)
+            scores = np.hstack([scores, offered])
+            beams, is_open = np.hstack([beams, near]), np.hstack([is_open, fresh])
             best = np.argpartition(scores, -width)[:, -width:] + each[:, None] * scores.shape[1]
-            beams, is_open = np.hstack([beams, near]).take(best), np.hstack([is_open, fresh]).take(best)
+            scores, beams, is_open = scores.take(best), beams.take(best), is_open.take(best)
             busy = is_open.any(axis=1)
             result[rows[~busy]] = beams[~busy]
-            rows, beams, is_open, scores = rows[busy], beams[busy], is_open[busy], scores.take(best[busy])
+            rows, scores, beams, is_open = rows[busy], scores[busy], beams[busy], is_open[busy]
         return result
 
     def _insert(self, batch: np.ndarray) -> None:
@@ -144,7 +146,7 @@ class Graph(NamedTuple):
         self.leaders[batch] = leaders
 
     def _link_back(self, links: np.ndarray, nodes: np.ndarray) -> None:
-        """Offer the nodes to their new neighbours, each of which weighs up to ``_DEGREE`` offers."""
+        """Offer the nodes to their new neighbours, which weigh up to ``_DEGREE`` offers each."""
         sources, targets = np.repeat(nodes, _DEGREE), links[nodes, :_DEGREE].ravel()
         order = np.lexsort((-np.vecdot(self.vectors[sources], self.vectors[targets]), targets))
         touched, first, row = np.unique(targets[order], return_index=True, return_inverse=True)
@@ -154,7 +156,7 @@ class Graph(NamedTuple):
         links[touched] = self._select(touched, np.hstack([links[touched], offers]), 2 * _DEGREE)
 
     def _select(self, nodes: np.ndarray, offered: np.ndarray, room: int) -> np.ndarray:
-        """The links to keep: first those nearer to the node than to any nearer link that is kept."""
+        """The links to keep: first those nearer to the node than to any link kept before."""
         offered = np.sort(offered)
         void = _repeats(offered) | (offered == nodes[:, None])
         scores = np.where(void, -np.inf, self._cosines(self.vectors[nodes], offered))

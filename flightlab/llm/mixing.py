@@ -38,8 +38,9 @@ def mix_sources(
 
     The exponent is lowered from 1 until the weights have ``target_entropy`` times the entropy of
     equal weights, or until a source would be read more than ``max_epochs`` times. Each source's
-    documents are hashed into blocks of about ``block_tokens``. Every epoch reads the blocks in a new
-    seeded order, and reading stops before the first document that would exceed the source's quota.
+    documents are hashed into blocks of about ``block_tokens``. Every epoch reads the blocks in a
+    new seeded order, and reading stops before the first document that would exceed the source's
+    quota.
 
     A draw has ``doc_id``, ``source``, ``n_tokens``, ``epoch``, the source's ``weight`` and a
     ``position`` from 0 to 1; sorted by position, the sources are mixed evenly throughout.

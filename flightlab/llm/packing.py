@@ -69,14 +69,15 @@ def pack_documents(
 
 
 def assemble_sequences(pieces: DataFrame) -> DataFrame:
-    """One row per sequence of ``pack_documents``: its ``ids``, ``doc_ids`` and their ``offsets``."""
+    """One row per sequence of ``pack_documents``: ``ids``, ``doc_ids`` and their ``offsets``."""
     in_order = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("pieces")
+    joined = F.aggregate("pieces.ids", F.lit(b""), lambda ids, more: F.concat(ids, more))
     return (
         pieces.groupBy("sequence_id")
         .agg(in_order)
         .select(
             "sequence_id",
-            F.aggregate("pieces.ids", F.lit(b""), lambda ids, more: F.concat(ids, more)).alias("ids"),
+            joined.alias("ids"),
             F.col("pieces.doc_id").alias("doc_ids"),
             F.col("pieces.offset").alias("offsets"),
         )
@@ -135,7 +136,7 @@ def _cut_pieces(docs: DataFrame, encoder: Encoder, capacity: int, end_id: int) -
 
 
 def _rank_within_length(pieces: DataFrame, histogram: Mapping[int, int]) -> DataFrame:
-    """Add ``rank``, from 0. A common length is ranked in many lanes that are then put end to end."""
+    """Add ``rank``, from 0. A common length is ranked in many lanes, which are put end to end."""
     widths = [(length, math.ceil(n / _PIECES_PER_LANE)) for length, n in histogram.items()]
     lanes = small_table(pieces.sparkSession, widths, "length long, n_lanes long")
     laned = pieces.join(F.broadcast(lanes), "length").withColumn(

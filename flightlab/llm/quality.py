@@ -21,9 +21,9 @@ def learn_quality_rules(
 ) -> list[Rule]:
     """Rules for rejecting documents, from ``labels`` with ``doc_id`` and ``quality`` 0 or 1.
 
-    They are fitted to a repeatable sample of at most ``max_examples`` labelled documents, less those
-    that the fixed rules reject anyway. Null and contradictory labels are ignored, and a repeated id
-    is one example. Without examples of both kinds there are no rules.
+    They are fitted to a repeatable sample of at most ``max_examples`` labelled documents, less
+    those that the fixed rules reject anyway. Null and contradictory labels are ignored, and a
+    repeated id is one example. Without examples of both kinds there are no rules.
     """
     verdicts = (
         labels.where(F.col("quality").isin(0, 1))
@@ -38,7 +38,7 @@ def learn_quality_rules(
     examples = (
         docs.select("doc_id", "text")
         .join(F.broadcast(sample), "doc_id")
-        .select("doc_id", "best", once(text_counts(F.col("text"))).alias("counts"))
+        .select("doc_id", "best", _counted_text())
         .groupBy("doc_id", "best")
         .agg(F.max(counts).alias("counts"))
         .where(~_fails_base(counts))
@@ -59,7 +59,7 @@ def judge_quality(docs: DataFrame, rules: list[Rule]) -> DataFrame:
     Each row is judged alone, whether or not its id is null or repeated. Input columns that have the
     name of an added one are replaced.
     """
-    counted = docs.select(F.struct("*").alias("row"), once(text_counts(F.col("text"))).alias("counts"))
+    counted = docs.select(F.struct("*").alias("row"), _counted_text())
     counts = F.col("counts")
     added = {name: counts[name] for name in counted.schema["counts"].dataType.names}
     added["base_failed"] = _fails_base(counts)
@@ -69,6 +69,10 @@ def judge_quality(docs: DataFrame, rules: list[Rule]) -> DataFrame:
     return counted.select(*(column.alias(name) for name, column in (given | added).items()))
 
 
+def _counted_text() -> Column:
+    return once(text_counts(F.col("text"))).alias("counts")
+
+
 def _fails_base(counts: Column) -> Column:
     too_repetitive = 100 * counts["n_repeat_words"] > MAX_REPEATED_PERCENT * counts["n_words"]
     return (counts["n_words"] < MIN_WORDS) | too_repetitive

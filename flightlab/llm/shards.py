@@ -21,8 +21,8 @@ def build_indexes(
 ) -> DataFrame:
     """Store one row per shard with the arrays, typed by ``schema``, that ``build`` makes of it.
 
-    ``rows`` have a ``group`` and an ``id`` that is unique in it. A group is dealt by the hash of the
-    id into as many parts as keep them to about ``size`` rows.
+    ``rows`` have a ``group`` and an ``id`` that is unique in it. A group is dealt by the hash of
+    the id into as many parts as keep them to about ``size`` rows.
     """
 
     def index(shard: pa.Table) -> pa.Table:

@@ -10,7 +10,7 @@ still receives many copies of a run settles them as they arrive.
 import math
 from collections.abc import Iterable, Iterator, Sequence
 from functools import partial
-from itertools import groupby, pairwise
+from itertools import batched, groupby, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -33,9 +33,9 @@ _BUCKETS_PER_TASK = 4
 _MAX_BUCKETS = 2**25
 
 _BLANK = np.isin(np.arange(256), list(b" \t\n\v\f\r"))
-_SPAN = pa.struct({"start": pa.int64(), "end": pa.int64()})
+_SPANS = pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))
 _CUT_TEXT = pa.schema(
-    {"text": pa.string(), "n_words": pa.int64(), "n_removed": pa.int64(), "removed": pa.list_(_SPAN)}
+    {"text": pa.string(), "n_words": pa.int64(), "n_removed": pa.int64(), "removed": _SPANS}
 )
 
 
@@ -63,8 +63,8 @@ def remove_repeated_passages(
 ) -> DataFrame:
     """Cut out each word covered by ``window`` words that a document with a smaller id also has.
 
-    Windows are judged on the input. Words are parted by ASCII white space and compared unchanged;
-    a removed word takes the white space after it along. Each document gives ``doc_id``, the ``keep``
+    Windows are judged on the input. Words are parted by ASCII white space and compared unchanged; a
+    removed word takes the white space after it along. Each document gives ``doc_id``, the ``keep``
     columns, the remaining ``text``, its former ``n_words``, ``n_removed`` and the ``removed`` spans
     of word positions. There is one bucket for every ``bucket_bytes`` of text.
 
@@ -88,11 +88,12 @@ def remove_repeated_passages(
 def _repeated_places(docs: DataFrame, window: int, bucket_bytes: int) -> DataFrame:
     routing = _plan_routing(docs, window, bucket_bytes)
     n_tasks = task_count(docs, routing.n_buckets, _BUCKETS_PER_TASK)
+    count = partial(_count_buckets, window, bucket_bytes)
     return (
         docs.mapInArrow(partial(_send_runs, routing), "bucket long, places binary, strings binary")
         .repartition(n_tasks, "bucket")
         .sortWithinPartitions("bucket")
-        .mapInArrow(partial(_count_buckets, window, bucket_bytes), "doc_id long, start int, size int")
+        .mapInArrow(count, "doc_id long, start int, size int")
     )
 
 
@@ -206,5 +207,5 @@ def _cut(text: bytes, places: np.ndarray) -> tuple[bytes, int, int, list[tuple[i
     gone = np.cumsum(opened - closed) > 0
     spans = np.flatnonzero(np.diff(gone, prepend=False))
     kept = [0, *word_offsets[spans].tolist(), len(text)]
-    remainder = b"".join(text[start:end] for start, end in zip(kept[::2], kept[1::2]))
-    return remainder, len(gone) - 1, int(gone.sum()), list(map(tuple, spans.reshape(-1, 2).tolist()))
+    remainder = b"".join(text[start:end] for start, end in batched(kept, 2))
+    return remainder, len(gone) - 1, int(gone.sum()), list(batched(spans.tolist(), 2))

@@ -1,7 +1,8 @@
 """Word windows as super-k-mers: runs of consecutive windows that share a minimiser.
 
 A window's minimiser is the lowest hash among its short word sequences, so equal windows have equal
-minimisers wherever they stand. A run of ``n`` windows is packed as one string of ``n + k - 1`` words.
+minimisers wherever they stand. A run of ``n`` windows is packed as one string of ``n + k - 1``
+words.
 """
 
 from typing import NamedTuple
@@ -35,7 +36,8 @@ class Runs(NamedTuple):
 
     def are_copies(self) -> np.ndarray:
         """Which runs are here word for word under a smaller ``doc_id`` too."""
-        return _follow_another(self.strings.dictionary_encode().indices.to_numpy(), self.places[:, 0])
+        kinds = self.strings.dictionary_encode().indices.to_numpy()
+        return _follow_another(kinds, self.places[:, 0])
 
     def repeated_places(self, window: int) -> np.ndarray:
         """The places covered by windows that are here under a smaller ``doc_id`` too.

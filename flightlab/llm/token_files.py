@@ -28,7 +28,9 @@ _MAGIC = b"TOKEF001"
 # The magic, bytes per id, bytes of the coded boundaries, number of ids, and first document id.
 _HEADER = "<8sIIQq"
 _HEADER_BYTES = struct.calcsize(_HEADER)
+
 _DOCUMENTS_PER_BATCH = 512
+_ENTRY_SCHEMA = "shard string, first_doc_id long, n_docs long, n_tokens long"
 
 
 class TokenShard:
@@ -93,7 +95,7 @@ def write_token_files(
 
     docs = one_row_per_id(docs.select(F.col("doc_id").cast("long"), "text"))
     in_order = docs.repartitionByRange("doc_id").sortWithinPartitions("doc_id")
-    entries = in_order.mapInArrow(write, "shard string, first_doc_id long, n_docs long, n_tokens long")
+    entries = in_order.mapInArrow(write, _ENTRY_SCHEMA)
     order = Ordering(stored(entries, "shards"), [], ["first_doc_id"])
     manifest = order.running_sums(order.rows, {"end": F.col("n_tokens")})
     start = (F.col("end") - F.col("n_tokens")).alias("start")
@@ -101,7 +103,7 @@ def write_token_files(
 
 
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:
-    """Each stored document's ``doc_id``, ``start`` in the whole corpus, ``n_tokens`` and ``ids``."""
+    """Each stored document's ``doc_id``, ``start`` in the corpus, ``n_tokens`` and ``ids``."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
