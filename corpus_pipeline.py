@@ -5,6 +5,8 @@ All stages but the last return ``DOCUMENT_COLUMNS``, and all ignore any other co
 ``lang``, ``source`` and ``n_chars`` pass through, and no documents give no rows.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +17,9 @@ from flightlab.llm.quality import judge_quality, learn_quality_rules
 from flightlab.llm.queries import read_table
 from flightlab.llm.simhash import simhash_groups
 from flightlab.llm.substrings import remove_repeated_passages
-from flightlab.llm.tables import one_row_per_id, stored
+from flightlab.llm.tables import one_row_per_id
+from flightlab.sources.outputs import JobOutput, table_fingerprint
+from flightlab.sources.scratch import scratch_path
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
@@ -73,9 +77,15 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's ``documents``, each to the Parquet that the last one wrote."""
-    docs = read_table(spark, sf_dir, "documents")
+def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Apply the stages to the folder's ``documents``, each to the Parquet that the last wrote.
+
+    The stages are stored by name in ``output_dir``, by default a new shared folder. Run again with
+    the same folder and unchanged inputs, the pipeline carries on after its last finished stage.
+    """
+    docs, labels = (read_table(spark, sf_dir, name) for name in ("documents", "labels"))
+    inputs = [table_fingerprint(docs), table_fingerprint(labels)]
+    output = JobOutput(spark, output_dir or scratch_path(spark, "corpus"), inputs=inputs)
     for name, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir), name)
+        docs = output.table(name, partial(stage, spark, docs, sf_dir))
     return docs
