@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from flightlab.operators.placement import broadcast_if_small
-from flightlab.operators.reports import as_unreported, latest_reports, superseding_reports
+from flightlab.operators.reports import as_unreported, superseding_reports
 from flightlab.schema import FLIGHT_SCHEMA, REPORT_SCHEMA
-from flightlab.sources.monthly_table import MONTH_COLUMNS, MonthlyTable, months_of
+from flightlab.sources.monthly_table import MonthlyTable
+from flightlab.sources.outputs import JobOutput, rows_fingerprint, table_fingerprint
 from flightlab.sources.scratch import materialize
 
 # Each row remembers the report it came from, so that an older one cannot replace it later.
@@ -21,38 +21,33 @@ def current_flights(spark: SparkSession, folder: str) -> MonthlyTable:
 
 
 def start_from_history(history: DataFrame, folder: str) -> MonthlyTable:
-    """Fill the table with the loaded history, unless that has been done already."""
-    table = current_flights(history.sparkSession, folder)
-    if table.version() == 0:
+    """Fill the table with the loaded history, unless that has been done already.
+
+    A table that was started from other files, or from other flights of them, is refused.
+    """
+    spark, flights = history.sparkSession, rows_fingerprint(history.select("flight_id"))
+    JobOutput(spark, folder, source=table_fingerprint(history), flights=flights)
+    table = current_flights(spark, folder)
+    table.settle()
+    if table.is_empty():
         table.write_months(as_unreported(history))
     return table
 
 
 def keep_current(history: DataFrame, reports: DataFrame, folder: str) -> MonthlyTable:
-    """Merge reports into the table in ``folder``, which the first run starts from ``history``.
-
-    That run applies its reports on the way in, so that the history is written only once.
-    """
-    table = current_flights(history.sparkSession, folder)
-    if table.version():
-        merge_reports(table, reports)
-    else:
-        latest = materialize(latest_reports(reports))
-        reported = broadcast_if_small(latest.select("flight_id"))
-        unreported = as_unreported(history.join(reported, "flight_id", "left_anti"))
-        columns = table.schema.names
-        table.write_months(unreported.select(*columns).union(latest.select(*columns)))
+    """Merge reports into the table in ``folder``, which the first run fills from ``history``."""
+    table = start_from_history(history, folder)
+    merge_reports(table, reports)
     return table
 
 
 def merge_reports(table: MonthlyTable, reports: DataFrame) -> None:
     """Replace each reported flight by its latest report, or add it. Merging again changes nothing.
 
-    Only months that gain, lose or change a flight are rewritten, and all in one step. The others
-    are scanned for their flight numbers and stamps alone.
+    Only files with a flight that changes are rewritten; the others are scanned for their flight
+    numbers and stamps alone. Since one correction costs a file, gather small batches first.
     """
-    winners = materialize(superseding_reports(reports, table.read(), recall=MONTH_COLUMNS))
-    left = winners.where("previous IS NOT NULL").select("previous.year", "previous.month")
-    months = months_of(winners.select(*MONTH_COLUMNS).union(left))
-    if months:
-        table.upsert(winners, "flight_id", months)
+    table.settle()
+    winners = materialize(superseding_reports(reports, table.read(), recall=()))
+    if not winners.isEmpty():
+        table.upsert(winners)

@@ -3,81 +3,34 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flightlab.operators.reports import REPORT_ORDER, as_unreported, superseding_reports
-from flightlab.sources.folders import Location
+from flightlab.plans.running_totals import RunningTotals, Tally
 from flightlab.sources.monthly_table import MONTH_COLUMNS
-from flightlab.sources.outputs import Batches, Snapshots
-from flightlab.sources.scratch import materialize
 
-_SUMMARISED = (*MONTH_COLUMNS, "dep_delay", "arr_delay")
+_BY_MONTH = Tally(
+    keys=MONTH_COLUMNS,
+    measures=("dep_delay", "arr_delay"),
+    amounts={
+        "n_reported": "report_id IS NOT NULL",
+        "n_dep_delays": "dep_delay IS NOT NULL",
+        "sum_dep_delay": "coalesce(dep_delay, 0)",
+        "n_arr_delays": "arr_delay IS NOT NULL",
+        "sum_arr_delay": "coalesce(arr_delay, 0)",
+    },
+)
 
-# What one record adds to its month. These are whole numbers, so taking them back is exact.
-_CONTRIBUTIONS = {
-    "n_flights": "1",
-    "n_reported": "report_id IS NOT NULL",
-    "n_dep_delays": "dep_delay IS NOT NULL",
-    "sum_dep_delay": "coalesce(dep_delay, 0)",
-    "n_arr_delays": "arr_delay IS NOT NULL",
-    "sum_arr_delay": "coalesce(arr_delay, 0)",
-}
 
-
-class MonthlyDelaySummary:
-    """The summary of a fixed ``history`` and of the reports applied to it, kept in ``folder``.
-
-    The first version of ``totals`` holds the history's counts and sums. An update stores the
-    reports that supersede something in ``accepted``, beside what they supersede, and then publishes
-    totals with the one added and the other taken back. The history is never copied or aggregated
-    again.
-    """
+class MonthlyDelaySummary(RunningTotals):
+    """The monthly summary of a fixed ``history`` and of the reports applied to it."""
 
     def __init__(self, history: DataFrame, folder: str):
-        root = Location(history.sparkSession, folder)
-        self._history = as_unreported(history).select("flight_id", *REPORT_ORDER, *_SUMMARISED)
-        self._accepted = Batches(root / "accepted")
-        self._totals = Snapshots(root / "totals")
-        if self._totals.latest_version() is None:
-            self._totals.publish(0, _add_up(_contributions(self._history, sign=1)))
+        super().__init__(history, folder, _BY_MONTH)
 
     def read(self) -> DataFrame:
         """Per year and month: flights, how many of them come from a report, and mean delays."""
-        return self._totals.read().select(
+        return self.totals().select(
             *MONTH_COLUMNS,
             "n_flights",
             "n_reported",
             F.try_divide("sum_dep_delay", "n_dep_delays").alias("mean_dep_delay"),
             F.try_divide("sum_arr_delay", "n_arr_delays").alias("mean_arr_delay"),
         )
-
-    def apply(self, reports: DataFrame) -> None:
-        """Update the months that the reports touch. Reports seen before change nothing."""
-        version = self._catch_up()
-        columns = self._history.columns
-        known = self._history
-        if version:
-            known = known.unionByName(self._accepted.read().select(*columns))
-        accepted = materialize(superseding_reports(reports.select(*columns), known, _SUMMARISED))
-        if not accepted.isEmpty():
-            self._accepted.write(version + 1, accepted)
-            self._catch_up()
-
-    def _catch_up(self) -> int:
-        """Count the reports that are accepted but not yet in the totals; return the version."""
-        version = self._totals.latest_version()
-        if not self._accepted.has(version + 1):
-            return version
-        accepted = self._accepted.read([version + 1])
-        superseded = accepted.where("previous IS NOT NULL").select("previous.*")
-        changes = _contributions(accepted, sign=1).union(_contributions(superseded, sign=-1))
-        self._totals.publish(version + 1, _add_up(self._totals.read().union(changes)))
-        return version + 1
-
-
-def _contributions(records: DataFrame, sign: int) -> DataFrame:
-    amounts = [f"{sign} * bigint({amount}) AS {name}" for name, amount in _CONTRIBUTIONS.items()]
-    return records.selectExpr(*MONTH_COLUMNS, *amounts)
-
-
-def _add_up(amounts: DataFrame) -> DataFrame:
-    sums = [F.sum(name).alias(name) for name in _CONTRIBUTIONS]
-    return amounts.groupBy(*MONTH_COLUMNS).agg(*sums).where(F.col("n_flights") > 0)

@@ -35,7 +35,7 @@ CSV_EXPORT_ROUND_TRIP_SQL = f"SELECT * REPLACE ({_TEXTS}) FROM flights"
 
 
 def merge_flight_reports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the history with all reports merged in, and return each flight's current record."""
+    """Store the history, upsert the reports into it, and return each flight's current record."""
     history, reports = read_flights(spark, data_dir), read_reports(spark, data_dir)
     table = keep_current(history, reports, scratch_path(spark, "current"))
     return table.read().drop("reported_at")

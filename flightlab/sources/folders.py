@@ -4,6 +4,9 @@ import re
 import uuid
 from collections.abc import Iterable
 from dataclasses import dataclass
+from fnmatch import fnmatchcase
+from functools import cached_property
+from itertools import count
 
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
@@ -19,11 +22,11 @@ class Location:
     def __truediv__(self, name: str) -> "Location":
         return Location(self.spark, f"{self.path.rstrip('/')}/{name}")
 
-    @property
+    @cached_property
     def _hadoop_path(self):
-        return self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
+        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
 
-    @property
+    @cached_property
     def _file_system(self):
         return self._hadoop_path.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
@@ -39,14 +42,31 @@ class Location:
 
     def find(self, pattern: str = "*") -> list[str]:
         """The sorted paths that match a glob below this folder, relative to it."""
-        below = Location(self.spark, without_wildcards(self.path)) / pattern
-        matches = self._file_system.globStatus(below._hadoop_path) or []
         depth = pattern.count("/") + 1
-        return sorted("/".join(match.getPath().toString().split("/")[-depth:]) for match in matches)
+        paths = (match.getPath().toString() for match in self._glob(pattern))
+        return sorted("/".join(path.split("/")[-depth:]) for path in paths)
+
+    def find_hidden(self, pattern: str) -> list[str]:
+        """The matching files at any depth that Spark's listing skips, relative to this folder.
+
+        It skips files and folders whose names start with a dot, or with ``_`` unless they have
+        ``=``.
+        """
+        found = set()
+        for depth in count():
+            if not self._glob("*/" * depth + "*"):
+                return sorted(path for path in found if (self / path)._is_file())
+            for level in range(depth + 1):
+                paths = self.find("*/" * level + "[._]*" + "/*" * (depth - level))
+                hidden = (path for path in paths if is_hidden(path.split("/")[level]))
+                found.update(path for path in hidden if fnmatchcase(path.split("/")[-1], pattern))
+
+    def _glob(self, pattern: str):
+        below = Location(self.spark, without_wildcards(self.path)) / pattern
+        return self._file_system.globStatus(below._hadoop_path) or []
 
-    def fingerprint(self) -> dict:
-        """The path with the ``files_fingerprint`` of everything below it."""
-        return {"path": self.path, **files_fingerprint(self.spark, [self.path])}
+    def _is_file(self) -> bool:
+        return self._file_system.getFileStatus(self._hadoop_path).isFile()
 
     def read_text(self) -> str:
         """The content of this file."""
@@ -107,6 +127,11 @@ def files_fingerprint(spark: SparkSession, paths: Iterable[str]) -> dict:
     return figures.first().asDict()
 
 
+def is_hidden(name: str) -> bool:
+    """Whether Spark's listing skips a file or folder of this name."""
+    return name.startswith(".") or (name.startswith("_") and "=" not in name)
+
+
 def without_wildcards(path: str) -> str:
     """The path escaped so that readers, which take every path for a glob, match only itself."""
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)

@@ -1,31 +1,26 @@
-"""A Parquet table divided into ``year=…/month=…`` folders and replaced a month at a time.
+"""A plain Parquet table in ``year=…/month=…`` folders, replaced by the month or by the file.
 
-Overwriting months in place would lose rows if a job stopped halfway, and would pull files from
-under running readers. A write therefore adds a subfolder ``write=…`` to each of its months, and
-then records in one small file which subfolders are current.
+Overwriting in place would destroy rows that a stopped job has not written back. New files are
+therefore staged in a folder that Parquet readers ignore, and then swapped in by renaming. The files
+that they replace are kept, equally out of sight, under ``_replaced``.
 """
 
 import uuid
-from collections.abc import Collection
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from flightlab.operators.placement import are_small
+from flightlab.operators.placement import broadcast_if_small, rows_with_keys
 from flightlab.schema import HISTORY_SCHEMA
 from flightlab.sources.folders import Location
 from flightlab.sources.outputs import read_parts
 
-Month = tuple[int, int]
 MONTH_COLUMNS = ("year", "month")
 
-SMALL_FILE_BYTES = 8 * 2**20
-
-
-def months_of(rows: DataFrame) -> set[Month]:
-    """The distinct (year, month) pairs of ``rows``: one per folder that they would fill."""
-    return {tuple(month) for month in rows.select(*MONTH_COLUMNS).distinct().collect()}
+# A correction costs the rewriting of one file, which at this size has about 20 MB.
+ROWS_PER_FILE = 1_000_000
 
 
 def by_month(rows: DataFrame) -> DataFrame:
@@ -34,68 +29,92 @@ def by_month(rows: DataFrame) -> DataFrame:
 
 
 class MonthlyTable:
-    """The table in ``folder``. Any number of jobs may read it while one writes."""
-
-    def __init__(self, spark: SparkSession, folder: str, schema: StructType = HISTORY_SCHEMA):
+    """The table of flights in ``folder``, which only one job at a time may write."""
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        schema: StructType = HISTORY_SCHEMA,
+        rows_per_file: int = ROWS_PER_FILE,
+    ):
         self.folder = Location(spark, folder)
         self.schema = schema
-        self._versions = self.folder / "_versions"
+        self._rows_per_file = rows_per_file
+        self._staged = self.folder / "_staged"
+        self._outdated = self._staged / "_OUTDATED"
 
-    def version(self) -> int:
-        """How many writes have been completed."""
-        names = self._versions.find("*.txt")
-        return max((int(name.removesuffix(".txt")) for name in names), default=0)
+    def is_empty(self) -> bool:
+        """Whether no row has ever been stored."""
+        return not self.folder.find("year=*")
 
     def read(self) -> DataFrame:
-        """All current rows, with the declared columns in their declared order."""
-        return self._read_under("")
+        """All rows, with the declared columns in their declared order."""
+        return self._read([] if self.is_empty() else [""])
 
     def read_year(self, year: int) -> DataFrame:
         """The rows of one year. The files of other years are not even listed."""
-        return self._read_under(f"year={year}/")
+        return self._read(self.folder.find(f"year={year}"))
 
     def write_months(self, rows: DataFrame) -> None:
-        """Store ``rows`` in place of the months they belong to, all at once or not at all."""
-        self._replace(by_month(rows.select(*self.schema.names)))
+        """Store ``rows`` in place of the months they belong to."""
+        self.settle()
+        self._stage(rows)
+        months = set(self._staged.find("year=*/month=*"))
+        files = self.folder.find("year=*/month=*/*.parquet")
+        self._swap(file for file in files if file.rpartition("/")[0] in months)
 
-    def upsert(self, rows: DataFrame, key: str, months: Collection[Month]) -> None:
-        """Put the stored ``rows`` in place of those with their ``key``, rewriting only ``months``.
+    def upsert(self, rows: DataFrame) -> None:
+        """Put the stored ``rows`` in place of those with their ``flight_id``, or add them.
 
-        Those must include every month that a row enters or leaves. If the keys can be broadcast,
-        well-sized files are copied without a shuffle, and only small ones are merged on the way.
+        Only the files that hold one of those flights are read in full and written again.
         """
-        old, keys = self._read_under(*map(_month_folder, months)), rows.select(key)
-        stays_put = F.lit(False)
-        if old.inputFiles() and are_small(keys):
-            stays_put, keys = F.col("_metadata.file_size") >= SMALL_FILE_BYTES, F.broadcast(keys)
-        copied = old.where(stays_put).join(keys, key, "left_anti")
-        moved = old.where(~stays_put).join(keys, key, "left_anti")
-        gathered = by_month(moved.unionByName(rows.select(*self.schema.names)))
-        self._replace(copied.unionByName(gathered), months)
-
-    def unused_folders(self) -> list[str]:
-        """The folders of replaced months and stopped writes, for a retention job to clear away."""
-        unused = set(self.folder.find("year=*/month=*/write=*")) - set(self._parts(self.version()))
-        return sorted((self.folder / part).path for part in unused)
-
-    def _replace(self, rows: DataFrame, months: Collection[Month] = ()) -> None:
-        """Make ``rows`` the content of their months, and empty any other of ``months``."""
-        version, write = self.version(), f"w{uuid.uuid4().hex}"
-        writer = rows.withColumn("write", F.lit(write)).write.mode("append")
-        writer.partitionBy(*MONTH_COLUMNS, "write").parquet(self.folder.path)
-        written = self.folder.find(f"year=*/month=*/write={write}")
-        replaced = (*(part.partition("write=")[0] for part in written), *map(_month_folder, months))
-        kept = [part for part in self._parts(version) if not part.startswith(replaced)]
-        (self._versions / f"{version + 1}.txt").create_text("\n".join(sorted(kept + written)))
-
-    def _parts(self, version: int) -> list[str]:
-        return (self._versions / f"{version}.txt").read_text().splitlines() if version else []
-
-    def _read_under(self, *prefixes: str) -> DataFrame:
-        parts = [part for part in self._parts(self.version()) if part.startswith(prefixes)]
+        self.settle()
+        files = self._files_holding(rows)
+        replaced = broadcast_if_small(rows.select("flight_id"))
+        unchanged = self._read(files).join(replaced, "flight_id", "left_anti")
+        self._stage(unchanged.unionByName(rows.select(*self.schema.names)))
+        self._swap(files)
+
+    def settle(self) -> None:
+        """Finish a swap that was stopped, or set aside files whose staging was."""
+        if self._outdated.exists():
+            for file in self._outdated.read_text().splitlines():
+                if (self.folder / file).exists():
+                    (self.folder / file).move_to(self._staged / f"old,{file.replace('/', ',')}")
+            for year in self._staged.find("year=*"):
+                _move_into(self._staged / year, self.folder / year)
+        if self._staged.exists():
+            (self.folder / "_replaced").create_folder()
+            self._staged.move_to(self.folder / "_replaced" / uuid.uuid4().hex)
+
+    def _read(self, parts: list[str]) -> DataFrame:
+        if self._outdated.exists():
+            raise RuntimeError(f"{self.folder.path} is being changed; after a stop, settle it")
         return read_parts(self.folder, parts, self.schema)
 
-
-def _month_folder(month: Month) -> str:
-    names = ["__HIVE_DEFAULT_PARTITION__" if number is None else number for number in month]
-    return "year={}/month={}/".format(*names)
+    def _files_holding(self, rows: DataFrame) -> list[str]:
+        if self.is_empty():
+            return []
+        file = F.substring_index("_metadata.file_path", "/", -3).alias("file")
+        found = rows_with_keys(self.read().select("flight_id", file), rows, "flight_id")
+        return [row.file for row in found.select("file").distinct().collect()]
+
+    def _stage(self, rows: DataFrame) -> None:
+        arranged = by_month(rows.select(*self.schema.names))
+        writer = arranged.sortWithinPartitions(*MONTH_COLUMNS, "flight_id").write
+        writer.option("maxRecordsPerFile", self._rows_per_file)
+        writer.partitionBy(*MONTH_COLUMNS).parquet(self._staged.path)
+
+    def _swap(self, outdated_files: Iterable[str]) -> None:
+        self._outdated.create_text("\n".join(outdated_files))
+        self.settle()
+
+
+def _move_into(source: Location, target: Location) -> None:
+    """Rename a folder whole where its place is free, and otherwise entry by entry."""
+    if target.exists():
+        for name in source.find():
+            _move_into(source / name, target / name)
+    else:
+        source.move_to(target)

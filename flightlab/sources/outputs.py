@@ -12,6 +12,7 @@ from urllib.parse import unquote
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from flightlab.sources.folders import Location, OwnFolder, files_fingerprint, without_wildcards
@@ -40,6 +41,19 @@ def table_fingerprint(table: DataFrame) -> dict:
     return files_fingerprint(table.sparkSession, map(unquote, table.inputFiles()))
 
 
+def rows_fingerprint(table: DataFrame) -> dict:
+    """Figures that change with the values of a table's distinct rows, from one scan of them."""
+    digest = F.bit_xor(F.xxhash64(*table.columns, *map(F.isnull, table.columns)))
+    return table.agg(F.count("*").alias("rows"), digest.alias("digest")).first().asDict()
+
+
+def read_stored(folder: Location) -> DataFrame:
+    """A Parquet table. One that a job finished has its recorded columns, even without rows."""
+    if _is_finished(folder):
+        return read_parts(folder, [""], _recorded_schema(folder))
+    return folder.spark.read.parquet(without_wildcards(folder.path))
+
+
 class JobOutput:
     """The output folder of one batch job, with a subfolder for each of its stages.
 
@@ -65,7 +79,7 @@ class JobOutput:
         stage = self.folder / name
         if not _is_finished(stage):
             _write_table(build(), stage, partition_by)
-        return read_parts(stage, [""], _recorded_schema(stage))
+        return read_stored(stage)
 
     def model(self, name: str, fit: Callable[[], PipelineModel]) -> PipelineModel:
         """The saved model ``name``, fitted and saved first unless an earlier run finished it."""

@@ -114,6 +114,22 @@ def stopping_before(marker: str) -> Iterator[None]:
             yield
 
 
+@contextmanager
+def stopping_after_renames(n_renames: int) -> Iterator[None]:
+    """Fail the block when it has renamed so many paths and is about to rename another."""
+    move_to, allowed = Location.move_to, iter(range(n_renames))
+
+    def move_or_stop(source: Location, target: Location) -> None:
+        if next(allowed, None) is None:
+            raise OSError("stopped on purpose")
+        move_to(source, target)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(Location, "move_to", move_or_stop)
+        with pytest.raises(OSError, match="stopped on purpose"):
+            yield
+
+
 def unreliable(table: DataFrame, log: Path) -> DataFrame:
     """The table, read by tasks whose first attempt passes on rows and then fails."""
 
