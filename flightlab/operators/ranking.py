@@ -33,20 +33,33 @@ def number_rows(
     within: Sequence[str] = (),
     name: str = "position",
 ) -> DataFrame:
-    """Number all rows from 1 in ``order``, anew for each value of the non-null ``within`` columns.
+    """Number a report's rows from 1 in ``order``, anew for each value of ``within``."""
+    numbered = running_sum(table, F.lit(1), order, within, name)
+    return numbered.withColumn(name, F.col(name).cast("int"))
 
-    Rows are numbered inside ranges of the sort order and shifted by the sizes of the ranges before,
-    so only those sizes ever meet in one task.
+
+def running_sum(
+    table: DataFrame,
+    amount: Column,
+    order: Sequence[Column | str],
+    within: Sequence[str] = (),
+    name: str = "total",
+) -> DataFrame:
+    """Add up ``amount`` row by row in ``order``, anew for each value of the non-null ``within``.
+
+    Rows are summed inside ranges of the sort order and shifted by the sums of the ranges before,
+    so only those sums ever meet in one task.
     """
     ranged = materialize(
         table.repartitionByRange(*within, *order).withColumn("_range", F.spark_partition_id())
     )
     piece = [*within, "_range"]
-    size = F.count("*")
-    rows_before = F.sum(size).over(Window.partitionBy(*within).orderBy("_range")) - size
-    offsets = ranged.groupBy(*piece).agg(rows_before.alias("_offset"))
-    position = F.col("_offset") + F.row_number().over(Window.partitionBy(*piece).orderBy(*order))
-    return ranged.join(offsets, piece).select(*table.columns, position.cast("int").alias(name))
+    size = F.sum(amount)
+    sum_before = F.sum(size).over(Window.partitionBy(*within).orderBy("_range")) - size
+    offsets = ranged.groupBy(*piece).agg(sum_before.alias("_offset"))
+    so_far = Window.partitionBy(*piece).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    total = F.col("_offset") + size.over(so_far)
+    return ranged.join(offsets, piece).select(*table.columns, total.alias(name))
 
 
 def key_page(

@@ -8,7 +8,8 @@ from flightlab.operators.features import model_table
 from flightlab.operators.quantiles import percentile_table
 from flightlab.operators.sampling import DEFAULT_SEED, assign_split
 from flightlab.plans.load import load_stage
-from flightlab.sources.folders import Location
+from flightlab.sources.csv_lines import source_fingerprint
+from flightlab.sources.csv_records import source_columns
 from flightlab.sources.outputs import JobOutput
 
 # A record is identified by where it stands, so repeated lines are split independently.
@@ -33,15 +34,12 @@ def clean_and_split(
     ``account``
         The returned table.
     """
-    source = Location(spark, location).fingerprint()
+    source = source_fingerprint(spark, location)
     output = JobOutput(spark, output_dir, source=source, cutoff=cutoff, seed=seed)
     flights = load_stage(output, location).flights
     output.table("arrival_quartiles", lambda: percentile_table(flights, "arr_delay"))
-    sets = output.table(
-        "sets",
-        lambda: assign_split(model_table(flights, cutoff, RECORD_KEY), seed=seed, key=RECORD_KEY),
-        partition_by=["split"],
-    )
+    table = model_table(flights, cutoff, source_columns(flights))
+    sets = output.table("sets", lambda: assign_split(table, seed=seed, key=RECORD_KEY), ["split"])
     return output.table("account", lambda: _account(flights, sets, cutoff))
 
 

@@ -15,6 +15,7 @@ from flightlab.operators.reshape import summary_rows
 from flightlab.plans.load import load_stage
 from flightlab.schema import FLIGHT_COLUMNS
 from flightlab.session import map_concurrently
+from flightlab.sources.csv_lines import source_fingerprint
 from flightlab.sources.folders import Location
 from flightlab.sources.outputs import JobOutput, store
 from flightlab.sources.tables import register_flights
@@ -80,7 +81,7 @@ def explore(
     later run with ``more``, such as the ``DETAIL_REPORTS``, computes only those that are new.
     """
     wanted = {**REPORTS, **(more or {})}
-    output = JobOutput(spark, report_dir, source=Location(spark, location).fingerprint())
+    output = JobOutput(spark, report_dir, source=source_fingerprint(spark, location))
     air = register_flights(load_stage(output, location).flights.select(*FLIGHT_COLUMNS))
 
     def write(name: str) -> DataFrame:

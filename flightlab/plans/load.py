@@ -11,9 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightlab.operators.placement import broadcast_if_small
-from flightlab.operators.ranking import number_rows
+from flightlab.operators.ranking import running_sum
 from flightlab.schema import FLIGHT_COLUMNS
-from flightlab.sources.csv_lines import read_lines, read_new_lines
+from flightlab.sources.csv_lines import read_lines, read_new_lines, source_fingerprint
 from flightlab.sources.csv_records import lines_by_status, source_columns
 from flightlab.sources.folders import Location
 from flightlab.sources.monthly_table import MONTH_COLUMNS, by_month
@@ -21,9 +21,6 @@ from flightlab.sources.outputs import Batches, JobOutput
 from flightlab.sources.scratch import materialize
 from flightlab.sources.tables import register_flights
 
-# Flight numbers have room for 90 million files of this many lines each.
-NUMBERS_PER_FILE = 10**11
-
 
 class Load(NamedTuple):
     """The stored flights, the lines that were set aside, and the headers of the files read."""
@@ -54,7 +51,7 @@ def load_stage(output: JobOutput, location: str) -> Load:
 
 def load_bucket(spark: SparkSession, location: str, output_dir: str) -> Load:
     """Load the CSV objects at ``location`` into ``output_dir`` and name them ``air`` for SQL."""
-    output = JobOutput(spark, output_dir, source=Location(spark, location).fingerprint())
+    output = JobOutput(spark, output_dir, source=source_fingerprint(spark, location))
     load = load_stage(output, location)
     return load._replace(flights=register_flights(load.flights))
 
@@ -62,15 +59,16 @@ def load_bucket(spark: SparkSession, location: str, output_dir: str) -> Load:
 def load_history(spark: SparkSession, location: str, data_dir: str) -> DataFrame:
     """Load the CSV files at ``location`` as ``flights.parquet`` in the new folder ``data_dir``.
 
-    Reports and models can then read them. ``flight_id`` rises with the file's name and the line's
-    number, so the same files always give the same numbers, and so the same samples and splits.
+    Reports and models can then read them. ``flight_id`` counts the lines of the files in name
+    order, so the same files always give the same numbers, and so the same samples and splits.
     """
-    output = JobOutput(spark, data_dir, source=Location(spark, location).fingerprint())
+    output = JobOutput(spark, data_dir, source=source_fingerprint(spark, location))
     load = load_stage(output, location)
 
     def numbered() -> DataFrame:
-        files = number_rows(load.headers.select("file_name"), ["file_name"], name="file_no")
-        flight_id = F.col("file_no") * NUMBERS_PER_FILE + F.col("line_no")
+        sizes = load.flights.groupBy("file_name").agg(F.max("line_no").alias("n_lines"))
+        files = running_sum(sizes, F.col("n_lines"), ["file_name"], name="last_id")
+        flight_id = F.col("last_id") - F.col("n_lines") + F.col("line_no")
         in_files = load.flights.join(broadcast_if_small(materialize(files)), "file_name")
         return in_files.select(flight_id.alias("flight_id"), *FLIGHT_COLUMNS)
 

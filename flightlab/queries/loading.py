@@ -33,10 +33,10 @@ def bucket_flight_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 BUCKET_FLIGHT_HISTORY_SQL = f"""
 WITH {BUCKET_LINES}, {RECORDS}, files AS (
-    SELECT object_id AS source, row_number() OVER (ORDER BY object_key) AS file_no
-    FROM bucket_objects WHERE ends_with(object_key, '.csv') AND octet_length(body) > 0
+    SELECT source, sum(max(line_no)) OVER (ORDER BY object_key) - max(line_no) AS lines_before
+    FROM records JOIN bucket_objects ON source = object_id GROUP BY source, object_key
 )
-SELECT file_no * 100_000_000_000 + line_no AS flight_id, {FLIGHT_LIST}
+SELECT (lines_before + line_no)::BIGINT AS flight_id, {FLIGHT_LIST}
 FROM records JOIN files USING (source)
 """
 
@@ -62,7 +62,8 @@ def extract_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 EXTRACT_FILE_AUDIT_SQL = f"""
 WITH {EXTRACT_LINES}, {RECORDS}, kinds AS (
     SELECT *, CASE WHEN is_header THEN 'header' WHEN regexp_full_match(text, ' *') THEN 'blank'
-                   WHEN text = header_text THEN 'repeated' WHEN NOT fits THEN 'malformed'
+                   WHEN text IN (header_text, chr(65279) || header_text) THEN 'repeated'
+                   WHEN NOT fits THEN 'malformed'
                    WHEN fl_date IS NULL THEN 'bad_date' ELSE 'record' END AS kind
     FROM judged
 )

@@ -1,12 +1,14 @@
 """Column types inferred from every value of the CSV files, for use without a declared schema."""
 
+from itertools import count
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructField, StructType
 
 from flightlab.functions.csv_text import field_value, has_value, is_plain_decimal
 from flightlab.sources.csv_lines import read_lines
-from flightlab.sources.csv_records import classify_lines, flight_records
+from flightlab.sources.csv_records import classify_lines, flight_records, source_columns
 
 # Candidate types from the narrowest to the widest. A set of them is a bit mask in this order.
 CANDIDATE_TYPES = ("int", "bigint", "double", "date", "string")
@@ -41,14 +43,36 @@ def infer_types(lines: DataFrame) -> DataFrame:
     return columns.select("column_name", inferred_type, "n_objects", "n_values")
 
 
-def read_inferred(spark: SparkSession, location: str) -> DataFrame:
-    """All records with every named column of any file, typed by ``infer_types``, in name order."""
-    types = infer_types(read_lines(spark, location))
-    columns = types.orderBy("column_name").take(MAX_INFERRED_COLUMNS + 1)
-    if len(columns) > MAX_INFERRED_COLUMNS:
-        raise ValueError(f"the headers have more than {MAX_INFERRED_COLUMNS} distinct names")
-    schema = StructType([StructField(name, DataType.fromDDL(kind)) for name, kind, *_ in columns])
-    return flight_records(read_lines(spark, location, schema.names), schema)
+def read_inferred(
+    spark: SparkSession, location: str, max_columns: int = MAX_INFERRED_COLUMNS
+) -> DataFrame:
+    """All records with every named column of any file, typed by ``infer_types``, in name order.
+
+    Spark ignores the case of names. One that would clash with an earlier one, or with a column that
+    says where the record came from, gets the first free suffix of ``_2``, ``_3``, …. Headers with
+    over ``max_columns`` names in all, as files without a header would give, are refused.
+    """
+    lines = read_lines(spark, location)
+    columns = infer_types(lines).orderBy("column_name").take(max_columns + 1)
+    if len(columns) > max_columns:
+        raise ValueError(f"the headers have more than {max_columns} distinct names")
+    headers = [column.column_name for column in columns]
+    names = _without_clashes(headers, source_columns(lines))
+    types = [DataType.fromDDL(column.inferred_type) for column in columns]
+    schema = StructType(list(map(StructField, names, types)))
+    return flight_records(read_lines(spark, location, headers), schema)
+
+
+def _without_clashes(names: list[str], reserved: list[str]) -> list[str]:
+    used, spoken_for = set(reserved), {name.lower() for name in names}
+    distinct = []
+    for name in names:
+        if name.lower() in used:
+            suffixed = (f"{name}_{number}" for number in count(2))
+            name = next(free for free in suffixed if free.lower() not in used | spoken_for)
+        used.add(name.lower())
+        distinct.append(name)
+    return distinct
 
 
 def _mask(*types: str) -> int:

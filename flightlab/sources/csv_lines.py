@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from flightlab.functions.csv_text import split_fields, unescape_quotes, without_byte_order_mark
 from flightlab.operators.placement import are_small, broadcast_if_small, spread
 from flightlab.schema import FLIGHT_COLUMNS, require_columns
-from flightlab.sources.folders import Location, without_wildcards
+from flightlab.sources.folders import Location, files_fingerprint, is_hidden, without_wildcards
 from flightlab.sources.scratch import materialize, materialize_columnar
 
 CSV_SUFFIX = ".csv"
@@ -39,7 +39,8 @@ def read_lines(
 ) -> DataFrame:
     """The lines of the CSV files at ``location``, which may be any of:
 
-    * a folder or bucket prefix such as ``s3a://…``, searched for ``.csv`` files at any depth;
+    * a folder or bucket prefix such as ``s3a://…``, searched for ``.csv`` files at any depth
+      (any that Spark cannot open, such as ``_a.csv`` or ``.a.csv``, stop the job and are named);
     * one ``.csv`` file;
     * a ``.parquet`` archive of whole objects (see ``object_lines``) or of numbered lines (see
       ``attach_headers``).
@@ -59,29 +60,29 @@ def read_new_lines(spark: SparkSession, location: str, known: DataFrame) -> Data
     """
     if _is_archive(location):
         return read_lines(spark, location).join(broadcast_if_small(known), "file_name", "left_anti")
-    listing = spark.read.options(**_SEARCH).load(without_wildcards(location), "binaryFile")
+    roots = [without_wildcards(path) for path in _roots(spark, location)]
+    listing = spark.read.options(**_SEARCH).load(roots, "binaryFile")
     files = listing.select("path", _name_below(Location(spark, location)))
     new_files = files.join(known, "file_name", "left_anti")
     return file_lines(spark, location, [file.path for file in new_files.collect()])
 
 
-def object_lines(
-    objects: DataFrame,
-    wanted: Sequence[str] = FLIGHT_HEADER,
-    whole_file_bytes: int = WHOLE_FILE_BYTES,
-) -> DataFrame:
+def source_fingerprint(spark: SparkSession, location: str) -> dict:
+    """The location with the ``files_fingerprint`` of everything that ``read_lines`` finds there."""
+    return {"path": location, **files_fingerprint(spark, _roots(spark, location))}
+
+
+def object_lines(objects: DataFrame, wanted: Sequence[str] = FLIGHT_HEADER) -> DataFrame:
     """The lines of the ``.csv`` objects in a table of ``object_id``, ``object_key`` and ``body``.
 
-    The key serves as file name and ``object_id`` is kept. Large objects are shared out in blocks.
+    The key serves as file name and ``object_id`` is kept. One scan cuts the objects into blocks of
+    lines, which are shared out evenly for parsing.
     """
     require_columns(objects, ("object_id", "object_key", "body"))
     files = objects.where(F.col("object_key").endswith(CSV_SUFFIX)).select(
         "object_id", F.col("object_key").alias("file_name"), "body"
     )
-    is_large = F.octet_length("body") > whole_file_bytes
-    large = _cut_blocks(_whole_blocks(files.where(is_large))).hint("rebalance")
-    small = _whole_blocks(spread(files.where(~is_large)))
-    return _block_lines(small.unionByName(large), wanted)
+    return _block_lines(_cut_blocks(_whole_blocks(files)).hint("rebalance"), wanted)
 
 
 def file_lines(
@@ -97,7 +98,7 @@ def file_lines(
     large ones are read in splits by many tasks.
     """
     search = _SEARCH if paths is None else {}
-    source = [without_wildcards(path) for path in ([location] if paths is None else paths)]
+    source = list(map(without_wildcards, _roots(spark, location) if paths is None else paths))
     name = _name_below(Location(spark, location))
     is_large = F.col("_metadata.file_size") > whole_file_bytes
     files = spark.read.options(**search).load(source, "binaryFile")
@@ -137,6 +138,19 @@ def _is_archive(location: str) -> bool:
     return location.rstrip("/").endswith(".parquet")
 
 
+def _roots(spark: SparkSession, location: str) -> list[str]:
+    """The location, and the CSV files in those of its folders that Spark's listing skips."""
+    folder = Location(spark, location)
+    hidden = [] if _is_archive(location) else folder.find_hidden(f"*{CSV_SUFFIX}")
+    # Writers keep the files of unfinished tasks in folders named _temporary.
+    refused = [
+        path for path in hidden if is_hidden(path.split("/")[-1]) or "_temporary" in path.split("/")
+    ]
+    if refused:
+        raise ValueError(f"{location} has hidden or unfinished CSV files: {', '.join(refused)}")
+    return [location, *((folder / path).path for path in hidden)]
+
+
 def _first_lines(lines: DataFrame) -> DataFrame:
     # Normally every header is line 1, and this bound lets the scan skip nearly all of the text.
     starts = lines.groupBy("file_name").agg(F.min("line_no").alias("line_no"))
@@ -195,7 +209,7 @@ def _cut_blocks(blocks: DataFrame) -> DataFrame:
             F.slice("lines", start + 1, BLOCK_LINES).alias("lines"),
         ),
     )
-    return blocks.select(*blocks.drop("lines_before", "lines").columns, F.inline(shorter))
+    return blocks.select(*blocks.drop("lines_before", "lines").columns, F.inline_outer(shorter))
 
 
 def _block_lines(blocks: DataFrame, wanted: Sequence[str]) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from flightlab.functions.csv_text import field_value, split_fields
+from flightlab.functions.csv_text import field_value, split_fields, without_byte_order_mark
 from flightlab.schema import FLIGHT_SCHEMA
 
 # What a line after the header can be, in the order in which the cases are tried.
@@ -43,7 +43,7 @@ def classify_lines(lines: DataFrame) -> DataFrame:
         F.when(F.col("fl_date").isNotNull(), "record")
         .when(F.col("is_header"), "header")
         .when(F.trim(line) == "", "blank")
-        .when(line == F.col("header_text"), "repeated_header")
+        .when(without_byte_order_mark(line) == F.col("header_text"), "repeated_header")
         .when(fits_header, "bad_date")
         .otherwise("malformed")
     )

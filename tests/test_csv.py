@@ -21,7 +21,8 @@ from flightlab.sources.csv_export import read_extracts, write_extracts
 from flightlab.sources.csv_inference import read_inferred
 from flightlab.sources.csv_lines import attach_headers, file_lines, object_lines, read_lines
 from flightlab.sources.csv_records import flight_records
-from tests.support import flights_of, in_order, on_day, rows_of
+from flightlab.sources.outputs import store
+from tests.support import flights_of, in_order, on_day, rows_of, write_extract
 
 BODIES = {
     "unix.csv": b"FL_DATE,ORIGIN\n" + b"".join(b"2000-01-01,A%d\n" % n for n in range(200)),
@@ -100,12 +101,27 @@ def test_large_files_are_numbered_across_splits(spark, csv_folder):
     assert found_lines(file_lines(session, csv_folder, whole_file_bytes=20)) == expected_lines()
 
 
-@pytest.mark.parametrize("whole_file_bytes", [20, 10_000])
-def test_objects_give_the_same_lines_whole_or_in_blocks(spark, monkeypatch, whole_file_bytes):
-    monkeypatch.setattr(csv_lines, "BLOCK_LINES", 7)
+def test_files_in_hidden_folders_are_read_and_fingerprinted(spark, tmp_path):
+    names = [".old/_older/d.csv", "_k=1.csv", "_late/c.csv", "a.csv"]
+    for name in [*names, "_notes.txt", "_folder.csv/notes.txt"]:
+        write_extract(tmp_path / name)
+    assert rows_of(read_lines(spark, str(tmp_path)), "file_name") == [(name,) for name in names]
+    assert csv_lines.source_fingerprint(spark, str(tmp_path))["files"] == len(names)
+
+
+def test_files_that_spark_cannot_open_stop_the_load(spark, tmp_path):
+    for name in ("a.csv", "_b.csv", "deep/.d.csv", "_temporary/0/e.csv"):
+        write_extract(tmp_path / name)
+    with pytest.raises(ValueError, match=": _b.csv, _temporary/0/e.csv, deep/.d.csv$"):
+        read_lines(spark, str(tmp_path))
+
+
+@pytest.mark.parametrize("block_lines", [7, 10_000])
+def test_objects_give_the_same_lines_whole_or_in_blocks(spark, monkeypatch, block_lines):
+    monkeypatch.setattr(csv_lines, "BLOCK_LINES", block_lines)
     rows = [(number, *item) for number, item in enumerate(BODIES.items())]
     objects = spark.createDataFrame(rows, "object_id bigint, object_key string, body binary")
-    assert found_lines(object_lines(objects, whole_file_bytes=whole_file_bytes)) == expected_lines()
+    assert found_lines(object_lines(objects)) == expected_lines()
 
 
 def test_headers_too_many_to_broadcast_are_joined_by_block(spark, monkeypatch):
@@ -144,6 +160,21 @@ def test_inferred_types_fit_the_values_of_all_files(spark, tmp_path):
     ]
 
 
+def test_clashing_header_names_can_be_written(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("FL_DATE,Remark,REMARK,remark_2,LINE_NO\n2000-01-01,a,b,c,d\n")
+    table = store(read_inferred(spark, str(tmp_path)), str(tmp_path / "out"))
+    columns = ("Remark_3", "REMARK", "remark_2", "LINE_NO_2", "line_no")
+    assert rows_of(table, *columns) == [("a", "b", "c", "d", 2)]
+    with pytest.raises(ValueError, match="more than 4 distinct names"):
+        read_inferred(spark, str(tmp_path), max_columns=4)
+
+
+def test_header_is_repeated_with_its_byte_order_mark(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("\ufeffFL_DATE,A\n" * 2)
+    counts = audit_extracts(spark, str(tmp_path / "a.csv"), str(tmp_path / "quarantine"))
+    assert rows_of(counts, "n_repeated_header", "n_bad_date") == [(1, 0)]
+
+
 def test_inferred_and_declared_loads_find_the_same_records(spark, awkward_dir):
     columns = ("object_id", "fl_date", "dest")
     inferred = rows_of(loading.csv_scan(spark, awkward_dir), *columns)

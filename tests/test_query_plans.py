@@ -80,9 +80,10 @@ def test_results_with_a_row_per_flight_need_no_shuffle(spark, small_dir, plan_of
 
 
 @pytest.mark.parametrize("step", [flight_records, lines_by_status, infer_types])
-def test_no_filter_splits_whole_files_over_again(spark, small_dir, plan_of, step):
+def test_objects_are_scanned_and_split_once(spark, small_dir, plan_of, step):
     plan = plan_of(step(read_lines(spark, table_path(small_dir, "bucket_objects"))))
     assert not re.search(r"Filter .*split\(.*body", plan)
+    assert plan.count("FileScan") == 1
 
 
 def test_filters_and_columns_reach_the_scan(whole_plan_of):

@@ -9,14 +9,14 @@ import pytest
 
 from flightlab.operators import placement
 from flightlab.operators.reports import new_flight_reports
+from flightlab.plans import running_totals
 from flightlab.plans.clean import RECORD_KEY, clean_and_split
 from flightlab.plans.explore import DETAIL_REPORTS, REPORTS, explore
-from flightlab.plans.load import load_bucket, load_extracts
+from flightlab.plans.load import load_bucket, load_extracts, load_history
 from flightlab.plans.merge import keep_current, merge_reports, start_from_history
 from flightlab.plans.monthly_summary import MonthlyDelaySummary
 from flightlab.queries.loading import CLEANING_ACCOUNT_SQL
 from flightlab.queries.storage import MERGE_FLIGHT_REPORTS_SQL, REFRESH_MONTHLY_DELAYS_SQL
-from flightlab.sources import monthly_table
 from flightlab.sources.csv_lines import read_new_lines
 from flightlab.sources.folders import Location
 from flightlab.sources.monthly_table import MonthlyTable
@@ -31,6 +31,7 @@ from tests.support import (
     report,
     reports_of,
     rows_of,
+    stopping_after_renames,
     stopping_before,
     write_extract,
 )
@@ -99,41 +100,65 @@ def test_snapshots_retire_only_versions_that_they_wrote_themselves(spark, tmp_pa
     assert later.read().count() == 2
 
 
-def test_writing_a_month_again_replaces_it_and_leaves_the_others(spark, tmp_path):
+def visible_files(folder: Path) -> set[Path]:
+    return set(folder.glob("year=*/month=*/*.parquet"))
+
+
+def test_writing_a_month_again_replaces_it_for_any_parquet_reader(spark, tmp_path):
     table = MonthlyTable(spark, str(tmp_path))
     table.write_months(flights_of(spark, [on_day(2007, 1), on_day(2007, 11), on_day(2008, 1)]))
-    before = files_in(tmp_path)
+    before = visible_files(tmp_path)
     table.write_months(flights_of(spark, [{"flight_id": 9, **on_day(2007, 1)}]))
-    assert rows_of(table.read(), "flight_id") == [(2,), (3,), (9,)]
+    for stored in (table.read(), spark.read.parquet(str(tmp_path))):
+        assert rows_of(stored, "flight_id") == [(2,), (3,), (9,)]
     assert all("/year=2007/" in path for path in table.read_year(2007).inputFiles())
     assert table.read_year(200).count() == 0
-    assert before < files_in(tmp_path)
-    (replaced,) = table.unused_folders()
-    assert Path(replaced).parent == tmp_path / "year=2007/month=1"
+    (replaced,) = before - visible_files(tmp_path)
+    assert replaced.parent == tmp_path / "year=2007/month=1"
+    assert list(tmp_path.glob(f"_replaced/*/*{replaced.name}"))
 
 
-def test_corrected_flight_leaves_its_month_even_if_the_merge_stops(spark, tmp_path):
-    history = flights_of(spark, [on_day(2007, 1), on_day(2007, 2)])
+@pytest.mark.parametrize("n_renames", range(4))
+def test_corrected_flight_leaves_its_month_wherever_the_merge_stops(spark, tmp_path, n_renames):
+    history = flights_of(spark, [on_day(2007, 1), on_day(2007, 1), on_day(2007, 2)])
     table = start_from_history(history, str(tmp_path))
     untouched = files_in(tmp_path / "year=2007/month=2")
     correction = reports_of(spark, [report(5, 1, hour=9, **on_day(2007, 3))])
-    with stopping_before(".txt"):
+    with stopping_after_renames(n_renames):
         merge_reports(table, correction)
-    assert rows_of(table.read(), "flight_id", "month") == [(1, 1), (2, 2)]
 
-    merge_reports(start_from_history(history, str(tmp_path)), correction)
-    assert rows_of(table.read(), "flight_id", "month", "report_id") == [(1, 3, 5), (2, 2, None)]
+    keep_current(history, correction, str(tmp_path))
+    found = rows_of(spark.read.parquet(str(tmp_path)), "flight_id", "month", "report_id")
+    assert found == [(1, 3, 5), (2, 1, None), (3, 2, None)]
     assert files_in(tmp_path / "year=2007/month=2") == untouched
 
 
-def test_first_merge_writes_the_history_once_and_later_ones_update_it(spark, tmp_path):
+def test_half_swapped_table_is_not_read_until_it_is_settled(spark, tmp_path):
+    table = MonthlyTable(spark, str(tmp_path))
+    with stopping_after_renames(2):
+        table.write_months(flights_of(spark, [on_day(2007, 1), on_day(2008, 1)]))
+    with pytest.raises(RuntimeError, match="being changed"):
+        table.read()
+    table.settle()
+    assert table.read().count() == 2
+
+
+def test_correction_rewrites_only_the_file_that_holds_the_flight(spark, tmp_path):
+    table = MonthlyTable(spark, str(tmp_path), rows_per_file=10)
+    table.write_months(flights_of(spark, [{}] * 50))
+    before = visible_files(tmp_path)
+    table.upsert(flights_of(spark, [{"flight_id": n, "dep_delay": 99} for n in (21, 30)]))
+    assert len(before) == 5 and len(before & visible_files(tmp_path)) == 4
+    expected = [(n, 99 if n in (21, 30) else 3) for n in range(1, 51)]
+    assert rows_of(table.read(), "flight_id", "dep_delay") == expected
+
+
+def test_later_merges_update_what_the_first_stored(spark, tmp_path):
     history = flights_of(spark, [on_day(2007, 1), on_day(2007, 2)])
     first = reports_of(spark, [report(5, 1, hour=9, **on_day(2007, 3)), report(6, 3, hour=9)] * 2)
-    with stopping_before(".txt"):
+    with stopping_before("_OUTDATED"):
         keep_current(history, first, str(tmp_path))
-    for _ in range(2):
-        table = keep_current(history, first, str(tmp_path))
-        assert table.version() == 1
+    table = keep_current(history, first, str(tmp_path))
     columns = ("flight_id", "month", "report_id")
     assert rows_of(table.read(), *columns) == [(1, 3, 5), (2, 2, None), (3, 3, 6)]
 
@@ -142,11 +167,20 @@ def test_first_merge_writes_the_history_once_and_later_ones_update_it(spark, tmp
     assert rows_of(table.read(), *columns) == [(1, 3, 5), (2, 4, 8), (3, 3, 6)]
 
 
-def test_new_flights_of_a_new_month_leave_the_history_alone(spark, tmp_path):
+@pytest.mark.parametrize("start", [start_from_history, MonthlyDelaySummary])
+def test_other_rows_of_the_same_files_are_another_history(flights, tmp_path, start):
+    start(flights.where("year = 2007"), str(tmp_path))
+    with pytest.raises(ValueError, match="other inputs or settings"):
+        start(flights, str(tmp_path))
+
+
+def test_new_flights_leave_the_stored_files_alone(spark, tmp_path):
     table = start_from_history(flights_of(spark, [{}]), str(tmp_path))
-    merge_reports(table, reports_of(spark, [report(5, 2, hour=9, **on_day(2009, 1))]))
-    assert rows_of(table.read(), "flight_id", "year") == [(1, 2007), (2, 2009)]
-    assert table.unused_folders() == []
+    before = visible_files(tmp_path)
+    new = [report(5, 2, hour=9, **on_day(2009, 1)), report(6, 3, hour=9)]
+    merge_reports(table, reports_of(spark, new))
+    assert rows_of(table.read(), "flight_id", "year") == [(1, 2007), (2, 2009), (3, 2007)]
+    assert before < visible_files(tmp_path)
 
 
 def test_copies_and_older_reports_write_nothing(spark, tmp_path):
@@ -167,10 +201,10 @@ def test_merge_too_large_to_broadcast_still_writes_few_files(spread_out, tmp_pat
 
 
 @pytest.mark.parametrize(
-    "limit", [(placement, "MAX_BROADCAST_BYTES"), (monthly_table, "SMALL_FILE_BYTES")]
+    "limit", [(placement, "MAX_BROADCAST_BYTES", 0), (running_totals, "GATHER_EVERY", 1)]
 )
 def test_report_batching_does_not_matter(spark, awkward_dir, tmp_path, monkeypatch, limit):
-    monkeypatch.setattr(*limit, 0)
+    monkeypatch.setattr(*limit)
     history, reports = read_flights(spark, awkward_dir), read_reports(spark, awkward_dir)
     table = start_from_history(history, str(tmp_path / "table"))
     for batch in ("report_id >= 200", "report_id < 120", "report_id BETWEEN 100 AND 220"):
@@ -234,6 +268,13 @@ def test_bucket_load_names_its_table_and_keeps_rejected_lines(spark, tmp_path):
     assert rows_of(load.rejected, "file_name", "line_no", "reason") == [("a.csv", 3, "bad_date")]
 
 
+def test_flight_numbers_count_on_from_file_to_file(spark, tmp_path):
+    write_extract(tmp_path / "in/a.csv", "2000,1,2000-01-05,1", "cut", "2000,1,2000-01-05,2")
+    write_extract(tmp_path / "in/b.csv", "2000,1,2000-01-05,3")
+    history = load_history(spark, str(tmp_path / "in"), str(tmp_path / "out"))
+    assert rows_of(history, "flight_id", "arr_delay") == [(2, 1), (4, 2), (6, 3)]
+
+
 def test_object_with_only_a_byte_order_mark_has_no_line_to_reject(spark, tmp_path):
     (tmp_path / "a.csv").write_text("\ufeff")
     load = load_bucket(spark, str(tmp_path / "a.csv"), str(tmp_path / "out"))
