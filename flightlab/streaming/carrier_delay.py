@@ -1,130 +1,47 @@
 """A live table of each carrier's departure delay, from a stream of reports and corrections.
 
-The stream's state remembers what each flight currently counts for. A newer report emits the
-difference to that, and each batch's differences are added to the stored totals. A batch therefore
-costs in proportion to the state that it touches, not to the number of flights seen so far.
+Each batch is reduced to the latest report per flight and applied to ``RunningTotals``, which takes
+back what those flights counted for before. Applying a batch again changes nothing, so a replay
+after a stop is harmless. All of this is joins and aggregates in the JVM.
 """
 
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from flightlab.functions.flights import has_status
-from flightlab.operators.cleaning import narrow_to_integer
 from flightlab.operators.reports import REPORT_ORDER
-from flightlab.schema import REPORT_SCHEMA
+from flightlab.plans.running_totals import RunningTotals, Tally
+from flightlab.schema import HISTORY_SCHEMA, REPORT_SCHEMA
 from flightlab.sources.folders import Location
 from flightlab.sources.outputs import Snapshots
-from flightlab.streaming.common import (
-    Pace,
-    large_state,
-    last_of_each,
-    publish_batches,
-    start,
-    thin_out,
-    watch,
-)
-
-# Consecutive flight numbers share one state entry, and so one call into Python per batch. A call
-# takes milliseconds however few its rows, while even a full entry stays under a megabyte.
-FLIGHTS_PER_ENTRY = 16_384
-
-_TOTALS = ("n_flights", "n_late", "n_delays", "sum_delay")
-_CHANGE_SCHEMA = "unique_carrier string, " + ", ".join(f"{name} bigint" for name in _TOTALS)
-
-# A report, reduced to its rank and to what it counts for. An entry holds an Arrow table of these.
-_STANDING = pa.schema(
-    {
-        **dict.fromkeys(("flight_id", *REPORT_ORDER), pa.int64()),
-        "unique_carrier": pa.string(),
-        **dict.fromkeys(_TOTALS, pa.int32()),
-    }
+from flightlab.sources.tables import small_table
+from flightlab.streaming.common import Pace, start, watch
+
+_BY_CARRIER = Tally(
+    keys=("unique_carrier",),
+    measures=("dep_delay", "dep_delay_new"),
+    amounts={
+        "n_late": "(dep_delay > 0) IS TRUE",
+        "n_delays": "dep_delay_new IS NOT NULL",
+        "sum_delay": "coalesce(dep_delay_new, 0)",
+    },
 )
-_STATE_SCHEMA = "standings binary"
 
 
 def start_carrier_delay(
     spark: SparkSession, inbox: str, folder: str, pace: Pace = Pace()
 ) -> StreamingQuery:
     """Follow the Parquet files of reports in ``inbox``, publishing the totals after each batch."""
-    reports = _standings(watch(spark, REPORT_SCHEMA, pace).parquet(inbox))
-    changes = (
-        thin_out(reports, "flight_id", REPORT_ORDER)
-        .withColumn("entry", F.expr(f"flight_id DIV {FLIGHTS_PER_ENTRY}"))
-        .groupBy("entry")
-        .applyInPandasWithState(
-            _replace_standings, _CHANGE_SCHEMA, _STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout
-        )
-    )
-    totals = _totals(spark, folder)
-
-    def add_to_totals(batch: DataFrame) -> DataFrame:
-        amounts = batch if totals.latest_version() is None else batch.unionByName(totals.read())
-        sums = amounts.groupBy("unique_carrier").agg(*(F.sum(name).alias(name) for name in _TOTALS))
-        return sums.where(F.col("n_flights") > 0)
-
-    publish = publish_batches(totals, add_to_totals)
-    with large_state(spark):
-        return start(changes.writeStream.outputMode("update").foreachBatch(publish), folder, pace)
+    no_history = small_table(spark, [], HISTORY_SCHEMA)
+    totals = RunningTotals(no_history, f"{folder}/carriers", _BY_CARRIER)
+    reports = watch(spark, REPORT_SCHEMA, pace).parquet(inbox)
+    needed = reports.select("flight_id", *REPORT_ORDER, *_BY_CARRIER.keys, *_BY_CARRIER.measures)
+    writer = needed.writeStream.foreachBatch(lambda batch, _: totals.apply(batch))
+    return start(writer, folder, pace)
 
 
 def read_carrier_delay(spark: SparkSession, folder: str) -> DataFrame:
     """Each carrier's current number of flights, late departures and mean departure delay."""
+    totals = Snapshots(Location(spark, folder) / "carriers/totals").read()
     mean_delay = F.try_divide("sum_delay", "n_delays").alias("mean_delay")
-    return _totals(spark, folder).read().select("unique_carrier", "n_flights", "n_late", mean_delay)
-
-
-def _totals(spark: SparkSession, folder: str) -> Snapshots:
-    return Snapshots(Location(spark, folder) / "totals", _CHANGE_SCHEMA)
-
-
-def _standings(reports: DataFrame) -> DataFrame:
-    seconds = F.expr("CAST(reported_at - TIMESTAMP_NTZ '1970-01-01' AS DECIMAL(20, 6))")
-    standings = narrow_to_integer(reports).withColumns(
-        {
-            "reported_at": (seconds * 1_000_000).cast("bigint"),
-            "n_flights": F.lit(1),
-            "n_late": has_status("left_late").eqNullSafe(True).cast("int"),
-            "n_delays": F.col("dep_delay_new").isNotNull().cast("int"),
-            "sum_delay": F.coalesce("dep_delay_new", F.lit(0)),
-        }
-    )
-    return standings.select(*_STANDING.names)
-
-
-def _replace_standings(
-    _: tuple, batches: Iterator[pd.DataFrame], state: GroupState
-) -> Iterator[pd.DataFrame]:
-    """Update one state entry, emitting by how much each carrier's totals change."""
-    held = pa.ipc.open_stream(state.get[0]).read_all() if state.exists else _STANDING.empty_table()
-    current = held
-    for batch in batches:
-        reports = pa.table([batch[name] for name in _STANDING.names], schema=_STANDING)
-        known = pa.concat_tables([current, reports])
-        current = last_of_each(known, "flight_id", REPORT_ORDER)
-    if not current.equals(held):
-        state.update((_as_bytes(current),))
-        yield _change_by_carrier(held, current)
-
-
-def _change_by_carrier(before: pa.Table, after: pa.Table) -> pd.DataFrame:
-    both = pa.concat_tables([before, after])
-    sign = np.repeat([-1, 1], [len(before), len(after)])
-    amounts = {name: sign * both[name].to_numpy() for name in _TOTALS}
-    signed = pa.table({"unique_carrier": both["unique_carrier"], **amounts})
-    carriers = signed.group_by("unique_carrier", use_threads=False)
-    sums = carriers.aggregate([(name, "sum") for name in _TOTALS])
-    return sums.rename_columns(signed.column_names).to_pandas(use_threads=False)
-
-
-def _as_bytes(table: pa.Table) -> bytes:
-    sink = pa.BufferOutputStream()
-    with pa.ipc.new_stream(sink, table.schema) as writer:
-        writer.write_table(table)
-    return sink.getvalue().to_pybytes()
+    return totals.select("unique_carrier", "n_flights", "n_late", mean_delay)

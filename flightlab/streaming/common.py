@@ -1,9 +1,8 @@
 """What the streaming jobs share: their pace, their sources, and their live result tables."""
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass
-from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
@@ -13,8 +12,6 @@ from pyspark.sql.types import StructType
 
 from flightlab.sources.outputs import Snapshots
 
-Rows = TypeVar("Rows", pa.Table, pa.RecordBatch)
-
 _PARTITIONS = "spark.sql.shuffle.partitions"
 _SMALL_STATE_PARTITIONS = 8
 
@@ -68,28 +65,21 @@ def small_state(spark: SparkSession) -> AbstractContextManager:
     return _settings(spark, {_PARTITIONS: str(partitions)})
 
 
-def last_of_each(rows: Rows, key: str, order: Sequence[str]) -> Rows:
-    """The row of each ``key`` that comes last in ``order``, sorted by key."""
-    newest_first = rows.sort_by([(name, "descending") for name in order])
-    return newest_first.take(np.unique(newest_first[key].to_numpy(), return_index=True)[1])
-
-
-def thin_out(stream: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
-    """Within each Arrow batch, keep only the row of each ``key`` that comes last in ``order``.
+def without_copies(stream: DataFrame, key: str) -> DataFrame:
+    """The first row of each integer ``key``.
 
-    Stateful operators cannot combine rows before their shuffle. This does it for them, so that a
-    flood of rows under one key is thinned ten-thousandfold before it meets in one task.
+    Stateful operators cannot combine rows before their shuffle, so each Arrow batch first drops its
+    own copies. A flood under one key is thinned ten-thousandfold before it meets in one task.
     """
 
-    def keep_last(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (last_of_each(batch, key, order) for batch in batches)
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(np.unique(batch[key].to_numpy(), return_index=True)[1])
 
-    return stream.mapInArrow(keep_last, stream.schema)
+    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates([key])
 
 
-def publish_batches(
-    snapshots: Snapshots, next_table: Callable[[DataFrame], DataFrame] = lambda batch: batch
-) -> Callable[[DataFrame, int], None]:
+def publish_batches(snapshots: Snapshots) -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` function that publishes one version of a table per batch, exactly once."""
 
     def publish(batch: DataFrame, batch_id: int) -> None:
@@ -97,7 +87,7 @@ def publish_batches(
             # A replay after a stop: the table has it already, but the stream's state does not.
             batch.write.format("noop").mode("append").save()
         else:
-            snapshots.publish(batch_id, next_table(batch))
+            snapshots.publish(batch_id, batch)
 
     return publish
 

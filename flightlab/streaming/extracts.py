@@ -1,6 +1,8 @@
 """Ingesting monthly CSV extracts as they arrive."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -15,21 +17,34 @@ _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length long, con
 
 
 def start_extract_ingest(
-    spark: SparkSession, inbox: str, folder: str, pace: Pace = Pace(), pattern: str = "*.csv"
+    spark: SparkSession,
+    inbox: str,
+    folder: str,
+    pace: Pace = Pace(),
+    pattern: str = "*.csv",
+    extract_name: Callable[[Column], Column] = lambda path: path,
 ) -> StreamingQuery:
     """Load each file that matches ``pattern`` and appears whole in ``inbox`` into a table.
 
+    Records and rejected lines are stored with their file's path below ``inbox``, or with the
+    ``extract_name`` of that path if the sender escapes names. A stream cannot see names that start
+    with ``_`` or a dot; it refuses to start while the inbox has such files.
+
     The stream only tracks which files are new, at most ``pace.files_per_batch`` names at a time.
     Their content goes through the batch loader, which shares a large file among many tasks. A batch
     that is replayed after a stop is stored only if it was not finished before.
     """
+    if hidden := Location(spark, inbox).find_hidden(pattern):
+        raise ValueError(f"{inbox} has files that a stream cannot see: {', '.join(hidden)}")
     reader = watch(spark, _BINARY_FILE_SCHEMA, pace).option("pathGlobFilter", pattern)
     arrivals = reader.load(inbox, "binaryFile").select("path")
     table = _table(spark, folder)
 
     def load(batch: DataFrame, batch_id: int) -> None:
         if not table.has(batch_id) and (paths := [file.path for file in batch.collect()]):
-            append_extracts(file_lines(spark, inbox, paths), table, batch_id)
+            lines = file_lines(spark, inbox, paths)
+            named = lines.withColumn("file_name", extract_name(F.col("file_name")))
+            append_extracts(named, table, batch_id)
 
     return start(arrivals.writeStream.foreachBatch(load), folder, pace)
 

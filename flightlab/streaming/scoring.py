@@ -7,7 +7,7 @@ from flightlab.ml.forest import Forest
 from flightlab.operators.cleaning import narrow_to_integer
 from flightlab.plans.modelling import scoring_model
 from flightlab.schema import REPORT_SCHEMA
-from flightlab.streaming.common import Pace, large_state, start, thin_out, watch
+from flightlab.streaming.common import Pace, large_state, start, watch, without_copies
 
 _PREDICTION_SCHEMA = "report_id bigint, flight_id bigint, scored boolean, prediction double"
 
@@ -23,7 +23,7 @@ def start_arrival_scoring(
     spark = history.sparkSession
     model = scoring_model(history, f"{folder}/fitted", size)
     reports = narrow_to_integer(watch(spark, REPORT_SCHEMA, pace).parquet(inbox))
-    unseen = thin_out(reports, "report_id", ["report_id"]).dropDuplicates(["report_id"])
+    unseen = without_copies(reports, "report_id")
     predictions = model.transform(unseen).select("report_id", "flight_id", "scored", "prediction")
     writer = predictions.writeStream.format("parquet").option("path", f"{folder}/predictions")
     with large_state(spark):
