@@ -7,10 +7,8 @@ from pyspark.sql import functions as F
 
 from flightlab.functions.clock import clock_hour, clock_time
 from flightlab.operators.smoothing import hourly_points, loess, smoothing_spline
-from flightlab.sources.scratch import materialize
 
-# From this many flights in the largest group on, a spline is preferred to local regression.
-SPLINE_FROM_FLIGHTS = 1_000
+SMOOTHERS = {"loess": loess, "spline": smoothing_spline}
 
 _CARRIER = ("unique_carrier",)
 
@@ -72,13 +70,11 @@ def spline_carrier_trend(flights: DataFrame) -> DataFrame:
     return _as_trend(curves, "mean AS mean_arr_delay", "standard_error", "effective_df")
 
 
-def carrier_trend(flights: DataFrame, spline_from: int = SPLINE_FROM_FLIGHTS) -> DataFrame:
-    """Each carrier's curve by the ``method`` that suits the amount of data: loess or spline."""
-    points = materialize(_carrier_hours(flights))
-    largest = points.groupBy(*_CARRIER).agg(F.sum("n").alias("n")).agg(F.max("n")).first()[0]
-    if largest is not None and largest >= spline_from:
-        return _as_trend(smoothing_spline(points, _CARRIER), "'spline' AS method")
-    return _as_trend(loess(points, _CARRIER), "'loess' AS method")
+def carrier_trend(flights: DataFrame, method: str = "loess") -> DataFrame:
+    """Each carrier's curve by the named ``method``, which is one of ``SMOOTHERS``."""
+    if method not in SMOOTHERS:
+        raise ValueError(f"the method must be one of {', '.join(SMOOTHERS)}, not {method!r}")
+    return _as_trend(SMOOTHERS[method](_carrier_hours(flights), _CARRIER), f"'{method}' AS method")
 
 
 def _carrier_hours(flights: DataFrame) -> DataFrame:

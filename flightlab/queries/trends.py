@@ -89,9 +89,11 @@ FROM hours
 """
 
 
-def first_day_carrier_trend(spark: SparkSession, data_dir: str, day: date = FIRST_DAY) -> DataFrame:
+def first_day_carrier_trend(
+    spark: SparkSession, data_dir: str, day: date = FIRST_DAY, method: str = "loess"
+) -> DataFrame:
     """Each carrier's smoothed arrival delay through one day of the raw extracts."""
-    return trends.carrier_trend(_extract_day(spark, data_dir, day))
+    return trends.carrier_trend(_extract_day(spark, data_dir, day), method)
 
 
 def smoothed_carrier_trend(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -61,8 +61,14 @@ def test_one_day_of_extracts_is_smoothed_locally(spark, awkward_dir):
     assert_is_loess(rows_of(curves.drop("method")), FIRST_DAY, awkward_dir)
 
 
-def test_large_carriers_get_a_spline(flights):
-    assert set(rows_of(carrier_trend(flights, spline_from=10), "method")) == {("spline",)}
+@pytest.mark.parametrize("n_flights", [999, 1_001])
+def test_method_is_the_callers_choice_at_any_size(spark, n_flights):
+    numbers = np.arange(n_flights)
+    flights = arrivals_of(spark, {"A0": (numbers % 24, numbers % 7)})
+    assert set(rows_of(carrier_trend(flights), "method")) == {("loess",)}
+    assert set(rows_of(carrier_trend(flights, "spline"), "method")) == {("spline",)}
+    with pytest.raises(ValueError, match="loess, spline"):
+        carrier_trend(flights, "guess")
 
 
 def test_spline_is_as_smooth_as_the_curve_behind_the_data(spark):
