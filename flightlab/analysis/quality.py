@@ -9,7 +9,13 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flightlab.functions.clock import clock_hour, clock_seconds, clock_text, clock_time
+from flightlab.functions.clock import (
+    clock_digit_array,
+    clock_hour,
+    clock_seconds,
+    clock_text,
+    clock_time,
+)
 from flightlab.operators.reshape import summary_rows
 from flightlab.schema import CLOCK_COLUMNS
 from flightlab.sources.csv_records import LINE_KINDS, REJECTED_KINDS, classify_lines
@@ -106,3 +112,8 @@ def clock_parts(flights: DataFrame) -> DataFrame:
         for suffix, form in forms.items()
     ]
     return times.select("flight_id", *parts)
+
+
+def clock_digit_arrays(flights: DataFrame, column: str = "crs_arr_time") -> DataFrame:
+    """Each flight's clock time as the array ``digits``, which is null for invalid text."""
+    return flights.select("flight_id", clock_digit_array(clock_time(column)).alias("digits"))

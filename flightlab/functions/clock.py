@@ -49,6 +49,11 @@ def clock_digits(time: Column) -> Column:
     return F.lpad(time.cast("string"), 4, "0")
 
 
+def clock_digit_array(time: Column) -> Column:
+    """The four ``clock_digits`` as an array of one-character texts."""
+    return F.split(clock_digits(time), "")
+
+
 def clock_text(time: Column) -> Column:
     """The time as ``HH:MM``."""
     return F.overlay(clock_digits(time), F.lit(":"), 3, 0)

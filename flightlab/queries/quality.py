@@ -1,8 +1,9 @@
 """Missing values, category levels, broken rules and clock times."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from flightlab.analysis.quality import clock_parts
+from flightlab.analysis.quality import clock_digit_arrays, clock_parts
 from flightlab.operators import profiling
 from flightlab.plans.audit import audit_flights
 from flightlab.queries.sql_parts import valid_time
@@ -129,3 +130,16 @@ FROM (
     FROM flights
 )
 """
+
+
+def clock_time_digits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The four digits of every flight's scheduled arrival time."""
+    digits = [F.col("digits")[place].alias(f"digit_{place + 1}") for place in range(4)]
+    return clock_digit_arrays(read_flights(spark, data_dir)).select("flight_id", *digits)
+
+
+CLOCK_TIME_DIGITS_SQL = f"""
+SELECT flight_id, (t // 1000)::TEXT AS digit_1, (t // 100 % 10)::TEXT AS digit_2,
+       (t // 10 % 10)::TEXT AS digit_3, (t % 10)::TEXT AS digit_4
+FROM (SELECT flight_id, {valid_time("crs_arr_time")} AS t FROM flights)
+"""
