@@ -9,6 +9,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
 from flightlab.analysis.trends import hourly_profile
+from flightlab.ml.arrival import validation_errors
 from flightlab.operators.cleaning import ARRIVAL_CUTOFF
 from flightlab.operators.sampling import DEFAULT_SEED
 from flightlab.plans import audit, clean, explore, load, merge, modelling
@@ -75,8 +76,14 @@ class Commands:
         return clean.clean_and_split(self._spark, location, output_dir, cutoff, seed)
 
     def build_model(self, flights: str, output_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
-        """Tune, fit, explain and validate the random forest of arrival delay."""
-        return modelling.build_arrival_model(self._flights(flights), output_dir, seed=seed)
+        """Tune, fit, explain and validate the random forest, from flights or a model table."""
+        table = self._spark.read.parquet(flights)
+        return modelling.build_arrival_model(table, output_dir, seed=seed)
+
+    def train(self, sets_dir: str, output_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
+        """Fit and validate the forest on the sets that 'clean' stored, and show its errors."""
+        predictions = modelling.train_on_sets(self._spark, sets_dir, output_dir, seed=seed)
+        return validation_errors(predictions)
 
     def score(self, model: str, flights: str, reports: str, predictions_dir: str) -> DataFrame:
         """Predict, with a saved model, the reported flights that are not in the history."""
@@ -90,7 +97,7 @@ class Commands:
 
     def export(self, flights: str, output_dir: str) -> None:
         """Write flights as monthly CSV extracts."""
-        write_extracts(self._flights(flights), output_dir)
+        write_extracts(self._flights(flights).select(*HISTORY_SCHEMA.names), output_dir)
 
     def merge(self, flights: str, reports: str, table_dir: str) -> None:
         """Merge reports into the table of current flights, which the history fills at first."""
@@ -132,9 +139,7 @@ class Commands:
         return store(result, output) if output else result
 
     def _flights(self, path: str) -> DataFrame:
-        """The flights in a Parquet table, or in one that ``store`` or ``merge`` keeps."""
-        table = MonthlyTable(self._spark, path)
-        flights = table.read() if table.version() else self._spark.read.parquet(path)
+        flights = self._spark.read.parquet(path)
         require_columns(flights, HISTORY_SCHEMA.names)
         return flights
 

@@ -2,34 +2,33 @@
 
 MLlib splits a feature only at the edges of 32 quantile bins. Rows that share all their bins take
 the same path through every tree, and the squared error of a split depends only on their count and
-mean. One aggregation therefore turns any number of flights into a training table whose size levels
-off at the number of occupied cells, with every flight still counted.
+mean. One aggregation therefore turns any number of flights into a training table with a row
+per occupied cell, in which every flight still counts. The bins come from all rows too.
 """
 
 import math
 from collections.abc import Sequence
+from functools import reduce
+from itertools import pairwise
 
-import numpy as np
 from pyspark.ml import PipelineModel, Transformer
 from pyspark.ml.feature import Bucketizer, SQLTransformer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
+from flightlab.ml.errors import NothingToFit
 from flightlab.ml.formula import fit_encoding
 from flightlab.ml.layout import pin_layout
-from flightlab.operators.sampling import DEFAULT_SEED, ROW_KEY, sample_rows
+from flightlab.operators.ranking import running_sum
+from flightlab.operators.sampling import DEFAULT_SEED
 from flightlab.schema import quoted
 from flightlab.sources.scratch import materialize
 
 MAX_BINS = 32
 BIN_SUFFIX = "_bin"
 
-# As in MLlib, the edges of the bins, and nothing else, come from a sample of this many rows.
-_ROWS_FOR_EDGES = 10_000
-
-# A bootstrap draws whole training points, so none may stand for more than this share of the rows.
-_HEAVIEST_POINT = 1e-4
+BOOTSTRAP_SHARE = 1e-4
 
 _FEW_CELLS_PER_CORE = 50_000
 
@@ -39,6 +38,9 @@ class Cells:
 
     Without ``folds``, all rows form one. ``encoder`` gives any row the ``features`` of its cell.
     MLlib holds kilobytes per cell, so fits trade memory for speed only if the cells ``are_few``.
+
+    A tree's bootstrap draws whole training points, and none stands for more than
+    ``bootstrap_share`` of the rows. At 0 every row is a point, as in a forest on plain rows.
     """
 
     def __init__(
@@ -48,11 +50,12 @@ class Cells:
         features: Sequence[str],
         folds: Sequence[int] = (),
         seed: int = DEFAULT_SEED,
-        key: Sequence[str] = ROW_KEY,
+        bootstrap_share: float = BOOTSTRAP_SHARE,
     ):
         self.seed = seed
+        self._bootstrap_share = bootstrap_share
         self._folds = list(folds) or [0]
-        edges = _bin_edges(rows, features, seed, key)
+        edges = _bin_edges(rows, features)
         binning = _binning_stages(edges)
         grid = [f"{name}{BIN_SUFFIX}" if name in edges else name for name in features]
 
@@ -74,7 +77,8 @@ class Cells:
         self.sizes = dict(zip(self._folds, sizes))
         self.are_few = n_cells <= _FEW_CELLS_PER_CORE * cores
         self.encoder = [*binning, *encoding.stages]
-        self._table = pin_layout(encoding.transform(counted), grid)
+        encoded = encoding.transform(_with_flags_marked(counted, edges))
+        self._table = pin_layout(encoded, grid, n_cells)
 
     def training_points(self, without: int | None = None) -> DataFrame:
         """``features``, mean ``label`` and ``weight`` of the cells, leaving out at most one fold.
@@ -84,9 +88,9 @@ class Cells:
         folds = [fold for fold in self._folds if fold != without]
         n_rows = sum(self.sizes[fold] for fold in folds)
         if n_rows == 0:
-            raise ValueError("there are no rows to fit")
+            raise NothingToFit
         n, total = _sum_of("_n", folds), _sum_of("_sum", folds)
-        copies = F.ceil(n / math.ceil(n_rows * _HEAVIEST_POINT)).cast("int")
+        copies = F.ceil(n / max(math.ceil(n_rows * self._bootstrap_share), 1)).cast("int")
         weight = F.explode(F.array_repeat(n / copies, copies)).alias("weight")
         return self._table.where(n > 0).select("features", (total / n).alias("label"), weight)
 
@@ -108,27 +112,43 @@ def _sum_of(prefix: str, folds: Sequence[int]) -> Column:
     return sum(F.col(f"{prefix}_{fold}") for fold in folds)
 
 
-def _bin_edges(
-    rows: DataFrame, features: Sequence[str], seed: int, key: Sequence[str]
-) -> dict[str, list[float]]:
-    """For each numeric feature, the inner edges of up to ``MAX_BINS`` about equally full bins."""
+def _bin_edges(rows: DataFrame, features: Sequence[str]) -> dict[str, list[float]]:
+    """For each numeric feature, the inner edges of up to ``MAX_BINS`` about equally full bins.
+
+    One scan counts every value of every feature. Up to ``MAX_BINS`` values get a bin each.
+    """
     fields = zip(features, rows.select(*features).schema)
     numbers = [name for name, field in fields if isinstance(field.dataType, NumericType)]
-    sample = sample_rows(rows, _ROWS_FOR_EDGES, seed, key)
-    values = sample.select(*(F.col(name).cast("double") for name in numbers)).toArrow()
-    return {name: _cut(column.to_numpy()) for name, column in zip(numbers, values.columns)}
-
-
-def _cut(values: np.ndarray) -> list[float]:
-    distinct, counts = np.unique(values[np.isfinite(values)], return_counts=True)
-    gaps = (distinct[:-1] + distinct[1:]) / 2
-    if len(distinct) > MAX_BINS:
-        # However common a value is, it needs only one bin.
-        filled = np.cumsum(np.minimum(counts, len(values) / MAX_BINS))
-        cuts = np.searchsorted(filled / filled[-1], np.arange(1, MAX_BINS) / MAX_BINS)
-        gaps = gaps[cuts[cuts < len(gaps)]]
+    values = F.array(*(F.col(name).cast("double") for name in numbers)).cast("array<double>")
+    listed = rows.select(F.posexplode(values).alias("feature", "value"))
+    finite = listed.where(F.abs("value") < math.inf)
+    counts = materialize(finite.groupBy("feature", "value").count())
+    sizes = counts.groupBy("feature").agg(F.count("*").alias("n_values"), F.sum("count").alias("n"))
+    # However common a value is, it needs only one bin.
+    capped = F.least("count", F.ceil(F.col("n") / MAX_BINS))
+    weight = F.when(F.col("n_values") > MAX_BINS, capped).otherwise(1).alias("weight")
+    weighted = counts.join(F.broadcast(sizes), "feature").select("feature", "value", weight)
+    totals = weighted.groupBy("feature").agg(F.sum("weight").alias("total"))
+    bins = (
+        running_sum(weighted, F.col("weight"), ["value"], ["feature"], "filled")
+        .join(F.broadcast(totals), "feature")
+        .groupBy("feature", F.expr(f"floor((filled - weight / 2) / total * {MAX_BINS})"))
+        .agg(F.min("value").alias("least"), F.max("value").alias("greatest"))
+    )
+    edges = {name: [] for name in numbers}
+    for lower, upper in pairwise(sorted(bins.collect())):
+        if lower.feature == upper.feature:
+            middle = lower.greatest / 2 + upper.least / 2
+            edges[numbers[lower.feature]].append(middle if middle > lower.greatest else upper.least)
     # A bucketizer wants an edge even for a constant.
-    return np.unique(gaps).tolist() or [0.0]
+    return {name: inner or [0.0] for name, inner in edges.items()}
+
+
+def _with_flags_marked(cells: DataFrame, edges: dict[str, list[float]]) -> DataFrame:
+    """Mark two-bin features as nominal, since MLlib samples for the thresholds of all others."""
+    nominal = {"ml_attr": {"type": "nominal", "num_vals": 3}}
+    flags = [f"{name}{BIN_SUFFIX}" for name, inner in edges.items() if len(inner) == 1]
+    return reduce(lambda marked, name: marked.withMetadata(name, nominal), flags, cells)
 
 
 def _binning_stages(edges: dict[str, list[float]]) -> list[Transformer]:

@@ -72,11 +72,13 @@ class FeatureEncoding:
         return [f"{term}={level}" for level in self.levels[term][:-1]]
 
 
-def fit_encoding(table: DataFrame, terms: Sequence[str]) -> FeatureEncoding:
-    """Learn the levels of the text terms from ``table``. Other terms are used as they are."""
+def fit_encoding(
+    table: DataFrame, terms: Sequence[str], max_levels: int = MAX_LEVELS
+) -> FeatureEncoding:
+    """Learn the text terms' levels, refusing over ``max_levels``. Other terms stay as they are."""
     require_columns(table, terms)
     texts = [name for name, kind in table.select(*terms).dtypes if kind == "string"]
-    levels = _levels_by_frequency(table, texts)
+    levels = _levels_by_frequency(table, texts, max_levels)
     slotted = {term: values[:-1] for term, values in levels.items() if len(values) > 1}
     with_slots = [term for term in terms if term in slotted or term not in texts]
     inputs = [_slots_column(term) if term in slotted else term for term in with_slots]
@@ -84,24 +86,28 @@ def fit_encoding(table: DataFrame, terms: Sequence[str]) -> FeatureEncoding:
     return FeatureEncoding(tuple(terms), levels, PipelineModel(stages))
 
 
-def apply_formula(table: DataFrame, text: str) -> tuple[DataFrame, FeatureEncoding]:
+def apply_formula(
+    table: DataFrame, text: str, max_levels: int = MAX_LEVELS
+) -> tuple[DataFrame, FeatureEncoding]:
     """The complete rows with ``label`` and ``features`` added, and the encoding for other rows."""
     formula = Formula.from_text(text)
     require_columns(table, (formula.response, *formula.terms))
     complete = drop_incomplete(table, (formula.response, *formula.terms))
-    encoding = fit_encoding(complete, formula.terms)
+    encoding = fit_encoding(complete, formula.terms, max_levels)
     labelled = complete.withColumn("label", F.col(formula.response).cast("double"))
     return encoding.model.transform(labelled), encoding
 
 
-def _levels_by_frequency(table: DataFrame, terms: Sequence[str]) -> dict[str, list[str]]:
+def _levels_by_frequency(
+    table: DataFrame, terms: Sequence[str], max_levels: int
+) -> dict[str, list[str]]:
     if not terms:
         return {}
     values = table.unpivot([], list(terms), "term", "level").dropna()
     counts = values.groupBy("term", "level").count()
-    found = counts.orderBy(F.desc("count"), "level").take(MAX_LEVELS + 1)
-    if len(found) > MAX_LEVELS:
-        raise ValueError(f"{', '.join(terms)} have more than {MAX_LEVELS} levels to encode")
+    found = counts.orderBy(F.desc("count"), "level").take(max_levels + 1)
+    if len(found) > max_levels:
+        raise ValueError(f"{', '.join(terms)} have more than {max_levels} levels to encode")
     return {term: [row.level for row in found if row.term == term] for term in terms}
 
 

@@ -10,6 +10,7 @@ from flightlab.operators.features import (
     NUMERIC_SCHEDULE,
     WEEKDAY_INDICATORS,
     derive_features,
+    with_scheduled_duration,
 )
 from flightlab.operators.sampling import ROW_KEY
 from flightlab.schema import require_columns
@@ -62,6 +63,7 @@ SCREENED_FEATURES = (
 
 def labelled_flights(flights: DataFrame, features: Sequence[str]) -> DataFrame:
     """The flights that are no arrival outliers, with the given features derived."""
+    flights = with_scheduled_duration(flights)
     require_columns(flights, [LABEL, *(name for name in features if name not in DERIVED_FEATURES)])
     return derive_features(drop_arrival_outliers(flights), features)
 

@@ -13,12 +13,13 @@ _PARTITION_STEP = 8
 _MAX_PARTITIONS = 200_000
 
 
-def pin_layout(table: DataFrame, key: Sequence[str]) -> DataFrame:
+def pin_layout(table: DataFrame, key: Sequence[str], n_rows: int | None = None) -> DataFrame:
     """Checkpoint the rows in even partitions and an order that depend only on their unique keys.
 
     MLlib draws its bootstrap samples by position. A pinned layout makes a seeded fit repeatable on
     any cluster and after the loss of an executor, and spares each of its passes the preparation.
     """
-    steps = math.ceil(table.count() / (_ROWS_PER_PARTITION * _PARTITION_STEP))
+    n_rows = table.count() if n_rows is None else n_rows
+    steps = math.ceil(n_rows / (_ROWS_PER_PARTITION * _PARTITION_STEP))
     partitions = min(max(steps, 1) * _PARTITION_STEP, _MAX_PARTITIONS)
     return materialize(table.repartition(partitions, *key).sortWithinPartitions(*key))

@@ -10,13 +10,14 @@ from pyspark.ml import Estimator, PipelineModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flightlab.ml.cells import Cells
+from flightlab.ml.cells import BOOTSTRAP_SHARE, Cells
+from flightlab.ml.errors import NothingToFit
 from flightlab.ml.forest import Forest
-from flightlab.ml.formula import fit_encoding
+from flightlab.ml.formula import FeatureEncoding, fit_encoding
 from flightlab.ml.linear import LeastSquares, LinearFit
 from flightlab.operators.cleaning import drop_incomplete
 from flightlab.operators.moments import moments
-from flightlab.operators.sampling import DEFAULT_SEED, with_key
+from flightlab.operators.sampling import DEFAULT_SEED
 from flightlab.schema import require_columns
 from flightlab.sources.tables import small_table
 
@@ -30,26 +31,32 @@ def fit_regressor(
     features: Sequence[str],
     learner: Learner,
     seed: int = DEFAULT_SEED,
-    key: Sequence[str] | None = None,
+    bootstrap_share: float = BOOTSTRAP_SHARE,
 ) -> Regressor:
     """Fit to the complete rows. The result's ``transform`` adds ``prediction`` to any such table.
 
     All learners but ``LeastSquares`` also take vector features, and text as unordered categories.
-    ``seed`` and the unique ``key`` make a ``Forest`` repeatable.
+    ``seed`` makes a ``Forest`` repeatable; for its ``bootstrap_share``, see ``Cells``.
     """
     require_columns(table, (response, *features))
     if isinstance(learner, LeastSquares):
         return learner.solve(moments(table, (*features, response)), features)
     complete = drop_incomplete(table, (response, *features))
     if isinstance(learner, Forest):
-        complete, key = with_key(complete, key)
-        return learner.fit(Cells(complete, response, features, seed=seed, key=key))
+        return learner.fit(Cells(complete, response, features, (), seed, bootstrap_share))
     if complete.isEmpty():
-        raise ValueError("there are no rows to fit")
-    encoder = fit_encoding(complete, features).model
+        raise NothingToFit
+    return fit_encoded(complete, response, fit_encoding(complete, features), learner)
+
+
+def fit_encoded(
+    rows: DataFrame, response: str, encoding: FeatureEncoding, learner: Estimator
+) -> PipelineModel:
+    """Fit an MLlib regressor to complete rows under an encoding that other fits may share."""
     columns = {"featuresCol": "features", "labelCol": response, "predictionCol": "prediction"}
     settings = {learner.getParam(name): column for name, column in columns.items()}
-    return PipelineModel([*encoder.stages, learner.fit(encoder.transform(complete), settings)])
+    fitted = learner.fit(encoding.model.transform(rows), settings)
+    return PipelineModel([*encoding.model.stages, fitted])
 
 
 def linear_coefficients(

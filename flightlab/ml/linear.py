@@ -12,6 +12,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from flightlab.ml.errors import NothingToFit
 from flightlab.operators.moments import Moments
 from flightlab.schema import quoted
 
@@ -70,7 +71,7 @@ class LeastSquares:
     def solve(self, rows: Moments, features: Sequence[str]) -> LinearFit:
         """Fit to the moments of ``features`` followed by the response. Constant features get 0."""
         if rows.n == 0:
-            raise ValueError("there are no rows to fit")
+            raise NothingToFit
         deviations = rows.deviations
         used = np.flatnonzero(deviations[:-1])
         correlations = rows.correlation[np.ix_(used, used)]
@@ -84,6 +85,12 @@ class LeastSquares:
         intercept = rows.means[-1] - coefficients @ rows.means[:-1]
         return LinearFit(dict(zip(features, coefficients.tolist())), float(intercept))
 
+    def is_determined_by(self, rows: Moments) -> bool:
+        """Whether the fit is unique. Without a penalty, features must vary independently."""
+        correlations = np.nan_to_num(rows.correlation[:-1, :-1])
+        rank = np.linalg.matrix_rank(correlations, rtol=_TOLERANCE, hermitian=True)
+        return self.penalty > 0 or rows.n > rank == len(correlations)
+
     def objective(self, fit: LinearFit, rows: Moments) -> float:
         """The quantity that this learner minimises, for the given fit on the given rows."""
         size = float(np.abs(list(fit.coefficients.values())) @ rows.deviations[:-1])

@@ -4,16 +4,22 @@ from collections.abc import Mapping, Sequence
 from itertools import product
 from typing import NamedTuple
 
-from pyspark.ml import Estimator
-from pyspark.sql import DataFrame
-
+import numpy as np
+from pyspark.ml import Estimator, PipelineModel
+from pyspark.ml.regression import LinearRegression
+from pyspark.ml.stat import Summarizer
+from pyspark.sql import DataFrame, Row
+from pyspark.sql import functions as F
+
+from flightlab.ml.errors import NothingToFit
 from flightlab.ml.forest import Forest, nested_forest_errors
-from flightlab.ml.formula import Formula
-from flightlab.ml.learners import Regressor, fit_regressor
+from flightlab.ml.formula import FeatureEncoding, Formula
+from flightlab.ml.learners import Regressor, fit_encoded, root_mean_square
 from flightlab.ml.linear import LeastSquares
-from flightlab.ml.validation import FoldErrors, Folds, by_error, validate_on
+from flightlab.ml.validation import FOLD_PARALLELISM, FoldErrors, Folds, by_error, validate_on
 from flightlab.operators.moments import moments
 from flightlab.operators.sampling import DEFAULT_SEED, FOLD_COUNT
+from flightlab.session import map_concurrently
 from flightlab.sources.tables import small_table
 
 # The settings that are tried unless the caller gives others.
@@ -33,6 +39,19 @@ class Search(NamedTuple):
     best_model: Regressor
 
 
+class SettingsSearch(NamedTuple):
+    """A ``Search`` with every setting's ``fold_errors``, and the ``folds`` that they come from.
+
+    ``encoding`` has the levels and feature names of the best model.
+    """
+
+    metrics: DataFrame
+    best_model: PipelineModel
+    fold_errors: DataFrame
+    encoding: FeatureEncoding
+    folds: Folds
+
+
 def validate_forest_grid(folds: Folds, grid: Sequence[Forest] = FOREST_GRID) -> DataFrame:
     """The cross-validated error of every size in the grid, from one forest per fold.
 
@@ -96,7 +115,7 @@ def search_settings(
     grid: Mapping[str, Sequence[bool | int | float | str]],
     k: int = FOLD_COUNT,
     seed: int = DEFAULT_SEED,
-) -> Search:
+) -> SettingsSearch:
     """Tune any MLlib regressor over all combinations in a grid such as ``{"maxDepth": [2, 4]}``.
 
     The metrics have a column for each parameter. Ties go to the combination that is listed first.
@@ -112,8 +131,41 @@ def search_settings(
     errors = {setting: validate_on(folds, learner).errors for setting, learner in learners.items()}
     best = by_error(errors, errors)[0]
     columns = ", ".join(f"{name} {_SETTING_TYPES[type(value)]}" for name, value in zip(grid, best))
-    model = fit_regressor(folds.pinned, folds.response, folds.features, learners[best])
-    return Search(_metrics(folds, errors, columns), model)
+    if not errors[best].n_rows:
+        raise NothingToFit
+    model = fit_encoded(folds.pinned, folds.response, folds.encoding(), learners[best])
+    lines = [(*setting, *fold) for setting, error in errors.items() for fold in error.rmse.items()]
+    by_fold = small_table(table.sparkSession, lines, f"{columns}, fold int, rmse double")
+    return SettingsSearch(_metrics(folds, errors, columns), model, by_fold, folds.encoding(), folds)
+
+
+def search_category_lasso(
+    table: DataFrame, formula: str, penalties: Sequence[float] = PENALTIES
+) -> DataFrame:
+    """Tune MLlib's lasso for a formula that may have text terms. Ties go to the larger penalty.
+
+    Beside each penalty's error stands the ``objective`` that it reaches on all complete rows. Both
+    are null if there is no such row.
+    """
+    lasso = LinearRegression(elasticNetParam=1.0, maxIter=500, tol=1e-8)
+    penalties = sorted(map(float, penalties), reverse=True)
+    schema = "penalty double, n_rows bigint, objective double, mean_rmse double, is_best boolean"
+    try:
+        search = search_settings(table, formula, lasso, {"regParam": penalties})
+    except NothingToFit:
+        lines = [(penalty, 0, None, None, penalty == penalties[0]) for penalty in penalties]
+        return small_table(table.sparkSession, lines, schema)
+    rows, response = search.folds.pinned, search.folds.response
+
+    def line(found: Row) -> tuple:
+        model, learner = search.best_model, lasso.copy({lasso.regParam: found.regParam})
+        if not found.is_best:
+            model = fit_encoded(rows, response, search.encoding, learner)
+        objective = _lasso_objective(model, rows, response, found.regParam)
+        return found.regParam, found.n_rows, objective, found.mean_rmse, found.is_best
+
+    lines = map_concurrently(table.sparkSession, line, search.metrics.collect(), FOLD_PARALLELISM)
+    return small_table(table.sparkSession, lines, schema)
 
 
 def lasso_path(table: DataFrame, formula: str, penalties: Sequence[float] = PENALTIES) -> DataFrame:
@@ -129,6 +181,16 @@ def lasso_path(table: DataFrame, formula: str, penalties: Sequence[float] = PENA
     return small_table(table.sparkSession, lines, schema)
 
 
+def _lasso_objective(model: PipelineModel, rows: DataFrame, response: str, penalty: float) -> float:
+    """Half the mean squared error plus the penalty on the standardised coefficients."""
+    error = root_mean_square(F.col("prediction") - F.col(response))
+    spread = Summarizer.variance(F.col("features"))
+    rmse, n, variances = model.transform(rows).agg(error, F.count("*"), spread).first()
+    deviations = np.sqrt(variances.toArray() * (n - 1) / n)
+    size = float(np.abs(model.stages[-1].coefficients.toArray()) @ deviations)
+    return rmse**2 / 2 + penalty * size
+
+
 def _formula_folds(table: DataFrame, formula: str, k: int, seed: int) -> Folds:
     model = Formula.from_text(formula)
     return Folds(table, model.response, model.terms, k, seed)

@@ -10,10 +10,11 @@ from typing import TypeVar
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flightlab.ml.cells import Cells
+from flightlab.ml.cells import BOOTSTRAP_SHARE, Cells
 from flightlab.ml.forest import Forest, forest_error
+from flightlab.ml.formula import MAX_LEVELS, FeatureEncoding, fit_encoding
 from flightlab.ml.layout import pin_layout
-from flightlab.ml.learners import Learner, Regressor, fit_regressor, root_mean_square
+from flightlab.ml.learners import Learner, Regressor, fit_encoded, root_mean_square
 from flightlab.ml.linear import LeastSquares, LinearFit
 from flightlab.operators.cleaning import drop_incomplete, select_once
 from flightlab.operators.moments import Moments, moments_by_group
@@ -39,6 +40,7 @@ class Folds:
     """The complete rows of a table, dealt into ``k`` folds that any number of learners can share.
 
     ``features`` default to every column but the response and the key; for that, see ``with_key``.
+    For ``bootstrap_share`` see ``Cells``, and for ``max_levels`` see ``fit_encoding``.
     """
 
     def __init__(
@@ -49,12 +51,16 @@ class Folds:
         k: int = FOLD_COUNT,
         seed: int = DEFAULT_SEED,
         key: Sequence[str] | None = None,
+        bootstrap_share: float = BOOTSTRAP_SHARE,
+        max_levels: int = MAX_LEVELS,
     ):
         table, self.key = with_key(table, key)
         self.response = response
         self.features = tuple(features or table.drop(response, *self.key).columns)
         self.numbers = range(1, k + 1)
         self.seed = seed
+        self._bootstrap_share, self._max_levels = bootstrap_share, max_levels
+        self._encodings: dict[int | None, FeatureEncoding] = {}
         used = (response, *self.features)
         require_columns(table, (*self.key, *used))
         for name in (*self.key, *used):
@@ -72,13 +78,22 @@ class Folds:
     @cached_property
     def cells(self) -> Cells:
         """For forests: each fold's rows counted by cell."""
-        return Cells(self.rows, self.response, self.features, self.numbers, self.seed, self.key)
+        return Cells(
+            self.rows, self.response, self.features, self.numbers, self.seed, self._bootstrap_share
+        )
 
     @cached_property
     def pinned(self) -> DataFrame:
         """For other learners: the rows in a stored, repeatable layout."""
         return pin_layout(self.rows, self.key)
 
+    def encoding(self, without: int | None = None) -> FeatureEncoding:
+        """The levels of the text features in all folds, or in all but one."""
+        if without not in self._encodings:
+            rows = self.pinned if without is None else training_set(self.pinned, without)
+            self._encodings[without] = fit_encoding(rows, self.features, self._max_levels)
+        return self._encodings[without]
+
     def pooled_moments(self, without: int | None = None) -> Moments:
         """The moments of all folds, or of all but one."""
         return reduce(add, (self.moments[fold] for fold in self.numbers if fold != without))
@@ -204,7 +219,8 @@ def _try_forest(folds: Folds, learner: Forest, fold: int) -> tuple[Regressor, fl
 
 
 def _try_estimator(folds: Folds, learner: Learner, fold: int) -> tuple[Regressor, float | None]:
-    model = fit_regressor(training_set(folds.pinned, fold), folds.response, folds.features, learner)
+    training = training_set(folds.pinned, fold)
+    model = fit_encoded(training, folds.response, folds.encoding(without=fold), learner)
     error = root_mean_square(F.col("prediction") - F.col(folds.response))
     return model, model.transform(held_out_set(folds.pinned, fold)).agg(error).first()[0]
 

@@ -15,9 +15,12 @@ from flightlab.operators.sampling import ROW_KEY
 from flightlab.schema import require_columns
 
 # Source columns that are replaced by their numeric form before anything is derived from them.
+# A clock time that has that form already is left as it is.
 NUMERIC_SCHEDULE = {
-    "crs_dep_time": f"double({clock_number_sql('crs_dep_time')})",
-    "crs_arr_time": f"double({clock_number_sql('crs_arr_time')})",
+    **{
+        name: f"if(typeof({name}) = 'double', try_cast({name} AS DOUBLE), {clock_number_sql(name)})"
+        for name in ("crs_dep_time", "crs_arr_time")
+    },
     "crs_elapsed_time": "double(crs_elapsed_time)",
 }
 
@@ -76,21 +79,36 @@ _NEEDED_COLUMNS = (*(c for c in MODEL_COLUMNS if c not in DERIVED_FEATURES), "cr
 
 def numeric_schedule(flights: DataFrame) -> DataFrame:
     """Replace the scheduled times and the scheduled duration, where present, by doubles."""
-    present = {name.lower() for name in flights.columns}
+    present = _names(flights)
     return flights.withColumns(
         {name: F.expr(sql) for name, sql in NUMERIC_SCHEDULE.items() if name in present}
     )
 
 
+def with_scheduled_duration(flights: DataFrame) -> DataFrame:
+    """Give a model table back its ``crs_elapsed_time``, which it stores as ``elapsed_time``."""
+    if _names(flights) & {"elapsed_time", "crs_elapsed_time"} == {"elapsed_time"}:
+        return flights.withColumn("crs_elapsed_time", F.col("elapsed_time"))
+    return flights
+
+
 def derive_features(flights: DataFrame, names: Sequence[str] = MODEL_COLUMNS) -> DataFrame:
-    """Make the schedule numeric and add those of ``names`` that are ``DERIVED_FEATURES``."""
-    derived = {name: F.expr(DERIVED_FEATURES[name]) for name in names if name in DERIVED_FEATURES}
-    return numeric_schedule(flights).withColumns(derived)
+    """Make the schedule numeric and add any absent ``DERIVED_FEATURES`` among ``names``."""
+    absent = DERIVED_FEATURES.keys() - _names(flights)
+    derived = {name: F.expr(DERIVED_FEATURES[name]) for name in names if name in absent}
+    return numeric_schedule(with_scheduled_duration(flights)).withColumns(derived)
 
 
 def model_table(
     flights: DataFrame, cutoff: int = ARRIVAL_CUTOFF, key: Sequence[str] = ROW_KEY
 ) -> DataFrame:
-    """The key and the ``MODEL_COLUMNS`` of every flight that is no arrival outlier."""
-    require_columns(flights, (*key, *_NEEDED_COLUMNS))
+    """The key and the ``MODEL_COLUMNS`` of every flight that is no arrival outlier.
+
+    The model jobs take this table in place of raw flights, and so does this function.
+    """
+    require_columns(with_scheduled_duration(flights), (*key, *_NEEDED_COLUMNS))
     return derive_features(drop_arrival_outliers(flights, cutoff)).select(*key, *MODEL_COLUMNS)
+
+
+def _names(table: DataFrame) -> set[str]:
+    return {name.lower() for name in table.columns}

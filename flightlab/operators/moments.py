@@ -4,6 +4,7 @@ One scan reduces any number of rows to one small matrix per group. Matrices of d
 up, so every fold of a cross-validation is served by the same scan.
 """
 
+from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
 from statistics import median_low
@@ -69,9 +70,12 @@ def moments(table: DataFrame, columns: Sequence[str]) -> Moments:
 
 
 def moments_by_group(
-    table: DataFrame, columns: Sequence[str], group: Column, levels: Sequence[int]
+    table: DataFrame, columns: Sequence[str], group: Column, levels: Sequence[int] = ()
 ) -> dict[int, Moments]:
-    """The moments of ``columns`` over complete rows, for all the ``levels`` that ``group`` has."""
+    """The moments of ``columns`` over complete rows, for each value of ``group``.
+
+    The result also lists the given ``levels``, and takes any other for a group without rows.
+    """
     for field in select_once(table, columns).schema:
         if not isinstance(field.dataType, (NumericType, BooleanType)):
             raise ValueError(f"{field.name} is not numeric")
@@ -93,7 +97,11 @@ def moments_by_group(
         .groupBy("level", "position")
         .agg(F.expr(f"array({sums})"))
     )
-    products = {level: np.zeros((len(terms), len(terms))) for level in levels}
+
+    def no_rows() -> Moments:
+        return Moments(np.array(origin), np.zeros((len(terms), len(terms))))
+
+    groups = defaultdict(no_rows, {level: no_rows() for level in levels})
     for level, position, matrix_row in matrix_rows.collect():
-        products[level][position] = matrix_row
-    return {level: Moments(np.array(origin), matrix) for level, matrix in products.items()}
+        groups[level].products[position] = matrix_row
+    return groups

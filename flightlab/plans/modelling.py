@@ -1,10 +1,14 @@
-"""Jobs that train, validate, save and apply the arrival-delay models."""
+"""Jobs that train, validate, save and apply the arrival-delay models.
+
+The forest jobs take the stored model table in place of raw flights. The model with airports and
+carrier cannot, since it needs ``distance_group``.
+"""
 
 from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightlab.ml.arrival import (
@@ -14,6 +18,7 @@ from flightlab.ml.arrival import (
     predict_prepared,
     validation_errors,
 )
+from flightlab.ml.errors import NothingToFit
 from flightlab.ml.forest import Forest
 from flightlab.ml.inputs import (
     CANDIDATE_FEATURES,
@@ -28,14 +33,20 @@ from flightlab.ml.validation import Folds
 from flightlab.operators.cleaning import drop_arrival_outliers, drop_incomplete
 from flightlab.operators.features import model_table
 from flightlab.operators.reports import new_flight_reports
-from flightlab.operators.sampling import DEFAULT_SEED, assign_split, split_part
-from flightlab.sources.outputs import JobOutput, store, table_fingerprint
+from flightlab.operators.sampling import DEFAULT_SEED, ROW_KEY, assign_split, split_part
+from flightlab.schema import require_columns
+from flightlab.sources.csv_records import source_columns
+from flightlab.sources.folders import Location
+from flightlab.sources.outputs import JobOutput, read_stored, store, table_fingerprint
 
 
 class Holdout(NamedTuple):
-    """A model fitted on the training split, and its predictions for the rows of both splits."""
+    """A model fitted on the training split, and its predictions for the rows of both splits.
+
+    Without a training row there is no model, and any predictions are null.
+    """
 
-    model: PipelineModel
+    model: PipelineModel | None
     predictions: DataFrame
 
 
@@ -71,6 +82,27 @@ def build_arrival_model(
     return output.table("summary", lambda: _summary(training, tuning, importances, predictions))
 
 
+def train_on_sets(
+    spark: SparkSession,
+    sets_dir: str,
+    output_dir: str,
+    size: Forest = Forest(),
+    seed: int = DEFAULT_SEED,
+) -> DataFrame:
+    """Fit a forest to stored sets, with their features and split as they are; return predictions.
+
+    ``sets_dir`` is the ``sets`` folder of the cleaning job. The new ``output_dir`` receives what
+    ``save_holdout`` writes, and ``importances``.
+    """
+    sets = read_stored(Location(spark, sets_dir))
+    require_columns(sets, (LABEL, "split", *FINAL_FEATURES))
+    key = source_columns(sets) or ROW_KEY
+    holdout = _forest_holdout(drop_incomplete(sets, (LABEL, *FINAL_FEATURES)), key, size, seed)
+    if holdout.model:
+        store(feature_importances(spark, holdout.model), f"{output_dir}/importances")
+    return save_holdout(holdout, output_dir)
+
+
 def holdout_forest(
     flights: DataFrame,
     size: Forest = Forest(),
@@ -79,26 +111,28 @@ def holdout_forest(
 ) -> Holdout:
     """Fit a forest of a known size to the training split and predict every usable flight."""
     rows = assign_split(usable_rows(flights, FINAL_FEATURES, keep), seed=seed)
-    model = fit_arrival_forest(split_part(rows, "training"), size, seed)
-    columns = ("flight_id", *keep, LABEL, "split", "prediction")
-    return Holdout(model, predict_prepared(model, rows).select(*columns))
+    return _forest_holdout(rows, (*ROW_KEY, *keep), size, seed)
 
 
 def holdout_candidate_model(flights: DataFrame, seed: int = DEFAULT_SEED) -> Holdout:
     """Fit the model with airports and carrier to the training split, and predict both splits."""
     rows = assign_split(drop_arrival_outliers(flights), seed=seed)
-    model = fit_candidate_model(split_part(rows, "training"))
+    try:
+        model = fit_candidate_model(split_part(rows, "training"))
+    except NothingToFit:
+        return _unfitted(rows.select("flight_id", LABEL, F.lit(False).alias("imputed"), "split"))
     imputed = F.greatest(*(f"{name}_missing" for name in CANDIDATE_FEATURES)).alias("imputed")
     columns = ("flight_id", LABEL, imputed, "split", "prediction")
     return Holdout(model, model.transform(rows).select(*columns))
 
 
 def save_holdout(holdout: Holdout, output_dir: str) -> DataFrame:
-    """Write ``model``, ``predictions`` and ``validation_errors`` to a new folder.
+    """Write ``model``, if there is one, ``predictions`` and ``validation_errors`` to a new folder.
 
     Returns the stored predictions.
     """
-    holdout.model.save(f"{output_dir}/model")
+    if holdout.model:
+        holdout.model.save(f"{output_dir}/model")
     predictions = store(holdout.predictions, f"{output_dir}/predictions")
     store(validation_errors(predictions), f"{output_dir}/validation_errors")
     return predictions
@@ -119,6 +153,19 @@ def score_new_flights(
     return store(scored.select("flight_id", "report_id", "scored", "prediction"), predictions_dir)
 
 
+def _forest_holdout(rows: DataFrame, keep: Sequence[str], size: Forest, seed: int) -> Holdout:
+    columns = (*keep, LABEL, "split")
+    try:
+        model = fit_arrival_forest(split_part(rows, "training"), size, seed)
+    except NothingToFit:
+        return _unfitted(rows.select(*columns))
+    return Holdout(model, predict_prepared(model, rows).select(*columns, "prediction"))
+
+
+def _unfitted(rows: DataFrame) -> Holdout:
+    return Holdout(None, rows.withColumn("prediction", F.lit(None).cast("double")))
+
+
 def _summary(
     training: DataFrame, tuning: DataFrame, importances: DataFrame, predictions: DataFrame
 ) -> DataFrame:

@@ -3,10 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from flightlab.ml import tuning
-from flightlab.ml.arrival import feature_importances, validation_errors
+from flightlab.ml.arrival import feature_importances, fit_arrival_forest, validation_errors
+from flightlab.ml.backtest import backtest_by_year
 from flightlab.ml.forest import Forest
 from flightlab.ml.inputs import (
+    CANDIDATE_CATEGORIES,
     CANDIDATE_FEATURES,
+    CANDIDATE_FORMULA,
     FINAL_FEATURES,
     LABEL,
     TUNING_FORMULA,
@@ -22,10 +25,11 @@ from flightlab.ml.validation import (
     cross_validate,
     leaderboard,
 )
-from flightlab.plans import modelling
+from flightlab.operators.sampling import assign_split, split_part
+from flightlab.plans import clean, modelling
 from flightlab.queries.sql_parts import DEPARTURE, LATEST_REPORTS
 from flightlab.sources.scratch import scratch_path
-from flightlab.sources.tables import read_flights, read_reports
+from flightlab.sources.tables import read_flights, read_reports, table_path
 
 
 def linear_regression_fit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,6 +59,17 @@ def lasso_penalty_search(spark: SparkSession, data_dir: str) -> DataFrame:
     return tuning.search_lasso_penalty(rows, TUNING_FORMULA).metrics
 
 
+def candidate_lasso_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cross-validated error and objective of each lasso penalty, with airports and carrier."""
+    rows = usable_rows(read_flights(spark, data_dir), CANDIDATE_FEATURES + CANDIDATE_CATEGORIES)
+    return tuning.search_category_lasso(rows, CANDIDATE_FORMULA)
+
+
+def yearly_model_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each year's error of a linear model that was fitted to the years before it."""
+    return backtest_by_year(read_flights(spark, data_dir), CANDIDATE_FEATURES, LeastSquares())
+
+
 def forest_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cross-validated error of nine forest sizes. The best is marked, refitted and saved."""
     search = tuning.search_forest_grid(tuning_rows(read_flights(spark, data_dir)), TUNING_FORMULA)
@@ -82,7 +97,8 @@ def forest_holdout_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forest_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much the final forest relies on each feature."""
-    return feature_importances(spark, modelling.holdout_forest(read_flights(spark, data_dir)).model)
+    rows = assign_split(usable_rows(read_flights(spark, data_dir), FINAL_FEATURES))
+    return feature_importances(spark, fit_arrival_forest(split_part(rows, "training")))
 
 
 def holdout_error_by_carrier(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,6 +119,14 @@ def arrival_model_build(spark: SparkSession, data_dir: str) -> DataFrame:
     return modelling.build_arrival_model(flights, scratch_path(spark, "arrival-model"))
 
 
+def model_from_stored_sets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean the bucket's records into stored sets, and predict them by a forest fitted to those."""
+    folder = scratch_path(spark, "stored-sets")
+    clean.clean_and_split(spark, table_path(data_dir, "bucket_objects"), f"{folder}/cleaned")
+    predictions = modelling.train_on_sets(spark, f"{folder}/cleaned/sets", f"{folder}/forest")
+    return predictions.drop("file_name")
+
+
 def score_new_flights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save a model of the history, load it back and score the reported flights that are new."""
     history, folder = read_flights(spark, data_dir), scratch_path(spark, "scoring")

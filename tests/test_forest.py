@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 from pyspark.ml import PipelineModel
-from pyspark.ml.regression import DecisionTreeRegressor
+from pyspark.ml.regression import DecisionTreeRegressor, RandomForestRegressor
 from pyspark.sql import functions as F
 
 from flightlab.ml.cells import MAX_BINS, Cells
@@ -54,6 +54,35 @@ def test_many_rows_give_few_points_that_still_count_them_all(spark):
     assert points.weight @ points.label == pytest.approx(sum(range(600_000)))
 
 
+def test_forest_uses_a_flag_that_one_row_in_twenty_thousand_has(spark):
+    rows = spark.range(400_000).selectExpr(
+        "int(id % 20000 = 7) AS flag", *(f"hash(id, {n}) % 50 AS x{n}" for n in range(3))
+    )
+    model = fit_regressor(rows.withColumn("y", 1_000 * rows.flag), "y", rows.columns, Forest(8, 4))
+    means = dict(model.transform(rows).groupBy("flag").avg("prediction").collect())
+    assert means[1] > 500 and means[0] < 1
+
+
+def test_rare_values_beside_a_common_one_get_their_own_bins(spark):
+    rows = spark.range(50_000).selectExpr("if(id < 100, id - 50, 0) AS x", "0 AS y")
+    binned = PipelineModel(Cells(rows, "y", ["x"]).encoder).transform(rows)
+    signs = binned.groupBy("x_bin").agg(F.count_distinct(F.sign("x")).alias("n"))
+    assert signs.where("n > 1").isEmpty()
+
+
+@pytest.mark.parametrize("bootstrap_share", [0, 0.01])
+def test_forest_on_cells_is_as_good_as_one_on_rows(table, bootstrap_share):
+    training, unseen = (table.dropna().where(f"flight_id % 2 = {half}") for half in (0, 1))
+    on_rows = RandomForestRegressor(numTrees=200, maxDepth=4, seed=1)
+
+    def error(learner) -> float:
+        model = fit_regressor(training, "y", FEATURES, learner, 1, bootstrap_share)
+        misses = F.col("prediction") - F.col("y")
+        return model.transform(unseen).agg(root_mean_square(misses)).first()[0]
+
+    assert error(Forest(200, 4)) == pytest.approx(error(on_rows), rel=0.1)
+
+
 def test_forest_is_the_same_however_the_rows_are_arranged(table):
     def predictions(rows, seed: int) -> list[tuple]:
         model = fit_regressor(rows.withColumn("y", F.round("y")), "y", FEATURES, Forest(5, 3), seed)

@@ -15,11 +15,20 @@ from flightlab.ml.inputs import (
     usable_rows,
 )
 from flightlab.ml.tuning import FOREST_GRID
+from flightlab.operators.features import model_table, numeric_schedule
 from flightlab.operators.sampling import assign_split
 from flightlab.plans import modelling
-from flightlab.queries import models
+from flightlab.queries import loading, models
+from flightlab.sources.outputs import store
 from flightlab.sources.tables import read_flights
-from tests.support import files_in, flights_of, rows_of, run_duckdb, stopping_before
+from tests.support import (
+    assert_same_rows,
+    files_in,
+    flights_of,
+    rows_of,
+    run_duckdb,
+    stopping_before,
+)
 
 
 def rmse(rows) -> float:
@@ -178,3 +187,64 @@ def test_scores_ignore_arrival_fields_and_need_every_feature(spark, flights, tmp
     landed, flying, *unscored = model.transform(new).select("scored", "prediction").collect()
     assert landed == flying and landed.scored
     assert unscored == [(False, None)] * 2
+
+
+def test_numeric_schedule_applied_twice_changes_nothing(flights):
+    once = numeric_schedule(flights)
+    assert rows_of(numeric_schedule(once)) == rows_of(once)
+
+
+def test_stored_model_table_trains_the_same_forests_as_raw_flights(flights, tmp_path):
+    small = Forest(3, 2)
+
+    def results(source, folder) -> list:
+        return [
+            modelling.holdout_forest(source, small).predictions,
+            modelling.scoring_model(source, str(folder / "scoring"), small).transform(flights),
+            modelling.build_arrival_model(source, str(folder / "build"), [small]),
+        ]
+
+    stored = store(model_table(flights), str(tmp_path / "table"))
+    for found, expected in zip(results(stored, tmp_path / "a"), results(flights, tmp_path / "b")):
+        assert_same_rows(found.collect(), expected.collect())
+
+
+def test_forest_on_the_cleaning_jobs_sets_predicts_every_usable_record(spark, data_dir):
+    found = models.model_from_stored_sets(spark, data_dir)
+    records = loading.csv_scan(spark, data_dir).selectExpr(
+        "object_id", "line_no", "try_cast(DEP_DELAY AS DOUBLE) AS dep_delay"
+    )
+    rows = found.toPandas().merge(records.toPandas(), validate="one_to_one")
+    history = loading.bucket_flight_history(spark, data_dir)
+    assert found.columns == ["object_id", "line_no", "arr_delay", "split", "prediction"]
+    assert len(rows) == usable_rows(history, FINAL_FEATURES).count()
+    training, validation = (part for _, part in rows.groupby("split"))
+    assert rmse(validation) <= 1.15 * line_rmse(training, validation)
+
+
+def test_stored_features_and_split_are_taken_as_they_are(spark, tmp_path):
+    sets = model_table(flights_of(spark, [{"arr_delay": 20 * (n % 2)} for n in range(200)]))
+    marked = {
+        "dep_delay_sq": sets.arr_delay,
+        "split": F.expr("if(flight_id > 2, 'training', 'validation')"),
+    }
+    sets.withColumns(marked).write.partitionBy("split").parquet(str(tmp_path / "sets"))
+    found = modelling.train_on_sets(spark, str(tmp_path / "sets"), str(tmp_path), Forest(20, 2))
+    first, second = rows_of(found.where("split = 'validation'"), "flight_id", "prediction")
+    assert first[1] < second[1]
+    assert dict(spark.read.parquet(str(tmp_path / "importances")).collect())["dep_delay_sq"] == 1
+    assert spark.read.parquet(str(tmp_path / "validation_errors")).first().n_validation == 2
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        models.forest_holdout_predictions,
+        models.holdout_error_by_carrier,
+        models.candidate_predictor_model,
+        models.model_from_stored_sets,
+        models.yearly_model_backtest,
+    ],
+)
+def test_no_flights_give_no_rows(spark, empty_dir, query):
+    assert query(spark, empty_dir).isEmpty()
