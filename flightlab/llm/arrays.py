@@ -10,11 +10,13 @@ import pyarrow.compute as pc
 SLICE_BYTES = 4 * 2**20
 
 
-def text_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The batches cut between rows into about ``SLICE_BYTES`` of ``text``, or one longer text."""
+def text_slices(
+    batches: Iterable[pa.RecordBatch], n_bytes: int = SLICE_BYTES
+) -> Iterator[pa.RecordBatch]:
+    """The batches cut between rows wherever they pass another ``n_bytes`` of ``text``."""
     for batch in batches:
         sizes = pc.binary_length(batch["text"]).fill_null(0).to_numpy()
-        for start, end in pairwise(run_edges(offsets_of(sizes)[1:] // SLICE_BYTES)):
+        for start, end in pairwise(run_edges(offsets_of(sizes)[:-1] // n_bytes)):
             yield batch.slice(start, end - start)
 
 
@@ -33,7 +35,9 @@ def run_edges(*columns: np.ndarray) -> np.ndarray:
 def ranges(starts: np.ndarray | int, lengths: np.ndarray) -> np.ndarray:
     """The integers of each range, one range after the other."""
     offsets = offsets_of(lengths)
-    return np.repeat(starts - offsets[:-1], lengths) + np.arange(offsets[-1])
+    integers = np.repeat(starts - offsets[:-1], lengths)
+    integers += np.arange(len(integers))
+    return integers
 
 
 def bytes_of(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:

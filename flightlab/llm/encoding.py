@@ -5,7 +5,7 @@ In tables, token ids are binary strings of little-endian unsigned 32-bit integer
 
 import json
 import os
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import cached_property
 from pathlib import Path
 
@@ -18,12 +18,13 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from flightlab.llm.arrays import binary_array, bytes_of, offsets_of, ranges, text_slices
+from flightlab.llm.tables import map_batches
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 ID_TYPE = np.dtype("<u4")
 
-_REMEMBERED_WORDS = 600_000
-_REMEMBERED_BYTES = 16 * 2**20
+_BYTES_AT_ONCE = 2 * 2**20
+_REMEMBERED_BYTES = 8 * 2**20
 _WORDS_PER_STRING = 64
 _STRINGS_PER_CALL = 128
 
@@ -50,7 +51,9 @@ class Encoder:
         definition = {} if self._is_sentencepiece else json.loads(self._content)
         self.is_byte_level = bool(definition) and _is_plain_byte_level(definition)
         self.added_tokens = {t["id"]: t["content"] for t in definition.get("added_tokens", ())}
-        self._forget_words()
+        self._words = pa.array([], pa.large_binary())
+        self._ids = np.empty(0, ID_TYPE)
+        self._id_offsets = np.zeros(1, np.int64)
 
     @cached_property
     def tokenizer(self) -> Tokenizer | SentencePieceProcessor:
@@ -73,6 +76,13 @@ class Encoder:
             return ids, offsets
         return np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets))
 
+    def encode_batches(
+        self, batches: Iterable[pa.RecordBatch], end_id: int | None = None
+    ) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
+        """Small slices of the batches, each with what ``encode`` gives for its ``text``."""
+        for batch in text_slices(batches, _BYTES_AT_ONCE):
+            yield batch, *self.encode(batch["text"], end_id)
+
     def _encode_whole(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         encoded = [np.empty(0, ID_TYPE)]
         for start in range(0, len(texts), _STRINGS_PER_CALL):
@@ -97,8 +107,8 @@ class Encoder:
 
     def _remember(self, words: pa.Array) -> np.ndarray:
         """Each word's place in the memory, to which the new ones are added with their ids."""
-        if len(self._words) > _REMEMBERED_WORDS or self._words.nbytes > _REMEMBERED_BYTES:
-            self._forget_words()
+        while self._words.nbytes > _REMEMBERED_BYTES:
+            self._forget_latest()
         n_known = len(self._words)
         coded = pa.concat_arrays([self._words, words]).dictionary_encode()
         self._words = coded.dictionary
@@ -114,10 +124,11 @@ class Encoder:
         self._ids = np.concatenate([self._ids, ids])
         return coded.indices.to_numpy()[n_known:]
 
-    def _forget_words(self) -> None:
-        self._words = pa.array([], pa.large_binary())
-        self._ids = np.empty(0, ID_TYPE)
-        self._id_offsets = np.zeros(1, np.int64)
+    def _forget_latest(self) -> None:
+        """Drop the quarter of the words that came last, and so tend to be the rarest."""
+        n_kept = len(self._words) * 3 // 4
+        self._words, self._id_offsets = self._words[:n_kept], self._id_offsets[: n_kept + 1]
+        self._ids = self._ids[: self._id_offsets[-1]]
 
     @cached_property
     def _token_bytes(self) -> np.ndarray:
@@ -133,14 +144,14 @@ def measure_texts(table: DataFrame, encoder: Encoder) -> DataFrame:
     """Every row with its ``text`` replaced by that text's ``n_bytes`` and ``n_tokens``."""
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches):
+        for batch, _, offsets in encoder.encode_batches(batches):
             n_bytes = pc.binary_length(batch["text"]).fill_null(0).cast(pa.int64())
-            n_tokens = pa.array(np.diff(encoder.encode(batch["text"])[1]))
+            n_tokens = pa.array(np.diff(offsets))
             measured = batch.append_column("n_bytes", n_bytes).append_column("n_tokens", n_tokens)
             yield measured.drop_columns("text")
 
     others = StructType(list(table.drop("text").schema))
-    return table.mapInArrow(measure, others.add("n_bytes", "long").add("n_tokens", "long"))
+    return map_batches(table, measure, others.add("n_bytes", "long").add("n_tokens", "long"))
 
 
 def _word_cuts(data: np.ndarray) -> np.ndarray:

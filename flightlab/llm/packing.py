@@ -16,9 +16,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from flightlab.llm.arrays import binary_array, offsets_of, ranges, text_slices
+from flightlab.llm.arrays import binary_array, offsets_of, ranges
 from flightlab.llm.encoding import Encoder
-from flightlab.llm.tables import stored
+from flightlab.llm.tables import map_batches, stored
 from flightlab.sources.tables import small_table
 
 SEQUENCE_TOKENS = 2048
@@ -115,8 +115,7 @@ def plan_best_fit(histogram: Mapping[int, int], capacity: int) -> list[Slots]:
 
 def _cut_pieces(docs: DataFrame, encoder: Encoder, capacity: int, end_id: int) -> DataFrame:
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches):
-            ids, offsets = encoder.encode(batch["text"], end_id)
+        for batch, ids, offsets in encoder.encode_batches(batches, end_id):
             sizes = np.diff(offsets)
             counts = -(-sizes // capacity)
             row, piece = np.repeat(np.arange(len(batch)), counts), ranges(0, counts)
@@ -132,7 +131,7 @@ def _cut_pieces(docs: DataFrame, encoder: Encoder, capacity: int, end_id: int) -
                 }
             )
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(cut, _PIECE_SCHEMA)
+    return map_batches(docs.select(F.col("doc_id").cast("long"), "text"), cut, _PIECE_SCHEMA)
 
 
 def _rank_within_length(pieces: DataFrame, histogram: Mapping[int, int]) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from flightlab.llm.tables import lookup, stored, task_count
+from flightlab.llm.tables import lookup, map_batches, stored, task_count
 
 Arrays = Mapping[str, np.ndarray]
 
@@ -74,7 +74,7 @@ def search_indexes(
         later = F.explode(F.sequence("part", "last_part")).alias("query_part")
         copies = targets.join(last.hint("shuffle_hash"), "group").select(*targets.columns, later)
         meetings = spread.join(copies.repartition(n_tasks, *_MEETING).hint("merge"), _MEETING)
-    return meetings.selectExpr("index", "queries", "part = query_part").mapInArrow(meet, schema)
+    return map_batches(meetings.selectExpr("index", "queries", "part = query_part"), meet, schema)
 
 
 def _arrays(row: pa.StructScalar) -> Arrays:

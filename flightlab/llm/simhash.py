@@ -19,7 +19,7 @@ from flightlab.llm.arrays import text_slices
 from flightlab.llm.bktree import BKTree
 from flightlab.llm.components import connected_components, merge_sets
 from flightlab.llm.shards import Arrays, build_indexes, search_indexes
-from flightlab.llm.tables import lookup, one_row_per_id, stored, task_count
+from flightlab.llm.tables import lookup, map_batches, one_row_per_id, stored, task_count
 
 HASH_SEED = 42
 
@@ -81,7 +81,7 @@ def _with_fingerprints(docs: DataFrame, shingle_words: int) -> DataFrame:
             marks = [fingerprint(text or b"", shingle_words) for text in texts]
             yield pa.record_batch({"doc_id": batch["doc_id"], "fingerprint": marks})
 
-    return docs.mapInArrow(mark, "doc_id long, fingerprint long")
+    return map_batches(docs, mark, "doc_id long, fingerprint long")
 
 
 def _links(distinct: DataFrame, radius: int, shard_size: int, max_broadcast: int) -> DataFrame:

@@ -24,7 +24,7 @@ from pyspark.sql.types import StructType
 
 from flightlab.llm.arrays import run_edges, text_slices
 from flightlab.llm.superkmers import Runs, Windows
-from flightlab.llm.tables import one_row_per_id, stored, task_count
+from flightlab.llm.tables import map_batches, one_row_per_id, stored, task_count
 
 _MINIMISER_WORDS = 3
 _BUCKETS_PER_TASK = 4
@@ -82,19 +82,16 @@ def remove_repeated_passages(
         places.hint("shuffle_hash"), "doc_id", "left"
     )
     schema = StructType([marked.schema["carried"], *from_arrow_schema(_CUT_TEXT)])
-    return marked.mapInArrow(_cut_texts, schema).select("carried.*", *_CUT_TEXT.names)
+    return map_batches(marked, _cut_texts, schema).select("carried.*", *_CUT_TEXT.names)
 
 
 def _repeated_places(docs: DataFrame, window: int, bucket_bytes: int) -> DataFrame:
     routing = _plan_routing(docs, window, bucket_bytes)
     n_tasks = task_count(docs, routing.n_buckets, _BUCKETS_PER_TASK)
-    count = partial(_count_buckets, window, bucket_bytes)
-    return (
-        docs.mapInArrow(partial(_send_runs, routing), "bucket long, places binary, strings binary")
-        .repartition(n_tasks, "bucket")
-        .sortWithinPartitions("bucket")
-        .mapInArrow(count, "doc_id long, start int, size int")
-    )
+    send, count = partial(_send_runs, routing), partial(_count_buckets, window, bucket_bytes)
+    parcels = map_batches(docs, send, "bucket long, places binary, strings binary")
+    delivered = parcels.repartition(n_tasks, "bucket").sortWithinPartitions("bucket")
+    return map_batches(delivered, count, "doc_id long, start int, size int")
 
 
 def _plan_routing(docs: DataFrame, window: int, bucket_bytes: int) -> _Routing:
@@ -110,7 +107,7 @@ def _plan_routing(docs: DataFrame, window: int, bucket_bytes: int) -> _Routing:
             load = np.bincount(which, sizes).astype(np.int64)
             yield pa.record_batch({"bucket": buckets, "load": load})
 
-    counts = docs.mapInArrow(count, "bucket long, load long")
+    counts = map_batches(docs, count, "bucket long, load long")
     loads = stored(counts.groupBy("bucket").agg(F.sum("load").alias("load")), "bucket-loads")
     even_share = (loads.agg(F.sum("load")).first()[0] or 0) / n_buckets
     crowded = loads.where(F.col("load") > 2 * even_share).groupBy(F.shiftright("bucket", 6))

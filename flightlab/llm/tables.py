@@ -5,9 +5,12 @@ from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from flightlab.llm.arrays import SLICE_BYTES
 from flightlab.sources.scratch import scratch_path
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _SALTS = 1024
 _MAX_TASKS = 1_000_000
 
@@ -20,6 +23,16 @@ def stored(table: DataFrame, purpose: str) -> DataFrame:
     return spark.read.schema(table.schema).parquet(path)
 
 
+def map_batches(table: DataFrame, function: Callable, schema: StructType | str) -> DataFrame:
+    """``mapInArrow``, after giving the session a small Arrow batch size unless it has set one.
+
+    Spark's default of 64 MB would be held several times over, outside the heap, by every task.
+    """
+    settings = table.sparkSession.conf
+    settings.set(_BATCH_SETTING, settings.get(_BATCH_SETTING, str(SLICE_BYTES)))
+    return table.mapInArrow(function, schema)
+
+
 def task_count(table: DataFrame, work: float, per_task: float) -> int:
     """How many tasks keep every core busy and give each about ``per_task`` of the work at most."""
     cores = table.sparkSession.sparkContext.defaultParallelism

@@ -19,7 +19,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from flightlab.llm.arrays import run_edges, text_slices
 from flightlab.llm.encoding import Encoder, measure_texts
-from flightlab.llm.tables import one_row_per_id, stored
+from flightlab.llm.tables import map_batches, one_row_per_id, stored
 
 _WIDENING = 8
 
@@ -78,7 +78,7 @@ def _cut_chunks(docs: DataFrame, stride: int, overlap: int) -> DataFrame:
             yield pa.RecordBatch.from_pylist(chunks)
 
     sized = docs.withColumn("n_bytes", F.octet_length("text"))
-    return sized.mapInArrow(cut, "doc_id long, text string, n_bytes long, chunk long")
+    return map_batches(sized, cut, "doc_id long, text string, n_bytes long, chunk long")
 
 
 def _encode_chunks(chunks: DataFrame, encoder: Encoder, stride: int, overlap: int) -> DataFrame:
@@ -106,7 +106,7 @@ def _encode_chunks(chunks: DataFrame, encoder: Encoder, stride: int, overlap: in
             rows = [{**chunk, **summary(chunk["text"])} for chunk in batch.to_pylist()]
             yield pa.RecordBatch.from_pylist(rows, _ENCODED_CHUNK)
 
-    return chunks.mapInArrow(encode, from_arrow_schema(_ENCODED_CHUNK))
+    return map_batches(chunks, encode, from_arrow_schema(_ENCODED_CHUNK))
 
 
 def _splice(chunks: DataFrame) -> DataFrame:

@@ -16,10 +16,10 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flightlab.llm.arrays import binary_array, offsets_of, text_slices
+from flightlab.llm.arrays import binary_array, offsets_of
 from flightlab.llm.elias_fano import EliasFano
 from flightlab.llm.encoding import ID_TYPE, Encoder
-from flightlab.llm.tables import Ordering, one_row_per_id, stored
+from flightlab.llm.tables import Ordering, map_batches, one_row_per_id, stored
 from flightlab.operators.placement import broadcast_if_small
 from flightlab.sources.folders import Location, without_wildcards
 
@@ -95,7 +95,7 @@ def write_token_files(
 
     docs = one_row_per_id(docs.select(F.col("doc_id").cast("long"), "text"))
     in_order = docs.repartitionByRange("doc_id").sortWithinPartitions("doc_id")
-    entries = in_order.mapInArrow(write, _ENTRY_SCHEMA)
+    entries = map_batches(in_order, write, _ENTRY_SCHEMA)
     order = Ordering(stored(entries, "shards"), [], ["first_doc_id"])
     manifest = order.running_sums(order.rows, {"end": F.col("n_tokens")})
     start = (F.col("end") - F.col("n_tokens")).alias("start")
@@ -117,7 +117,7 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     if lost := manifest.join(files, "shard", "left_anti").first():
         raise FileNotFoundError(f"{path} lacks its shard {lost.shard}")
     shards = files.join(broadcast_if_small(manifest), "shard")
-    return shards.mapInArrow(read, "doc_id long, start long, n_tokens long, ids binary")
+    return map_batches(shards, read, "doc_id long, start long, n_tokens long, ids binary")
 
 
 def _fill_shards(
@@ -125,8 +125,7 @@ def _fill_shards(
 ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """Document ids, sizes and token ids of shards that end with the document that fills them."""
     doc_ids, sizes, ids = np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, ID_TYPE)
-    for batch in text_slices(batches):
-        more_ids, offsets = encoder.encode(batch["text"], end_id)
+    for batch, more_ids, offsets in encoder.encode_batches(batches, end_id):
         doc_ids = np.append(doc_ids, batch["doc_id"].to_numpy())
         sizes, ids = np.append(sizes, np.diff(offsets)), np.append(ids, more_ids)
         while len(ids) >= max(shard_tokens, 1):

@@ -34,8 +34,8 @@ def test_remembered_words_give_the_librarys_ids(used_encoder, library_ids, texts
     assert found == [[*library_ids(text), 7] for text in texts]
 
 
-def test_full_memory_of_words_starts_afresh(encoder, library_ids, monkeypatch):
-    monkeypatch.setattr(encoding, "_REMEMBERED_WORDS", 50)
+def test_full_memory_of_words_forgets_some(encoder, library_ids, monkeypatch):
+    monkeypatch.setattr(encoding, "_REMEMBERED_BYTES", 900)
     for text in (prose(seed, 200) for seed in range(3)):
         assert encoder.encode(pa.array(["skipped", text])[1:])[0].tolist() == library_ids(text)
 
