@@ -13,8 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flightlab.llm import license_rules as known
+from flightlab.llm.expressions import let, once
 from flightlab.llm.license_rules import LicenseRule
-from flightlab.llm.tables import let, once
 
 # A stop before white space, but for that of "v. 2.0", or a line without letters or digits.
 _SENTENCE_END = r"[.!?](?<!\bv\.)\s|\n[^\p{L}\p{N}\n]*\n"

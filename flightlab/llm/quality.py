@@ -5,7 +5,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flightlab.llm.decision_list import Rule, first_match, learn_rules
-from flightlab.llm.tables import once
+from flightlab.llm.expressions import once
 from flightlab.llm.text_statistics import text_counts, text_ratios
 
 MIN_WORDS = 50

@@ -81,13 +81,3 @@ class Ordering:
         carried = rows.groupBy(*piece).agg(F.struct(*earlier).alias("_earlier"))
         sums = {k: F.col("_earlier")[k] + F.sum(v).over(inside) for k, v in values.items()}
         return rows.join(carried, piece).withColumns(sums).drop("_earlier")
-
-
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)`` with the value computed once, even where a lambda refers to it."""
-    return F.transform(F.array(value), body)[0]
-
-
-def once(value: Column) -> Column:
-    """A column that later filters and projections read, instead of computing it again."""
-    return F.explode(F.array(value))

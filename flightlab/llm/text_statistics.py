@@ -8,7 +8,7 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from flightlab.llm.tables import let
+from flightlab.llm.expressions import let
 
 _POSITION_BITS = 2**31 - 1
 
