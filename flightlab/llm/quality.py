@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from flightlab.llm.decision_list import Rule, first_match, learn_rules
 from flightlab.llm.expressions import once
 from flightlab.llm.text_statistics import text_counts, text_ratios
+from flightlab.operators.sampling import sample_rows
 
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
@@ -32,7 +33,7 @@ def learn_quality_rules(
         .where("worst = best")
         .join(docs.select("doc_id").distinct(), "doc_id")
     )
-    sample = verdicts.orderBy(F.xxhash64(F.lit(seed), "doc_id"), "doc_id").limit(max_examples)
+    sample = sample_rows(verdicts, max_examples, seed, key=["doc_id"])
     counts = F.col("counts")
     ratios = text_ratios(counts)
     examples = (
