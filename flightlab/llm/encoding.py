@@ -150,6 +150,7 @@ def measure_texts(table: DataFrame, encoder: Encoder) -> DataFrame:
             measured = batch.append_column("n_bytes", n_bytes).append_column("n_tokens", n_tokens)
             yield measured.drop_columns("text")
 
+    table = table.drop("n_bytes", "n_tokens")
     others = StructType(list(table.drop("text").schema))
     return map_batches(table, measure, others.add("n_bytes", "long").add("n_tokens", "long"))
 

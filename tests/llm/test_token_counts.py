@@ -12,7 +12,7 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from flightlab.llm import encoding, queries
-from flightlab.llm.encoding import Encoder
+from flightlab.llm.encoding import Encoder, measure_texts
 from flightlab.llm.token_counts import count_tokens
 from tests.llm.support import ODD_TEXTS, corpus_of, prose
 from tests.support import rows_of
@@ -40,6 +40,11 @@ def test_full_memory_of_words_forgets_some(encoder, library_ids, monkeypatch):
         assert encoder.encode(pa.array(["skipped", text])[1:])[0].tolist() == library_ids(text)
 
 
+def test_measures_replace_columns_of_their_names(spark, encoder):
+    measured = measure_texts(corpus_of(spark, [(None, "é b"), (1, None)]), encoder)
+    assert rows_of(measured, "doc_id", "n_bytes", "n_tokens") == [(1, 0, 0), (None, 4, 2)]
+
+
 @pytest.mark.parametrize(("chunk_chars", "overlap_chars"), [(37, 30), (64, 2)])
 def test_spliced_counts_are_exact_wherever_chunks_end(
     spark, encoder, library_ids, chunk_chars, overlap_chars
