@@ -23,7 +23,8 @@ from flightlab.sources.tables import small_table
 
 SEQUENCE_TOKENS = 2048
 
-_PIECES_PER_LANE = 2048
+_PIECES_PER_LANE = 128
+_MAX_LANES = 2**20
 _PIECE_SCHEMA = "doc_id long, piece int, start long, length long, ids binary"
 
 
@@ -52,7 +53,8 @@ def pack_documents(
     """
     if capacity < 1:
         raise ValueError(f"capacity must be positive, not {capacity}")
-    pieces = stored(_cut_pieces(docs, encoder, capacity, end_id), "pieces")
+    cut = _cut_pieces(docs, encoder, capacity, end_id)
+    pieces = stored(cut.withColumn("lot", F.xxhash64(*cut.columns)), "pieces")
     histogram = dict(pieces.groupBy("length").count().collect())
     columns = ", ".join(f"{name} long" for name in Slots._fields)
     plan = small_table(docs.sparkSession, plan_best_fit(histogram, capacity), columns)
@@ -61,7 +63,7 @@ def pack_documents(
         .join(F.broadcast(plan), "length")
         .where("rank >= first_rank AND rank < first_rank + n_pieces")
         .selectExpr(
-            *pieces.columns,
+            *cut.columns,
             "first_sequence + (rank - first_rank) DIV per_sequence AS sequence_id",
             "first_offset + (rank - first_rank) % per_sequence * length AS offset",
         )
@@ -139,7 +141,7 @@ def _rank_within_length(pieces: DataFrame, histogram: Mapping[int, int]) -> Data
     widths = [(length, math.ceil(n / _PIECES_PER_LANE)) for length, n in histogram.items()]
     lanes = small_table(pieces.sparkSession, widths, "length long, n_lanes long")
     laned = pieces.join(F.broadcast(lanes), "length").withColumn(
-        "lane", F.pmod(F.xxhash64("doc_id", "piece"), "n_lanes")
+        "lane", F.pmod("lot", F.least("n_lanes", F.lit(_MAX_LANES)))
     )
     size = F.count("*")
     earlier = F.sum(size).over(Window.partitionBy("length").orderBy("lane")) - size
