@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
+from tokenizers.models import BPE
 
 from flightlab.llm.arrays import binary_array, bytes_of, offsets_of, ranges, text_slices
 from flightlab.llm.tables import map_batches
@@ -64,6 +65,9 @@ class Encoder:
         tokenizer = Tokenizer.from_buffer(self._content)
         tokenizer.no_truncation()
         tokenizer.no_padding()
+        if isinstance(tokenizer.model, BPE):
+            # This cache outlives its tokenizer, so a worker would grow with every task it runs.
+            tokenizer.model._resize_cache(0)
         return tokenizer
 
     def encode(self, texts: pa.Array, end_id: int | None = None) -> tuple[np.ndarray, np.ndarray]:
