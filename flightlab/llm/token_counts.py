@@ -55,9 +55,11 @@ def count_tokens(
     is_huge = F.lit(encoder.is_byte_level) & (F.zeroifnull(F.octet_length("text")) > chunk_chars)
     counted = [measure_texts(docs.where(~is_huge), encoder).withColumn("n_chunks", F.lit(1))]
     pending, overlap = docs.where(is_huge), overlap_chars
+    # Chunks are costly for their size, so their partitions must not be merged by size.
+    n_tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     while True:
         stride = max(chunk_chars, overlap)
-        chunks = _cut_chunks(pending, stride, overlap).repartition("doc_id", "chunk")
+        chunks = _cut_chunks(pending, stride, overlap).repartition(n_tasks, "doc_id", "chunk")
         counts = stored(_splice(_encode_chunks(chunks, encoder, stride, overlap)), "token-counts")
         counted.append(counts.where("aligned").drop("aligned"))
         failed = counts.where("NOT aligned").select("doc_id")
