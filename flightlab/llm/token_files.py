@@ -19,8 +19,7 @@ from pyspark.sql import functions as F
 from flightlab.llm.arrays import binary_array, offsets_of
 from flightlab.llm.elias_fano import EliasFano
 from flightlab.llm.encoding import ID_TYPE, Encoder
-from flightlab.llm.tables import Ordering, map_batches, one_row_per_id, stored
-from flightlab.operators.placement import broadcast_if_small
+from flightlab.llm.tables import Ordering, map_batches, one_row_per_id, stored, task_count
 from flightlab.sources.folders import Location, without_wildcards
 
 _MAGIC = b"TOKEF001"
@@ -29,6 +28,7 @@ _MAGIC = b"TOKEF001"
 _HEADER = "<8sIIQq"
 _HEADER_BYTES = struct.calcsize(_HEADER)
 
+_SHARDS_PER_TASK = 8
 _DOCUMENTS_PER_BATCH = 512
 _ENTRY_SCHEMA = "shard string, first_doc_id long, n_docs long, n_tokens long"
 
@@ -79,7 +79,7 @@ def write_token_files(
     """
     folder = Location(docs.sparkSession, path).claim()
     (folder / "shards").create_folder()
-    shards_uri = (folder / "shards").folder_uri()
+    shards_uri = _arrow_uri(folder / "shards")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files, base = FileSystem.from_uri(shards_uri)
@@ -104,20 +104,23 @@ def write_token_files(
 
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     """Each stored document's ``doc_id``, ``start`` in the corpus, ``n_tokens`` and ``ids``."""
+    folder = Location(spark, path)
+    manifest = spark.read.parquet(without_wildcards((folder / "manifest").path))
+    shards_uri = _arrow_uri(folder / "shards")
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for content, start in zip(batch["content"], batch["start"].to_pylist()):
-                yield from _documents(TokenShard(content.as_buffer()), start)
-
-    folder = Location(spark, without_wildcards(path))
-    manifest = spark.read.parquet((folder / "manifest").path).select("shard", "start")
-    files = spark.read.load((folder / "shards").path, "binaryFile")
-    files = files.select(F.col("_metadata.file_name").alias("shard"), "content")
-    if lost := manifest.join(files, "shard", "left_anti").first():
-        raise FileNotFoundError(f"{path} lacks its shard {lost.shard}")
-    shards = files.join(broadcast_if_small(manifest), "shard")
-    return map_batches(shards, read, "doc_id long, start long, n_tokens long, ids binary")
+        files, base = FileSystem.from_uri(shards_uri)
+        for entry in (entry for batch in batches for entry in batch.to_pylist()):
+            with files.open_input_file(f"{base}/{entry['shard']}") as file:
+                yield from _documents(TokenShard(file.read()), entry["start"])
+
+    n_tasks = task_count(manifest, manifest.count(), _SHARDS_PER_TASK)
+    entries = manifest.select("shard", "start").repartition(n_tasks, "shard")
+    return map_batches(entries, read, "doc_id long, start long, n_tokens long, ids binary")
+
+
+def _arrow_uri(folder: Location) -> str:
+    return folder.folder_uri().replace("s3a://", "s3://")
 
 
 def _fill_shards(

@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.errors import PythonException
 
 from flightlab.llm import queries
 from flightlab.llm.elias_fano import EliasFano
@@ -65,8 +66,8 @@ def test_round_trip_over_many_shards(spread_out, encoder, library_ids, tmp_path)
         mapped = mmap.mmap(file.fileno(), 0, access=mmap.ACCESS_READ)
     assert TokenShard(mapped)[0].tolist() == ids[0]
     paths[3].unlink()
-    with pytest.raises(FileNotFoundError, match=paths[3].name):
-        read_token_files(spread_out, str(folder))
+    with pytest.raises(PythonException, match=paths[3].name):
+        read_token_files(spread_out, str(folder)).collect()
 
 
 def test_empty_corpus_and_used_folder(spark, encoder, tmp_path):
