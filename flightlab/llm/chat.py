@@ -10,7 +10,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flightlab.llm.tables import Ordering, lookup, stored
+from flightlab.llm.tables import Ordering, stored
+from flightlab.operators.placement import broadcast_if_small
 
 _TURN = ["conv_id", "place", "digest"]
 _PREFIX = ["position", "hash_a", "hash_b"]
@@ -50,14 +51,17 @@ def format_conversations(
         F.unhex(F.sha2(text, 256)).alias("digest"),
         text.alias("text"),
     )
-    prefixes = stored(_prefix_hashes(turns.select(*_TURN).distinct()), "prefixes")
-    maximal = _maximal_conversations(prefixes).withColumn("is_maximal", F.lit(True))
-    kept = lookup(prefixes, maximal, ["conv_id"], "position").where("is_maximal")
-    turn = F.struct("position", "place.role", "text")
+    part = F.expr(f"int((position - 1) DIV {turns_per_part})")
+    hashed = _prefix_hashes(turns.select(*_TURN).distinct())
+    prefixes = stored(hashed.withColumn("part", part), "prefixes")
+    # Few turns lie beyond a first part, so normally the texts are shuffled only to be gathered.
+    overflow = broadcast_if_small(prefixes.where("part > 0").select(*_TURN, "part"))
+    in_order = F.sort_array(F.collect_set(F.struct("place", "digest", "place.role", "text")))
     parts = (
-        turns.join(kept.select(*_TURN, "position"), _TURN)
-        .groupBy("conv_id", F.expr(f"int((position - 1) DIV {turns_per_part})").alias("part"))
-        .agg(F.sort_array(F.collect_set(turn)).alias("turns"))
+        turns.join(overflow, _TURN, "left")
+        .groupBy("conv_id", F.zeroifnull("part").alias("part"))
+        .agg(in_order.alias("turns"))
+        .join(_maximal_parts(prefixes).hint("shuffle_hash"), ["conv_id", "part"], "left_semi")
     )
     rendered = F.transform("turns", lambda turn: _render(turn, template))
     return parts.select(
@@ -80,14 +84,18 @@ def _prefix_hashes(turns: DataFrame) -> DataFrame:
     return order.running_sums(numbered, terms).select(*_TURN, *_PREFIX)
 
 
-def _maximal_conversations(prefixes: DataFrame) -> DataFrame:
-    whole = prefixes.groupBy("conv_id").agg(F.max(F.struct(*_PREFIX)).alias("prefix"))
-    endings = whole.groupBy("prefix").agg(
+def _maximal_parts(prefixes: DataFrame) -> DataFrame:
+    """The parts of the first conversation to end at each prefix that none goes on from."""
+    whole = prefixes.groupBy("conv_id").agg(
+        F.max(F.struct(*_PREFIX)).alias("prefix"), F.max("part").alias("last_part")
+    )
+    endings = whole.groupBy("prefix", "last_part").agg(
         F.min("conv_id").alias("conv_id"), F.count("*").alias("n_ending")
     )
     passing = prefixes.groupBy(F.struct(*_PREFIX).alias("passed")).count()
     continued = (F.col("prefix") == F.col("passed")) & (F.col("count") > F.col("n_ending"))
-    return endings.join(passing, continued, "left_anti").select("conv_id")
+    maximal = endings.join(passing, continued, "left_anti")
+    return maximal.select("conv_id", F.explode(F.sequence(F.lit(0), "last_part")).alias("part"))
 
 
 def _render(turn: Column, template: ChatTemplate) -> Column:
