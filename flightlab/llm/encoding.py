@@ -5,6 +5,8 @@ In tables, token ids are binary strings of little-endian unsigned 32-bit integer
 
 import json
 import os
+import re
+import string
 from collections.abc import Iterable, Iterator
 from functools import cached_property
 from pathlib import Path
@@ -40,9 +42,10 @@ class Encoder:
     The default is ``DEFAULT_TOKENIZER`` in the folder that ``TOKENIZER_DIR`` names. Ids are the
     library's, without added special tokens, truncation or padding.
 
-    A plain byte-level tokenizer ends a token wherever white space follows anything else, and looks
-    across that point in neither direction. For those, a task has the library encode each distinct
-    word once and gathers the texts' ids from a bounded memory of words.
+    A plain byte-level tokenizer ends a token wherever white space follows anything else, or a stop
+    or comma follows a letter, and looks across that point in neither direction. For those, a task
+    has the library encode each distinct word between such points once, and gathers the texts' ids
+    from a bounded memory of words.
     """
 
     def __init__(self, path: str | None = None):
@@ -160,12 +163,14 @@ def measure_texts(table: DataFrame, encoder: Encoder) -> DataFrame:
 
 
 def _word_cuts(data: np.ndarray) -> np.ndarray:
-    """For each offset, whether a space or line feed stands there after something not white."""
+    """For each offset, whether it is a point across which no byte-level token reaches."""
     at = np.flatnonzero(((data[1:] == 32) | (data[1:] == 10)) & (data[:-1] > 32)) + 1
     cuts = np.zeros(len(data) + 1, bool)
     cuts[at] = True
     wide = at[data[at - 1] > 127]
     cuts[wide] = ~np.isin(data[wide - 2].astype(np.int32) << 8 | data[wide - 1], _WIDE_SPACE_ENDS)
+    stops = np.flatnonzero((data[1:] == ord(".")) | (data[1:] == ord(","))) + 1
+    cuts[stops] = np.isin(data[stops - 1], list(string.ascii_letters.encode()))
     return cuts
 
 
@@ -183,7 +188,7 @@ def _is_plain_byte_level(definition: dict) -> bool:
         and not any(map(model.get, altered))
         and not any(
             any(map(token.get, ("lstrip", "rstrip", "single_word")))
-            or any(map(str.isspace, token["content"]))
+            or re.search(r"[\s.,]", token["content"])
             for token in definition.get("added_tokens", ())
         )
     )

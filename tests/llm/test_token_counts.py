@@ -17,7 +17,7 @@ from flightlab.llm.token_counts import count_tokens
 from tests.llm.support import ODD_TEXTS, corpus_of, prose
 from tests.support import rows_of
 
-FRAGMENTS = [*" \n\t\r\x1c\x85\xa0 　'.1aé…中👩", "  ", "'s", "'re", "<|endoftext|>", "<|", "the"]
+FRAGMENTS = [*" \n\t\r\x1c\x85\xa0 　'.,1aZé…中👩", "  ", "'s", "'re", "<|endoftext|>", "<|", "the"]
 TEXTS = st.none() | st.text() | st.lists(st.sampled_from(FRAGMENTS), max_size=30).map("".join)
 
 
