@@ -2,6 +2,7 @@
 
 Every two shards of a label meet, so the work grows with the square of a label's number of shards,
 while a task holds only two. Tasks pass on counts and spanning links, never the pairs themselves.
+Copies and shards are worked out on digests, and vectors travel in the precision they came in.
 """
 
 import math
@@ -14,13 +15,13 @@ from pyspark.sql import functions as F
 
 from flightlab.llm.components import connected_components, merge_sets
 from flightlab.llm.hnsw import BLOCK, Graph, pairs_of
-from flightlab.llm.shards import Arrays, build_indexes, search_indexes
+from flightlab.llm.shards import Arrays, build_indexes, deal_shards, search_indexes
 from flightlab.llm.tables import lookup, one_row_per_id, stored, task_count
 
 _AUDITED = 128
 _MAX_SHARD_VALUES = 2**21
 _GRAPH_SCHEMA = (
-    "ids array<long>, copies array<long>, vectors array<double>, "
+    "ids array<long>, copies array<long>, vectors {vector_type}, "
     "leaders array<int>, links array<int>"
 )
 
@@ -45,16 +46,21 @@ def embedding_groups(
     if not 0 < threshold < 1 or min(shard_size, beam) < 1:
         raise ValueError("the threshold must lie between 0 and 1; shards and beams need a size")
     label = (F.col(within) if within else F.lit(0)).alias("label")
-    rows = embeddings.select(F.col("vec_id").cast("long"), "embedding", label)
-    content = F.unhex(F.sha2(F.to_json(F.struct("label", "embedding")), 256))
-    usable = F.col("label").isNotNull() & _has_direction(F.col("embedding"))
-    rows = one_row_per_id(rows, "vec_id").withColumn("content", F.when(usable, content))
-    rows = stored(rows, "vectors")
-    distinct = stored(_distinct_vectors(rows), "distinct-vectors")
+    is_single = embeddings.select("embedding").dtypes[0][1] == "array<float>"
+    vector_type = "array<float>" if is_single else "array<double>"
+    typed = [F.col("vec_id").cast("long"), F.col("embedding").cast(vector_type), label]
+    rows = one_row_per_id(embeddings.select(*typed), "vec_id")
+    digests = stored(_digests(rows), "vector-digests")
+    distinct = stored(_distinct_vectors(digests), "distinct-vectors")
 
     size = F.least(F.lit(shard_size), F.ceil(_MAX_SHARD_VALUES / F.col("group.dimensions")))
-    n_tasks = task_count(distinct, distinct.count(), shard_size / 16)
-    graphs = build_indexes(distinct, size, partial(_build_graph, threshold), _GRAPH_SCHEMA, n_tasks)
+    dealt = deal_shards(distinct.drop("content"), size).hint("shuffle_hash")
+    graphs = build_indexes(
+        rows.selectExpr("vec_id AS id", "embedding").join(dealt, "id"),
+        partial(_build_graph, threshold),
+        _GRAPH_SCHEMA.format(vector_type=vector_type),
+        task_count(distinct, distinct.count(), shard_size / 16),
+    )
     found = search_indexes(
         graphs,
         ["ids", "copies", "vectors"],
@@ -63,7 +69,7 @@ def embedding_groups(
         meetings_per_task=0.5,
     )
     groups = _groups(distinct, stored(found, "neighbours"))
-    return lookup(rows.select("vec_id", "content"), groups, ["content"], "vec_id").select(
+    return lookup(digests.drop("group"), groups, ["content"], "vec_id").select(
         "vec_id",
         F.zeroifnull("n_links").alias("n_links"),
         F.coalesce("component", "vec_id").alias("component_id"),
@@ -105,22 +111,29 @@ def _has_direction(vector: Column) -> Column:
 
 
 def _unit(vectors: np.ndarray) -> np.ndarray:
-    scaled = vectors / np.abs(vectors).max(axis=1, keepdims=True)
+    scaled = vectors.astype(np.float64) / np.abs(vectors).max(axis=1, keepdims=True)
     return scaled / np.linalg.norm(scaled, axis=1, keepdims=True)
 
 
-def _distinct_vectors(rows: DataFrame) -> DataFrame:
-    group = F.struct("label", F.size("embedding").alias("dimensions")).alias("group")
+def _digests(rows: DataFrame) -> DataFrame:
+    """Each vector's ``group``, and a digest of its ``content`` if it can link with anything."""
+    group = F.struct("label", F.size("embedding").alias("dimensions"))
+    content = F.unhex(F.sha2(F.to_json(F.struct("label", "embedding")), 256))
+    usable = F.col("label").isNotNull() & _has_direction(F.col("embedding"))
+    return rows.select("vec_id", group.alias("group"), F.when(usable, content).alias("content"))
+
+
+def _distinct_vectors(digests: DataFrame) -> DataFrame:
     return (
-        rows.where(F.col("content").isNotNull())
-        .groupBy("content", group, "embedding")
+        digests.where(F.col("content").isNotNull())
+        .groupBy("content", "group")
         .agg(F.min("vec_id").alias("id"), F.count("*").alias("copies"))
     )
 
 
 def _build_graph(threshold: float, shard: pa.Table) -> Arrays:
     shard = shard.take(np.random.default_rng(0).permutation(np.argsort(shard["id"].to_numpy())))
-    values = shard["embedding"].combine_chunks().flatten().to_numpy().astype(np.float64)
+    values = shard["embedding"].combine_chunks().flatten().to_numpy()
     graph = Graph.build(_unit(values.reshape(len(shard), -1)), threshold)
     return {
         "ids": shard["id"].to_numpy(),

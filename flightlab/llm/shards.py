@@ -13,26 +13,30 @@ from flightlab.llm.tables import lookup, map_batches, stored, task_count
 Arrays = Mapping[str, np.ndarray]
 
 _SHARD = ["group", "part"]
+_PLACE = [*_SHARD, "n_parts"]
 _MEETING = [*_SHARD, "query_part"]
 
 
-def build_indexes(
-    rows: DataFrame, size: Column, build: Callable[[pa.Table], Arrays], schema: str, n_tasks: int
-) -> DataFrame:
-    """Store one row per shard with the arrays, typed by ``schema``, that ``build`` makes of it.
+def deal_shards(rows: DataFrame, size: Column) -> DataFrame:
+    """Add each row's ``part``, one of the ``n_parts`` of about ``size`` rows in its ``group``.
 
-    ``rows`` have a ``group`` and an ``id`` that is unique in it. A group is dealt by the hash of
-    the id into as many parts as keep them to about ``size`` rows.
+    Rows are dealt by the hash of their ``id``, which is unique in a group.
     """
+    parts = rows.groupBy("group").agg(F.ceil(F.count("*") / size).alias("n_parts"))
+    dealt = lookup(rows, parts, ["group"], "id")
+    return dealt.withColumn("part", F.pmod(F.xxhash64("id"), "n_parts"))
+
+
+def build_indexes(
+    dealt: DataFrame, build: Callable[[pa.Table], Arrays], schema: str, n_tasks: int
+) -> DataFrame:
+    """Store one row per shard with the arrays, typed by ``schema``, that ``build`` makes of it."""
 
     def index(shard: pa.Table) -> pa.Table:
         arrays = {name: [values] for name, values in build(shard).items()}
-        return pa.table({**{name: shard[name][:1] for name in _SHARD}, **arrays})
+        return pa.table({**{name: shard[name][:1] for name in _PLACE}, **arrays})
 
-    parts = rows.groupBy("group").agg(F.ceil(F.count("*") / size).alias("n_parts"))
-    dealt = lookup(rows, parts, ["group"], "id")
-    dealt = dealt.withColumn("part", F.pmod(F.xxhash64("id"), "n_parts"))
-    columns = StructType([*dealt.select(*_SHARD).schema, *StructType.fromDDL(schema)])
+    columns = StructType([*dealt.select(*_PLACE).schema, *StructType.fromDDL(schema)])
     shards = dealt.repartition(n_tasks, *_SHARD).groupBy(*_SHARD)
     return stored(shards.applyInArrow(index, columns), "indexes")
 
@@ -48,8 +52,8 @@ def search_indexes(
     """The rows of ``search(index, queries, is_own_shard)`` for every two shards of a group.
 
     A shard's rows query, as one block, its own index and that of each earlier part, so any two rows
-    of a group meet once. Indexes are broadcast if the caller has found them small enough, and are
-    otherwise sent only to the tasks that search them.
+    of a group meet once. Indexes are broadcast if the caller has found them small enough.
+    Otherwise a shard searches itself where it is read, and travels only to meet other shards.
     """
 
     def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -57,24 +61,25 @@ def search_indexes(
             for index, queries, is_own in zip(*batch.columns):
                 yield pa.record_batch(search(_arrays(index), _arrays(queries), is_own.as_py()))
 
-    n_meetings = indexes.agg(F.sum(F.col("part") + 1)).first()[0] or 0
-    n_tasks = task_count(indexes, n_meetings, meetings_per_task)
-    blocks = indexes.select(
-        "group",
-        F.explode(F.sequence(F.lit(0), "part")).alias("part"),
-        F.col("part").alias("query_part"),
-        F.struct(*query_arrays).alias("queries"),
+    index = F.struct(*indexes.drop(*_PLACE).columns).alias("index")
+    queries = F.struct(*query_arrays).alias("queries")
+    n_visits = F.col("part") + 1 if broadcast else F.col("part")
+    n_tasks = task_count(indexes, indexes.agg(F.sum(n_visits)).first()[0] or 0, meetings_per_task)
+    visited = F.explode(F.sequence(F.lit(0), n_visits - 1)).alias("part")
+    visitors = (
+        indexes.where(n_visits > 0)
+        .select("group", visited, F.col("part").alias("query_part"), queries)
+        .repartition(n_tasks, *_MEETING)
     )
-    targets = indexes.select(*_SHARD, F.struct(*indexes.drop(*_SHARD).columns).alias("index"))
-    spread = blocks.repartition(n_tasks, *_MEETING)
     if broadcast:
-        meetings = spread.join(F.broadcast(targets), _SHARD)
-    else:
-        last = indexes.groupBy("group").agg(F.max("part").alias("last_part"))
-        later = F.explode(F.sequence("part", "last_part")).alias("query_part")
-        copies = targets.join(last.hint("shuffle_hash"), "group").select(*targets.columns, later)
-        meetings = spread.join(copies.repartition(n_tasks, *_MEETING).hint("merge"), _MEETING)
-    return map_batches(meetings.selectExpr("index", "queries", "part = query_part"), meet, schema)
+        joined = visitors.join(F.broadcast(indexes.select(*_SHARD, index)), _SHARD)
+        return map_batches(joined.selectExpr("index", "queries", "part = query_part"), meet, schema)
+
+    later = F.explode(F.expr("sequence(part + 1, n_parts - 1)")).alias("query_part")
+    hosts = indexes.where("part + 1 < n_parts").select(*_SHARD, later, index)
+    joined = visitors.join(hosts.repartition(n_tasks, *_MEETING).hint("merge"), _MEETING)
+    at_home = indexes.select(index, queries, F.lit(True))
+    return map_batches(at_home.union(joined.select("index", "queries", F.lit(False))), meet, schema)
 
 
 def _arrays(row: pa.StructScalar) -> Arrays:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from flightlab.llm.arrays import text_slices
 from flightlab.llm.bktree import BKTree
 from flightlab.llm.components import connected_components, merge_sets
-from flightlab.llm.shards import Arrays, build_indexes, search_indexes
+from flightlab.llm.shards import Arrays, build_indexes, deal_shards, search_indexes
 from flightlab.llm.tables import lookup, map_batches, one_row_per_id, stored, task_count
 
 HASH_SEED = 42
@@ -90,7 +90,7 @@ def _links(distinct: DataFrame, radius: int, shard_size: int, max_broadcast: int
     n_groups = max(math.ceil(2 * n_nodes / shard_size), 1)
     rows = distinct.withColumn("group", F.explode(_groups(F.col("fingerprint"), radius, n_groups)))
     n_tasks = task_count(rows, n_groups, _TREES_PER_TASK)
-    trees = build_indexes(rows, F.lit(shard_size), _grow_tree, _TREE_SCHEMA, n_tasks)
+    trees = build_indexes(deal_shards(rows, F.lit(shard_size)), _grow_tree, _TREE_SCHEMA, n_tasks)
     return search_indexes(
         trees,
         ["ids", "fingerprints"],

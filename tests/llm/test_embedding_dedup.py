@@ -69,6 +69,15 @@ def test_groups_within_and_across_shards(spark, shard_size):
     assert rows_of(found.drop("audited_recall")) == plain_groups(rows)
 
 
+@pytest.mark.parametrize("element", ["float", "int"])
+def test_narrow_vectors_are_still_compared_in_double_precision(spark, element):
+    table = table_of(spark, [(1, [5.0, 0.0], 1), (2, [5.0, 1.0], 1)], SCHEMA)
+    narrow = table.withColumn("embedding", table.embedding.cast(f"array<{element}>"))
+    for margin, n_links in ((-1e-12, 1), (1e-12, 0)):
+        found = embedding_groups(narrow, threshold=5 / math.sqrt(26) + margin)
+        assert rows_of(found, "n_links") == [(n_links,)] * 2
+
+
 def test_unusable_vectors_link_with_nothing(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]]
     rows = [(n, vector, 1) for n, vector in enumerate(unusable * 2)]
