@@ -1,14 +1,13 @@
 """Run the flight-delay jobs. Locations can be on any file system that Spark reaches."""
 
-import argparse
-import inspect
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
 from flightlab.analysis.trends import hourly_profile
+from flightlab.commands import command_parser, run_command, summary
 from flightlab.ml.arrival import validation_errors
 from flightlab.operators.cleaning import ARRIVAL_CUTOFF
 from flightlab.operators.sampling import DEFAULT_SEED
@@ -25,8 +24,6 @@ from flightlab.sources.outputs import store
 from flightlab.streaming import carrier_delay, extracts, hourly_arrivals, scoring
 from flightlab.streaming.common import Pace
 
-SHOWN_ROWS = 30
-
 
 class Commands:
     """One method per command. Parameters become arguments, and those with a default options."""
@@ -138,6 +135,11 @@ class Commands:
         result = QUERIES[name](self._spark, data_dir)
         return store(result, output) if output else result
 
+    @staticmethod
+    def queries() -> None:
+        """List the ready-made queries."""
+        print(*(f"{name}: {summary(query)}" for name, query in QUERIES.items()), sep="\n")
+
     def _flights(self, path: str) -> DataFrame:
         flights = self._spark.read.parquet(path)
         require_columns(flights, HISTORY_SCHEMA.names)
@@ -146,42 +148,4 @@ class Commands:
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command and show the first rows of what it returns."""
-    arguments = vars(_parser().parse_args(argv))
-    command = arguments.pop("command")
-    if command == "queries":
-        print(*(f"{name}: {_summary(query)}" for name, query in QUERIES.items()), sep="\n")
-        return
-    commands = Commands(session_builder(f"flightlab {command}").getOrCreate())
-    result = getattr(commands, command.replace("-", "_"))(**arguments)
-    if result is not None:
-        result.show(SHOWN_ROWS, truncate=40)
-
-
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="flightlab", description=__doc__)
-    commands = parser.add_subparsers(dest="command", metavar="command", required=True)
-    for name, method in vars(Commands).items():
-        if name.startswith("_"):
-            continue
-        summary = _summary(method)
-        command = commands.add_parser(name.replace("_", "-"), help=summary, description=summary)
-        for parameter in list(inspect.signature(method).parameters.values())[1:]:
-            _add_argument(command, parameter)
-    commands.add_parser("queries", help="List the ready-made queries.")
-    return parser
-
-
-def _add_argument(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
-    option, default = f"--{parameter.name}", parameter.default
-    if default is parameter.empty:
-        command.add_argument(parameter.name)
-    elif default is None:
-        command.add_argument(option)
-    elif default is False:
-        command.add_argument(option, action="store_true")
-    else:
-        command.add_argument(option, type=type(default), default=default, help=f"default {default}")
-
-
-def _summary(function: Callable) -> str:
-    return inspect.getdoc(function).splitlines()[0]
+    run_command(Commands, **vars(command_parser("flightlab", __doc__, Commands).parse_args(argv)))
