@@ -22,6 +22,9 @@ NORMAL_FORMS = (
     ("( of the license)? or (at your option )?any later version", " or later"),
     ("mozilla public license", "mpl"),
     ("eclipse public license", "epl"),
+    ("european union public license", "eupl"),
+    ("common development and distribution license", "cddl"),
+    ("(gnu )?free documentation license", "gfdl"),
     ("apache (software )?license", "apache"),
     ("creative commons attribution", "cc by"),
     ("creative commons zero", "cc0"),
@@ -30,6 +33,7 @@ NORMAL_FORMS = (
     ("no ?deriv(ative)?s", "nd"),
     ("(released|distributed|published|available|provided|modify it) under", "licensed under"),
     ("subject to|governed by|spdx license identifier", "licensed under"),
+    ("licensed under (either|both)( of)?", "licensed under"),
     ("licensed under (the )?(terms (and conditions )?of )?(the |an? )?", "licensed under "),
     (r"\b(not|never|no longer)( be)? licensed under", "license denied"),
 )
@@ -44,27 +48,41 @@ CATEGORIES = (
     "public_domain",
 )
 
+# The terms that Creative Commons licences combine, with their categories, and their versions.
+_COMMONS_TERMS = {
+    "BY": "permissive",
+    "BY-NC": "non_commercial",
+    "BY-NC-ND": "non_commercial",
+    "BY-NC-SA": "non_commercial",
+    "BY-ND": "no_derivatives",
+    "BY-SA": "copyleft",
+}
+_COMMONS_VERSIONS = {"1.0": "1", "2.0": "2(?! 5)", "2.5": "2 5", "3.0": "3", "4.0": "4"}
+
 # Licences that one sentence can grant: SPDX identifier, name in normal form, and category.
 # A name comes before any other that it begins with.
 NAMED_LICENSES = (
+    ("0BSD", "0bsd|zero clause bsd", "permissive"),
     ("AGPL-3.0-or-later", "agpl 3( 0)? or later", "copyleft"),
     ("AGPL-3.0-only", "agpl 3", "copyleft"),
     ("Apache-2.0", "apache 2", "permissive"),
+    ("Artistic-2.0", "artistic (license )?2", "weak_copyleft"),
     ("BSD-2-Clause", "bsd 2 clause|(2 clause|simplified) bsd", "permissive"),
     ("BSD-3-Clause", "bsd 3 clause|(3 clause|new|modified) bsd", "permissive"),
     ("BSL-1.0", "bsl 1 0|boost software license", "permissive"),
-    ("CC-BY-3.0", "cc by 3", "permissive"),
-    ("CC-BY-4.0", "cc by 4", "permissive"),
-    ("CC-BY-NC-3.0", "cc by nc 3", "non_commercial"),
-    ("CC-BY-NC-4.0", "cc by nc 4", "non_commercial"),
-    ("CC-BY-NC-ND-4.0", "cc by nc nd 4", "non_commercial"),
-    ("CC-BY-NC-SA-4.0", "cc by nc sa 4", "non_commercial"),
-    ("CC-BY-ND-4.0", "cc by nd 4", "no_derivatives"),
-    ("CC-BY-SA-3.0", "cc by sa 3", "copyleft"),
-    ("CC-BY-SA-4.0", "cc by sa 4", "copyleft"),
+    *(
+        (f"CC-{terms}-{version}", f"cc {terms.lower().replace('-', ' ')} {number}", category)
+        for terms, category in _COMMONS_TERMS.items()
+        for version, number in _COMMONS_VERSIONS.items()
+    ),
     ("CC0-1.0", "cc0", "public_domain"),
+    ("CDDL-1.0", "cddl 1 0", "weak_copyleft"),
+    ("CDDL-1.1", "cddl 1 1", "weak_copyleft"),
     ("EPL-1.0", "epl 1", "weak_copyleft"),
     ("EPL-2.0", "epl 2", "weak_copyleft"),
+    ("EUPL-1.2", "eupl 1 2", "copyleft"),
+    ("GFDL-1.3-or-later", "gfdl 1 3 or later", "copyleft"),
+    ("GFDL-1.3-only", "gfdl 1 3", "copyleft"),
     ("GPL-2.0-or-later", "gpl 2( 0)? or later", "copyleft"),
     ("GPL-2.0-only", "gpl 2", "copyleft"),
     ("GPL-3.0-or-later", "gpl 3( 0)? or later", "copyleft"),
@@ -74,9 +92,19 @@ NAMED_LICENSES = (
     ("LGPL-2.1-only", "lgpl 2 1", "weak_copyleft"),
     ("LGPL-3.0-or-later", "lgpl 3( 0)? or later", "weak_copyleft"),
     ("LGPL-3.0-only", "lgpl 3", "weak_copyleft"),
+    ("MIT-0", "mit 0|mit no attribution", "permissive"),
     ("MIT", "mit", "permissive"),
+    ("MPL-1.1", "mpl 1 1", "weak_copyleft"),
     ("MPL-2.0", "mpl 2", "weak_copyleft"),
     ("Unlicense", "unlicense", "public_domain"),
+    ("Zlib", "zlib", "permissive"),
+)
+
+# The last rewriting makes a grant of each further name in "licensed under A or B".
+_ANY_NAME = "|".join(name for _, name, _ in NAMED_LICENSES)
+FURTHER_GRANTS = (
+    rf" (or|and) (under )?(the )?(?=({_ANY_NAME})(?!\S))(?<=licensed under .{{1,200}})",
+    " licensed under ",
 )
 
 # Sentence identifiers with the words, in normal form, by which each sentence is known.

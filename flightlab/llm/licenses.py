@@ -28,10 +28,10 @@ def scan_licenses(
 ) -> DataFrame:
     """Each row's ``doc_id``, ``licenses``, their strictest ``category``, and its ``sentence_ids``.
 
-    Licences are SPDX identifiers in order of appearance. "All rights reserved" counts only where no
-    licence is granted, as category ``reserved``. A text that speaks of a licence but matches no
-    rule is ``unknown``; any other, a null or empty one too, is ``none``. Each row is scanned alone,
-    whether or not its id is null or repeated.
+    Licences are SPDX identifiers in order of appearance, with all that a sentence joins by "or" or
+    "and". "All rights reserved" counts only where no licence is granted, as category ``reserved``.
+    A text that speaks of a licence but matches no rule is ``unknown``; any other, a null or empty
+    one too, is ``none``. Each row is scanned alone, whether or not its id is null or repeated.
     """
     lowered = F.lower(F.coalesce("text", F.lit("")))
     ids = let(lowered, lambda text: _sentence_ids(text, sentences, keywords))
@@ -61,7 +61,7 @@ def _sentence_ids(text: Column, sentences: Mapping[str, str], keywords: Sequence
     def identify(sentence: Column) -> Column:
         # Lists and headers often lack stops, so one sentence may hold several known ones.
         marks = [(rf"(?<!\S)(?:{words})(?!\S)", f"<{name}>") for name, words in sentences.items()]
-        marked = _rewrite(sentence, [*known.NORMAL_FORMS, *marks])
+        marked = _rewrite(sentence, [*known.NORMAL_FORMS, known.FURTHER_GRANTS, *marks])
         fallback = F.when(sentence.contains("licen"), F.lit([known.UNKNOWN]))
         return let(
             F.regexp_extract_all(marked, F.lit("<([^>]+)>")),
