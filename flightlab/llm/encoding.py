@@ -51,9 +51,12 @@ class Encoder:
     def __init__(self, path: str | None = None):
         file = Path(path) if path else Path(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER)
         self._content = file.read_bytes()
-        self._is_sentencepiece = file.suffix == ".model"
-        definition = {} if self._is_sentencepiece else json.loads(self._content)
+        self.is_sentencepiece = file.suffix == ".model"
+        definition = {} if self.is_sentencepiece else json.loads(self._content)
         self.is_byte_level = bool(definition) and _is_plain_byte_level(definition)
+        self.has_stable_boundaries = self.is_byte_level or (
+            self.is_sentencepiece and _merges_within_words(self._content)
+        )
         self.added_tokens = {t["id"]: t["content"] for t in definition.get("added_tokens", ())}
         self._words = pa.array([], pa.large_binary())
         self._ids = np.empty(0, ID_TYPE)
@@ -62,7 +65,7 @@ class Encoder:
     @cached_property
     def tokenizer(self) -> Tokenizer | SentencePieceProcessor:
         """The library's own object, kept to the one core that its task has."""
-        if self._is_sentencepiece:
+        if self.is_sentencepiece:
             return SentencePieceProcessor(model_proto=self._content, num_threads=1)
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         tokenizer = Tokenizer.from_buffer(self._content)
@@ -94,7 +97,7 @@ class Encoder:
         encoded = [np.empty(0, ID_TYPE)]
         for start in range(0, len(texts), _STRINGS_PER_CALL):
             some = texts[start : start + _STRINGS_PER_CALL]
-            if self._is_sentencepiece:
+            if self.is_sentencepiece:
                 lists = self.tokenizer.encode(some)
             else:
                 encodings = self.tokenizer.encode_batch_fast(some, add_special_tokens=False)
@@ -174,6 +177,21 @@ def _word_cuts(data: np.ndarray) -> np.ndarray:
     return cuts
 
 
+def _merges_within_words(model: bytes) -> bool:
+    """Whether a sentencepiece model is a BPE in which no piece runs from a word into a space.
+
+    A BPE's scores are whole ranks. Unigram scores are summed over the whole text in single
+    precision, so there a word's pieces can depend on how much came before it.
+    """
+    tokenizer = SentencePieceProcessor(model_proto=model)
+    pieces = [tokenizer.id_to_piece(number) for number in range(len(tokenizer))]
+    return (
+        "▁" in pieces
+        and all(tokenizer.get_score(number).is_integer() for number in range(len(pieces)))
+        and not any(re.search("[^▁]▁| ", piece) for piece in pieces)
+    )
+
+
 def _is_plain_byte_level(definition: dict) -> bool:
     """Whether texts go unchanged through the standard byte-level split into a lossless BPE."""
     split, model = definition.get("pre_tokenizer") or {}, definition["model"]

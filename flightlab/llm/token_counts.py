@@ -5,11 +5,16 @@ split never looks back, and looks ahead only a few characters. So a word boundar
 in step with the whole text is a true one unless it lies near the chunk's end, and the next chunk is
 in step from the first such boundary that it shares. The two are spliced there. Where an overlap
 has no shared boundary, the document is cut again with wider overlaps.
+
+A sentencepiece BPE has no such split, but its merges form only pieces of its vocabulary. If none of
+those runs from a word into a space, every single space between two words is a true boundary.
 """
 
-from collections.abc import Iterator
+import re
+from collections.abc import Callable, Iterator
 from functools import reduce
 from itertools import takewhile
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +27,7 @@ from flightlab.llm.encoding import Encoder, measure_texts
 from flightlab.llm.tables import map_batches, one_row_per_id, stored
 
 _WIDENING = 8
+_SPACE_BETWEEN_WORDS = re.compile(r"(?<=[\w!-~]) (?=[\w!-~])")
 
 # How far the split looks beyond a word: it tells "'re" from "'r" by three characters.
 _LOOKAHEAD = 3
@@ -40,19 +46,27 @@ _ENCODED_CHUNK = pa.schema(
 )
 
 
+class _Words(NamedTuple):
+    """A chunk's number of tokens, those that open a word, and the character where one starts."""
+
+    n_tokens: int
+    openers: list[int]
+    start_of: Callable[[int], int]
+
+
 def count_tokens(
     docs: DataFrame, encoder: Encoder, chunk_chars: int = 32_768, overlap_chars: int = 128
 ) -> DataFrame:
     """Each document's ``n_bytes`` and ``n_tokens``, and the ``n_chunks`` it was encoded in.
 
     The counts are those of encoding the whole text. Texts of at most ``chunk_chars`` bytes are one
-    chunk, as are all texts if the tokenizer is not byte-level and so has no provable boundaries.
+    chunk, as are all texts if the tokenizer has no provably stable boundaries.
     A null or empty text counts zero. Ids are settled by ``one_row_per_id``.
     """
     if min(chunk_chars, overlap_chars) < 1:
         raise ValueError("chunks and overlaps must have at least one character")
     docs = one_row_per_id(docs.select(F.col("doc_id").cast("long"), "text"))
-    is_huge = F.lit(encoder.is_byte_level) & (F.zeroifnull(F.octet_length("text")) > chunk_chars)
+    is_huge = (F.zeroifnull(F.octet_length("text")) > chunk_chars) & encoder.has_stable_boundaries
     counted = [measure_texts(docs.where(~is_huge), encoder).withColumn("n_chunks", F.lit(1))]
     pending, overlap = docs.where(is_huge), overlap_chars
     # Chunks are costly for their size, so their partitions must not be merged by size.
@@ -88,22 +102,16 @@ def _encode_chunks(chunks: DataFrame, encoder: Encoder, stride: int, overlap: in
     proven = overlap - _LOOKAHEAD - max(map(len, encoder.added_tokens.values()), default=0)
 
     def summary(text: str) -> dict:
-        encoding = encoder.tokenizer.encode(text, add_special_tokens=False)
-        openers = run_edges(np.array(encoding.word_ids))[:-1].tolist()
-        forwards = ((encoding.token_to_chars(token)[0], token) for token in openers)
-        backwards = (
-            (encoding.token_to_chars(token)[0] - stride, len(encoding) - token)
-            for token in reversed(openers)
-        )
+        n_tokens, openers, start_of = _encode_words(encoder, text)
+        forwards = ((start_of(token), token) for token in openers)
+        backwards = ((start_of(token) - stride, n_tokens - token) for token in reversed(openers))
         return {
-            "n_tokens": len(encoding),
+            "n_tokens": n_tokens,
             "head": dict(takewhile(lambda boundary: boundary[0] < proven, forwards)),
             "tail": dict(takewhile(lambda boundary: boundary[0] >= 0, backwards)),
         }
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # A post-processor adds no tokens here, but may trim the offsets.
-        encoder.tokenizer.post_processor = None
         for batch in text_slices(batches):
             rows = [{**chunk, **summary(chunk["text"])} for chunk in batch.to_pylist()]
             yield pa.RecordBatch.from_pylist(rows, _ENCODED_CHUNK)
@@ -111,6 +119,19 @@ def _encode_chunks(chunks: DataFrame, encoder: Encoder, stride: int, overlap: in
     return map_batches(chunks, encode, from_arrow_schema(_ENCODED_CHUNK))
 
 
+def _encode_words(encoder: Encoder, text: str) -> _Words:
+    if encoder.is_sentencepiece:
+        offsets = encoder.tokenizer.encode_as_offset_mapping(text)["offsets"]
+        spaces = {space.start() for space in _SPACE_BETWEEN_WORDS.finditer(text)}
+        openers = [token for token, (start, _) in enumerate(offsets) if start in spaces]
+        return _Words(len(offsets), openers, lambda token: offsets[token][0])
+    # A post-processor adds no tokens here, but may trim the offsets.
+    encoder.tokenizer.post_processor = None
+    encoding = encoder.tokenizer.encode(text, add_special_tokens=False)
+    openers = run_edges(np.array(encoding.word_ids))[:-1].tolist()
+    return _Words(len(encoding), openers, lambda token: encoding.token_to_chars(token)[0])
+
+
 def _splice(chunks: DataFrame) -> DataFrame:
     """Each document's tokens less those discarded at its seams, and whether all seams aligned."""
     tail_before = F.expr("lag(tail) OVER (PARTITION BY doc_id ORDER BY chunk)")

@@ -73,13 +73,21 @@ def test_very_long_text_and_odd_ids(spark, encoder, library_ids):
     assert count_tokens(corpus_of(spark, []), encoder).isEmpty()
 
 
-@pytest.mark.parametrize("name", ["word_bpe_49k.json", "piece_bpe_32k.model"])
-def test_tokenizers_without_provable_boundaries_take_texts_whole(spark, name):
-    path, text = str(Path(os.environ["TOKENIZER_DIR"], name)), prose(5, 300)
-    if name.endswith(".model"):
-        ids = SentencePieceProcessor(model_file=path).encode(text)
-    else:
-        ids = Tokenizer.from_file(path).encode(text, add_special_tokens=False).ids
+@pytest.mark.parametrize(("chunk_chars", "overlap_chars"), [(37, 30), (64, 5)])
+def test_sentencepiece_chunks_are_spliced_between_words(spark, chunk_chars, overlap_chars):
+    path = str(Path(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    mixed = " ".join(text or "" for text in ODD_TEXTS) + " a▁ b ▁c <s> да нет 1 2"
+    texts = [prose(5, 300), *ODD_TEXTS, *("x" * shift + mixed * 2 for shift in range(40))]
+    texts += ["中文" * 100, " " * 150 + "end"]
+    docs, library = corpus_of(spark, enumerate(texts)), SentencePieceProcessor(model_file=path)
+    found = rows_of(count_tokens(docs, Encoder(path), chunk_chars, overlap_chars))
+    assert [row[2] for row in found] == [len(library.encode(text or "")) for text in texts]
+    assert found[0][3] > 20
+
+
+def test_tokenizer_without_provable_boundaries_takes_texts_whole(spark):
+    path, text = str(Path(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")), prose(5, 300)
+    ids = Tokenizer.from_file(path).encode(text, add_special_tokens=False).ids
     found = count_tokens(corpus_of(spark, [(1, text), (2, None)]), Encoder(path), chunk_chars=50)
     assert rows_of(found, "doc_id", "n_tokens", "n_chunks") == [(1, len(ids), 1), (2, 0, 1)]
 
