@@ -145,7 +145,7 @@ def _bin_edges(rows: DataFrame, features: Sequence[str]) -> dict[str, list[float
 
 
 def _with_flags_marked(cells: DataFrame, edges: dict[str, list[float]]) -> DataFrame:
-    """Mark two-bin features as nominal, since MLlib samples for the thresholds of all others."""
+    """Mark two-bin features as nominal, so that MLlib need not find a threshold for them."""
     nominal = {"ml_attr": {"type": "nominal", "num_vals": 3}}
     flags = [f"{name}{BIN_SUFFIX}" for name, inner in edges.items() if len(inner) == 1]
     return reduce(lambda marked, name: marked.withMetadata(name, nominal), flags, cells)

@@ -5,6 +5,7 @@ depth 2, are therefore a random forest of 100 trees and depth 2 in their own rig
 largest setting thus yields a whole grid of settings, and one pass over a fold scores them all.
 """
 
+import math
 from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
@@ -20,6 +21,9 @@ from flightlab.ml.cells import MAX_BINS, Cells
 from flightlab.sources.folders import Location
 from flightlab.sources.scratch import scratch_path
 
+# MLlib squares its number of bins as a 32-bit integer.
+_MOST_BINS = math.isqrt(2**31 - 1)
+
 
 class Forest(NamedTuple):
     """A random forest learner, by default of the final model's size. Simpler ones sort first."""
@@ -29,10 +33,13 @@ class Forest(NamedTuple):
 
     def fit(self, cells: Cells, without: int | None = None) -> PipelineModel:
         """Fit to all folds of ``cells``, or to all but one."""
+        # MLlib seeks thresholds in a sample of maxBins² points, which this makes all of them.
+        # It keeps only as many bins as a feature has values, so the trees cost no more.
+        enough_bins = max(math.isqrt(sum(cells.sizes.values())) + 1, MAX_BINS)
         regressor = RandomForestRegressor(
             numTrees=self.num_trees,
             maxDepth=self.max_depth,
-            maxBins=MAX_BINS,
+            maxBins=min(enough_bins, _MOST_BINS),
             featureSubsetStrategy="onethird",
             weightCol="weight",
             cacheNodeIds=cells.are_few,

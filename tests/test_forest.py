@@ -63,6 +63,17 @@ def test_forest_uses_a_flag_that_one_row_in_twenty_thousand_has(spark):
     assert means[1] > 500 and means[0] < 1
 
 
+def test_forest_can_split_off_a_value_that_few_of_many_cells_have(spark):
+    rows = spark.range(200_000).selectExpr(
+        "if(id < 8, id + 1, 0) AS level", *(f"hash(id, {n}) % 50 AS x{n}" for n in range(4))
+    )
+    labelled = rows.withColumn("y", F.expr("if(level > 4, 1000, 0)"))
+    model = fit_regressor(labelled, "y", rows.columns, Forest(24, 4))
+    found = dict(rows_of(model.transform(rows.where("level > 0")), "level", "prediction"))
+    # Only the trees whose bootstrap drew level 4 can tell it from level 5.
+    assert min(found[level] for level in range(5, 9)) > found[4] + 200
+
+
 def test_rare_values_beside_a_common_one_get_their_own_bins(spark):
     rows = spark.range(50_000).selectExpr("if(id < 100, id - 50, 0) AS x", "0 AS y")
     binned = PipelineModel(Cells(rows, "y", ["x"]).encoder).transform(rows)
