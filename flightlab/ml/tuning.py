@@ -64,7 +64,7 @@ def validate_forest_grid(folds: Folds, grid: Sequence[Forest] = FOREST_GRID) ->
         model = largest.fit(cells, without=fold)
         return nested_forest_errors(model, cells.test_points(fold), sizes)
 
-    scores = folds.each(score, cells.sizes, side_by_side=cells.are_few)
+    scores = folds.each(score, cells.sizes, cells.fit_side_by_side)
     errors = {
         size: FoldErrors(cells.sizes, {fold: rmse[size] for fold, rmse in scores.items() if rmse})
         for size in sizes
