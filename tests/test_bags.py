@@ -3,17 +3,16 @@
 import numpy as np
 import pytest
 from pyspark.ml import PipelineModel
-from pyspark.ml.regression import RandomForestRegressor
+from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import functions as F
 
 from flightlab.ml import cells as cells_module
 from flightlab.ml.bags import bootstrap
 from flightlab.ml.cells import Cells
-from flightlab.ml.forest import Forest, forest_error, forest_of
+from flightlab.ml.forest import Forest, forest_error, forest_of, nested_forest_errors
 from flightlab.ml.learners import fit_regressor
 from flightlab.ml.trees import trees_of
 from flightlab.ml.validation import Folds
-from tests.support import rows_of
 
 FEATURES = ["x", "z", "w", "flag", "constant"]
 
@@ -97,3 +96,11 @@ def test_neither_held_out_labels_nor_row_order_reach_the_trees(spark, table, cel
         for source in (cells, bagged_cells(spoiled.repartition(3)))
     )
     assert first == second
+
+
+def test_smaller_forests_are_scored_without_a_list_of_leaves_per_point(cells, monkeypatch):
+    points, sizes = cells.test_points(1), [Forest(3, 2), Forest(6, 1)]
+    grown = {size: forest_error(size.fit(cells, without=1), points) for size in sizes}
+    monkeypatch.setattr(RandomForestRegressionModel, "transform", lambda *_: pytest.fail("by row"))
+    found = nested_forest_errors(Forest(6, 3).fit(cells, without=1), points, sizes)
+    assert found == pytest.approx(grown)
