@@ -12,7 +12,7 @@ from flightlab.ml.cells import Cells
 from flightlab.ml.forest import Forest, forest_error, forest_of, nested_forest_errors
 from flightlab.ml.learners import fit_regressor
 from flightlab.ml.trees import trees_of
-from flightlab.ml.validation import Folds
+from flightlab.ml.validation import Folds, compare_learners
 
 FEATURES = ["x", "z", "w", "flag", "constant"]
 
@@ -104,3 +104,13 @@ def test_smaller_forests_are_scored_without_a_list_of_leaves_per_point(cells, mo
     monkeypatch.setattr(RandomForestRegressionModel, "transform", lambda *_: pytest.fail("by row"))
     found = nested_forest_errors(Forest(6, 3).fit(cells, without=1), points, sizes)
     assert found == pytest.approx(grown)
+
+
+def test_compared_forest_is_scored_a_batch_of_cells_at_a_time(table, monkeypatch):
+    folds = Folds(table, "y", FEATURES, k=2)
+    with monkeypatch.context() as patch:
+        patch.setattr(RandomForestRegressionModel, "transform", lambda *_: pytest.fail("by row"))
+        result = compare_learners(folds, {"forest": Forest(4, 2)})["forest"]
+    for fold, model in result.models.items():
+        expected = forest_error(model, folds.cells.test_points(fold))
+        assert result.errors.rmse[fold] == pytest.approx(expected, rel=1e-12)
