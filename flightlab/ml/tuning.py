@@ -16,7 +16,14 @@ from flightlab.ml.forest import Forest, nested_forest_errors
 from flightlab.ml.formula import FeatureEncoding, Formula
 from flightlab.ml.learners import Regressor, fit_encoded, root_mean_square
 from flightlab.ml.linear import LeastSquares
-from flightlab.ml.validation import FOLD_PARALLELISM, FoldErrors, Folds, by_error, validate_on
+from flightlab.ml.validation import (
+    FOLD_PARALLELISM,
+    FoldErrors,
+    Folds,
+    Points,
+    by_error,
+    validate_on,
+)
 from flightlab.operators.moments import moments
 from flightlab.operators.sampling import DEFAULT_SEED, FOLD_COUNT
 from flightlab.session import map_concurrently
@@ -133,10 +140,12 @@ def search_settings(
     columns = ", ".join(f"{name} {_SETTING_TYPES[type(value)]}" for name, value in zip(grid, best))
     if not errors[best].n_rows:
         raise NothingToFit
-    model = fit_encoded(folds.pinned, folds.response, folds.encoding(), learners[best])
+    points = folds.points_for(learners[best])
+    encoding = folds.encoding(points=points)
+    model = fit_encoded(points.table, folds.response, encoding, learners[best], points.weight)
     lines = [(*setting, *fold) for setting, error in errors.items() for fold in error.rmse.items()]
     by_fold = small_table(table.sparkSession, lines, f"{columns}, fold int, rmse double")
-    return SettingsSearch(_metrics(folds, errors, columns), model, by_fold, folds.encoding(), folds)
+    return SettingsSearch(_metrics(folds, errors, columns), model, by_fold, encoding, folds)
 
 
 def search_category_lasso(
@@ -155,13 +164,13 @@ def search_category_lasso(
     except NothingToFit:
         lines = [(penalty, 0, None, None, penalty == penalties[0]) for penalty in penalties]
         return small_table(table.sparkSession, lines, schema)
-    rows, response = search.folds.pinned, search.folds.response
+    points, response = search.folds.points_for(lasso), search.folds.response
 
     def line(found: Row) -> tuple:
         model, learner = search.best_model, lasso.copy({lasso.regParam: found.regParam})
         if not found.is_best:
-            model = fit_encoded(rows, response, search.encoding, learner)
-        objective = _lasso_objective(model, rows, response, found.regParam)
+            model = fit_encoded(points.table, response, search.encoding, learner, points.weight)
+        objective = _lasso_objective(model, points, response, found.regParam)
         return found.regParam, found.n_rows, objective, found.mean_rmse, found.is_best
 
     lines = map_concurrently(table.sparkSession, line, search.metrics.collect(), FOLD_PARALLELISM)
@@ -181,12 +190,14 @@ def lasso_path(table: DataFrame, formula: str, penalties: Sequence[float] = PENA
     return small_table(table.sparkSession, lines, schema)
 
 
-def _lasso_objective(model: PipelineModel, rows: DataFrame, response: str, penalty: float) -> float:
+def _lasso_objective(model: PipelineModel, points: Points, response: str, penalty: float) -> float:
     """Half the mean squared error plus the penalty on the standardised coefficients."""
-    error = root_mean_square(F.col("prediction") - F.col(response))
-    spread = Summarizer.variance(F.col("features"))
-    rmse, n, variances = model.transform(rows).agg(error, F.count("*"), spread).first()
-    deviations = np.sqrt(variances.toArray() * (n - 1) / n)
+    error = root_mean_square(F.col("prediction") - F.col(response), points.weight)
+    weight = F.col(points.weight) if points.weight else F.lit(1.0)
+    spread = Summarizer.variance(F.col("features"), weight)
+    to_population = 1 - F.sum(weight * weight) / F.sum(weight) ** 2
+    rmse, variances, share = model.transform(points.table).agg(error, spread, to_population).first()
+    deviations = np.sqrt(variances.toArray() * share)
     size = float(np.abs(model.stages[-1].coefficients.toArray()) @ deviations)
     return rmse**2 / 2 + penalty * size
 

@@ -109,3 +109,28 @@ def test_search_hands_back_fold_errors_and_feature_names(spark):
 def test_lasso_search_without_rows_has_no_errors(spark, empty_dir):
     found = rows_of(models.candidate_lasso_search(spark, empty_dir))
     assert found == [(penalty, 0, None, None, penalty == 1) for penalty in (0.001, 0.01, 0.1, 1)]
+
+
+def test_lasso_on_a_point_per_set_of_levels_is_the_lasso_on_all_rows(spark):
+    table = spark.range(5_000).selectExpr(
+        "id AS flight_id",
+        "if(id = 7, '', string(id % 7 % 4)) AS code",
+        "string(id % 3) AS kind",
+        "2000 + 30 * sin(id) + id % 3 AS x",
+        "4 AS constant",
+        "x / 2 + if(code = '1', 5, 0) + 3 * cos(id * 7) AS y",
+    )
+    lasso = LinearRegression(elasticNetParam=1.0, regParam=0.1, tol=1e-12, labelCol="y")
+    search = search_settings(table, "y ~ x + code + constant + kind", lasso, {"regParam": [0.1]}, 2)
+    assert search.best_model.stages[-1].summary.numInstances < 50
+    assert search.metrics.first().n_rows == 5_000
+    assert search.encoding.levels == {"code": ["1", "0", "2", "3", ""], "kind": ["0", "1", "2"]}
+
+    rows = search.encoding.model.transform(search.folds.rows)
+    found, expected = search.best_model.stages[-1].coefficients, lasso.fit(rows).coefficients
+    assert list(found) == pytest.approx(list(expected), abs=1e-5)
+    for fold, error in rows_of(search.fold_errors, "fold", "rmse"):
+        rows = search.folds.encoding(without=fold).model.transform(search.folds.rows)
+        fit = lasso.fit(rows.where(rows.fold != fold))
+        held_out = fit.evaluate(rows.where(rows.fold == fold))
+        assert error == pytest.approx(held_out.rootMeanSquaredError)
