@@ -9,12 +9,12 @@ from collections.abc import Sequence
 
 from pyspark.ml import PipelineModel, Transformer
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.regression import LinearRegression, RandomForestRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightlab.ml.cells import BIN_SUFFIX
-from flightlab.ml.forest import Forest, forest_of
+from flightlab.ml.forest import Forest, forest_of, forest_prediction
 from flightlab.ml.formula import fit_encoding
 from flightlab.ml.imputation import fit_median_imputer
 from flightlab.ml.inputs import (
@@ -66,8 +66,17 @@ def fit_arrival_forest(
 
 
 def predict_prepared(model: PipelineModel, rows: DataFrame) -> DataFrame:
-    """Apply an arrival model to rows whose features are already derived."""
-    return PipelineModel(model.stages[1:]).transform(spread(rows))
+    """Apply an arrival model to rows whose features are already derived.
+
+    A forest on binned numbers is applied to whole batches, as MLlib would walk it row by row.
+    """
+    _, *binning, assembler, forest, verdict = model.stages
+    slots = assembler.getInputCols() if isinstance(forest, RandomForestRegressionModel) else []
+    if not (slots and all(name.endswith(BIN_SUFFIX) for name in slots)):
+        return PipelineModel(model.stages[1:]).transform(spread(rows))
+    encoded = PipelineModel([*binning, assembler]).transform(spread(rows))
+    prediction = forest_prediction(rows.sparkSession, forest, slots)
+    return verdict.transform(encoded.withColumn("prediction", prediction))
 
 
 def feature_importances(spark: SparkSession, model: PipelineModel) -> DataFrame:

@@ -3,9 +3,10 @@
 import numpy as np
 import pytest
 from pyspark.ml import PipelineModel
+from pyspark.ml.regression import RandomForestRegressionModel
 from pyspark.sql import functions as F
 
-from flightlab.ml.arrival import fit_candidate_model
+from flightlab.ml.arrival import fit_candidate_model, validation_errors
 from flightlab.ml.forest import Forest, forest_of
 from flightlab.ml.inputs import (
     CANDIDATE_FEATURES,
@@ -248,3 +249,15 @@ def test_stored_features_and_split_are_taken_as_they_are(spark, tmp_path):
 )
 def test_no_flights_give_no_rows(spark, empty_dir, query):
     assert query(spark, empty_dir).isEmpty()
+
+
+def test_errors_by_carrier_need_no_walk_of_the_forest_per_flight(flights, monkeypatch):
+    with monkeypatch.context() as patch:
+        patch.setattr(RandomForestRegressionModel, "transform", lambda *_: pytest.fail("by row"))
+        holdout = modelling.holdout_forest(flights, Forest(9, 5), keep=["unique_carrier"])
+    by_model = holdout.model.transform(assign_split(flights)).where("scored AND arr_delay < 39")
+    found, expected = (
+        validation_errors(rows, "unique_carrier").collect()
+        for rows in (holdout.predictions, by_model)
+    )
+    assert_same_rows(found, expected)
