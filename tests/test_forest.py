@@ -6,7 +6,7 @@ from pyspark.ml import PipelineModel
 from pyspark.ml.regression import DecisionTreeRegressor, RandomForestRegressor
 from pyspark.sql import functions as F
 
-from flightlab.ml.cells import MAX_BINS, Cells
+from flightlab.ml.cells import MAX_BINS, Cells, partial_value_counts
 from flightlab.ml.forest import Forest, forest_error, forest_of, nested_forest_errors
 from flightlab.ml.learners import fit_regressor, root_mean_square
 from flightlab.ml.tuning import search_forest_grid
@@ -157,3 +157,11 @@ def test_equally_good_forests_go_to_the_simplest(table):
 def test_forest_needs_rows(table):
     with pytest.raises(ValueError, match="no rows to fit"):
         fit_regressor(table.where("z IS NULL"), "y", FEATURES, Forest())
+
+
+def test_values_are_counted_without_a_row_for_each_of_them(spark):
+    rows = spark.range(0, 60_000, 1, 2).selectExpr("id % 2 AS flag", "nullif(id % 3, 2) AS level")
+    parts = partial_value_counts(rows, ["flag", "level"])
+    assert parts.count() == 10
+    expected = [(0, 0, 30_000), (0, 1, 30_000), (1, 0, 20_000), (1, 1, 20_000), (1, None, 20_000)]
+    assert rows_of(parts.groupBy("feature", "value").sum("count")) == expected
