@@ -17,6 +17,7 @@ from flightlab.plans.merge import keep_current, merge_reports, start_from_histor
 from flightlab.plans.monthly_summary import MonthlyDelaySummary
 from flightlab.queries.loading import CLEANING_ACCOUNT_SQL
 from flightlab.queries.storage import MERGE_FLIGHT_REPORTS_SQL, REFRESH_MONTHLY_DELAYS_SQL
+from flightlab.sources import monthly_table
 from flightlab.sources.csv_lines import read_new_lines
 from flightlab.sources.folders import Location
 from flightlab.sources.monthly_table import MonthlyTable
@@ -153,6 +154,30 @@ def test_correction_rewrites_only_the_file_that_holds_the_flight(spark, tmp_path
     assert rows_of(table.read(), "flight_id", "dep_delay") == expected
 
 
+def test_unchanged_rows_of_large_files_are_rewritten_in_place(spark, tmp_path, monkeypatch):
+    table = MonthlyTable(spark, str(tmp_path))
+    flight = flights_of(spark, [{}]).drop("flight_id", "month", "distance")
+    varying = ("id AS flight_id", "int(id % 3 + 1) AS month", "hash(id) AS distance")
+    table.write_months(spark.range(150_000).selectExpr(*varying).crossJoin(flight))
+    shuffled = []
+
+    def count_rows(rows):
+        shuffled.append(rows.count())
+        return rows
+
+    monkeypatch.setattr(monthly_table, "by_month", count_rows)
+    monkeypatch.setattr(monthly_table, "KEYS_PER_REWRITE", 2)
+    changed = (0, 1, 2, 5, 150_000)
+    table.upsert(flights_of(spark, [{"flight_id": n, "dep_delay": 99} for n in changed]))
+    stored = table.read()
+    assert shuffled == [len(changed)]
+    assert stored.count() == stored.select("flight_id").distinct().count() == 150_001
+    corrected = rows_of(stored.where("dep_delay = 99"), "flight_id", "month")
+    assert corrected == [(n, 3) for n in changed]
+    as_before = "month = flight_id % 3 + 1 AND distance = hash(flight_id) AND dep_delay = 3"
+    assert stored.where(as_before).count() == 149_996
+
+
 def test_later_merges_update_what_the_first_stored(spark, tmp_path):
     history = flights_of(spark, [on_day(2007, 1), on_day(2007, 2)])
     first = reports_of(spark, [report(5, 1, hour=9, **on_day(2007, 3)), report(6, 3, hour=9)] * 2)
