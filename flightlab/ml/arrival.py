@@ -6,6 +6,7 @@ Spark job can load and apply it, to a table or a stream, without this package.
 
 import math
 from collections.abc import Sequence
+from itertools import pairwise
 
 from pyspark.ml import PipelineModel, Transformer
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
@@ -65,18 +66,23 @@ def fit_arrival_forest(
     )
 
 
-def predict_prepared(model: PipelineModel, rows: DataFrame) -> DataFrame:
-    """Apply an arrival model to rows whose features are already derived.
+def predict(model: PipelineModel, rows: DataFrame) -> DataFrame:
+    """What ``model.transform`` gives, for a table or a stream.
 
     A forest on binned numbers is applied to whole batches, as MLlib would walk it row by row.
     """
-    _, *binning, assembler, forest, verdict = model.stages
-    slots = assembler.getInputCols() if isinstance(forest, RandomForestRegressionModel) else []
-    if not (slots and all(name.endswith(BIN_SUFFIX) for name in slots)):
-        return PipelineModel(model.stages[1:]).transform(spread(rows))
-    encoded = PipelineModel([*binning, assembler]).transform(spread(rows))
-    prediction = forest_prediction(rows.sparkSession, forest, slots)
-    return verdict.transform(encoded.withColumn("prediction", prediction))
+    for previous, stage in pairwise([None, *model.stages]):
+        if slots := _binned_slots(previous, stage):
+            prediction = forest_prediction(rows.sparkSession, stage, slots)
+            rows = rows.withColumn(stage.getPredictionCol(), prediction)
+        else:
+            rows = stage.transform(rows)
+    return rows
+
+
+def predict_prepared(model: PipelineModel, rows: DataFrame) -> DataFrame:
+    """Apply an arrival model to rows whose features are already derived."""
+    return predict(PipelineModel(model.stages[1:]), spread(rows))
 
 
 def feature_importances(spark: SparkSession, model: PipelineModel) -> DataFrame:
@@ -129,6 +135,15 @@ def fit_candidate_model(
     return PipelineModel([prepare, fill, baseline, *effects, total])
 
 
+def _binned_slots(previous: Transformer | None, stage: Transformer) -> list[str]:
+    """The columns that ``previous`` assembles, if all are bins and ``stage`` is their forest."""
+    if isinstance(previous, VectorAssembler) and isinstance(stage, RandomForestRegressionModel):
+        slots, vector = previous.getInputCols(), previous.getOutputCol()
+        if vector == stage.getFeaturesCol() and all(name.endswith(BIN_SUFFIX) for name in slots):
+            return slots
+    return []
+
+
 def _fit_level_effects(
     rows: DataFrame, categories: Sequence[str], penalty: float
 ) -> list[Transformer]:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from flightlab.ml.arrival import predict
 from flightlab.ml.forest import Forest
 from flightlab.operators.cleaning import narrow_to_integer
 from flightlab.plans.modelling import scoring_model
@@ -23,9 +24,10 @@ def start_arrival_scoring(
     spark = history.sparkSession
     model = scoring_model(history, f"{folder}/fitted", size)
     reports = narrow_to_integer(watch(spark, REPORT_SCHEMA, pace).parquet(inbox))
-    unseen = without_copies(reports, "report_id")
-    predictions = model.transform(unseen).select("report_id", "flight_id", "scored", "prediction")
-    writer = predictions.writeStream.format("parquet").option("path", f"{folder}/predictions")
+    # Copies are dropped after scoring, so that four columns are shuffled and not whole reports.
+    predictions = predict(model, reports).select("report_id", "flight_id", "scored", "prediction")
+    unseen = without_copies(predictions, "report_id")
+    writer = unseen.writeStream.format("parquet").option("path", f"{folder}/predictions")
     with large_state(spark):
         return start(writer, folder, pace)
 

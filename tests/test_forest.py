@@ -1,5 +1,7 @@
 """Forests grown on counted cells, and the smaller forests read out of a large one."""
 
+import re
+
 import numpy as np
 import pytest
 from pyspark.ml import PipelineModel
@@ -165,3 +167,11 @@ def test_values_are_counted_without_a_row_for_each_of_them(spark):
     assert parts.count() == 10
     expected = [(0, 0, 30_000), (0, 1, 30_000), (1, 0, 20_000), (1, 1, 20_000), (1, None, 20_000)]
     assert rows_of(parts.groupBy("feature", "value").sum("count")) == expected
+
+
+def test_values_to_count_reach_python_as_one_column(spark, capsys):
+    rows = spark.range(0, 3, 1, 1).selectExpr("nullif(id, 1) AS a", "double('inf') AS b", "7 AS c")
+    parts = partial_value_counts(rows, rows.columns)
+    assert rows_of(parts) == [(0, 0, 1), (0, 2, 1), (0, None, 1), (1, np.inf, 3), (2, 7, 3)]
+    parts.explain()
+    assert re.search(r"MapInArrow count\([^,()]+\)", capsys.readouterr().out)
