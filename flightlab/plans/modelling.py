@@ -15,6 +15,7 @@ from flightlab.ml.arrival import (
     feature_importances,
     fit_arrival_forest,
     fit_candidate_model,
+    predict,
     predict_prepared,
     validation_errors,
 )
@@ -149,7 +150,7 @@ def score_new_flights(
     model: PipelineModel, history: DataFrame, reports: DataFrame, predictions_dir: str
 ) -> DataFrame:
     """Store a prediction from the latest report of each flight that is not in ``history``."""
-    scored = model.transform(new_flight_reports(reports, history))
+    scored = predict(model, new_flight_reports(reports, history))
     return store(scored.select("flight_id", "report_id", "scored", "prediction"), predictions_dir)
 
 
