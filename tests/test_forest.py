@@ -8,11 +8,14 @@ from pyspark.ml import PipelineModel
 from pyspark.ml.regression import DecisionTreeRegressor, RandomForestRegressor
 from pyspark.sql import functions as F
 
+from flightlab.ml.arrival import predict
 from flightlab.ml.cells import MAX_BINS, Cells, partial_value_counts
 from flightlab.ml.forest import Forest, forest_error, forest_of, nested_forest_errors
 from flightlab.ml.learners import fit_regressor, root_mean_square
+from flightlab.ml.trees import leaves_reached
 from flightlab.ml.tuning import search_forest_grid
 from flightlab.ml.validation import Folds, validate_on
+from flightlab.session import temporary_settings
 from tests.support import assert_same_rows, rows_of
 
 FEATURES = ["x", "z", "flag", "code"]
@@ -175,3 +178,19 @@ def test_values_to_count_reach_python_as_one_column(spark, capsys):
     assert rows_of(parts) == [(0, 0, 1), (0, 2, 1), (0, None, 1), (1, np.inf, 3), (2, 7, 3)]
     parts.explain()
     assert re.search(r"MapInArrow count\([^,()]+\)", capsys.readouterr().out)
+
+
+def test_several_batches_are_predicted_in_one_pass_over_the_trees(spark, table, monkeypatch):
+    model = fit_regressor(table, "y", ["x", "z"], Forest(5, 3))
+    passes = spark.sparkContext.accumulator(0)
+
+    def counted(trees, features):
+        passes.add(1)
+        return leaves_reached(trees, features)
+
+    monkeypatch.setattr("flightlab.ml.forest.leaves_reached", counted)
+    rows = spark.range(0, 950, 1, 1).selectExpr("id", "50 * sin(id) AS x", "id % 101 AS z")
+    with temporary_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "100"}):
+        found = rows_of(predict(model, rows), "id", "prediction")
+    assert found == rows_of(model.transform(rows), "id", "prediction")
+    assert passes.value == 3
