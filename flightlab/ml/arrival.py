@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightlab.ml.cells import BIN_SUFFIX
-from flightlab.ml.forest import Forest, forest_of, forest_prediction
+from flightlab.ml.forest import Forest, forest_of, forest_prediction, predict_from_bins
 from flightlab.ml.formula import fit_encoding
 from flightlab.ml.imputation import fit_median_imputer
 from flightlab.ml.inputs import (
@@ -49,40 +49,42 @@ def fit_arrival_forest(
     ``prediction``, which is null otherwise.
     """
     *binning, assembler, forest = fit_regressor(training, LABEL, features, size, seed).stages
-    working = ["features", *(name for name in assembler.getInputCols() if name not in features)]
-    complete = " AND ".join(f"{name} IS NOT NULL" for name in features)
-    verdict = (
-        f"SELECT * EXCEPT (prediction, {', '.join(working)}), {complete} AS scored,"
-        " if(scored, prediction, NULL) AS prediction FROM __THIS__"
-    )
     return PipelineModel(
         [
             SQLTransformer(statement=preparation_sql(features)),
             *binning,
             assembler.setHandleInvalid("keep"),
             forest,
-            SQLTransformer(statement=verdict),
+            SQLTransformer(statement=_verdict_sql(features, assembler.getInputCols())),
         ]
     )
 
 
-def predict(model: PipelineModel, rows: DataFrame) -> DataFrame:
-    """What ``model.transform`` gives, for a table or a stream.
+def predict(model: PipelineModel, rows: DataFrame, columns: Sequence[str] = ()) -> DataFrame:
+    """What ``model.transform`` gives, or the named ``columns`` of it, for a table or a stream.
 
     A forest on binned numbers is applied to whole batches, as MLlib would walk it row by row.
+    With ``columns``, an arrival forest holds only a few batches at a time, however long the task.
     """
+    if columns and (bins := _arrival_bins(model)):
+        *binning, _, forest, _ = model.stages
+        keep = [name for name in dict.fromkeys(columns) if name not in ("scored", "prediction")]
+        predicted = predict_from_bins(PipelineModel(binning).transform(rows), forest, bins, keep)
+        return predicted.withColumn("scored", F.isnotnull("prediction")).select(*columns)
     for previous, stage in pairwise([None, *model.stages]):
         if slots := _binned_slots(previous, stage):
             prediction = forest_prediction(rows.sparkSession, stage, slots)
             rows = rows.withColumn(stage.getPredictionCol(), prediction)
         else:
             rows = stage.transform(rows)
-    return rows
+    return rows.select(*columns) if columns else rows
 
 
-def predict_prepared(model: PipelineModel, rows: DataFrame) -> DataFrame:
+def predict_prepared(
+    model: PipelineModel, rows: DataFrame, columns: Sequence[str] = ()
+) -> DataFrame:
     """Apply an arrival model to rows whose features are already derived."""
-    return predict(PipelineModel(model.stages[1:]), spread(rows))
+    return predict(PipelineModel(model.stages[1:]), spread(rows), columns)
 
 
 def feature_importances(spark: SparkSession, model: PipelineModel) -> DataFrame:
@@ -135,6 +137,23 @@ def fit_candidate_model(
     return PipelineModel([prepare, fill, baseline, *effects, total])
 
 
+def _verdict_sql(features: Sequence[str], slots: Sequence[str]) -> str:
+    working = ["features", *(name for name in slots if name not in features)]
+    complete = " AND ".join(f"{name} IS NOT NULL" for name in features)
+    return (
+        f"SELECT * EXCEPT (prediction, {', '.join(working)}), {complete} AS scored,"
+        " if(scored, prediction, NULL) AS prediction FROM __THIS__"
+    )
+
+
+def _arrival_bins(model: PipelineModel) -> list[str]:
+    """The forest's bins, if the model ends as ``fit_arrival_forest`` ends one of numbers alone."""
+    *_, assembler, forest, verdict = None, None, None, *model.stages
+    bins = _binned_slots(assembler, forest)
+    own = _verdict_sql([name.removesuffix(BIN_SUFFIX) for name in bins], bins)
+    return bins if isinstance(verdict, SQLTransformer) and verdict.getStatement() == own else []
+
+
 def _binned_slots(previous: Transformer | None, stage: Transformer) -> list[str]:
     """The columns that ``previous`` assembles, if all are bins and ``stage`` is their forest."""
     if isinstance(previous, VectorAssembler) and isinstance(stage, RandomForestRegressionModel):

@@ -78,7 +78,7 @@ def build_arrival_model(
     importances = output.table("importances", lambda: feature_importances(spark, model))
     predictions = output.table(
         "validation_predictions",
-        lambda: predict_prepared(model, validation).select("flight_id", LABEL, "prediction"),
+        lambda: predict_prepared(model, validation, ("flight_id", LABEL, "prediction")),
     )
     return output.table("summary", lambda: _summary(training, tuning, importances, predictions))
 
@@ -150,8 +150,8 @@ def score_new_flights(
     model: PipelineModel, history: DataFrame, reports: DataFrame, predictions_dir: str
 ) -> DataFrame:
     """Store a prediction from the latest report of each flight that is not in ``history``."""
-    scored = predict(model, new_flight_reports(reports, history))
-    return store(scored.select("flight_id", "report_id", "scored", "prediction"), predictions_dir)
+    columns = ("flight_id", "report_id", "scored", "prediction")
+    return store(predict(model, new_flight_reports(reports, history), columns), predictions_dir)
 
 
 def _forest_holdout(rows: DataFrame, keep: Sequence[str], size: Forest, seed: int) -> Holdout:
@@ -160,7 +160,7 @@ def _forest_holdout(rows: DataFrame, keep: Sequence[str], size: Forest, seed: in
         model = fit_arrival_forest(split_part(rows, "training"), size, seed)
     except NothingToFit:
         return _unfitted(rows.select(*columns))
-    return Holdout(model, predict_prepared(model, rows).select(*columns, "prediction"))
+    return Holdout(model, predict_prepared(model, rows, (*columns, "prediction")))
 
 
 def _unfitted(rows: DataFrame) -> Holdout:

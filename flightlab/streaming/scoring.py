@@ -25,7 +25,7 @@ def start_arrival_scoring(
     model = scoring_model(history, f"{folder}/fitted", size)
     reports = narrow_to_integer(watch(spark, REPORT_SCHEMA, pace).parquet(inbox))
     # Copies are dropped after scoring, so that four columns are shuffled and not whole reports.
-    predictions = predict(model, reports).select("report_id", "flight_id", "scored", "prediction")
+    predictions = predict(model, reports, ("report_id", "flight_id", "scored", "prediction"))
     unseen = without_copies(predictions, "report_id")
     writer = unseen.writeStream.format("parquet").option("path", f"{folder}/predictions")
     with large_state(spark):
