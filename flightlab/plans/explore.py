delay_status_extracts: write the subsets without sorting

Symptom: Storing the five delay subsets took memory in proportion to a task's rows, so large inputs spilled to disk.
Evidence: The write sorted every exploded flight by subset; on 3 million flights that was 5,515,081 full rows and 319 MB in one task.
Fix: Each task keeps one file open per subset instead of sorting, and the five files share the buffer of one Parquet row group.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 682 -> 480 s, shuffle 0.00 -> 0.00 GB, spill 2.48 -> 0.00 GB, read 1.11 -> 1.11 GB, longest task 49 -> 32 s, peak JVM execution memory of a task 906 -> 0 MB; at 6 GB of input CPU 2861 -> 2946 s, shuffle 0.00 -> 0.00 GB, spill 19.80 -> 0.00 GB, read 6.66 -> 6.66 GB, longest task 66 -> 65 s, peak JVM execution memory of a task 906 -> 0 MB; with hot keys, at 1 GB of input CPU 676 -> 617 s, shuffle 0.00 -> 0.00 GB, spill 2.49 -> 0.00 GB, read 1.14 -> 1.14 GB, longest task 49 -> 42 s, peak JVM execution memory of a task 906 -> 0 MB.

@@ -17,7 +17,7 @@ from flightlab.schema import FLIGHT_COLUMNS
 from flightlab.session import map_concurrently
 from flightlab.sources.csv_lines import source_fingerprint
 from flightlab.sources.folders import Location
-from flightlab.sources.outputs import JobOutput, store
+from flightlab.sources.outputs import JobOutput, store, without_sorting
 from flightlab.sources.tables import register_flights
 
 Reports = Mapping[str, Callable[[DataFrame], DataFrame]]
@@ -93,7 +93,8 @@ def explore(
 
 def store_status_subsets(flights: DataFrame, output_dir: str) -> DataFrame:
     """Store the flights of each delay status whole, in a folder ``subset=<status>`` of its own."""
-    stored = store(delays.status_subsets(spread(flights)), output_dir, partition_by=["subset"])
+    with without_sorting(flights.sparkSession, len(DELAY_STATUSES)):
+        stored = store(delays.status_subsets(spread(flights)), output_dir, partition_by=["subset"])
     for status in DELAY_STATUSES:
         folder = Location(flights.sparkSession, output_dir) / f"subset={status}"
         if not folder.exists():

@@ -8,6 +8,7 @@ import json
 import uuid
 from collections import deque
 from collections.abc import Callable, Sequence
+from contextlib import AbstractContextManager
 from urllib.parse import unquote
 
 from pyspark.ml import PipelineModel
@@ -15,11 +16,29 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from flightlab.session import temporary_settings
 from flightlab.sources.folders import Location, OwnFolder, files_fingerprint, without_wildcards
 from flightlab.sources.tables import small_table
 
 _MARKER = "_FINISHED"
 
+# Parquet's usual row group, which an open file holds in memory until it is full.
+ROW_GROUP_BYTES = 128 * 2**20
+
+
+def without_sorting(spark: SparkSession, n_folders: int) -> AbstractContextManager[None]:
+    """In the block, a task keeps a Parquet file open in each of up to ``n_folders`` partitions.
+
+    It therefore need not sort its rows by partition. The open files share the room of one row
+    group, so that a task holds no more however many rows it writes.
+    """
+    settings = {
+        # Spark goes back to sorting as soon as this many files are open.
+        "spark.sql.maxConcurrentOutputFileWriters": str(n_folders + 1),
+        "parquet.block.size": str(ROW_GROUP_BYTES // n_folders),
+    }
+    return temporary_settings(spark, settings)
+
 
 def store(table: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write ``table`` as Parquet to a new folder and return it as read from there."""

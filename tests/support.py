@@ -1,10 +1,12 @@
 """Helpers that the tests share: small flight tables, and comparing results with DuckDB."""
 
+import json
 import math
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from datetime import date, datetime
 from pathlib import Path
+from types import SimpleNamespace
 
 import duckdb
 import pyarrow as pa
@@ -130,6 +132,33 @@ def stopping_after_renames(n_renames: int) -> Iterator[None]:
             yield
 
 
+@contextmanager
+def recorded_work(spark: SparkSession, log: Path) -> Iterator[SimpleNamespace]:
+    """What the block's tasks did, filled in at its end from an event log in the new ``log``."""
+    context, work = spark.sparkContext._jsc.sc(), SimpleNamespace()
+    log.mkdir()
+    listener = getattr(spark._jvm, "org.apache.spark.scheduler.EventLoggingListener")(
+        "test",
+        context.applicationAttemptId(),
+        getattr(spark._jvm, "java.net.URI")(log.as_uri()),
+        context.getConf().set("spark.eventLog.compress", "false"),
+        context.hadoopConfiguration(),
+    )
+    listener.start()
+    context.listenerBus().waitUntilEmpty()
+    context.addSparkListener(listener)
+    try:
+        yield work
+        context.listenerBus().waitUntilEmpty()
+    finally:
+        context.removeSparkListener(listener)
+        listener.stop()
+    lines = (line for path in log.rglob("events_*") for line in path.read_text().splitlines())
+    tasks = [event["Task Metrics"] for event in map(json.loads, lines) if "Task Metrics" in event]
+    work.rows_read = sum(task["Input Metrics"]["Records Read"] for task in tasks)
+    work.peak_memory = max(task["Peak Execution Memory"] for task in tasks)
+
+
 def unreliable(table: DataFrame, log: Path) -> DataFrame:
     """The table, read by tasks whose first attempt passes on rows and then fails."""
 
