@@ -156,6 +156,7 @@ def recorded_work(spark: SparkSession, log: Path) -> Iterator[SimpleNamespace]:
     lines = (line for path in log.rglob("events_*") for line in path.read_text().splitlines())
     tasks = [event["Task Metrics"] for event in map(json.loads, lines) if "Task Metrics" in event]
     work.rows_read = sum(task["Input Metrics"]["Records Read"] for task in tasks)
+    work.shuffled = sum(task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in tasks)
     work.peak_memory = max(task["Peak Execution Memory"] for task in tasks)
 
 

@@ -7,8 +7,17 @@ from pyspark.sql import DataFrame, SparkSession
 from flightlab.functions.flights import DELAY_STATUSES
 from flightlab.plans.explore import store_status_subsets
 from flightlab.schema import HISTORY_SCHEMA
-from flightlab.sources import outputs
-from tests.support import SOUND_FLIGHT, flights_of, recorded_work, rows_of
+from flightlab.sources import monthly_table, outputs
+from flightlab.sources.monthly_table import MonthlyTable
+from tests.support import (
+    SOUND_FLIGHT,
+    flights_of,
+    on_day,
+    recorded_work,
+    rows_of,
+    stopping_after_renames,
+    unreliable,
+)
 
 
 def many_flights(spark: SparkSession, n_rows: int, n_tasks: int, **columns: str) -> DataFrame:
@@ -23,6 +32,18 @@ def many_flights(spark: SparkSession, n_rows: int, n_tasks: int, **columns: str)
     )
 
 
+def three_months(spark: SparkSession, **columns: str) -> DataFrame:
+    """40,000 flights for each of February to April in turn; one in 100 is of the month before."""
+    in_turn = {"month": "id div 40000 + if(id % 100 = 0, 1, 2)", "distance": "hash(id)"}
+    return many_flights(spark, 120_000, 3, air_time="hash(-id)", **in_turn | columns)
+
+
+def assert_holds(table: MonthlyTable, flights: DataFrame) -> None:
+    stored = table.read()
+    assert stored.dtypes == flights.dtypes
+    assert stored.count() == flights.count() and stored.exceptAll(flights).isEmpty()
+
+
 def test_subsets_are_written_in_one_pass_without_a_sort(spark, tmp_path):
     cores = spark.sparkContext.defaultParallelism
     flights = many_flights(spark, 6_000, cores, dep_delay="id % 3 - 1", arr_delay="id % 2")
@@ -55,3 +76,83 @@ def test_subsets_keep_repeated_and_odd_flights_whole(spark, tmp_path, kept):
         subset = spark.read.parquet(str(tmp_path / f"out/subset={status}"))
         assert subset.dtypes == flights.dtypes
         assert rows_of(subset) == rows_of(flights.where(condition))
+
+
+def test_of_flights_that_lie_by_month_only_the_strays_are_shuffled(spark, tmp_path):
+    table, flights = MonthlyTable(spark, str(tmp_path / "table")), three_months(spark)
+    settings = spark.conf.getAll
+    with recorded_work(spark, tmp_path / "log") as work:
+        table.write_months(flights)
+    assert 1_200 <= work.shuffled < 1_250
+    assert_holds(table, flights)
+    assert spark.conf.getAll == settings
+
+
+def test_strays_of_a_month_are_gathered_in_one_file(spark, tmp_path):
+    flights = three_months(spark, month="if(id % 100 = 0, 1, id div 40000 + 2)")
+    MonthlyTable(spark, str(tmp_path)).write_months(flights)
+    folders = sorted(file.parent.name for file in tmp_path.rglob("*.parquet"))
+    assert folders == ["month=1", "month=2", "month=3", "month=4"]
+
+
+def test_files_of_different_months_do_not_meet_in_a_task(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(monthly_table, "MAX_OPEN_MONTHS", 1)
+    three_months(spark, month="id div 40000 + 1").write.parquet(str(tmp_path / "flights"))
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.minPartitionNum", "1")
+    flights = session.read.parquet(str(tmp_path / "flights"))
+    assert flights.rdd.getNumPartitions() == 1
+    table = MonthlyTable(session, str(tmp_path / "table"))
+    with recorded_work(spark, tmp_path / "log") as work:
+        table.write_months(flights)
+    assert work.shuffled < 50
+    assert_holds(table, flights)
+
+
+@pytest.mark.parametrize(("month", "open_months"), [("id % 12 + 1", 32), ("id % 2 + 1", 1)])
+def test_thin_or_too_many_months_in_a_task_are_gathered_first(
+    spark, tmp_path, monkeypatch, month, open_months
+):
+    monkeypatch.setattr(monthly_table, "MAX_OPEN_MONTHS", open_months)
+    table, flights = MonthlyTable(spark, str(tmp_path / "table")), three_months(spark, month=month)
+    with recorded_work(spark, tmp_path / "log") as work:
+        table.write_months(flights)
+    assert work.shuffled >= 120_000 and work.rows_read <= 2 * 120_000
+    assert len(table.read().inputFiles()) == flights.select("month").distinct().count()
+
+
+def test_stored_months_keep_repeated_and_odd_flights_whole(spark, tmp_path):
+    flights = three_months(
+        spark,
+        flight_id="nullif(id div 2, 50)",
+        year="if(id < 40000, NULL, 2007)",
+        month="if(id % 100 = 0, NULL, id div 40000 + 1)",
+        fl_date="element_at(array('0001-01-01', '1582-10-10', NULL), int(id % 3) + 1)",
+        arr_time="element_at(array('', ' ', 'NA', '0905', ' 905', 'é', NULL), int(id % 7) + 1)",
+    )
+    table = MonthlyTable(spark, str(tmp_path))
+    table.write_months(flights.where("false"))
+    assert table.is_empty()
+    table.write_months(flights)
+    table.write_months(flights.where("false"))
+    assert_holds(table, flights)
+
+
+@pytest.mark.parametrize("n_renames", [1, 5])
+def test_large_months_are_replaced_all_or_none_across_a_stop(spark, tmp_path, n_renames):
+    table, flights = MonthlyTable(spark, str(tmp_path)), three_months(spark)
+    earlier = flights_of(spark, [on_day(2007, 1), on_day(2007, 3), on_day(2007, 11)])
+    table.write_months(earlier)
+    replaced = flights.union(earlier.where("month = 11"))
+    with stopping_after_renames(n_renames):
+        table.write_months(flights)
+    table.settle()
+    assert_holds(table, earlier if n_renames == 1 else replaced)
+    table.write_months(flights)
+    assert_holds(table, replaced)
+
+
+def test_failed_attempts_leave_no_rows_in_large_months(spark, tmp_path):
+    table, flights = MonthlyTable(spark, str(tmp_path / "table")), three_months(spark)
+    table.write_months(unreliable(flights, tmp_path))
+    assert_holds(table, flights)
